@@ -2,17 +2,22 @@
 
 import json
 import math
+import random
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom import schemas
+from tickloom.operators.decoding import MESSAGE_FIELDS
+from tickloom.plans.catalog import named_queries
 from tickloom.sources.datasets import TABLE_SCHEMAS
 
 MIDNIGHT = datetime(2024, 1, 1, tzinfo=UTC)
@@ -45,10 +50,40 @@ def feed_row(offset, seconds, partition=0, **fields):
     return {**arrival(offset, partition), **trade(fields.pop("trade_id", f"t{offset}"), seconds, **fields)}
 
 
+def random_trades(count, seed=0, symbols=("HOT", "HOT", "HOT", "AAA", "hot ", ""), span_seconds=3600):
+    """Trades with a dominant symbol, many tied times, and some zero, negative and huge amounts."""
+    draw = random.Random(seed)
+    return [
+        trade(
+            f"r{number:05d}",
+            draw.choice([draw.uniform(0, span_seconds), 60 * draw.randrange(span_seconds // 60), 120]),
+            draw.choice(symbols),
+            Decimal(draw.choice([0, -500, 90_000]) if draw.random() < 0.05 else draw.randint(9_000, 11_000)) / 100,
+            draw.choice([0, -7, 50_000, 50_001, 2**31 - 1]) if draw.random() < 0.1 else draw.randint(100, 10_000),
+            is_anomaly=draw.choice([True, False, False, None]),
+        )
+        for number in range(count)
+    ]
+
+
+def stump_model(symbol="AAA", **overrides):
+    """A model of one tree that finds volumes above 1,000 strange. Price and volume are usually 100, give or take 10."""
+    tree = {
+        "feature_index": [1, -1, -1],
+        "split_value": [1000.0, 0.0, 0.0],
+        "left_child": [1, -1, -1],
+        "right_child": [2, -1, -1],
+        "node_size": [20, 19, 1],
+    }
+    baseline = {"price_mean": 100.0, "price_std": 10.0, "volume_mean": 100.0, "volume_std": 10.0}
+    scaler = {"feature_mean": [0.0] * 13, "feature_scale": [1.0] * 13}
+    forest = {"n_train": 20, "contamination": 0.05, "sample_size": 20, "threshold": -0.6, "trees": [tree]}
+    return {"symbol": symbol, **baseline, **scaler, **forest, **overrides}
+
+
 def payload(row):
-    fields = {name: row[name] for name in schemas.TRADE_FIELDS}
-    fields["trade_ts"] = row["trade_ts"].replace(tzinfo=None).isoformat()
-    return json.dumps({"timestamp" if name == "trade_ts" else name: value for name, value in fields.items()}, default=float)
+    sent = {**row, "timestamp": row["trade_ts"].replace(tzinfo=None).isoformat()}
+    return json.dumps({name: sent[name] for name in MESSAGE_FIELDS}, default=float)
 
 
 def message(offset, content, partition=0):
@@ -83,6 +118,16 @@ def session_settings(spark, settings):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def queries_with_sql():
+    """Test parameters that pair each query with the statement of the same name in the module beside it."""
+    pairs = []
+    for name, query in named_queries().items():
+        statement = getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
+        if statement:
+            pairs.append(pytest.param(query, statement, id=name))
+    return pairs
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over a dataset folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.zscores import deviates
 from tickloom.operators import detection, listings, training, upkeep
 from tickloom.operators.detection import FINDING_FIELDS, REPORTED_PER_SYMBOL, SCORED_FIELDS
-from tickloom.operators.forest import ForestSettings
+from tickloom.operators.forest import ForestSettings, score_isolation_forest
 from tickloom.operators.joins import lookup_join
-from tickloom.schemas import TIME_ORDER
+from tickloom.schemas import BASELINE_FIELDS, TIME_ORDER
 from tickloom.session import materialize
 from tickloom.sources.stores import ModelStore
 
@@ -44,13 +44,12 @@ def train(trades: DataFrame, model_location: str, settings: ForestSettings = For
 def train_and_score(trades: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """:func:`train`, then every trade's score and verdicts under the reloaded models."""
     models = train(trades, model_location, settings)
-    position = F.struct(*TIME_ORDER)
-    training_ends = training.training_set(trades).groupBy("symbol").agg(F.max(position).alias("last_trained"))
-    scored = detection.scored_trades(trades.select(*SCORED_FIELDS), models)
-    return lookup_join(scored, materialize(training_ends), "symbol").select(
+    scored = score_isolation_forest(trades.select(*SCORED_FIELDS), models)
+    last_trained = ("last_trade_ts", "last_trade_id")
+    return detection.attach_model_params(scored, models, "threshold", *BASELINE_FIELDS, *last_trained).select(
         "trade_id",
         "symbol",
-        (position <= F.col("last_trained")).alias("in_training"),
+        (F.struct(*TIME_ORDER) <= F.struct(*last_trained)).alias("in_training"),
         "score",
         "threshold",
         detection.is_pattern().alias("pattern_flag"),

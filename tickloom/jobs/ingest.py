@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.operators.decoding import validate_trades
 from tickloom.operators.messages import accepted, encode_trades, refused, without_redeliveries
 from tickloom.session import cached
-from tickloom.sources.locations import open_topic
-from tickloom.sources.tables import DatedTable, TradeTable
+from tickloom.sources.locations import TradeSink, open_topic
+from tickloom.sources.tables import DatedTable
 
 
 def publish_trades(trades: DataFrame, target: str) -> None:
@@ -20,7 +20,7 @@ def quarantine_refused(validated: DataFrame, quarantine: DatedTable) -> None:
     quarantine.append_new(without_redeliveries(refused(validated)))
 
 
-def ingest_messages(messages: DataFrame, trades: TradeTable, quarantine: DatedTable) -> None:
+def ingest_messages(messages: DataFrame, trades: TradeSink, quarantine: DatedTable) -> None:
     """Store each new trade among ``messages`` and quarantine the invalid ones. Doing so twice adds nothing."""
     refused_payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
     with cached(validate_trades(messages).withColumn("payload", refused_payload)) as validated:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
 from tickloom.operators.metrics import WINDOW_SECONDS, tumbling_metrics
+from tickloom.operators.ordered import first_per_key
 from tickloom.operators.trade_audits import trade_counts
-from tickloom.schemas import METRIC_FIELDS, METRIC_KEY, TRADE_SCHEMA
+from tickloom.schemas import METRIC_FIELDS, METRIC_KEY
 from tickloom.session import materialize
-from tickloom.sources import files
+from tickloom.sources.locations import read_trades
 from tickloom.sources.tables import MetricsTable, TradeTable
 
 log = logging.getLogger(__name__)
@@ -34,13 +35,14 @@ def create_trade_store(
 ) -> TradeStore:
     """Create the tables ``trades`` and ``stock_metrics`` under ``location`` and load existing tables into them.
 
-    It is safe to run again: only missing rows are added.
+    A key is loaded once, from its row with the lowest serial number, and only if it is missing. So this is
+    safe to run again.
     """
     store = TradeStore(TradeTable(spark, f"{location}/trades"), MetricsTable(spark, f"{location}/stock_metrics"))
-    for table, history in [(store.trades, trades), (store.metrics, metrics)]:
+    for table, history, key in [(store.trades, trades, ["trade_id"]), (store.metrics, metrics, METRIC_KEY)]:
         table.create()
         if history is not None:
-            table.load_history(history)
+            table.load_history(first_per_key(history, key, ["row_id"]))
     return store
 
 
@@ -62,14 +64,13 @@ class DataCheck:
 
 
 def check_trade_data(spark: SparkSession, location: str) -> DataCheck:
-    """Count the trades of the Parquet table at ``location``. The check fails if it is missing or empty."""
-    found = [location] if files.exists(spark, location) else []
-    counts = trade_counts(files.read_parquet(spark, TRADE_SCHEMA, found))
+    """Count the trades at ``location``. The check fails if the table is missing or empty."""
+    counts = trade_counts(read_trades(spark, location))
     any_symbol = counts.select("all_trades").first()
     if any_symbol:
-        log.info("PASS: %s holds %d trades.", location, any_symbol.all_trades)
+        log.info("PASS: the trade table holds %d trades.", any_symbol.all_trades)
     else:
-        log.warning("FAIL: the trade table at %s is %s.", location, "empty" if found else "missing")
+        log.warning("FAIL: the trade table is missing or empty.")
     return DataCheck(any_symbol is not None, counts)
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc
-from tickloom.operators.features import trade_features
-from tickloom.schemas import FEATURES, MEASURED_FIELDS
+from tickloom.operators.features import feature_list, trade_features
+from tickloom.schemas import MEASURED_FIELDS
 from tickloom.session import materialize
 
 # Anomalies are rare, so the bins have to be fine enough to cut off the top few percent of a feature.
@@ -27,7 +27,7 @@ def label_probabilities(trades: DataFrame, train_before: datetime) -> DataFrame:
             "trade_id",
             "symbol",
             "is_anomaly",
-            F.array(*[f"features.{name}" for name in FEATURES]).alias("features"),
+            feature_list().alias("features"),
             (F.col("trade_ts") < F.lit(as_utc(train_before))).alias("is_earlier"),
         )
     ).withColumn("features", array_to_vector("features"))

@@ -10,7 +10,8 @@ only the others pay for a JSON parser.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.schemas import TRADE_FIELDS
+from tickloom.schemas import ADDRESS, TRADE_FIELDS
+from tickloom.session import parallelism
 
 # The message fields in the publisher's order, with their JSON types. Only the label is optional.
 MESSAGE_FIELDS = {
@@ -35,55 +36,71 @@ _PLAIN_VALUES = {
     "integer": r"(-?(?:0|[1-9]\d{0,18}+))",
     "label": r"(true|false|null)",
 }
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def validate_trades(messages: DataFrame) -> DataFrame:
-    """Add the eight typed trade fields and a ``reject_reason`` to rows with a ``payload``.
+    """Add the eight typed trade fields and a ``reject_reason`` to messages.
 
     The reason is null for a valid message, and otherwise the first that applies of ``bad_json``,
     ``missing_field``, ``bad_type``, ``bad_time``, ``too_long`` and ``overflow``. No payload raises an error.
     """
-    texts = {
-        f"_{name}": F.expr(f"IF(_is_plain, _plain[{position}], {_parsed_text(name, json_type)})")
-        for position, (name, json_type) in enumerate(MESSAGE_FIELDS.items())
-    }
+    # ``_texts`` holds the text of each field in order, followed by the fault if the parser found one.
+    plain = F.col("_plain")
+    texts = F.when(plain[list(MESSAGE_FIELDS).index("price")] != "", plain).otherwise(_parsed_texts())
     verdict = F.struct(*TRADE_FIELDS, _reject_reason().alias("reject_reason"))
     return (
-        messages.withColumn("_plain", _plain_texts())
-        .withColumn("_is_plain", F.expr("coalesce(element_at(_plain, -1) != '', false)"))
-        .withColumn("_envelope", F.when(~F.col("_is_plain"), _parsed_envelope()))
-        .withColumn("_object", _only_object())
-        .withColumns({f"_{name}_type": F.expr(f"schema_of_variant(_object.{name})") for name in MESSAGE_FIELDS})
-        .withColumns(texts)
+        _spread(messages)
+        .withColumn("_plain", _plain_texts())
+        .withColumn("_texts", texts)
         .withColumns(_typed_fields())
         # Filters cannot be pushed through a generator, so a later filter does not parse the payload again.
         .select(*messages.columns, F.inline(F.array(verdict)))
     )
 
 
+def _spread(messages: DataFrame) -> DataFrame:
+    """Decoding costs many times more than a shuffle, so a few large files or topic partitions are split up first."""
+    spark = messages.sparkSession
+    if not messages.isStreaming and messages.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
+        return messages
+    return messages.repartition(parallelism(spark), *ADDRESS)
+
+
 def _plain_texts() -> Column:
     """The field texts of a message in the plain layout; for any other message they are all empty."""
-    fields = ", ?".join(f'"{name}": ?{_PLAIN_VALUES[json_type]}' for name, json_type in MESSAGE_FIELDS.items())
+    *required, label = (f'"{name}": ?{_PLAIN_VALUES[json_type]}' for name, json_type in MESSAGE_FIELDS.items())
+    layout = rf"\{{{', ?'.join(required)}(?:, ?{label})?\}}\n?"
     groups = '"'.join(f"${number}" for number in range(1, len(MESSAGE_FIELDS) + 1))
-    return F.split(F.regexp_replace("payload", rf"(?s)\A(?:\{{{fields}\}}|.*+)\z", groups), '"')
+    return F.split(F.regexp_replace("payload", rf"(?s)\A(?:{layout}|.*+)\z", groups), '"')
 
 
-def _parsed_envelope() -> Column:
-    """The payload parsed inside an envelope, whose last field is reached only if nothing trails the payload."""
-    fields = ", ".join(f"{name}: variant" for name in MESSAGE_FIELDS)
-    envelope = F.concat(F.lit('{"body":['), "payload", F.lit('],"complete":true}'))
-    return F.from_json(envelope, f"body array<struct<{fields}>>, complete boolean, broken string", _STRICT_JSON)
+def _parsed_texts() -> Column:
+    """The field texts and the fault of any payload.
 
+    It is parsed inside an envelope, whose last field is reached only if nothing trails the payload. Each
+    ``transform`` runs over a single element and only gives a name to a value that is used several times.
+    """
+    fields = ", ".join(f"{name}: variant" for name in MESSAGE_FIELDS)
+    envelope = f"""from_json(
+        concat('{{"body":[', payload, '],"complete":true}}'),
+        'body array<struct<{fields}>>, complete boolean, broken string',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken'))"""
+    only_object = "IF(e.broken IS NULL AND e.complete AND size(e.body) = 1, e.body[0], NULL)"
+    types = ", ".join(f"schema_of_variant(doc.{name}) AS {name}" for name in MESSAGE_FIELDS)
+    texts = ", ".join(_parsed_text(name, json_type) for name, json_type in MESSAGE_FIELDS.items())
+    required = [name for name, json_type in MESSAGE_FIELDS.items() if json_type != "label"]
+    missing = " OR ".join(f"coalesce(p.types.{name}, 'VOID') = 'VOID'" for name in required)
+    fault = f"CASE WHEN p.doc IS NULL THEN 'bad_json' WHEN {missing} THEN 'missing_field' END"
 
-def _only_object() -> Column:
-    is_one_value = "_envelope.broken IS NULL AND _envelope.complete AND size(_envelope.body) = 1"
-    return F.expr(f"CASE WHEN {is_one_value} THEN get(_envelope.body, 0) END")
+    objects = f"transform(array({envelope}), e -> {only_object})"
+    parsed = f"transform({objects}, doc -> struct(doc AS doc, struct({types}) AS types))"
+    return F.expr(f"transform({parsed}, p -> array({texts}, {fault}))[0]")
 
 
 def _parsed_text(name: str, json_type: str) -> str:
-    """SQL for the text of a parsed field, null unless it has the given JSON type."""
-    found, text = f"_{name}_type", f"try_cast(_object.{name} AS string)"
+    """SQL for the text of a field of the parsed message ``p``, null unless it has the given JSON type."""
+    found, value = f"p.types.{name}", f"p.doc.{name}"
+    text = f"try_cast({value} AS string)"
 
     def read_again(as_type: str) -> str:
         return f"string(from_json(payload, '{name} {as_type}').{name})"
@@ -92,7 +109,7 @@ def _parsed_text(name: str, json_type: str) -> str:
         "string": f"WHEN {found} = 'STRING' THEN {text}",
         # A variant holds exponent forms as doubles. Where cents are at stake, the written digits decide.
         "number": f"""
-            WHEN {found} = 'DOUBLE' AND abs(try_cast(_object.{name} AS double)) BETWEEN 1e-3 AND 1e14
+            WHEN {found} = 'DOUBLE' AND abs(try_cast({value} AS double)) BETWEEN 1e-3 AND 1e14
                 THEN {read_again("decimal(38,2)")}
             WHEN {found} IN ('BIGINT', 'DOUBLE') OR {found} LIKE 'DECIMAL%' THEN {text}""",
         # Beyond 64 bits only the spelling tells a huge integer from a number with a point or an exponent.
@@ -109,29 +126,27 @@ def _parsed_text(name: str, json_type: str) -> str:
 
 
 def _typed_fields() -> dict[str, Column]:
-    time = F.col("_timestamp")
+    text = {name: F.expr(f"_texts[{position}]") for position, name in enumerate(MESSAGE_FIELDS)}
+    time = text["timestamp"]
     return {
-        "trade_id": F.col("_trade_id"),
+        "trade_id": text["trade_id"],
         "trade_ts": F.when(time.rlike(_TIME_PATTERN), F.concat(time, F.lit("Z")).try_cast("timestamp")),
-        "symbol": F.col("_symbol"),
-        "price": F.expr("try_cast(_price AS decimal(10,2))"),
-        "volume": F.expr("try_cast(_volume AS int)"),
-        "trade_type": F.col("_trade_type"),
-        "total_value": F.expr("try_cast(_total_value AS decimal(15,2))"),
-        "is_anomaly": F.expr("CASE _is_anomaly WHEN 'true' THEN true WHEN 'false' THEN false END"),
+        "symbol": text["symbol"],
+        "price": text["price"].try_cast("decimal(10,2)"),
+        "volume": text["volume"].try_cast("int"),
+        "trade_type": text["trade_type"],
+        "total_value": text["total_value"].try_cast("decimal(15,2)"),
+        "is_anomaly": F.when(text["is_anomaly"] != "null", text["is_anomaly"] == "true"),
     }
 
 
 def _reject_reason() -> Column:
-    required = [name for name, json_type in MESSAGE_FIELDS.items() if json_type != "label"]
-    missing = " OR ".join(f"coalesce(_{name}_type, 'VOID') = 'VOID'" for name in required)
-    mistyped = " OR ".join(f"_{name} IS NULL" for name in MESSAGE_FIELDS)
+    mistyped = " OR ".join(f"_texts[{position}] IS NULL" for position in range(len(MESSAGE_FIELDS)))
     too_long = " OR ".join(f"length({name}) > {limit}" for name, limit in MAX_LENGTHS.items())
-    return F.expr(f"""
-        CASE WHEN NOT _is_plain AND _object IS NULL THEN 'bad_json'
-             WHEN NOT _is_plain AND ({missing}) THEN 'missing_field'
-             WHEN {mistyped} THEN 'bad_type'
+    return F.expr(f"""coalesce(
+        get(_texts, {len(MESSAGE_FIELDS)}),
+        CASE WHEN {mistyped} THEN 'bad_type'
              WHEN trade_ts IS NULL THEN 'bad_time'
              WHEN {too_long} THEN 'too_long'
              WHEN price IS NULL OR volume IS NULL OR total_value IS NULL THEN 'overflow'
-        END""")
+        END)""")

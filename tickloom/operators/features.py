@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import rolling
 from tickloom.functions.times import utc_hour, utc_minute
+from tickloom.operators.forest_tasks import CONSTANT_DEVIATION
 from tickloom.operators.slices import BORROWED, SLICE, Slices
 from tickloom.schemas import FEATURES, TIME_ORDER
 
@@ -15,9 +16,6 @@ SHORT_FRAME, LONG_FRAME = 5, 10
 # The number of earlier trades that can influence a trade's features.
 LOOK_BACK = LONG_FRAME - 1
 
-# A feature that deviates less than this over the training rows counts as constant and is only centred.
-CONSTANT_DEVIATION = 1e-9
-
 
 def sort_order(order: Sequence[str], newest_first: bool = False) -> list[Column]:
     """``order`` in either direction, with nulls first in both."""
@@ -51,6 +49,11 @@ def with_feature_vector(
     return trades.withColumns(rolled).select(*trades.columns, vector.alias(name))
 
 
+def feature_list(name: str = "features") -> Column:
+    """A feature struct as a list in model order."""
+    return F.array(*[f"{name}.{feature}" for feature in FEATURES])
+
+
 def trade_features(trades: DataFrame, order: Sequence[str] = TIME_ORDER, newest_first: bool = False) -> DataFrame:
     """Add a ``features`` struct to every trade, computed over its symbol's trades in ``order``.
 
@@ -60,7 +63,7 @@ def trade_features(trades: DataFrame, order: Sequence[str] = TIME_ORDER, newest_
     reach = {"after" if newest_first else "before": LOOK_BACK}
     slices = Slices.of(trades, ["symbol", *order], **reach)
     sliced = slices.gather(slices.assign_overlapping(trades))
-    featured = with_feature_vector(sliced, [SLICE, "symbol"], sort_order(order, newest_first))
+    featured = with_feature_vector(sliced, ["symbol", SLICE], sort_order(order, newest_first))
     return featured.where(~F.col(BORROWED)).drop(SLICE, BORROWED)
 
 

@@ -6,19 +6,15 @@ from dataclasses import asdict, dataclass
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.operators import forest_tasks
-from tickloom.operators.features import LOOK_BACK, sort_order, with_feature_vector
+from tickloom.operators.features import LOOK_BACK, feature_list, sort_order, with_feature_vector
 from tickloom.operators.slices import BORROWED, SLICE, Slices
-from tickloom.schemas import TIME_ORDER, TREE_SCHEMA
-from tickloom.session import parallelism
+from tickloom.schemas import TIME_ORDER, TRAINED_MODEL_SCHEMA
 
 # Executors then need NumPy and PyArrow, but no installed copy of this library.
 cloudpickle.register_pickle_by_value(forest_tasks)
 
-_FITTED_SCHEMA = f"symbol string, sample_size int, threshold double, flagged_rows int, trees array<{TREE_SCHEMA}>"
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -34,20 +30,18 @@ class ForestSettings:
             raise ValueError(f"Contamination must lie in (0, 0.5], not {self.contamination}.")
 
 
-def fit_isolation_forest(scaled: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """One forest and threshold per symbol, from a training set with ``row_no`` and scaled ``features``.
+def fit_isolation_forest(training: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """One model per symbol of a training set: baseline, scaler, forest and threshold.
 
-    A training set has a bounded number of rows per symbol, so a symbol always fits its task. The random
-    draws depend only on the seed and the symbol.
+    A training set has a bounded number of rows per symbol, so a symbol always fits its window and its task.
+    The random draws depend only on the seed and the symbol.
     """
     arguments = asdict(settings)
     return (
-        scaled.select("symbol", "row_no", "features")
-        # Fitting costs far more than its bytes suggest, so the partitions must not be coalesced by size.
-        .repartition(parallelism(scaled.sparkSession), "symbol")
+        with_feature_vector(training, ["symbol"], TIME_ORDER)
+        .select("symbol", "row_no", *TIME_ORDER, feature_list().alias("features"))
         .groupBy("symbol")
-        .applyInArrow(lambda rows: forest_tasks.fit_symbol(rows, **arguments), _FITTED_SCHEMA)
-        .withColumn("contamination", F.lit(settings.contamination))
+        .applyInArrow(lambda rows: forest_tasks.fit_symbol(rows, **arguments), TRAINED_MODEL_SCHEMA)
     )
 
 
@@ -76,21 +70,21 @@ def _score(trades: DataFrame, models: DataFrame, order: Sequence[str], direction
         before=0 if all(directions.values()) else LOOK_BACK,
         after=LOOK_BACK if any(directions.values()) else 0,
     )
-    model = F.struct("feature_mean", "feature_scale", "sample_size", "trees").alias("model")
-    model_rows = slices.copy_to_holders(models.select("symbol", model, F.lit(False).alias(BORROWED)), "symbol")
-    rows = slices.gather(slices.assign_overlapping(trades).unionByName(model_rows, allowMissingColumns=True))
+    parts = F.array(*[F.expr(part).cast("array<double>") for part in forest_tasks.MODEL_PARTS])
+    model_rows = slices.copy_to_holders(models.select("symbol", parts.alias("_model")), "symbol")
+    # Empty rather than null: Spark takes quadratic time to hand a run of null lists to Python.
+    trade_rows = slices.assign_overlapping(trades).withColumn("_model", F.array().cast("array<array<double>>"))
+    rows = slices.gather(trade_rows.unionByName(model_rows.withColumn(BORROWED, F.lit(False)), allowMissingColumns=True))
 
-    scores = {name: f"_{name}_features" for name in directions}
+    score = F.arrow_udf(forest_tasks.score_batches, "double").asNondeterministic()
     for name, newest_first in directions.items():
         trade_order = sort_order(order, newest_first)
-        rows = with_feature_vector(rows, [SLICE, "symbol"], trade_order, scores[name])
-
-    kept = trades.columns
-    schema = StructType([*trades.schema.toNullable(), *[StructField(name, DoubleType()) for name in scores]])
+        rows = with_feature_vector(rows, ["symbol", SLICE], trade_order, name)
     return (
         rows.where(~F.col(BORROWED))
-        # The last window left the rows in this order, so Spark plans no second sort.
-        .sortWithinPartitions(SLICE, "symbol", *trade_order)
-        .drop(SLICE, BORROWED)
-        .mapInArrow(lambda batches: forest_tasks.score_batches(batches, kept, scores), schema)
+        # The last window left the rows in this order, so Spark plans no second sort. And as the function is
+        # marked nondeterministic, no later filter is moved ahead of it, where it could remove a model's row.
+        .sortWithinPartitions("symbol", SLICE, *trade_order)
+        .select(*trades.columns, *[score("symbol", "_model", feature_list(name)).alias(name) for name in directions])
+        .dropna(subset=list(directions))
     )

@@ -7,7 +7,7 @@ from the library because it is sent to the executors by value.
 
 import math
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,12 @@ import pyarrow.compute as pc
 EULER_GAMMA = 0.5772156649
 LEAF = -1
 
+# A feature that deviates less than this over the training rows counts as constant and is only centred.
+CONSTANT_DEVIATION = 1e-9
+
+# The places of the two features that also have a z-score baseline.
+_PRICE, _VOLUME = 0, 1
+
 # Rows walked at once. Their positions in all trees then stay in the processor's cache.
 _BLOCK_ROWS = 256
 
@@ -34,50 +40,70 @@ class Forest(NamedTuple):
 
 _NODE_FIELDS = Forest._fields[1:]
 
+# A saved model as the scoring tasks receive it: SQL for each of its lists of numbers, in order.
+MODEL_PARTS = (
+    "feature_mean",
+    "feature_scale",
+    "array(sample_size)",
+    "transform(trees, tree -> size(tree.node_size))",
+    *[f"flatten(trees.{name})" for name in _NODE_FIELDS],
+)
+
 
 def fit_symbol(rows: pa.Table, n_trees: int, max_samples: int, contamination: float, seed: int) -> pa.Table:
-    """One symbol's forest and threshold, from its scaled training rows in any order."""
-    symbol = rows["symbol"][0].as_py()
-    points = _matrix(rows.sort_by("row_no")["features"].combine_chunks())
+    """One symbol's baseline, scaler, forest and threshold, from its training rows in any order."""
+    rows = rows.sort_by("row_no")
+    points = _matrix(rows["features"].combine_chunks())
+    # Measured from the first row, a constant feature has exactly its value as mean and exactly 0 as deviation.
+    offsets = points - points[0]
+    mean, deviation, sample_deviation = points[0] + offsets.mean(0), offsets.std(0), offsets.std(0, ddof=1)
+    scale = np.where(deviation < CONSTANT_DEVIATION, 1.0, deviation)
+    scaled = (points - mean) / scale
+
     sample_size = min(max_samples, len(points))
-    forest = grow_forest(points, n_trees, sample_size, np.random.default_rng([seed, zlib.crc32(symbol.encode())]))
-    scores = Scorer(forest, sample_size).score(points)
+    random = np.random.default_rng([seed, zlib.crc32(rows["symbol"][0].as_py().encode())])
+    forest = grow_forest(scaled, n_trees, sample_size, random)
+    scores = Scorer(forest, sample_size).score(scaled)
     threshold = np.quantile(scores, contamination)
     return pa.table(
         {
-            "symbol": [symbol],
+            "symbol": rows["symbol"][-1:],
+            "n_train": pa.array([len(points)], pa.int32()),
+            "contamination": [contamination],
+            "price_mean": [mean[_PRICE]],
+            "price_std": [sample_deviation[_PRICE]],
+            "volume_mean": [mean[_VOLUME]],
+            "volume_std": [sample_deviation[_VOLUME]],
+            "feature_mean": [mean],
+            "feature_scale": [scale],
             "sample_size": pa.array([sample_size], pa.int32()),
             "threshold": [threshold],
-            "flagged_rows": pa.array([np.count_nonzero(scores < threshold)], pa.int32()),
             "trees": pa.ListArray.from_arrays([0, n_trees], _to_trees(forest)),
+            "flagged_rows": pa.array([np.count_nonzero(scores < threshold)], pa.int32()),
+            "last_trade_ts": rows["trade_ts"][-1:].cast(pa.timestamp("us", "UTC")),
+            "last_trade_id": rows["trade_id"][-1:],
         }
     )
 
 
-def score_batches(
-    batches: Iterator[pa.RecordBatch], kept: Sequence[str], scores: Mapping[str, str]
-) -> Iterator[pa.RecordBatch]:
-    """Score a partition in which each symbol's trades directly follow a row that carries its ``model``.
+def score_batches(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Score a partition of (symbol, model, features) in which each symbol's trades follow its model's row.
 
-    ``scores`` maps each output column to its feature struct. Only one model is in memory at a time, and
-    trades that follow no model of their own symbol are left out.
+    Only that row has a non-empty model: the lists named in ``MODEL_PARTS``. One model is in memory at a time.
+    Model rows, and trades that follow no model of their own symbol, score null.
     """
     model_symbol = None
-    for batch in batches:
-        start = 0
-        for end in pc.run_end_encode(batch["symbol"]).run_ends.to_pylist():
-            trades, start = batch[start:end], end
-            symbol, model = trades["symbol"][0].as_py(), trades["model"][0]
-            if model.is_valid:
-                model_symbol, trades = symbol, trades[1:]
-                mean, scale = model["feature_mean"].values.to_numpy(), model["feature_scale"].values.to_numpy()
-                scorer = Scorer(_from_trees(model["trees"].values), model["sample_size"].as_py())
-            if symbol == model_symbol and trades.num_rows:
-                scored = trades.select(kept)
-                for name, features in scores.items():
-                    points = (_matrix(trades[features]) - mean) / scale
-                    scored = scored.append_column(name, pa.array(scorer.score(points)))
-                yield scored
+    for symbols, models, features in batches:
+        points, scores, start = _matrix(features), np.full(len(symbols), np.nan), 0
+        for end in pc.run_end_encode(symbols).run_ends.to_pylist():
+            symbol = symbols[start].as_py()
+            if len(models[start]):
+                mean, scale, scorer = _unpack(models[start])
+                model_symbol, start = symbol, start + 1
+            if symbol == model_symbol and start < end:
+                scores[start:end] = scorer.score((points[start:end] - mean) / scale)
+            start = end
+        yield pa.array(scores, mask=np.isnan(scores))
 
 
 def grow_forest(points: np.ndarray, n_trees: int, sample_size: int, random: np.random.Generator) -> Forest:
@@ -174,8 +200,8 @@ class Scorer:
         return self._path_length.take(node).reshape(len(points), -1).mean(axis=1)
 
 
-def _matrix(features: pa.StructArray) -> np.ndarray:
-    return np.column_stack([field.to_numpy() for field in features.flatten()])
+def _matrix(features: pa.ListArray) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(len(features), -1)
 
 
 def _to_trees(forest: Forest) -> pa.StructArray:
@@ -183,6 +209,9 @@ def _to_trees(forest: Forest) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, _NODE_FIELDS)
 
 
-def _from_trees(trees: pa.StructArray) -> Forest:
-    bounds = trees.field("node_size").offsets.to_numpy()
-    return Forest(bounds - bounds[0], *[trees.field(name).flatten().to_numpy() for name in _NODE_FIELDS])
+def _unpack(model: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, Scorer]:
+    mean, scale, (sample_size,), tree_sizes, *nodes = (part.values.to_numpy() for part in model)
+    feature, split, left, right, size = nodes
+    bounds = np.cumsum([0, *tree_sizes], dtype=np.intp)
+    forest = Forest(bounds, feature.astype(np.intp), split, left.astype(np.intp), right.astype(np.intp), size)
+    return mean, scale, Scorer(forest, sample_size)

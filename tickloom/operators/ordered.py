@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.slices import SLICE, Slices
+from tickloom.session import parallelism
 
 _LIMIT_LANES = 1024
 
@@ -41,7 +42,7 @@ def with_running(
     """
     slices = Slices.of(rows, [*key, *order])
     assigned = slices.assign(rows)
-    so_far = Window.partitionBy(SLICE, *key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = slices.gather(assigned).withColumns(
         {name: running.fold(running.value).over(so_far) for name, running in aggregates.items()}
     )
@@ -93,7 +94,8 @@ def top_per_key(
     """
     laned = rows.withColumn("_lane", F.pmod(F.spark_partition_id(), F.lit(_LIMIT_LANES)))
     finalists = _limited(laned, [*key, "_lane"], order, limit, name).drop("_lane", name)
-    return _limited(finalists, key, order, limit, name)
+    # A fixed partition count keeps the few remaining rows spread out for heavy work per key, such as training.
+    return _limited(finalists.repartition(parallelism(rows.sparkSession), *key), key, order, limit, name)
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column | str], limit: int, name: str = "row_no") -> DataFrame:

@@ -1,6 +1,6 @@
 """From trade history to models: the training rows, baselines, scalers and forests of all symbols at once."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.money import plain_mean
@@ -38,8 +38,8 @@ def untrainable_symbols(trades: DataFrame, min_rows: int = MIN_TRAINING_ROWS) ->
     return trades_per_symbol(trades).where(F.col("trade_count") < min_rows)
 
 
-def baseline_aggregates() -> list[Column]:
-    """The row count, and the mean and sample deviation of price and volume.
+def baseline_stats(training: DataFrame) -> DataFrame:
+    """Each symbol's row count, and the mean and sample deviation of its price and volume.
 
     Equal values give exactly their value and exactly 0, which the z-score tests rely on.
     """
@@ -48,38 +48,19 @@ def baseline_aggregates() -> list[Column]:
         deviation = F.when(F.min(measure) == F.max(measure), 0.0).otherwise(F.stddev_samp(measure))
         aggregates.append(plain_mean(F.sum(measure), F.count("*")).alias(f"{measure}_mean"))
         aggregates.append(deviation.alias(f"{measure}_std"))
-    return aggregates
-
-
-def baseline_stats(training: DataFrame) -> DataFrame:
-    """Each symbol's baseline for the z-score tests."""
-    return training.groupBy("symbol").agg(*baseline_aggregates())
-
-
-def _training_features(training: DataFrame) -> DataFrame:
-    """A training set is bounded per symbol, so here a plain window per symbol is safe."""
-    return with_feature_vector(training, ["symbol"], TIME_ORDER)
-
-
-def fit_models(training: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """One model per symbol of a :func:`training_set`: baseline, scaler, forest and threshold."""
-    featured = materialize(_training_features(training))
-    statistics = featured.groupBy("symbol").agg(*baseline_aggregates(), *scaler_aggregates())
-    statistics = materialize(statistics)
-    scaled = standardize_features(featured.join(statistics.select("symbol", "feature_mean", "feature_scale"), "symbol"))
-    return fit_isolation_forest(scaled, settings).hint("merge").join(statistics, "symbol")
+    return training.groupBy("symbol").agg(*aggregates)
 
 
 def train_models(trades: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """Models for all symbols with enough history, fitted to their oldest trades."""
-    return fit_models(training_set(trades), settings)
+    return fit_isolation_forest(training_set(trades), settings)
 
 
 def standardized_history(trades: DataFrame) -> DataFrame:
     """The features of every trade of a trainable symbol, scaled by that symbol's training rows alone."""
     position = F.struct(*TIME_ORDER)
     scalers = (
-        _training_features(training_set(trades))
+        with_feature_vector(training_set(trades), ["symbol"], TIME_ORDER)
         .groupBy("symbol")
         .agg(*scaler_aggregates(), F.max(position).alias("last_trained"))
     )

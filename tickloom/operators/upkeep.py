@@ -7,11 +7,11 @@ from tickloom.functions.money import plain_mean
 from tickloom.functions.times import utc_date
 from tickloom.functions.zscores import deviates
 from tickloom.operators.detection import SCORED_FIELDS, attach_model_params, is_pattern
-from tickloom.operators.forest import ForestSettings, score_isolation_forest
+from tickloom.operators.forest import ForestSettings, fit_isolation_forest, score_isolation_forest
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordered import with_row_number
 from tickloom.operators.trade_audits import trades_per_symbol
-from tickloom.operators.training import MIN_TRAINING_ROWS, fit_models, training_set
+from tickloom.operators.training import MIN_TRAINING_ROWS, training_set
 from tickloom.schemas import BASELINE_FIELDS
 from tickloom.session import materialize
 
@@ -116,7 +116,7 @@ def refreshed_models(trades: DataFrame, models: DataFrame, settings: ForestSetti
     flagged = F.count_if(_off_baseline()).over(Window.partitionBy("symbol"))
     needs_fit = F.col("price_mean").isNull() | (flagged > F.col("n_train") * STALE_SHARE)
     training = compared.withColumn("needs_fit", needs_fit).where("needs_fit").select(*recent.columns)
-    fitted = materialize(fit_models(training, settings))
+    fitted = materialize(fit_isolation_forest(training, settings))
 
     replaced = models.select("symbol", F.lit("retrained").alias("outcome"))
     kept = models.join(fitted.select("symbol"), "symbol", "left_anti").withColumn("outcome", F.lit("kept"))

@@ -59,5 +59,7 @@ MODEL_SCHEMA = (
     "volume_mean double, volume_std double, feature_mean array<double>, feature_scale array<double>, "
     f"sample_size int, threshold double, trees array<{TREE_SCHEMA}>"
 )
+# Training also records how many of its rows the threshold flags, and the last trade that it used.
+TRAINED_MODEL_SCHEMA = f"{MODEL_SCHEMA}, flagged_rows int, last_trade_ts timestamp, last_trade_id string"
 
 TRACKED_STOCK_SCHEMA = "symbol string, base_price decimal(10,2)"

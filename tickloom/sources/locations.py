@@ -1,30 +1,65 @@
-"""From a location, as a job or the command line takes it, to the topic or table that it names."""
+"""From a location, as a job or the command line takes it, to the topic or table that it names.
+
+- ``kafka://servers/topic?option=value`` is a Kafka topic.
+- ``jdbc:...#table`` is a table in a database.
+- Anything else is a folder on a file system that Spark can reach.
+"""
 
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from tickloom.operators.messages import decode_trades
+from tickloom.schemas import HISTORY_SCHEMA
+from tickloom.sources import files
+from tickloom.sources.database import DatabaseMetricsTable, DatabaseTradeTable
+from tickloom.sources.tables import MetricsTable, TradeTable
+from tickloom.sources.topics import FolderTopic, JsonLinesFolder, KafkaTopic, MessageSink, Positions, Topic
 
-from tickloom.sources.tables import MetricsTable
-from tickloom.sources.topics import FolderTopic, JsonLinesFolder, KafkaTopic, MessageSink, Topic
+TradeSink = TradeTable | DatabaseTradeTable
+MetricsSink = MetricsTable | DatabaseMetricsTable
 
 
 def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://servers/name?option=value`` or in a folder."""
     return _kafka_topic(location) or FolderTopic(location)
 
 
 def open_sink(location: str) -> MessageSink:
-    """The sink for unkeyed messages at ``kafka://servers/name`` or in a folder."""
+    """The sink for unkeyed JSON messages."""
     return _kafka_topic(location) or JsonLinesFolder(location)
 
 
-def open_metrics_table(spark: SparkSession, location: str) -> MetricsTable:
-    """The metrics table at ``location``, created if it is missing."""
-    table = MetricsTable(spark, location)
+def open_trade_table(spark: SparkSession, location: str) -> TradeSink:
+    """The trade table, created if it is missing."""
+    database = _database_table(location)
+    table = DatabaseTradeTable(spark, *database) if database else TradeTable(spark, location)
     table.create()
     return table
 
 
+def open_metrics_table(spark: SparkSession, location: str) -> MetricsSink:
+    """The metrics table, created if it is missing."""
+    database = _database_table(location)
+    table = DatabaseMetricsTable(spark, *database) if database else MetricsTable(spark, location)
+    table.create()
+    return table
+
+
+def read_trades(spark: SparkSession, location: str) -> DataFrame:
+    """The trades in a database table, a trade table or any Parquet file or folder. A missing folder has none."""
+    if database := _database_table(location):
+        return DatabaseTradeTable(spark, *database).read().to(StructType.fromDDL(HISTORY_SCHEMA))
+    return files.read_parquet(spark, HISTORY_SCHEMA, [location] if files.exists(spark, location) else [])
+
+
+def read_trade_stream(
+    spark: SparkSession, location: str, checkpoint: str, positions: Positions | None = None
+) -> DataFrame:
+    """The valid trades of a topic as a stream."""
+    return decode_trades(open_topic(location).subscribe(spark, checkpoint, positions))
+
+
 def _kafka_topic(location: str) -> KafkaTopic | None:
     url = urlsplit(location)
     if url.scheme != "kafka":
@@ -32,3 +67,12 @@ def _kafka_topic(location: str) -> KafkaTopic | None:
     options = dict(parse_qsl(url.query))
     partitions = int(options.pop("partitions")) if "partitions" in options else None
     return KafkaTopic(url.netloc, url.path.strip("/"), partitions, options)
+
+
+def _database_table(location: str) -> tuple[str, str] | None:
+    if not location.startswith("jdbc:"):
+        return None
+    url, separator, table = location.rpartition("#")
+    if not separator:
+        raise ValueError("A database location must end in #table.")
+    return url, table

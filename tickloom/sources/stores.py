@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.totals import SUMMARY_TOTALS_SCHEMA
 from tickloom.operators.summaries import merge_symbol_totals, with_mean_price
 from tickloom.operators.topic_audits import current_positions
-from tickloom.schemas import COMMIT_SCHEMA, MODEL_SCHEMA
+from tickloom.schemas import COMMIT_SCHEMA, TRAINED_MODEL_SCHEMA
 from tickloom.sources import files
 from tickloom.sources.tables import DatedTable
 from tickloom.sources.versions import VersionedFolder
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 class ModelStore:
     """The detector's models, one row per symbol. A save replaces what :meth:`load` returns, all at once."""
 
-    SCHEMA = f"{MODEL_SCHEMA}, flagged_rows int, outcome string"
+    SCHEMA = f"{TRAINED_MODEL_SCHEMA}, outcome string"
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark, self._location = spark, location

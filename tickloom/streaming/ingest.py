@@ -10,8 +10,9 @@ from tickloom.jobs.ingest import ingest_messages
 from tickloom.operators.decoding import validate_trades
 from tickloom.operators.messages import ingest_counters
 from tickloom.session import cached
+from tickloom.sources.locations import open_trade_table
 from tickloom.sources.stores import CommitLog
-from tickloom.sources.tables import TradeTable, quarantine_table
+from tickloom.sources.tables import quarantine_table
 from tickloom.sources.topics import Topic
 from tickloom.sources.versions import RECENT_VERSIONS, VersionedFolder
 from tickloom.streaming.runner import for_each_delivery
@@ -29,8 +30,7 @@ def stream_ingest(
     Repeats are removed against the table, not in Spark's state, so an id never expires and no late trade is lost.
     """
     spark = messages.sparkSession
-    trades, refused = TradeTable(spark, target), quarantine_table(spark, quarantine)
-    trades.create()
+    trades, refused = open_trade_table(spark, target), quarantine_table(spark, quarantine)
     return for_each_delivery(messages, lambda batch, _: ingest_messages(batch, trades, refused), checkpoint, interval)
 
 
@@ -48,7 +48,7 @@ def resume_ingest(
 
     A position is saved only after its messages are stored, so a crash causes a harmless re-read, never a gap.
     """
-    trades, refused = TradeTable(spark, target), quarantine_table(spark, quarantine)
+    trades, refused = open_trade_table(spark, target), quarantine_table(spark, quarantine)
 
     def handle(batch: DataFrame, _: int) -> None:
         ingest_messages(batch, trades, refused)

@@ -17,7 +17,8 @@ from tickloom.operators.messages import first_arrivals
 from tickloom.operators.metrics import as_metrics, merge_window_totals, totals_per_window
 from tickloom.schemas import METRIC_KEY, METRIC_KEY_SCHEMA
 from tickloom.session import cached
-from tickloom.sources.tables import DatedTable, MetricsTable
+from tickloom.sources.locations import MetricsSink
+from tickloom.sources.tables import DatedTable
 from tickloom.sources.versions import VersionedFolder
 
 
@@ -44,7 +45,7 @@ class SeenIds:
 class WindowLedger:
     """Each batch's totals per window, so that a window can take more trades at any later time, exactly."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str, metrics: MetricsTable):
+    def __init__(self, spark: SparkSession, checkpoint: str, metrics: MetricsSink):
         schema = f"{METRIC_KEY_SCHEMA}, {TOTALS_SCHEMA}, batch_id bigint"
         self.entries = DatedTable(spark, f"{checkpoint}/ledger", schema, "window_start", [*METRIC_KEY, "batch_id"])
         self._metrics = metrics
