@@ -44,6 +44,23 @@ def test_the_first_trade_under_an_id_stays_whatever_day_a_repeat_names(spark, ta
     assert_same_table(stored.select(*TRADE_FIELDS), frame(spark, [first[1], second[1]]))
 
 
+def test_an_id_horizon_limits_how_far_back_repeats_are_found(spark, tmp_path):
+    table = TradeTable(spark, str(tmp_path), id_horizon_days=2)
+    table.load_history(frame(spark, [trade("forgotten", 0), trade("remembered", DAY)]))
+    repeats = [feed_row(1, 3 * DAY, trade_id="forgotten"), feed_row(2, 3 * DAY, trade_id="remembered")]
+    for delivery in (repeats, repeats, []):
+        table.append_trades(frame(spark, delivery, FEED_SCHEMA))
+    assert values(table.read(), "trade_id") == ["forgotten", "forgotten", "remembered"]
+
+
+def test_loading_a_new_store_from_an_old_one_drops_replaced_revisions(spark, tmp_path):
+    old = MetricsTable(spark, f"{tmp_path}/old")
+    for price in ("1", "2", "3"):
+        old.upsert_metrics(tumbling_metrics(frame(spark, [trade(1, price=price)])))
+    store.create_trade_store(spark, f"{tmp_path}/new", metrics=locations.read_metrics(spark, f"{tmp_path}/old"))
+    assert values(spark.read.parquet(f"{tmp_path}/new/stock_metrics"), "avg_price", "revision") == [(3, 0)]
+
+
 def test_an_upsert_replaces_measures_and_never_adds_to_them(spark, table_location):
     table = locations.open_metrics_table(spark, table_location)
     trades = [trade(1, 1), trade(2, 2), trade(3, 3), trade(4, 60)]

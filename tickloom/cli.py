@@ -15,10 +15,8 @@ from tickloom.operators.lateness import ALLOWANCE_SECONDS
 from tickloom.operators.listings import RECENT_LIMIT, format_report
 from tickloom.operators.metrics import SLIDING_WINDOW_SECONDS, WINDOW_SECONDS, tumbling_metrics
 from tickloom.plans.catalog import named_queries
-from tickloom.schemas import STORED_METRIC_SCHEMA
 from tickloom.session import build_session
-from tickloom.sources import files
-from tickloom.sources.locations import open_metrics_table, open_topic, read_trade_stream, read_trades
+from tickloom.sources.locations import open_metrics_table, open_topic, read_metrics, read_trade_stream, read_trades
 from tickloom.sources.stores import CommitLog
 from tickloom.sources.tables import TradeTable
 from tickloom.sources.topics import NEWEST
@@ -47,6 +45,7 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "folder in which the job keeps its progress"},
     "--interval": {"help": "keep running, with a micro-batch this often (such as '2 seconds')"},
     "--from-newest": {"action": "store_const", "const": NEWEST, "help": "skip what was published before the first start"},
+    "--id-horizon-days": {"type": int, "help": "look only this far back for repeated ids (default: no limit)"},
     "--seconds": {"type": int, "default": WINDOW_SECONDS, "help": "window length"},
     "--length": {"type": int, "default": SLIDING_WINDOW_SECONDS, "help": "window length in seconds"},
     "--slide": {"type": int, "default": WINDOW_SECONDS, "help": "seconds between window starts"},
@@ -54,7 +53,7 @@ _OPTIONS = {
     "--threshold": {"type": int, "default": HIGH_VOLUME, "help": "alert above this many shares"},
     "--jobs": {"nargs": "+", "choices": JOBS, "default": JOBS, "help": "the jobs to run"},
     "--load-trades": {"help": "existing trades to load"},
-    "--load-metrics": {"help": "existing Parquet metrics to load"},
+    "--load-metrics": {"help": "existing metrics to load"},
     "--hours": {"type": float, "help": "look back this many hours"},
     "--as-of": {"type": datetime.fromisoformat, "help": "the current time (default: now)"},
     "--symbol": {"help": "the symbol to look at"},
@@ -93,7 +92,7 @@ def _progress(args: Arguments) -> dict[str, str | None]:
 def _setup(spark: SparkSession, args: Arguments) -> None:
     """Create the trade and metrics tables, and load existing history into them."""
     trades = read_trades(spark, args.load_trades) if args.load_trades else None
-    metrics = files.read_parquet(spark, STORED_METRIC_SCHEMA, [args.load_metrics]) if args.load_metrics else None
+    metrics = read_metrics(spark, args.load_metrics) if args.load_metrics else None
     store.create_trade_store(spark, args.store, trades, metrics).contents().orderBy("table_name", "data_day").show()
 
 
@@ -111,10 +110,11 @@ def _publish(spark: SparkSession, args: Arguments) -> None:
     ingest.publish_trades(read_trades(spark, args.trades), args.topic)
 
 
-@_command("ingest", "topic", "trades", "quarantine", *_STREAM)
+@_command("ingest", "topic", "trades", "quarantine", "--id-horizon-days", *_STREAM)
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Store each trade of a topic once, and quarantine invalid messages."""
-    await_all(streaming_ingest.stream_ingest(_messages(spark, args), args.trades, args.quarantine, **_progress(args)))
+    options = {"id_horizon_days": args.id_horizon_days, **_progress(args)}
+    await_all(streaming_ingest.stream_ingest(_messages(spark, args), args.trades, args.quarantine, **options))
 
 
 @_command("resume", "topic", "commits", "group", "trades", "quarantine", "--checkpoint", "--interval")

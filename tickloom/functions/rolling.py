@@ -58,6 +58,5 @@ def price_deviation_from_ma(mean_price: Column) -> Column:
 
 
 def zero_non_finite(value: Column) -> Column:
-    """``value`` as a double, with 0 in place of null, NaN and the infinities."""
-    value = value.cast("double")
+    """``value`` with 0 in place of null, NaN and the infinities."""
     return F.when(F.abs(value) < math.inf, value).otherwise(0.0)

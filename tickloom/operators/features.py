@@ -16,6 +16,8 @@ SHORT_FRAME, LONG_FRAME = 5, 10
 # The number of earlier trades that can influence a trade's features.
 LOOK_BACK = LONG_FRAME - 1
 
+_SOMETIMES_UNDEFINED = ("price_change", "price_volatility", "volume_change", "volume_ratio", "price_deviation_from_ma")
+
 
 def sort_order(order: Sequence[str], newest_first: bool = False) -> list[Column]:
     """``order`` in either direction, with nulls first in both."""
@@ -39,13 +41,11 @@ def with_feature_vector(
         "price_ma_5": rolling.price_ma(window, SHORT_FRAME),
         "price_ma_10": rolling.price_ma(window, LONG_FRAME),
     }
-    values = {
-        **{feature: F.col(feature) for feature in ("price", "volume", "total_value", *rolled)},
-        **time_of_day(),
-        "volume_ratio": rolling.volume_ratio(F.col("volume_ma")),
-        "price_deviation_from_ma": rolling.price_deviation_from_ma(F.col("price_ma_10")),
-    }
-    vector = F.struct(*[rolling.zero_non_finite(values[feature]).alias(feature) for feature in FEATURES])
+    values = {feature: F.col(feature) for feature in FEATURES} | time_of_day()
+    values["volume_ratio"] = rolling.volume_ratio(values["volume_ma"])
+    values["price_deviation_from_ma"] = rolling.price_deviation_from_ma(values["price_ma_10"])
+    values |= {feature: rolling.zero_non_finite(values[feature]) for feature in _SOMETIMES_UNDEFINED}
+    vector = F.struct(*[values[feature].cast("double").alias(feature) for feature in FEATURES])
     return trades.withColumns(rolled).select(*trades.columns, vector.alias(name))
 
 

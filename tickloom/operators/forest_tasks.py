@@ -201,7 +201,7 @@ class Scorer:
 
 
 def _matrix(features: pa.ListArray) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(len(features), -1)
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
 
 
 def _to_trees(forest: Forest) -> pa.StructArray:

@@ -20,7 +20,7 @@ SLICE = "_slice"
 BORROWED = "_borrowed"
 
 MIN_ROWS_SETTING = "spark.tickloom.minRowsPerSlice"
-DEFAULT_MIN_ROWS = 4_000
+DEFAULT_MIN_ROWS = 1_000
 TARGET_ROWS = 4_000_000
 MAX_SLICES = 16_384
 SAMPLED_KEYS_PER_SLICE = 128

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs more than running a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets a small micro-batch end up in one file instead of one per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

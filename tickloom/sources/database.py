@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ METRIC_COLUMNS = {
 MAX_CONNECTIONS = 16
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_ZONELESS = {"preferTimestampNTZ": "true"}
 
 
 class _DatabaseTable:
@@ -69,16 +71,18 @@ class _DatabaseTable:
 
     def _read(self) -> DataFrame:
         """The rows, read in parallel by ranges of time."""
-        time = self._times[0]
-        options = {"url": self._url, "preferTimestampNTZ": True}
-        span = f'SELECT min("{time}") AS first_time, max("{time}") AS last_time FROM {self._name}'
-        first, last = self._spark.read.load(format="jdbc", query=span, **options).first()
-        if first is not None:
-            ranges = {"lowerBound": str(first), "upperBound": str(last), "numPartitions": self._connections()}
-            options |= {"partitionColumn": time, **ranges}
-        rows = self._spark.read.load(format="jdbc", dbtable=self._name, **options).select(*self.columns)
-        instants = {name: f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {name}))" for name in self._times}
-        return rows.withColumns({name: F.expr(sql) for name, sql in instants.items()})
+        rows = self._spark.read.jdbc(self._url, self._name, predicates=self._time_ranges(), properties=_ZONELESS)
+        instants = {name: F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {name}))") for name in self._times}
+        return rows.select(*self.columns).withColumns(instants)
+
+    def _time_ranges(self) -> list[str]:
+        """Conditions that split the table's time span evenly. The outer ones are open-ended."""
+        time = f'"{self._times[0]}"'
+        span = f"(SELECT min({time}) AS first_time, max({time}) AS last_time FROM {self._name}) span"
+        first, last = self._spark.read.jdbc(self._url, span, properties=_ZONELESS).first()
+        count = self._connections() if first != last else 1
+        cuts = [f"{time} < CAST('{first + (last - first) * number / count}' AS TIMESTAMP)" for number in range(1, count)]
+        return [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(["1 = 0", *cuts, "1 = 1"])]
 
     def _merge(self, rows: DataFrame, replaced: Sequence[str] = ()) -> None:
         """Insert the rows with new keys. Of the others, only the ``replaced`` columns are taken over."""

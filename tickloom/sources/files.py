@@ -1,5 +1,6 @@
 """Folder operations on any file system that Spark can reach: local, HDFS or an object store."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,23 +31,38 @@ def matching(spark: SparkSession, location: str, pattern: str) -> list[str]:
 
 
 def read_parquet(spark: SparkSession, schema: str | StructType, locations: Sequence[str]) -> DataFrame:
-    """The rows of all ``locations`` in the declared schema; no locations give no rows."""
+    """The rows of all Parquet files at or below ``locations`` in the declared schema; no locations give no rows."""
     if not locations:
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(*locations)
+    return spark.read.schema(schema).parquet(*locations, recursiveFileLookup=True)
+
+
+def read_parquet_if_present(spark: SparkSession, schema: str | StructType, location: str) -> DataFrame:
+    return read_parquet(spark, schema, [location] if exists(spark, location) else [])
 
 
 def stream_parquet(spark: SparkSession, schema: str, location: str) -> DataFrame:
     """A Parquet folder or file as a stream. The file source takes a lone file only as a glob, hence the braces."""
     parent, separator, name = location.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).parquet(f"{parent}{separator}{{{name}}}")
+    return spark.readStream.schema(schema).parquet(f"{parent}{separator}{{{name}}}", recursiveFileLookup=True)
+
+
+def add_subfolder(rows: DataFrame, location: str) -> None:
+    """Write ``rows`` under a hidden name and then reveal them, so that a watching stream gets all files at once."""
+    name = f"delivery-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{location}/_{name}")
+    file_system, hidden = _resolve(rows.sparkSession, f"{location}/_{name}")
+    _, visible = _resolve(rows.sparkSession, f"{location}/{name}")
+    if not file_system.rename(hidden, visible):
+        raise OSError(f"Could not publish {location}/{name}.")
 
 
 class OwnFolder:
-    """A Parquet folder that this process wrote under a new name. It is the only thing the library ever removes."""
+    """A Parquet folder that this object wrote under a new, unique name: the only kind the library ever removes."""
 
-    def __init__(self, rows: DataFrame, location: str):
-        rows.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(location)
+    def __init__(self, rows: DataFrame, prefix: str):
+        location = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(location, "errorifexists")
         self._file_system, self._path = _resolve(rows.sparkSession, location)
 
     def remove(self) -> None:

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.operators.messages import decode_trades
-from tickloom.schemas import HISTORY_SCHEMA
+from tickloom.schemas import STORED_METRIC_SCHEMA
 from tickloom.sources import files
 from tickloom.sources.database import DatabaseMetricsTable, DatabaseTradeTable
-from tickloom.sources.tables import MetricsTable, TradeTable
+from tickloom.sources.tables import MetricsTable, TradeTable, current_revisions
 from tickloom.sources.topics import FolderTopic, JsonLinesFolder, KafkaTopic, MessageSink, Positions, Topic
 
 TradeSink = TradeTable | DatabaseTradeTable
@@ -30,10 +30,10 @@ def open_sink(location: str) -> MessageSink:
     return _kafka_topic(location) or JsonLinesFolder(location)
 
 
-def open_trade_table(spark: SparkSession, location: str) -> TradeSink:
-    """The trade table, created if it is missing."""
+def open_trade_table(spark: SparkSession, location: str, id_horizon_days: int | None = None) -> TradeSink:
+    """The trade table, created if it is missing. A database has an index on the ids and needs no horizon."""
     database = _database_table(location)
-    table = DatabaseTradeTable(spark, *database) if database else TradeTable(spark, location)
+    table = DatabaseTradeTable(spark, *database) if database else TradeTable(spark, location, id_horizon_days)
     table.create()
     return table
 
@@ -49,8 +49,15 @@ def open_metrics_table(spark: SparkSession, location: str) -> MetricsSink:
 def read_trades(spark: SparkSession, location: str) -> DataFrame:
     """The trades in a database table, a trade table or any Parquet file or folder. A missing folder has none."""
     if database := _database_table(location):
-        return DatabaseTradeTable(spark, *database).read().to(StructType.fromDDL(HISTORY_SCHEMA))
-    return files.read_parquet(spark, HISTORY_SCHEMA, [location] if files.exists(spark, location) else [])
+        return DatabaseTradeTable(spark, *database).read().to(StructType.fromDDL(TradeTable.SCHEMA))
+    return files.read_parquet_if_present(spark, TradeTable.SCHEMA, location)
+
+
+def read_metrics(spark: SparkSession, location: str) -> DataFrame:
+    """The current window metrics in a database table, a metrics table or any Parquet file or folder."""
+    if database := _database_table(location):
+        return DatabaseMetricsTable(spark, *database).read().to(StructType.fromDDL(STORED_METRIC_SCHEMA))
+    return current_revisions(files.read_parquet_if_present(spark, MetricsTable.SCHEMA, location)).drop("revision")
 
 
 def read_trade_stream(

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom import schemas
 from tickloom.functions.times import as_utc, utc_date
 from tickloom.operators.filters import filter_symbol
 from tickloom.operators.joins import without_known
 from tickloom.operators.messages import first_arrivals
 from tickloom.operators.ordered import first_per_key
+from tickloom.schemas import ADDRESS, HISTORY_SCHEMA, MESSAGE_SCHEMA, METRIC_KEY, METRIC_MEASURES, STORED_METRIC_SCHEMA
 from tickloom.session import cached
 from tickloom.sources import files
 
@@ -42,7 +42,9 @@ class DatedTable:
     def read_days(self, days: Sequence[str]) -> DataFrame:
         return files.read_parquet(self._spark, self._schema, [f"{self._location}/{_DAY}={day}" for day in days])
 
-    def read(self, since: datetime | None = None, until: datetime | None = None) -> DataFrame:
+    def read(
+        self, since: datetime | None = None, until: datetime | None = None, symbol: str | None = None
+    ) -> DataFrame:
         """The rows from ``since`` up to but excluding ``until``. The files of other days are not even listed."""
         days, in_range = self.days(), F.lit(True)
         if since:
@@ -51,17 +53,18 @@ class DatedTable:
         if until:
             days = [day for day in days if day <= as_utc(until).date().isoformat()]
             in_range &= F.col(self._time) < F.lit(as_utc(until))
-        return self.read_days(days).where(in_range)
+        rows = self.read_days(days).where(in_range)
+        return rows if symbol is None else filter_symbol(rows, symbol)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows that can share a key with ``rows``: those of the same days and within their time span."""
         stored_days = self.days()
         if not stored_days:
             return self.read_days([])
-        micros = F.unix_micros(self._time)
-        days, first, last = rows.agg(F.collect_set(utc_date(self._time)).cast("array<string>"), F.min(micros), F.max(micros)).first()
-        span = F.col(self._time).between(F.timestamp_micros(F.lit(first or 0)), F.timestamp_micros(F.lit(last or 0)))
-        return self.read_days(sorted(set(days) & set(stored_days))).where(span)
+        micros, days = F.unix_micros(self._time), F.collect_set(utc_date(self._time)).cast("array<string>")
+        own_days, *span = rows.agg(days, F.min(micros), F.max(micros)).first()
+        in_span = F.col(self._time).between(*[F.timestamp_micros(F.lit(end).cast("bigint")) for end in span])
+        return self.read_days(sorted(set(own_days) & set(stored_days))).where(in_span)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` unchecked. Columns that they lack are null, and files are sorted for skipping by symbol."""
@@ -72,55 +75,64 @@ class DatedTable:
     def append_new(self, rows: DataFrame) -> None:
         """Add those of the distinct ``rows`` whose key is not stored yet."""
         if not self.days():
-            return self.append(rows)
+            self.append(rows)
+            return
         with cached(rows):
             self.append(rows.join(self.read_around(rows), self._key, "left_anti"))
 
 
 def quarantine_table(spark: SparkSession, location: str) -> DatedTable:
     """Refused messages with their reason, one row per message."""
-    return DatedTable(spark, location, f"{schemas.MESSAGE_SCHEMA}, reject_reason string", "arrived_at", schemas.ADDRESS)
+    return DatedTable(spark, location, f"{MESSAGE_SCHEMA}, reject_reason string", "arrived_at", ADDRESS)
 
 
 class TradeTable:
     """The trade history. The first trade stored under an id stays for all time, whatever day a repeat names.
 
+    That guarantee makes every append scan the stored ids. With ``id_horizon_days``, only that many days before
+    an append's oldest trade are checked, and an id that is reused after a longer time is stored again.
     Ingested trades remember the ``partition_id`` and ``msg_offset`` of their message.
     """
 
-    SCHEMA = f"{schemas.HISTORY_SCHEMA}, partition_id bigint, msg_offset bigint"
+    SCHEMA = f"{HISTORY_SCHEMA}, partition_id bigint, msg_offset bigint"
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, id_horizon_days: int | None = None):
         self._table = DatedTable(spark, location, self.SCHEMA, "trade_ts")
+        self._id_horizon_days = id_horizon_days
 
     def create(self) -> None:
         self._table.create()
 
-    def read(self, since: datetime | None = None, until: datetime | None = None, symbol: str | None = None) -> DataFrame:
+    def read(
+        self, since: datetime | None = None, until: datetime | None = None, symbol: str | None = None
+    ) -> DataFrame:
         """The stored trades, optionally of a time range and of one symbol."""
-        trades = self._table.read(since, until)
-        return trades if symbol is None else filter_symbol(trades, symbol)
+        return self._table.read(since, until, symbol)
 
     def read_last_days(self, min_rows: int) -> DataFrame:
-        """As few of the latest days as hold ``min_rows`` trades, to find the newest without scanning history."""
+        """Enough of the latest days to hold ``min_rows`` trades, to find the newest without scanning history."""
         days, taken = self._table.days(), 1
-        while taken < len(days) and self._table.read_days(days[-taken:]).limit(min_rows).count() < min_rows:
+        while taken < len(days) and self._table.read_days(days[-taken:]).count() < min_rows:
             taken *= 2
         return self._table.read_days(days[-taken:])
 
     def load_history(self, history: DataFrame) -> None:
-        """Add the trades of another trade table that are missing here, with their serial numbers and insert times."""
-        self._append_unseen(history)
+        """Add the missing trades of a table with unique ids, keeping their serial numbers and insert times."""
+        if not self._table.days():
+            self._table.append(history)
+            return
+        with cached(history):
+            self._table.append(without_known(history, self._possible_originals(history), "trade_id"))
 
     def append_trades(self, arrivals: DataFrame) -> None:
         """Add the first arrival of each id that is not stored yet, stamped with the insert time."""
-        self._append_unseen(first_arrivals(arrivals).withColumn("created_at", F.current_timestamp()))
+        self.load_history(first_arrivals(arrivals).withColumn("created_at", F.current_timestamp()))
 
-    def _append_unseen(self, trades: DataFrame) -> None:
-        if not self._table.days():
-            return self._table.append(trades)
-        with cached(trades):
-            self._table.append(without_known(trades, self.read(), "trade_id"))
+    def _possible_originals(self, trades: DataFrame) -> DataFrame:
+        if self._id_horizon_days is None:
+            return self.read()
+        first_day = trades.agg(F.date_sub(utc_date(F.min("trade_ts")), self._id_horizon_days).cast("string")).first()[0]
+        return self._table.read_days([day for day in self._table.days() if first_day and day >= first_day])
 
 
 class MetricsTable:
@@ -130,21 +142,22 @@ class MetricsTable:
     replaced row is appended with a higher ``revision``, and :meth:`read` returns the highest of each key.
     """
 
-    SCHEMA = f"{schemas.STORED_METRIC_SCHEMA}, revision int"
+    SCHEMA = f"{STORED_METRIC_SCHEMA}, revision int"
 
     def __init__(self, spark: SparkSession, location: str):
-        self._table = DatedTable(spark, location, self.SCHEMA, "window_start", schemas.METRIC_KEY)
+        self._table = DatedTable(spark, location, self.SCHEMA, "window_start", METRIC_KEY)
 
     def create(self) -> None:
         self._table.create()
 
-    def read(self, since: datetime | None = None, until: datetime | None = None, symbol: str | None = None) -> DataFrame:
+    def read(
+        self, since: datetime | None = None, until: datetime | None = None, symbol: str | None = None
+    ) -> DataFrame:
         """The current rows, optionally of windows that start in a time range and of one symbol."""
-        revisions = self._table.read(since, until)
-        return _current(revisions if symbol is None else filter_symbol(revisions, symbol)).drop("revision")
+        return current_revisions(self._table.read(since, until, symbol)).drop("revision")
 
     def load_history(self, history: DataFrame) -> None:
-        """Add the rows of another metrics table whose key is missing here. Loading a fresh table compacts."""
+        """Add the missing rows of a table with unique keys, keeping their serial numbers and insert times."""
         self._table.append_new(history.withColumn("revision", F.lit(0)))
 
     def upsert_metrics(self, metrics: DataFrame) -> None:
@@ -152,19 +165,19 @@ class MetricsTable:
 
         Rows whose measures are already stored are not written again.
         """
-        measures, stored = F.struct(*schemas.METRIC_MEASURES), F.col("stored")
+        measures, stored = F.struct(*METRIC_MEASURES), F.col("stored")
+        as_stored = F.struct("row_id", "created_at", "revision", measures.alias("measures")).alias("stored")
+        bookkeeping = {
+            "row_id": stored["row_id"],
+            "created_at": F.when(stored.isNull(), F.current_timestamp()).otherwise(stored["created_at"]),
+            "revision": F.coalesce(stored["revision"] + 1, F.lit(0)),
+        }
         with cached(metrics):
-            known = _current(self._table.read_around(metrics)).select(
-                *schemas.METRIC_KEY, F.struct("row_id", "created_at", "revision", measures.alias("measures")).alias("stored")
-            )
-            changed = metrics.join(known, list(schemas.METRIC_KEY), "left").where(~measures.eqNullSafe(stored["measures"]))
-            bookkeeping = {
-                "row_id": stored["row_id"],
-                "created_at": F.when(stored.isNull(), F.current_timestamp()).otherwise(stored["created_at"]),
-                "revision": F.coalesce(stored["revision"] + 1, F.lit(0)),
-            }
+            known = current_revisions(self._table.read_around(metrics)).select(*METRIC_KEY, as_stored)
+            changed = metrics.join(known, list(METRIC_KEY), "left").where(~measures.eqNullSafe(stored["measures"]))
             self._table.append(changed.withColumns(bookkeeping))
 
 
-def _current(revisions: DataFrame) -> DataFrame:
-    return first_per_key(revisions, schemas.METRIC_KEY, [F.desc("revision")])
+def current_revisions(revisions: DataFrame) -> DataFrame:
+    """The highest ``revision`` of each window and symbol."""
+    return first_per_key(revisions, METRIC_KEY, [F.desc("revision")])

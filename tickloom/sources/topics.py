@@ -105,15 +105,16 @@ class FolderTopic:
         if positions is None:
             return stream
         start = self._pinned_start(spark, checkpoint, positions)
-        first_offsets = F.map_from_arrays(*[F.lit(list(side)).cast("array<bigint>") for side in (start, start.values())])
-        return stream.where(F.coalesce(F.col("msg_offset") >= first_offsets[F.col("partition_id")], F.lit(True)))
+        partitions, offsets = (F.lit(list(side)).cast("array<bigint>") for side in (start.keys(), start.values()))
+        first_offset = F.map_from_arrays(partitions, offsets)[F.col("partition_id")]
+        return stream.where(first_offset.isNull() | (F.col("msg_offset") >= first_offset))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return files.read_parquet(spark, self.schema, [self.location] if files.exists(spark, self.location) else [])
+        return files.read_parquet_if_present(spark, self.schema, self.location)
 
     def record(self, messages: DataFrame) -> None:
         """Add messages that already have their address and arrival time."""
-        messages.write.mode("append").parquet(self.location)
+        files.add_subfolder(messages, self.location)
 
     def publish(self, messages: DataFrame) -> None:
         """Add messages after the existing ones. A key picks the partition, and offsets ascend with gaps."""

@@ -1,6 +1,6 @@
 """Numbered versions of a small table, for saved models, saved reports and the state of streaming jobs."""
 
-import uuid
+import math
 from collections import deque
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,8 @@ class VersionedFolder:
         """The complete versions and their folders, oldest first."""
         folders = [marker.split("/")[0] for marker in files.matching(self._spark, self._location, "v-*/_SUCCESS")]
         numbered = sorted((int(folder.removeprefix("v-").rsplit("-", 1)[0]), folder) for folder in folders)
-        return {number: f"{self._location}/{folder}" for number, folder in numbered if before is None or number < before}
+        end = math.inf if before is None else before
+        return {number: f"{self._location}/{folder}" for number, folder in numbered if number < end}
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Save ``rows`` as the next version, or as the given one unless that exists. A replay thus changes nothing."""
@@ -37,8 +38,7 @@ class VersionedFolder:
             return
         if version is None:
             version = max(existing, default=-1) + 1
-        folder = f"{self._location}/v-{version:010d}-{uuid.uuid4().hex[:8]}"
-        self._written.append(files.OwnFolder(rows.to(self._schema), folder))
+        self._written.append(files.OwnFolder(rows.to(self._schema), f"{self._location}/v-{version:010d}"))
         if self._keep is not None and len(self._written) > self._keep:
             self._written.popleft().remove()
 

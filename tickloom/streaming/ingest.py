@@ -23,14 +23,20 @@ _COUNTER_SCHEMA = "rows_read bigint, accepted bigint, labelled_anomalies bigint,
 
 
 def stream_ingest(
-    messages: DataFrame, target: str, quarantine: str, checkpoint: str, interval: str | None = None
+    messages: DataFrame,
+    target: str,
+    quarantine: str,
+    checkpoint: str,
+    interval: str | None = None,
+    id_horizon_days: int | None = None,
 ) -> StreamingQuery:
     """Store each trade id once in the trade table at ``target``, and keep invalid messages at ``quarantine``.
 
-    Repeats are removed against the table, not in Spark's state, so an id never expires and no late trade is lost.
+    Repeats are removed against the table, not in Spark's state, so no late trade is lost and an id never
+    expires, unless ``id_horizon_days`` limits how far back the table is searched.
     """
     spark = messages.sparkSession
-    trades, refused = open_trade_table(spark, target), quarantine_table(spark, quarantine)
+    trades, refused = open_trade_table(spark, target, id_horizon_days), quarantine_table(spark, quarantine)
     return for_each_delivery(messages, lambda batch, _: ingest_messages(batch, trades, refused), checkpoint, interval)
 
 
