@@ -74,4 +74,5 @@ def scores_of_a_new_forest(points, draw, n_trees=100):
         return lambda point: (left if point[feature] <= split else right)(point)
 
     trees = [grow(draw.sample(points, sample_size), 0) for _ in range(n_trees)]
-    return [-(2 ** (-statistics.fmean(tree(point) for tree in trees) / expected_depth(sample_size))) for point in points]
+    lengths = [statistics.fmean(tree(point) for tree in trees) for point in points]
+    return [-(2 ** (-length / expected_depth(sample_size))) for length in lengths]

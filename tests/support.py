@@ -148,7 +148,8 @@ def assert_same_table(actual, expected):
 
 
 def _layout(table):
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    types = [[kind.value_type] if pa.types.is_list(kind) else kind for kind in table.schema.types]
+    return list(zip(table.schema.names, types))
 
 
 def _sorted_rows(table):

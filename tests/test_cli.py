@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import frame, random_trades
+from tests.support import frame, random_trades, values
 from tickloom.cli import main
 from tickloom.sources.stores import ModelStore
 from tickloom.sources.tables import MetricsTable
+from tickloom.streaming.dashboard import live_recent_trades, live_summary
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +41,9 @@ def test_the_check_passes_once_trades_are_ingested(folder, tmp_path, capsys):
         "zscore-alerts {topic} {models} {out}",
         "detect {topic} {models} {out}",
         "count {topic} {out}",
+        "unique-metrics {topic} {out}",
+        "enriched-alerts {topic} {out} --threshold 10",
+        "features {topic} {out}",
     ],
     ids=lambda command: command.split()[0],
 )
@@ -49,6 +53,13 @@ def test_a_streaming_command_writes_its_output(folder, tmp_path, command):
     assert any(path.stat().st_size for path in (tmp_path / "out").rglob("part-*"))
 
 
+def test_the_live_reports_follow_the_topic(spark, folder, tmp_path):
+    main(["live-summary", f"{folder}/topic", f"{folder}/history", "--checkpoint", f"{tmp_path}/summary"])
+    main(["live-recent", f"{folder}/topic", "--limit", "7", "--checkpoint", f"{tmp_path}/recent"])
+    assert sum(values(live_summary(spark, f"{tmp_path}/summary").read(), "trade_count")) == 120
+    assert live_recent_trades(spark, f"{tmp_path}/recent").latest().count() == 7
+
+
 def test_models_can_be_analysed_recalibrated_and_refreshed_in_place(spark, folder, caplog):
     for command in ("analyze", "recalibrate", "refresh-models"):
         assert main([command, f"{folder}/history", f"{folder}/models"]) == 0

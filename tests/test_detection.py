@@ -29,8 +29,8 @@ def test_features_equal_their_definition_across_slices(spark, many_slices, newes
 
 def test_undefined_features_are_zero(spark):
     amounts = [("0.10", 1), ("0.20", 2), ("-0.30", -3), ("0", 0), ("5", 7)]
-    trades = frame(spark, [trade(number, number, price=price, volume=volume) for number, (price, volume) in enumerate(amounts)])
-    first, _, cancelled, _, after_zero = (row["features"] for row in records(trade_features(trades).orderBy("trade_ts")))
+    trades = frame(spark, [trade(second, second, "AAA", *amount) for second, amount in enumerate(amounts)])
+    first, _, cancelled, _, after_zero = records(trade_features(trades).orderBy("trade_ts").select("features.*"))
     assert first["price_change"] == first["price_volatility"] == first["volume_change"] == 0
     assert cancelled["price_deviation_from_ma"] == cancelled["volume_ratio"] == 0
     assert after_zero["price_change"] == after_zero["volume_change"] == 0
@@ -45,7 +45,10 @@ def test_a_z_score_must_be_strictly_above_three(spark):
 def test_without_deviation_any_difference_is_infinite(spark):
     trades = frame(spark, [trade("same"), trade("other", price="100.01"), trade("same but large", volume=999)])
     result = detection.zscore_outliers(trades, frame(spark, [stump_model(price_std=0.0)], MODEL_SCHEMA))
-    assert values(result, "trade_id", "price_z", "types") == [("other", math.inf, "price"), ("same but large", None, "volume")]
+    assert values(result, "trade_id", "price_z", "types") == [
+        ("other", math.inf, "price"),
+        ("same but large", None, "volume"),
+    ]
 
 
 def test_fired_tests_are_listed_in_order_and_a_split_value_goes_left(spark):
@@ -87,7 +90,8 @@ def test_an_analysis_reports_the_five_newest_findings_and_counts_all(spark, mode
     caplog.set_level("INFO", "tickloom")
     trades = [trade(second, second, volume=5_000) for second in range(9)] + [trade("x", 20, "NEW")]
     analysis = detector.analyze_recent(frame(spark, trades), model_location, limit=8)
-    assert values(analysis.report(), "finding_no", "trade_id", "all_findings") == [(n, str(9 - n), 7) for n in range(1, 6)]
+    reported = values(analysis.report(), "finding_no", "trade_id", "all_findings")
+    assert reported == [(number, str(9 - number), 7) for number in range(1, 6)]
     assert values(analysis.skipped, "symbol") == ["NEW"]
     assert "Anomalies found: 7" in caplog.text and "['NEW']" in caplog.text
 

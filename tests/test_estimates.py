@@ -48,7 +48,7 @@ def test_latency_counts_are_exact_and_unknown_insert_times_are_skipped(spark):
 
 def test_distinct_counts_merge_across_periods(spark, many_slices):
     feed = [
-        {**arrival(number), "arrived_at": at(number / 20), "trade_id": str(number % 45_000), "symbol": str(number // 700)}
+        {"arrived_at": at(number / 20), "trade_id": str(number % 45_000), "symbol": str(number // 700)}
         for number in range(60_000)
     ]
     rows = records(estimates.approx_distinct_activity(frame(spark, feed, FEED_SCHEMA)).orderBy("period_start"))
@@ -62,4 +62,8 @@ def test_distinct_counts_merge_across_periods(spark, many_slices):
 def test_nulls_are_no_values_but_the_empty_text_is_one(spark):
     feed = [arrival(0), {**arrival(300), "trade_id": "", "symbol": ""}, arrival(600)]
     result = estimates.approx_distinct_activity(frame(spark, feed, FEED_SCHEMA))
-    assert values(result, *result.columns) == [(at(0), 1, 0, 0, 0, 0), (at(300), 1, 1, 1, 1, 1), (at(600), 1, 0, 0, 1, 1)]
+    assert values(result, *result.columns) == [
+        (at(0), 1, 0, 0, 0, 0),
+        (at(300), 1, 1, 1, 1, 1),
+        (at(600), 1, 0, 0, 1, 1),
+    ]

@@ -84,7 +84,8 @@ def test_reconciliation_tells_all_four_states(spark):
     trades = frame(spark, [trade(minute, 60 * minute) for minute in range(3)])
     stored = [stored_minute(0), stored_minute(60, min_price=None), stored_minute(120, minutes=5), stored_minute(180)]
     result = metric_audits.metrics_reconciliation(trades, frame(spark, stored, METRIC_SCHEMA))
-    assert [status for _, status in values(result, "window_start", "status")] == ["equal", "differs", "missing", "orphan"]
+    statuses = [status for _, status in values(result, "window_start", "status")]
+    assert statuses == ["equal", "differs", "missing", "orphan"]
 
 
 def test_an_outage_ends_at_a_covered_or_quiet_minute_but_not_at_midnight(spark, many_slices):

@@ -52,7 +52,8 @@ def test_the_newest_trades_need_no_full_sort(plan):
 
 
 @pytest.mark.parametrize(
-    "query, pushed", [(alerts.alert_bursts, "GreaterThan(volume,50000)"), (reports.symbol_series, "GreaterThan(trade_ts")]
+    "query, pushed",
+    [(alerts.alert_bursts, "GreaterThan(volume,50000)"), (reports.symbol_series, "GreaterThan(trade_ts")],
 )
 def test_filters_reach_the_scan(plan, query, pushed):
     assert pushed in plan(query)

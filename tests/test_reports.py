@@ -32,8 +32,9 @@ def test_an_empty_lookback_has_zero_counts_and_null_measures(spark):
 
 
 def test_tied_values_rank_by_code_point(spark, many_slices):
-    trades = frame(spark, [trade(symbol, symbol=symbol) for symbol in ["a", "Ä", "B", ""]] + [trade(1, symbol="z", volume=101)])
-    assert [symbol for _, symbol in values(summaries.symbol_summary(trades), "value_rank", "symbol")] == ["z", "", "B", "a", "Ä"]
+    tied = [trade(symbol, symbol=symbol) for symbol in ["a", "Ä", "B", ""]]
+    summary = summaries.symbol_summary(frame(spark, [*tied, trade(1, symbol="z", volume=101)]))
+    assert values(summary, "value_rank", "symbol") == list(enumerate(["z", "", "B", "a", "Ä"], start=1))
 
 
 def test_shares_are_null_when_the_market_total_is_zero(spark):
@@ -48,16 +49,17 @@ def test_labelled_trades_are_filtered_after_the_limit(spark):
 
 
 def test_doubles_are_shown_as_python_formats_them(spark):
-    numbers = [2.675, 0.125, 0.005, 0.015, -0.001, 1234.5, -1234.565, 0.5, 1.5, -0.4, 2.0**53 + 2, -1.2345678901234568e21]
+    prices = [2.675, 0.125, 0.005, 0.015, -0.001, 1234.5, -1234.565, 0.5, 1.5, -0.4]
+    numbers = [*prices, 2.0**53 + 2, -1.2345678901234568e21]
     texts = spark.range(1).select(F.explode(F.lit(numbers)).alias("number"))
     texts = texts.select(display.price_text("number"), display.headline_value_text(F.col("number"))).collect()
-    assert [price for price, _ in texts[:-2]] == [f"${number:.2f}" for number in numbers[:-2]]
+    assert [price for price, _ in texts[: len(prices)]] == [f"${price:.2f}" for price in prices]
     assert [headline for _, headline in texts] == [f"${number:,.0f}" for number in numbers]
 
 
 def test_listed_trades_show_signs_groups_and_labels(spark):
-    trades = frame(spark, [trade(1, price="1234.50", volume=-1234, is_anomaly=True), trade(2, price="0.37", is_anomaly=None)])
-    shown = listings.format_report(listings.recent_trades(trades))
+    trades = [trade(1, price="1234.50", volume=-1234, is_anomaly=True), trade(2, price="0.37", is_anomaly=None)]
+    shown = listings.format_report(listings.recent_trades(frame(spark, trades)))
     assert values(shown, "row_no", "price_text", "volume_text", "value_text", "anomaly_text") == [
         (1, "$0.37", "100", "$37.00", "No"),
         (2, "$1234.50", "-1,234", "$-1,523,373.00", "\u26a0\ufe0f Yes"),
@@ -117,7 +119,8 @@ def test_price_context_equals_a_comparison_of_all_pairs(spark, many_slices):
 
 def test_band_limits_are_exact_and_untraded_stocks_stay(spark):
     tracked = [{"symbol": "AAA", "base_price": Decimal("10.00")}, {"symbol": "IDLE", "base_price": Decimal(1)}]
-    trades = [trade(price, price=price) for price in ["13.00", "13.01", "7.00", "6.99", "-1"]] + [trade(0, symbol="aaa")]
+    trades = [trade(price, price=price) for price in ["13.00", "13.01", "7.00", "6.99", "-1"]]
+    trades.append(trade("misspelt", symbol="aaa"))
     result = trade_audits.price_band_breaches(frame(spark, trades), frame(spark, tracked, TRACKED_STOCK_SCHEMA))
     assert values(result, "symbol", "trade_count", "above_band", "below_band") == [("AAA", 5, 1, 2), ("IDLE", 0, 0, 0)]
 
@@ -128,8 +131,9 @@ def test_lag_counts_messages_from_the_latest_commit(spark):
         {"group_name": group, "partition_id": partition, "next_offset": offset, "committed_at": at(seconds)}
         for group, partition, offset, seconds in saved
     ]
-    messages = [arrival(10), arrival(20), arrival(20), arrival(30), arrival(1, partition=1)]
-    result = topic_audits.consumer_group_lag(frame(spark, commits, COMMIT_SCHEMA), frame(spark, messages, MESSAGE_SCHEMA))
+    arrivals = [arrival(10), arrival(20), arrival(20), arrival(30), arrival(1, partition=1)]
+    messages = frame(spark, arrivals, MESSAGE_SCHEMA)
+    result = topic_audits.consumer_group_lag(frame(spark, commits, COMMIT_SCHEMA), messages)
     assert values(result, *result.columns) == [
         ("a", 0, 15, 2, at(20)),
         ("a", 1, None, 0, None),

@@ -8,7 +8,18 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, at, feed_row, frame, message, random_trades, records, stump_model, trade, values
+from tests.support import (
+    assert_same_table,
+    at,
+    feed_row,
+    frame,
+    message,
+    random_trades,
+    records,
+    stump_model,
+    trade,
+    values,
+)
 from tickloom.jobs import store
 from tickloom.jobs.ingest import ingest_messages, publish_trades
 from tickloom.operators.messages import decode_trades
@@ -86,11 +97,13 @@ def test_ingesting_a_backlog_twice_adds_nothing(spark, tmp_path):
     trades, quarantine = TradeTable(spark, f"{tmp_path}/trades"), quarantine_table(spark, f"{tmp_path}/quarantine")
     trades.load_history(frame(spark, [trade("old", row_id=7)], HISTORY_SCHEMA))
     # The cut-off payload is made up for the test.
-    backlog = [message(1, trade("old", price="1")), message(2, trade("new")), *[message(3, '{"trade_id"')] * 2, message(4, None)]
+    cut_off = message(3, '{"trade_id"')
+    backlog = [message(1, trade("old", price="1")), message(2, trade("new")), cut_off, cut_off, message(4, None)]
     for _ in range(2):
         ingest_messages(frame(spark, backlog, MESSAGE_SCHEMA), trades, quarantine)
     stamped = F.col("created_at").isNotNull()
-    assert values(trades.read(), "trade_id", "price", "row_id", stamped) == [("new", 100, None, True), ("old", 100, 7, False)]
+    stored = values(trades.read(), "trade_id", "price", "row_id", stamped)
+    assert stored == [("new", 100, None, True), ("old", 100, 7, False)]
     assert values(quarantine.read(), "msg_offset", "payload", "reject_reason") == [
         (3, '{"trade_id"', "bad_json"),
         (4, None, "bad_json"),
@@ -168,13 +181,16 @@ def test_kafka_locations_become_reader_and_writer_options(spark):
     assert options["kafka.bootstrap.servers"] == "one.example:9092,two.example:9092"
     assert (options["subscribe"], options["maxOffsetsPerTrigger"]) == ("trades", "5")
     assert json.loads(options["startingOffsets"]) == {"trades": {"0": -1, "1": 40, "2": -1}}
-    assert [topic.reader_options(spark, start)["startingOffsets"] for start in (None, topics.NEWEST)] == ["earliest", "latest"]
+    assert topic.reader_options(spark)["startingOffsets"] == "earliest"
+    assert topic.reader_options(spark, topics.NEWEST)["startingOffsets"] == "latest"
     assert topic.writer_options()["kafka.acks"] == "all"
 
 
 def test_kafka_records_map_to_messages_and_back(spark):
     record = {"key": "Ö".encode(), "value": b"{}", "partition": 2, "offset": 9, "timestamp": at(1)}
-    messages = topics.from_kafka(frame(spark, [record], "key binary, value binary, partition int, offset long, timestamp timestamp"))
-    assert records(messages) == [{"partition_id": 2, "msg_offset": 9, "arrived_at": at(1), "msg_key": "Ö", "payload": "{}"}]
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    messages = topics.from_kafka(frame(spark, [record], schema))
+    expected = {"partition_id": 2, "msg_offset": 9, "arrived_at": at(1), "msg_key": "Ö", "payload": "{}"}
+    assert_same_table(messages, frame(spark, [expected], MESSAGE_SCHEMA))
     assert records(topics.to_kafka(messages)) == [{"key": "Ö", "value": "{}"}]
     assert records(topics.to_kafka(messages.select("payload"))) == [{"key": None, "value": "{}"}]

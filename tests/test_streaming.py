@@ -7,12 +7,31 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import arrival, assert_same_table, at, feed_row, frame, message, random_trades, stump_model, trade, values
+from tests.support import (
+    arrival,
+    assert_same_table,
+    at,
+    feed_row,
+    frame,
+    message,
+    random_trades,
+    stump_model,
+    trade,
+    values,
+)
 from tickloom.operators import detection, listings, metrics, summaries
 from tickloom.operators.features import trade_features
 from tickloom.operators.filters import filter_complete
 from tickloom.operators.messages import first_arrivals
-from tickloom.schemas import ARRIVAL_ORDER, COMMIT_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA, METRIC_FIELDS, MODEL_SCHEMA, TRADE_FIELDS
+from tickloom.schemas import (
+    ARRIVAL_ORDER,
+    COMMIT_SCHEMA,
+    FEED_SCHEMA,
+    MESSAGE_SCHEMA,
+    METRIC_FIELDS,
+    MODEL_SCHEMA,
+    TRADE_FIELDS,
+)
 from tickloom.sources.stores import CommitLog, ModelStore
 from tickloom.sources.tables import MetricsTable, TradeTable, quarantine_table
 from tickloom.sources.topics import NEWEST, FolderTopic
@@ -207,19 +226,26 @@ MESSAGES = [
 
 
 def test_ingestion_stores_each_trade_once_across_restarts(rig):
-    rig.run(lambda source: ingest.stream_ingest(source, rig.target, rig.side, rig.checkpoint), MESSAGES, MESSAGE_SCHEMA, 0)
+    def job(source):
+        return ingest.stream_ingest(source, rig.target, rig.side, rig.checkpoint)
+
+    rig.run(job, MESSAGES, MESSAGE_SCHEMA, crash_in=0)
     assert values(TradeTable(rig.spark, rig.target).read(), "trade_id", "price") == [("a", 1), ("b", 100)]
     assert values(quarantine_table(rig.spark, rig.side).read(), "msg_offset") == [2]
 
 
 def test_counters_start_at_zero_and_survive_a_replay(rig):
+    def job(source):
+        return ingest.stream_ingest_counters(source, rig.target, rig.checkpoint)
+
     assert list(ingest.read_ingest_counters(rig.spark, rig.target).first()) == [0, 0, 0, 0]
-    rig.run(lambda source: ingest.stream_ingest_counters(source, rig.target, rig.checkpoint), MESSAGES, MESSAGE_SCHEMA, 1)
+    rig.run(job, MESSAGES, MESSAGE_SCHEMA, crash_in=1)
     assert list(ingest.read_ingest_counters(rig.spark, rig.target).first()) == [5, 3, 1, 2]
 
 
 def test_a_resumed_group_saves_positions_that_a_fresh_start_honours(rig, tmp_path):
-    topic = rig.publish([message(1, trade("a")), message(5, trade("b")), message(9, trade("c"), partition=1)], MESSAGE_SCHEMA)
+    messages = [message(1, trade("a")), message(5, trade("b")), message(9, trade("c"), partition=1)]
+    topic = rig.publish(messages, MESSAGE_SCHEMA)
     commits = CommitLog(rig.spark, f"{tmp_path}/commits")
     saved = {"group_name": "store", "partition_id": 0, "next_offset": 2, "committed_at": at(0)}
     commits.load_history(frame(rig.spark, [saved], COMMIT_SCHEMA))
@@ -232,7 +258,8 @@ def test_a_resumed_group_saves_positions_that_a_fresh_start_honours(rig, tmp_pat
 
 def test_a_subscription_at_the_end_misses_nothing_published_while_it_is_down(rig):
     for offset, name in enumerate(["backlog", "while down"]):
-        source = rig.publish([message(offset, trade(name))], MESSAGE_SCHEMA).subscribe(rig.spark, rig.checkpoint, NEWEST)
+        topic = rig.publish([message(offset, trade(name))], MESSAGE_SCHEMA)
+        source = topic.subscribe(rig.spark, rig.checkpoint, NEWEST)
         await_all(ingest.stream_ingest(source, rig.target, rig.side, rig.checkpoint))
     assert values(TradeTable(rig.spark, rig.target).read(), "trade_id") == ["while down"]
 

@@ -48,7 +48,7 @@ def test_a_model_describes_its_training_rows(models, symbol):
     columns = list(zip(*vectors))
     assert model["feature_mean"] == pytest.approx([statistics.fmean(column) for column in columns])
     assert model["feature_scale"] == pytest.approx([statistics.pstdev(column) or 1 for column in columns])
-    assert [model["price_std"], model["volume_std"]] == pytest.approx([statistics.stdev(column) for column in columns[:2]])
+    assert [model["price_std"], model["volume_std"]] == pytest.approx(list(map(statistics.stdev, columns[:2])))
     scores = [brute_force.score(vector, model) for vector in vectors]
     assert model["threshold"] == pytest.approx(statistics.quantiles(scores, n=20, method="inclusive")[0])
     assert model["flagged_rows"] == math.ceil((len(vectors) - 1) / 20)

@@ -21,6 +21,7 @@ from tickloom.sources.stores import CommitLog
 from tickloom.sources.tables import TradeTable
 from tickloom.sources.topics import NEWEST
 from tickloom.streaming import alerts, windows
+from tickloom.streaming import dashboard as streaming_dashboard
 from tickloom.streaming import detector as streaming_detector
 from tickloom.streaming import ingest as streaming_ingest
 from tickloom.streaming.fan_out import JOBS, FanOut
@@ -40,11 +41,11 @@ _OPTIONS = {
     "output": {"help": "folder for the results"},
     "commits": {"help": "folder of the saved reader positions"},
     "group": {"help": "the reader group to take over from"},
-    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see the queries command"},
     "data_dir": {"help": "dataset folder"},
     "--checkpoint": {"required": True, "help": "folder in which the job keeps its progress"},
     "--interval": {"help": "keep running, with a micro-batch this often (such as '2 seconds')"},
-    "--from-newest": {"action": "store_const", "const": NEWEST, "help": "skip what was published before the first start"},
+    "--from-newest": {"action": "store_const", "const": NEWEST, "help": "skip the backlog at the first start"},
     "--id-horizon-days": {"type": int, "help": "look only this far back for repeated ids (default: no limit)"},
     "--seconds": {"type": int, "default": WINDOW_SECONDS, "help": "window length"},
     "--length": {"type": int, "default": SLIDING_WINDOW_SECONDS, "help": "window length in seconds"},
@@ -60,7 +61,7 @@ _OPTIONS = {
     "--limit": {"type": int, "default": RECENT_LIMIT, "help": "number of newest trades"},
     "--labelled-only": {"action": "store_true", "help": "list only labelled anomalies among the newest trades"},
     "--every": {"type": float, "default": dashboard.REFRESH_SECONDS, "help": "seconds between refreshes"},
-    "--contamination": {"type": float, "default": ForestSettings.contamination, "help": "share of training rows to flag"},
+    "--contamination": {"type": float, "default": ForestSettings.contamination, "help": "share of rows to flag"},
     "--newest-first": {"action": "store_true", "help": "take the rolling features from the newest trade backwards"},
     "--save-to": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
@@ -158,6 +159,13 @@ def _arrival_order(spark: SparkSession, args: Arguments) -> None:
     await_all(windows.stream_arrival_order_metrics(_feed(spark, args), args.metrics, args.output, **options))
 
 
+@_command("unique-metrics", "topic", "metrics", "--seconds", *_STREAM)
+def _unique_metrics(spark: SparkSession, args: Arguments) -> None:
+    """Keep window metrics that count each trade id once, however late it comes."""
+    options = {"seconds": args.seconds, **_progress(args)}
+    await_all(windows.stream_unique_trade_metrics(_feed(spark, args), args.metrics, **options))
+
+
 @_command("volume-alerts", "topic", "alerts", "--threshold", *_STREAM)
 def _volume_alerts(spark: SparkSession, args: Arguments) -> None:
     """Publish an alert for every trade with a high volume."""
@@ -171,6 +179,19 @@ def _zscore_alerts(spark: SparkSession, args: Arguments) -> None:
     await_all(alerts.stream_zscore_alerts(_feed(spark, args), args.models, args.alerts, **_progress(args)))
 
 
+@_command("enriched-alerts", "topic", "output", "--threshold", "--seconds", "--allowance", *_STREAM)
+def _enriched_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Write each high-volume trade with its symbol's metrics for that window."""
+    options = {"threshold": args.threshold, "seconds": args.seconds, "allowance_seconds": args.allowance}
+    await_all(alerts.stream_alerts_with_metrics(_feed(spark, args), args.output, **options, **_progress(args)))
+
+
+@_command("features", "topic", "output", *_STREAM)
+def _features(spark: SparkSession, args: Arguments) -> None:
+    """Write the detector's features of every arriving trade."""
+    await_all(streaming_detector.stream_trade_features(_feed(spark, args), args.output, **_progress(args)))
+
+
 @_command("detect", "topic", "models", "output", *_STREAM)
 def _detect(spark: SparkSession, args: Arguments) -> None:
     """Run the full detector on every arriving trade."""
@@ -211,6 +232,19 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     dashboard.run_dashboard_loop(TradeTable(spark, args.trades), panels, settings, args.every)
 
 
+@_command("live-summary", "topic", "trades", *_STREAM)
+def _live_summary(spark: SparkSession, args: Arguments) -> None:
+    """Keep the symbol summary current under the checkpoint, starting from the stored trades."""
+    history = read_trades(spark, args.trades)
+    await_all(streaming_dashboard.stream_symbol_summary(_feed(spark, args), history, **_progress(args)))
+
+
+@_command("live-recent", "topic", "--limit", *_STREAM)
+def _live_recent(spark: SparkSession, args: Arguments) -> None:
+    """Keep the list of newest trades current under the checkpoint."""
+    await_all(streaming_dashboard.stream_recent_trades(_feed(spark, args), limit=args.limit, **_progress(args)))
+
+
 @_command("train", "trades", "models", "--contamination")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and save a model for every symbol with enough history."""
@@ -238,6 +272,13 @@ def _refresh_models(spark: SparkSession, args: Arguments) -> None:
     detector.refresh_models(trades, args.models, args.models, settings).groupBy("outcome").count().show()
 
 
+@_command("queries")
+def _queries(*_) -> None:
+    """Describe the ready-made queries."""
+    for name, query in named_queries().items():
+        print(f"{name:30}{query.__doc__}")
+
+
 @_command("query", "name", "data_dir", "--save-to")
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query over a dataset folder."""

@@ -53,10 +53,14 @@ class Dashboard:
     def as_panels(self) -> DataFrame:
         """All reports in one table. Each row describes a set of trades: the market, a symbol or one trade."""
         overall = self.overall.withColumnsRenamed({"total_trades": "trade_count", "last_update": "last_trade"})
-        extremes = {name: self.summary.agg(pick(name)).scalar() for name, pick in [("min_price", F.min), ("max_price", F.max)]}
+        extremes = {
+            "min_price": self.summary.agg(F.min("min_price")).scalar(),
+            "max_price": self.summary.agg(F.max("max_price")).scalar(),
+        }
+        summary = self.summary.withColumn("active_symbols", F.lit(1))
         panels = [
             _panel("overall", overall.withColumns(extremes), F.lit("all"), F.lit(1)),
-            _panel("summary", self.summary.withColumn("active_symbols", F.lit(1)), F.col("symbol"), F.col("value_rank")),
+            _panel("summary", summary, F.col("symbol"), F.col("value_rank")),
             _panel("series", _as_sets_of_one(self.series), F.col("trade_id"), F.col("point_no")),
             _panel("recent", _as_sets_of_one(self.recent), F.col("trade_id"), F.col("row_no")),
         ]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.zscores import deviates
 from tickloom.operators import detection, listings, training, upkeep
 from tickloom.operators.detection import FINDING_FIELDS, REPORTED_PER_SYMBOL, SCORED_FIELDS
+from tickloom.operators.filters import filter_symbol
 from tickloom.operators.forest import ForestSettings, score_isolation_forest
 from tickloom.operators.joins import lookup_join
 from tickloom.schemas import BASELINE_FIELDS, TIME_ORDER
@@ -44,7 +45,7 @@ def train(trades: DataFrame, model_location: str, settings: ForestSettings = For
 def train_and_score(trades: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """:func:`train`, then every trade's score and verdicts under the reloaded models."""
     models = train(trades, model_location, settings)
-    scored = score_isolation_forest(trades.select(*SCORED_FIELDS), models)
+    scored = score_isolation_forest(trades, models)
     last_trained = ("last_trade_ts", "last_trade_id")
     return detection.attach_model_params(scored, models, "threshold", *BASELINE_FIELDS, *last_trained).select(
         "trade_id",
@@ -62,7 +63,7 @@ def scan_history(trades: DataFrame, model_location: str) -> DataFrame:
     """The findings among all ``trades`` under the saved models."""
     models = ModelStore(trades.sparkSession, model_location).load()
     _log_skipped(detection.unmodelled_symbols(trades, models), "for lack of a model")
-    return detection.detect_anomalies(trades.select(*SCORED_FIELDS), models).select(*FINDING_FIELDS)
+    return detection.detect_anomalies(trades, models).select(*FINDING_FIELDS)
 
 
 def scan_additions(added: DataFrame, history: DataFrame, model_location: str) -> DataFrame:
@@ -97,9 +98,8 @@ def analyze_recent(
 
     Features see only those trades. They run oldest first, as in training, unless ``newest_first`` is set.
     """
-    chosen = trades.select(*SCORED_FIELDS)
-    newest = listings.recent_trades(chosen, limit) if symbol is None else listings.recent_symbol_trades(chosen, symbol, limit)
-    recent = materialize(newest.drop("row_no"))
+    chosen = trades if symbol is None else filter_symbol(trades, symbol)
+    recent = materialize(listings.recent_trades(chosen, limit).select(*SCORED_FIELDS))
     if recent.isEmpty():
         log.warning("There are no trades to analyse%s.", "" if symbol is None else f" for {symbol!r}")
 

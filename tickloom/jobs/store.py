@@ -79,10 +79,9 @@ def backfill_window_metrics(trades: DataFrame, table: MetricsTable, seconds: int
 
     Returns the whole table with each row's ``outcome``: ``inserted``, ``replaced`` or ``kept``.
     """
-    recomputed = materialize(tumbling_metrics(trades, seconds))
-    # A DataFrame keeps the file list that it was created with, so this stays the table before the upsert.
-    before = table.read().select(*METRIC_KEY, F.lit("replaced").alias("outcome"))
-    touched = recomputed.select(*METRIC_KEY).join(before, list(METRIC_KEY), "left").fillna("inserted", ["outcome"])
-    table.upsert_metrics(recomputed)
-    after = table.read().join(touched, list(METRIC_KEY), "left").fillna("kept", ["outcome"])
+    key = list(METRIC_KEY)
+    known = table.read().select(*key, F.lit("replaced").alias("outcome"))
+    recomputed = materialize(tumbling_metrics(trades, seconds).join(known, key, "left").fillna("inserted", ["outcome"]))
+    table.upsert_metrics(recomputed.drop("outcome"))
+    after = table.read().join(recomputed.select(*key, "outcome"), key, "left").fillna("kept", ["outcome"])
     return after.select(*METRIC_FIELDS, "outcome", F.col("row_id").alias("stored_row_id"))

@@ -74,7 +74,7 @@ def alert_price_context(trades: DataFrame, threshold: int = HIGH_VOLUME, span_se
         .select("symbol", "trade_id", alert, F.explode(offsets).alias("offset"))
         .withColumns({"at": F.unix_micros("alert.trade_ts") + F.col("offset"), "is_trade": F.lit(0)})
     )
-    ticks = trades.select("symbol", "trade_id", "price", F.unix_micros("trade_ts").alias("at"), F.lit(1).alias("is_trade"))
+    ticks = trades.selectExpr("symbol", "trade_id", "price", "unix_micros(trade_ts) AS at", "1 AS is_trade")
     readings = with_running(
         ticks.unionByName(probes, allowMissingColumns=True),
         ["at", "is_trade", "trade_id"],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import as_utc
 from tickloom.operators.features import feature_list, trade_features
 from tickloom.schemas import MEASURED_FIELDS
-from tickloom.session import materialize
+from tickloom.session import cached, materialize
 
 # Anomalies are rare, so the bins have to be fine enough to cut off the top few percent of a feature.
 TREE_SETTINGS = {"maxDepth": 4, "maxBins": 256, "minInstancesPerNode": 20, "seed": 42}
@@ -36,7 +36,8 @@ def label_probabilities(trades: DataFrame, train_before: datetime) -> DataFrame:
 
     row_count, true_share = training.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
     if 0 < true_share < 1:
-        tree = DecisionTreeClassifier(**TREE_SETTINGS).fit(_in_fixed_layout(training, row_count))
+        with cached(_in_fixed_layout(training, row_count)) as examples:
+            tree = DecisionTreeClassifier(**TREE_SETTINGS).fit(examples)
         scored = tree.transform(later).withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = later.withColumn("probability", F.lit(true_share))

@@ -66,10 +66,7 @@ def zscore_outliers(trades: DataFrame, baselines: DataFrame, z_limit: float = Z_
 def detect_anomalies(
     trades: DataFrame, models: DataFrame, order: Sequence[str] = TIME_ORDER, newest_first: bool = False
 ) -> DataFrame:
-    """The trades on which any test fires, with ``score``, ``price_z``, ``volume_z`` and the fired ``types``.
-
-    All columns of ``trades`` travel through the scoring tasks, so select the ones you need first.
-    """
+    """The trades on which any test fires, with ``score``, ``price_z``, ``volume_z`` and the fired ``types``."""
     return _flagged(scored_trades(trades, models, order, newest_first), Z_LIMIT, pattern=is_pattern())
 
 

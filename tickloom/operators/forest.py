@@ -71,10 +71,11 @@ def _score(trades: DataFrame, models: DataFrame, order: Sequence[str], direction
         after=LOOK_BACK if any(directions.values()) else 0,
     )
     parts = F.array(*[F.expr(part).cast("array<double>") for part in forest_tasks.MODEL_PARTS])
-    model_rows = slices.copy_to_holders(models.select("symbol", parts.alias("_model")), "symbol")
+    packed = models.select("symbol", parts.alias("_model"), F.lit(False).alias(BORROWED))
+    model_rows = slices.copy_to_holders(packed, "symbol")
     # Empty rather than null: Spark takes quadratic time to hand a run of null lists to Python.
     trade_rows = slices.assign_overlapping(trades).withColumn("_model", F.array().cast("array<array<double>>"))
-    rows = slices.gather(trade_rows.unionByName(model_rows.withColumn(BORROWED, F.lit(False)), allowMissingColumns=True))
+    rows = slices.gather(trade_rows.unionByName(model_rows, allowMissingColumns=True))
 
     score = F.arrow_udf(forest_tasks.score_batches, "double").asNondeterministic()
     for name, newest_first in directions.items():

@@ -64,7 +64,9 @@ def fit_symbol(rows: pa.Table, n_trees: int, max_samples: int, contamination: fl
     random = np.random.default_rng([seed, zlib.crc32(rows["symbol"][0].as_py().encode())])
     forest = grow_forest(scaled, n_trees, sample_size, random)
     scores = Scorer(forest, sample_size).score(scaled)
-    threshold = np.quantile(scores, contamination)
+    # Rounded so that a whole-numbered position is not pushed past its score by floating-point error.
+    position = round(contamination * (len(scores) - 1), 9)
+    threshold = np.interp(position, np.arange(len(scores)), np.sort(scores))
     return pa.table(
         {
             "symbol": rows["symbol"][-1:],

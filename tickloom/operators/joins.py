@@ -21,6 +21,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_SETTING, str(DEFAULT_MAX_BROADCAST_ROWS)))
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Count ``rows`` and compare the count with the limit."""
+    return rows.count() <= max_broadcast_rows(rows.sparkSession)
+
+
 def grand_total(rows: DataFrame, column: str) -> Column:
     """The sum of ``column`` over all ``rows``, as a scalar subquery to use in another projection."""
     return rows.agg(F.sum(column)).scalar()
@@ -28,7 +33,7 @@ def grand_total(rows: DataFrame, column: str) -> Column:
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
     """Inner join of many, possibly skewed ``rows`` with a narrow ``lookup`` that has one row per key."""
-    if lookup.count() <= max_broadcast_rows(lookup.sparkSession):
+    if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key))
 
     # Too large to broadcast: split the rows of a key over lanes and repeat its lookup row in each.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.money import plain_mean
 from tickloom.functions.times import utc_date
 from tickloom.functions.zscores import deviates
-from tickloom.operators.detection import SCORED_FIELDS, attach_model_params, is_pattern
+from tickloom.operators.detection import attach_model_params, is_pattern
 from tickloom.operators.forest import ForestSettings, fit_isolation_forest, score_isolation_forest
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.ordered import with_row_number
@@ -77,7 +77,7 @@ def recalibrated_thresholds(trades: DataFrame, models: DataFrame) -> DataFrame:
 
     The quantile is exact. Scores are ranked in slices, and only the two around the quantile are kept.
     """
-    scores = materialize(score_isolation_forest(trades.select(*SCORED_FIELDS), models).select("symbol", "score", "trade_id"))
+    scores = materialize(score_isolation_forest(trades, models).select("symbol", "score", "trade_id"))
     params = models.select("symbol", "threshold", "contamination")
     counts = materialize(
         lookup_join(scores, params, "symbol")

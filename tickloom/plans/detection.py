@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs import detector
 from tickloom.operators import detection, evaluation, features
-from tickloom.operators.detection import SCORED_FIELDS
 from tickloom.operators.trade_audits import busiest_symbol
 from tickloom.plans.ingestion import history_with_backlog
 from tickloom.session import materialize, new_workspace
@@ -24,7 +23,7 @@ def trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade's score under its symbol's saved forest."""
     data = Dataset(spark, data_dir)
-    scored = detection.scored_trades(data.trades().select(*SCORED_FIELDS), data.models())
+    scored = detection.scored_trades(data.trades(), data.models())
     return scored.select("trade_id", "symbol", "score", detection.is_pattern().alias("is_outlier"))
 
 
@@ -41,7 +40,7 @@ def unmodelled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _all_findings(data: Dataset) -> DataFrame:
-    return detection.detect_anomalies(data.trades().select(*SCORED_FIELDS), data.models())
+    return detection.detect_anomalies(data.trades(), data.models()).select(*detection.FINDING_FIELDS)
 
 
 def anomaly_counts(spark: SparkSession, data_dir: str) -> DataFrame:

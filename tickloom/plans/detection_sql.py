@@ -14,6 +14,7 @@ from tickloom.plans.shared_sql import (
     newest,
     per_symbol,
     with_features,
+    with_scores,
 )
 
 _FEATURE_COLUMNS = ", ".join(f"features[{place}] AS {name}" for place, name in enumerate(FEATURE_VALUES, start=1))
@@ -21,44 +22,13 @@ _FINDING_FIELDS = "trade_id, trade_ts, symbol, price, volume, score, price_z, vo
 _FINDING_NO = f"row_number() OVER (PARTITION BY symbol ORDER BY {NEWEST_FIRST})::INTEGER AS finding_no"
 
 
-def _expected_depth(size: str) -> str:
-    formula = f"2 * (ln({size} - 1) + 0.5772156649) - 2 * ({size} - 1) / {size}"
-    return f"CASE WHEN {size} > 2 THEN {formula} WHEN {size} = 2 THEN 1 ELSE 0 END"
-
-
-def _scored(rows: str, order: str) -> str:
-    """The modelled ``rows`` with their score and their model's numbers."""
-    return f"""(
-    WITH RECURSIVE points AS MATERIALIZED (
-        SELECT row_number() OVER () AS point, featured.*, sample_size, threshold,
-               price_mean, price_std, volume_mean, volume_std,
-               [(features[i] - feature_mean[i]) / feature_scale[i] FOR i IN range(1, 14)] AS scaled
-        FROM {with_features(rows, order)} featured JOIN symbol_models USING (symbol)
-    ), nodes AS MATERIALIZED (
-        SELECT symbol, tree_no, generate_subscripts(tree.node_size, 1) - 1 AS node,
-               unnest(tree.feature_index) AS feature, unnest(tree.split_value) AS split,
-               unnest(tree.left_child) AS left_child, unnest(tree.right_child) AS right_child,
-               unnest(tree.node_size) AS node_size
-        FROM (SELECT *, row_number() OVER () AS tree_no FROM (SELECT symbol, unnest(trees) AS tree FROM symbol_models))
-    ), walk AS (
-        SELECT point, tree_no, node, 0 AS depth FROM points JOIN nodes USING (symbol) WHERE node = 0
-        UNION ALL
-        SELECT point, tree_no, CASE WHEN scaled[feature + 1] <= split THEN left_child ELSE right_child END, depth + 1
-        FROM walk JOIN nodes USING (tree_no, node) JOIN points USING (point) WHERE left_child <> -1
-    ), paths AS (
-        SELECT point, avg(depth + {_expected_depth("node_size")}) AS path_length
-        FROM walk JOIN nodes USING (tree_no, node) WHERE left_child = -1 GROUP BY point
-    )
-    SELECT *, -pow(2, -path_length / {_expected_depth("sample_size")}) AS score FROM points JOIN paths USING (point))"""
-
-
 def _findings(rows: str, order: str) -> str:
     return f"""(
     SELECT *, concat_ws(', ', CASE WHEN score < threshold THEN 'pattern' END, {Z_TESTS}) AS types
-    FROM (SELECT *, {Z_SCORES} FROM {_scored(rows, order)}) WHERE types <> '')"""
+    FROM (SELECT *, {Z_SCORES} FROM {with_scores(rows, order)}) WHERE types <> '')"""
 
 
-_SCORED_HISTORY = _scored("trades", OLDEST_FIRST)
+_SCORED_HISTORY = with_scores("trades", OLDEST_FIRST)
 _ALL_FINDINGS = _findings("trades", OLDEST_FIRST)
 
 TRADE_FEATURES = f"SELECT trade_id, symbol, trade_ts, {_FEATURE_COLUMNS} FROM {with_features('trades', OLDEST_FIRST)}"
@@ -124,7 +94,7 @@ SELECT f.symbol, count(*) AS trade_count,
        count(*) FILTER (f.score < f.threshold AND b.score >= f.threshold) AS forward_only,
        count(*) FILTER (f.score >= f.threshold AND b.score < f.threshold) AS backward_only,
        avg(abs(f.score - b.score)) AS mean_score_gap
-FROM {_SCORED_HISTORY} f JOIN {_scored("trades", NEWEST_FIRST)} b USING (trade_id) GROUP BY f.symbol"""
+FROM {_SCORED_HISTORY} f JOIN {with_scores("trades", NEWEST_FIRST)} b USING (trade_id) GROUP BY f.symbol"""
 
 STREAM_ZSCORE_ALERTS = f"""
 SELECT partition_id, msg_offset, trade_id, trade_ts, symbol, price, volume, price_z, volume_z,

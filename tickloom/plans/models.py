@@ -96,4 +96,6 @@ def refresh_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the model store after missing models were added and stale ones retrained."""
     data = Dataset(spark, data_dir)
     models = detector.refresh_models(data.trades(), data.location("symbol_models"), f"{new_workspace(spark)}/models")
-    return upkeep.describe_forests(models).select("symbol", "outcome", "n_train", "n_trees", *BASELINE_FIELDS, "threshold")
+    return upkeep.describe_forests(models).select(
+        "symbol", "outcome", "n_train", "n_trees", *BASELINE_FIELDS, "threshold"
+    )

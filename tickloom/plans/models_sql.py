@@ -13,6 +13,7 @@ from tickloom.plans.shared_sql import (
     per_symbol,
     utc_day,
     with_features,
+    with_scores,
 )
 
 TRAINING_SET = f"""
@@ -100,3 +101,16 @@ SELECT symbol, {utc_day("trade_ts")} AS trade_day, count(*) AS trade_count,
        count(*) FILTER ({PRICE_DEVIATES} OR {VOLUME_DEVIATES}) AS flagged_trades,
        4 * flagged_trades > trade_count AS is_stale
 FROM trades JOIN symbol_models USING (symbol) GROUP BY 1, 2"""
+
+RECALIBRATE_THRESHOLDS = f"""
+WITH history AS (
+    SELECT symbol, count(score) AS scored_trades, m.threshold AS old_threshold,
+           count(*) FILTER (score < m.threshold) AS old_flagged, list(score ORDER BY score) AS scores,
+           contamination * (count(score) - 1) AS place
+    FROM symbol_models m LEFT JOIN {with_scores("trades", OLDEST_FIRST)} USING (symbol)
+    GROUP BY symbol, m.threshold, contamination
+)
+SELECT symbol, scored_trades, old_threshold, old_flagged,
+       CASE WHEN scored_trades < 20 THEN old_threshold
+            ELSE below + (place - floor(place)) * (above - below) END AS new_threshold
+FROM (SELECT *, scores[floor(place)::BIGINT + 1] AS below, scores[ceil(place)::BIGINT + 1] AS above FROM history)"""

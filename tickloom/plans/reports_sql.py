@@ -98,7 +98,8 @@ FROM trades GROUP BY ALL"""
 RECENT_TRADES = f"SELECT * FROM {newest('trades', 100)}"
 
 _BUSIEST_SYMBOL_TRADES = """(
-SELECT * FROM trades WHERE symbol = (SELECT symbol FROM trades GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1))"""
+SELECT * FROM trades
+WHERE symbol = (SELECT symbol FROM trades GROUP BY symbol ORDER BY count(*) DESC, symbol LIMIT 1))"""
 
 RECENT_SYMBOL_TRADES = f"SELECT * FROM {newest(_BUSIEST_SYMBOL_TRADES, 100)}"
 

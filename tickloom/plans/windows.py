@@ -137,12 +137,14 @@ def stream_arrival_order_metrics(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_tumbling_restart(spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT) -> DataFrame:
     """The closed minutes of the feed when the event-time job is stopped and started again midway."""
-    return _table_after_restart(windows.stream_tumbling_metrics, Dataset(spark, data_dir).read("trade_feed"), stopped_at)
+    recording = Dataset(spark, data_dir).read("trade_feed")
+    return _table_after_restart(windows.stream_tumbling_metrics, recording, stopped_at)
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT) -> DataFrame:
     """All minutes of the feed, open ones included, when the live job is stopped and started again midway."""
-    return _table_after_restart(windows.stream_live_metrics, Dataset(spark, data_dir).read("trade_feed"), stopped_at)
+    recording = Dataset(spark, data_dir).read("trade_feed")
+    return _table_after_restart(windows.stream_live_metrics, recording, stopped_at)
 
 
 def stream_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:

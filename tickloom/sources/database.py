@@ -6,11 +6,11 @@ Times are stored as UTC without a zone, and the trade time is in a column called
 
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.messages import first_arrivals
@@ -72,8 +72,7 @@ class _DatabaseTable:
     def _read(self) -> DataFrame:
         """The rows, read in parallel by ranges of time."""
         rows = self._spark.read.jdbc(self._url, self._name, predicates=self._time_ranges(), properties=_ZONELESS)
-        instants = {name: F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {name}))") for name in self._times}
-        return rows.select(*self.columns).withColumns(instants)
+        return rows.select(*self.columns).withColumns({name: _as_instant(name) for name in self._times})
 
     def _time_ranges(self) -> list[str]:
         """Conditions that split the table's time span evenly. The outer ones are open-ended."""
@@ -81,15 +80,16 @@ class _DatabaseTable:
         span = f"(SELECT min({time}) AS first_time, max({time}) AS last_time FROM {self._name}) span"
         first, last = self._spark.read.jdbc(self._url, span, properties=_ZONELESS).first()
         count = self._connections() if first != last else 1
-        cuts = [f"{time} < CAST('{first + (last - first) * number / count}' AS TIMESTAMP)" for number in range(1, count)]
-        return [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(["1 = 0", *cuts, "1 = 1"])]
+        cuts = [first + (last - first) * number / count for number in range(1, count)]
+        is_before = ["1 = 0", *[f"{time} < CAST('{cut}' AS TIMESTAMP)" for cut in cuts], "1 = 1"]
+        return [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(is_before)]
 
     def _merge(self, rows: DataFrame, replaced: Sequence[str] = ()) -> None:
         """Insert the rows with new keys. Of the others, only the ``replaced`` columns are taken over."""
         staging = f"{self._name}_{uuid.uuid4().hex[:12]}"
         same_key = " AND ".join(f't."{name}" = s."{name}"' for name in self.key)
         updates = ", ".join(f'"{name}" = s."{name}"' for name in replaced)
-        zoneless = {name: F.expr(f"timestampadd(MICROSECOND, unix_micros({name}), {_EPOCH})") for name in self._times}
+        zoneless = {name: _as_zoneless(name) for name in self._times}
         outgoing = rows.withColumn("created_at", F.current_timestamp()).select(*self.columns).withColumns(zoneless)
 
         # Should a task run again after its commit, the staging table's key fails the batch, which is then replayed.
@@ -139,5 +139,13 @@ class DatabaseMetricsTable(_DatabaseTable):
         self._merge(metrics, METRIC_MEASURES)
 
 
-def _quoted(names: Sequence[str] | Mapping[str, str], prefix: str = "") -> str:
+def _as_instant(zoneless: str) -> Column:
+    return F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, {zoneless}))")
+
+
+def _as_zoneless(instant: str) -> Column:
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
+
+
+def _quoted(names: Iterable[str], prefix: str = "") -> str:
     return ", ".join(f'{prefix}"{name}"' for name in names)

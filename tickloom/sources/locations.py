@@ -57,7 +57,7 @@ def read_metrics(spark: SparkSession, location: str) -> DataFrame:
     """The current window metrics in a database table, a metrics table or any Parquet file or folder."""
     if database := _database_table(location):
         return DatabaseMetricsTable(spark, *database).read().to(StructType.fromDDL(STORED_METRIC_SCHEMA))
-    return current_revisions(files.read_parquet_if_present(spark, MetricsTable.SCHEMA, location)).drop("revision")
+    return current_revisions(files.read_parquet_if_present(spark, MetricsTable.SCHEMA, location))
 
 
 def read_trade_stream(

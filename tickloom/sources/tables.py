@@ -14,9 +14,8 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import as_utc, utc_date
 from tickloom.operators.filters import filter_symbol
-from tickloom.operators.joins import without_known
+from tickloom.operators.joins import can_broadcast, without_known
 from tickloom.operators.messages import first_arrivals
-from tickloom.operators.ordered import first_per_key
 from tickloom.schemas import ADDRESS, HISTORY_SCHEMA, MESSAGE_SCHEMA, METRIC_KEY, METRIC_MEASURES, STORED_METRIC_SCHEMA
 from tickloom.session import cached
 from tickloom.sources import files
@@ -154,7 +153,7 @@ class MetricsTable:
         self, since: datetime | None = None, until: datetime | None = None, symbol: str | None = None
     ) -> DataFrame:
         """The current rows, optionally of windows that start in a time range and of one symbol."""
-        return current_revisions(self._table.read(since, until, symbol)).drop("revision")
+        return current_revisions(self._table.read(since, until, symbol))
 
     def load_history(self, history: DataFrame) -> None:
         """Add the missing rows of a table with unique keys, keeping their serial numbers and insert times."""
@@ -165,19 +164,29 @@ class MetricsTable:
 
         Rows whose measures are already stored are not written again.
         """
-        measures, stored = F.struct(*METRIC_MEASURES), F.col("stored")
-        as_stored = F.struct("row_id", "created_at", "revision", measures.alias("measures")).alias("stored")
-        bookkeeping = {
-            "row_id": stored["row_id"],
-            "created_at": F.when(stored.isNull(), F.current_timestamp()).otherwise(stored["created_at"]),
-            "revision": F.coalesce(stored["revision"] + 1, F.lit(0)),
-        }
         with cached(metrics):
-            known = current_revisions(self._table.read_around(metrics)).select(*METRIC_KEY, as_stored)
-            changed = metrics.join(known, list(METRIC_KEY), "left").where(~measures.eqNullSafe(stored["measures"]))
-            self._table.append(changed.withColumns(bookkeeping))
+            if metrics.count():
+                self._table.append(_as_next_revisions(metrics, self._table.read_around(metrics)))
+
+
+def _as_next_revisions(metrics: DataFrame, revisions: DataFrame) -> DataFrame:
+    measures, stored = F.struct(*METRIC_MEASURES), F.col("stored")
+    latest = F.max(F.struct("revision", "row_id", "created_at", measures.alias("measures")))
+    bookkeeping = {
+        "row_id": stored["row_id"],
+        "created_at": F.when(stored.isNull(), F.current_timestamp()).otherwise(stored["created_at"]),
+        "revision": F.coalesce(stored["revision"] + 1, F.lit(0)),
+    }
+    return (
+        metrics.join(revisions.groupBy(*METRIC_KEY).agg(latest.alias("stored")), list(METRIC_KEY), "left")
+        .where(~measures.eqNullSafe(stored["measures"]))
+        .withColumns(bookkeeping)
+    )
 
 
 def current_revisions(revisions: DataFrame) -> DataFrame:
-    """The highest ``revision`` of each window and symbol."""
-    return first_per_key(revisions, METRIC_KEY, [F.desc("revision")])
+    """The rows that no later revision replaces. While few were replaced, the table is read without a shuffle."""
+    revision = F.col("revision")
+    replaced = revisions.where(revision > 0).select(*METRIC_KEY, (revision - 1).alias("revision"))
+    replaced = F.broadcast(replaced) if can_broadcast(replaced) else replaced
+    return revisions.join(replaced, replaced.columns, "left_anti").select(*revisions.columns).drop("revision")

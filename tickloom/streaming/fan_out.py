@@ -55,7 +55,9 @@ class FanOut:
         alerts = read_alerts(spark, self._output("alerts"), VOLUME_ALERT_SCHEMA)
         outputs = [
             trades.selectExpr("symbol", "1 AS stored_trades", "volume AS stored_volume"),
-            metrics.selectExpr("symbol", "1 AS metric_windows", "trade_count AS metric_trades", "total_volume AS metric_volume"),
+            metrics.selectExpr(
+                "symbol", "1 AS metric_windows", "trade_count AS metric_trades", "total_volume AS metric_volume"
+            ),
             alerts.selectExpr("symbol", "1 AS alert_count"),
         ]
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)

@@ -31,7 +31,7 @@ class SeenIds:
 
     def start_from(self, trades: DataFrame) -> None:
         """Count the ids of ``trades`` as seen before the first batch."""
-        self._initial.write(trades)
+        self._initial.write(_sorted_ids(trades))
 
     @contextmanager
     def new_trades(self, arrivals: DataFrame, batch_id: int) -> Iterator[DataFrame]:
@@ -39,7 +39,12 @@ class SeenIds:
         seen = self._initial.latest().union(self._batches.read_all(before=batch_id))
         with cached(first_arrivals(arrivals)) as firsts, cached(without_known(firsts, seen, "trade_id")) as new:
             yield new
-            self._batches.write(new, batch_id)
+            self._batches.write(_sorted_ids(new), batch_id)
+
+
+def _sorted_ids(trades: DataFrame) -> DataFrame:
+    """Sorted files let a later batch skip the pages outside its own range of ids."""
+    return trades.select("trade_id").sortWithinPartitions("trade_id")
 
 
 class WindowLedger:
