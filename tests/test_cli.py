@@ -53,6 +53,12 @@ def test_a_streaming_command_writes_its_output(folder, tmp_path, command):
     assert any(path.stat().st_size for path in (tmp_path / "out").rglob("part-*"))
 
 
+def test_a_typed_feed_needs_no_decoding(spark, data_root, tmp_path):
+    feed = f"{data_root}/sf0.001/trade_feed.parquet"
+    main(["volume-alerts", feed, f"{tmp_path}/alerts", "--typed", "--checkpoint", f"{tmp_path}/checkpoint"])
+    assert spark.read.text(f"{tmp_path}/alerts").count() == spark.read.parquet(feed).where("volume > 50000").count()
+
+
 def test_the_live_reports_follow_the_topic(spark, folder, tmp_path):
     main(["live-summary", f"{folder}/topic", f"{folder}/history", "--checkpoint", f"{tmp_path}/summary"])
     main(["live-recent", f"{folder}/topic", "--limit", "7", "--checkpoint", f"{tmp_path}/recent"])

@@ -14,7 +14,7 @@ from tickloom.schemas import TIME_ORDER
 def test_slices_are_even_when_one_symbol_and_one_time_hold_most_rows(spark):
     rows = spark.range(200_000).selectExpr("IF(id % 10 < 8, 'HOT', string(id % 500)) AS symbol", "0 AS time", "id")
     slices = Slices.of(rows, ["symbol", "time", "id"], before=9)
-    gathered = slices.gather(slices.assign_overlapping(rows))
+    gathered = slices.gather(slices.assign(rows))
     sizes = values(gathered.groupBy(F.spark_partition_id()).count(), "count")
     assert len(sizes) >= 8
     assert max(sizes) < 1.5 * 200_000 / len(sizes)
@@ -24,9 +24,9 @@ def test_slices_are_even_when_one_symbol_and_one_time_hold_most_rows(spark):
 def test_every_slice_borrows_its_neighbours_on_both_sides(spark, many_slices):
     rows = spark.range(5_000)
     slices = Slices.of(rows, ["id"], before=9, after=4)
-    assigned = values(slices.assign_overlapping(rows), SLICE, BORROWED, "id")
-    assert slices.cuts > 1
-    for number in range(slices.cuts + 1):
+    assigned = values(slices.assign(rows), SLICE, BORROWED, "id")
+    assert slices.cut_count > 1
+    for number in range(slices.cut_count + 1):
         held = {row_id for slice_no, _, row_id in assigned if slice_no == number}
         own = [row_id for slice_no, borrowed, row_id in assigned if slice_no == number and not borrowed]
         assert held >= set(range(max(0, own[0] - 9), min(5_000, own[-1] + 5)))
@@ -36,7 +36,7 @@ def test_thousands_of_slices_keep_the_order(spark, many_slices):
     rows = spark.range(60_000)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
         slices = Slices.of(rows, ["id"])
-    assert slices.cuts == 4_999
+    assert slices.cut_count == 4_999
     assert values(slices.assign(rows), "id", SLICE) == [(number, number // 12) for number in range(60_000)]
 
 

@@ -34,6 +34,7 @@ def test_features_take_one_shuffle_and_one_window(plan):
 def test_scoring_adds_no_shuffle_or_sort_to_the_features(plan):
     found = steps(plan(detection.detect_anomalies))
     assert [found.count(step) for step in ("Exchange", "Sort", "Window", "ArrowEvalPython")] == [1, 1, 1, 1]
+    assert not any("Join" in step or "Broadcast" in step for step in found)
 
 
 def test_a_payload_is_parsed_once_and_without_python(plan):

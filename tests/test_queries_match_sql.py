@@ -1,13 +1,28 @@
 """Every ready-made query that has a DuckDB statement returns exactly what the statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, queries_with_sql, run_sql
 
 
+@pytest.fixture(scope="module")
+def data_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """Futures of the selected queries. One query on small tables leaves most cores idle, so several run at once."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query, statement", queries_with_sql())
-def test_query_matches_its_statement(spark, data_root, query, statement):
-    data_dir = f"{data_root}/sf0.01"
+def test_query_matches_its_statement(results, data_dir, query, statement):
     expected = run_sql(data_dir, statement)
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir), expected)
+    assert_same_table(results[query].result(), expected)

@@ -16,7 +16,14 @@ from tickloom.operators.listings import RECENT_LIMIT, format_report
 from tickloom.operators.metrics import SLIDING_WINDOW_SECONDS, WINDOW_SECONDS, tumbling_metrics
 from tickloom.plans.catalog import named_queries
 from tickloom.session import build_session
-from tickloom.sources.locations import open_metrics_table, open_topic, read_metrics, read_trade_stream, read_trades
+from tickloom.sources.locations import (
+    open_history,
+    open_metrics_table,
+    open_topic,
+    read_metrics,
+    read_trade_stream,
+    read_trades,
+)
 from tickloom.sources.stores import CommitLog
 from tickloom.sources.tables import TradeTable
 from tickloom.sources.topics import NEWEST
@@ -46,6 +53,7 @@ _OPTIONS = {
     "--checkpoint": {"required": True, "help": "folder in which the job keeps its progress"},
     "--interval": {"help": "keep running, with a micro-batch this often (such as '2 seconds')"},
     "--from-newest": {"action": "store_const", "const": NEWEST, "help": "skip the backlog at the first start"},
+    "--typed": {"action": "store_true", "help": "the topic folder holds typed trades, not JSON messages"},
     "--id-horizon-days": {"type": int, "help": "look only this far back for repeated ids (default: no limit)"},
     "--seconds": {"type": int, "default": WINDOW_SECONDS, "help": "window length"},
     "--length": {"type": int, "default": SLIDING_WINDOW_SECONDS, "help": "window length in seconds"},
@@ -66,6 +74,7 @@ _OPTIONS = {
     "--save-to": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
 _STREAM = ("--checkpoint", "--interval", "--from-newest")
+_TRADE_STREAM = ("--typed", *_STREAM)
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
 
@@ -82,7 +91,7 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _feed(spark: SparkSession, args: Arguments) -> DataFrame:
-    return read_trade_stream(spark, args.topic, args.checkpoint, args.from_newest)
+    return read_trade_stream(spark, args.topic, args.checkpoint, args.from_newest, args.typed)
 
 
 def _progress(args: Arguments) -> dict[str, str | None]:
@@ -131,68 +140,68 @@ def _count(spark: SparkSession, args: Arguments) -> None:
     await_all(streaming_ingest.stream_ingest_counters(_messages(spark, args), args.output, **_progress(args)))
 
 
-@_command("tumbling", "topic", "metrics", "--seconds", "--allowance", *_STREAM)
+@_command("tumbling", "topic", "metrics", "--seconds", "--allowance", *_TRADE_STREAM)
 def _tumbling(spark: SparkSession, args: Arguments) -> None:
     """Upsert the metrics of each event-time window when it closes."""
     options = {"seconds": args.seconds, "allowance_seconds": args.allowance, **_progress(args)}
     await_all(windows.stream_tumbling_metrics(_feed(spark, args), args.metrics, **options))
 
 
-@_command("sliding", "topic", "metrics", "--length", "--slide", "--allowance", *_STREAM)
+@_command("sliding", "topic", "metrics", "--length", "--slide", "--allowance", *_TRADE_STREAM)
 def _sliding(spark: SparkSession, args: Arguments) -> None:
     """Upsert the metrics of each overlapping window when it closes."""
     options = {"seconds": args.length, "slide_seconds": args.slide, "allowance_seconds": args.allowance}
     await_all(windows.stream_sliding_metrics(_feed(spark, args), args.metrics, **options, **_progress(args)))
 
 
-@_command("live-metrics", "topic", "metrics", "--seconds", "--allowance", *_STREAM)
+@_command("live-metrics", "topic", "metrics", "--seconds", "--allowance", *_TRADE_STREAM)
 def _live_metrics(spark: SparkSession, args: Arguments) -> None:
     """Keep window metrics current, open windows included."""
     options = {"seconds": args.seconds, "allowance_seconds": args.allowance, **_progress(args)}
     await_all(windows.stream_live_metrics(_feed(spark, args), args.metrics, **options))
 
 
-@_command("arrival-order", "topic", "metrics", "output", "--seconds", *_STREAM)
+@_command("arrival-order", "topic", "metrics", "output", "--seconds", *_TRADE_STREAM)
 def _arrival_order(spark: SparkSession, args: Arguments) -> None:
     """Keep window metrics that count late trades in the open window, and report the finished windows."""
     options = {"seconds": args.seconds, **_progress(args)}
     await_all(windows.stream_arrival_order_metrics(_feed(spark, args), args.metrics, args.output, **options))
 
 
-@_command("unique-metrics", "topic", "metrics", "--seconds", *_STREAM)
+@_command("unique-metrics", "topic", "metrics", "--seconds", *_TRADE_STREAM)
 def _unique_metrics(spark: SparkSession, args: Arguments) -> None:
     """Keep window metrics that count each trade id once, however late it comes."""
     options = {"seconds": args.seconds, **_progress(args)}
     await_all(windows.stream_unique_trade_metrics(_feed(spark, args), args.metrics, **options))
 
 
-@_command("volume-alerts", "topic", "alerts", "--threshold", *_STREAM)
+@_command("volume-alerts", "topic", "alerts", "--threshold", *_TRADE_STREAM)
 def _volume_alerts(spark: SparkSession, args: Arguments) -> None:
     """Publish an alert for every trade with a high volume."""
     options = {"threshold": args.threshold, **_progress(args)}
     await_all(alerts.stream_high_volume_alerts(_feed(spark, args), args.alerts, **options))
 
 
-@_command("zscore-alerts", "topic", "models", "alerts", *_STREAM)
+@_command("zscore-alerts", "topic", "models", "alerts", *_TRADE_STREAM)
 def _zscore_alerts(spark: SparkSession, args: Arguments) -> None:
     """Publish an alert for every trade far from its symbol's saved baseline."""
     await_all(alerts.stream_zscore_alerts(_feed(spark, args), args.models, args.alerts, **_progress(args)))
 
 
-@_command("enriched-alerts", "topic", "output", "--threshold", "--seconds", "--allowance", *_STREAM)
+@_command("enriched-alerts", "topic", "output", "--threshold", "--seconds", "--allowance", *_TRADE_STREAM)
 def _enriched_alerts(spark: SparkSession, args: Arguments) -> None:
     """Write each high-volume trade with its symbol's metrics for that window."""
     options = {"threshold": args.threshold, "seconds": args.seconds, "allowance_seconds": args.allowance}
     await_all(alerts.stream_alerts_with_metrics(_feed(spark, args), args.output, **options, **_progress(args)))
 
 
-@_command("features", "topic", "output", *_STREAM)
+@_command("features", "topic", "output", *_TRADE_STREAM)
 def _features(spark: SparkSession, args: Arguments) -> None:
     """Write the detector's features of every arriving trade."""
     await_all(streaming_detector.stream_trade_features(_feed(spark, args), args.output, **_progress(args)))
 
 
-@_command("detect", "topic", "models", "output", *_STREAM)
+@_command("detect", "topic", "models", "output", *_TRADE_STREAM)
 def _detect(spark: SparkSession, args: Arguments) -> None:
     """Run the full detector on every arriving trade."""
     feed = _feed(spark, args)
@@ -217,10 +226,10 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Show the four dashboard reports."""
     settings = dashboard.DashboardSettings(args.hours, args.symbol, args.limit, args.labelled_only)
-    reports = dashboard.refresh_dashboard(read_trades(spark, args.trades), settings, args.as_of)
-    reports.overall.show()
-    reports.summary.orderBy("value_rank").show()
-    reports.series.orderBy("point_no").show()
+    reports = dashboard.refresh_dashboard(open_history(spark, args.trades), settings, args.as_of)
+    reports.overall.show(truncate=False)
+    reports.summary.orderBy("value_rank").show(truncate=False)
+    reports.series.orderBy("point_no").show(truncate=False)
     format_report(reports.recent).orderBy("row_no").show(args.limit, truncate=False)
 
 
@@ -232,14 +241,14 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     dashboard.run_dashboard_loop(TradeTable(spark, args.trades), panels, settings, args.every)
 
 
-@_command("live-summary", "topic", "trades", *_STREAM)
+@_command("live-summary", "topic", "trades", *_TRADE_STREAM)
 def _live_summary(spark: SparkSession, args: Arguments) -> None:
     """Keep the symbol summary current under the checkpoint, starting from the stored trades."""
     history = read_trades(spark, args.trades)
     await_all(streaming_dashboard.stream_symbol_summary(_feed(spark, args), history, **_progress(args)))
 
 
-@_command("live-recent", "topic", "--limit", *_STREAM)
+@_command("live-recent", "topic", "--limit", *_TRADE_STREAM)
 def _live_recent(spark: SparkSession, args: Arguments) -> None:
     """Keep the list of newest trades current under the checkpoint."""
     await_all(streaming_dashboard.stream_recent_trades(_feed(spark, args), limit=args.limit, **_progress(args)))
@@ -291,6 +300,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Trade analytics on Apache Spark.")
+    parser.add_argument("--spark-log", default="ERROR", metavar="LEVEL", help="Spark's own log level")
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -304,4 +314,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
-    return args.run(build_session(), args) or 0
+    spark = build_session()
+    spark.sparkContext.setLogLevel(args.spark_log)
+    return args.run(spark, args) or 0

@@ -45,9 +45,8 @@ def train(trades: DataFrame, model_location: str, settings: ForestSettings = For
 def train_and_score(trades: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """:func:`train`, then every trade's score and verdicts under the reloaded models."""
     models = train(trades, model_location, settings)
-    scored = score_isolation_forest(trades, models)
     last_trained = ("last_trade_ts", "last_trade_id")
-    return detection.attach_model_params(scored, models, "threshold", *BASELINE_FIELDS, *last_trained).select(
+    return score_isolation_forest(trades, models, params=["threshold", *BASELINE_FIELDS, *last_trained]).select(
         "trade_id",
         "symbol",
         (F.struct(*TIME_ORDER) <= F.struct(*last_trained)).alias("in_training"),
@@ -82,8 +81,11 @@ class Analysis:
 
     def report(self) -> DataFrame:
         """Each symbol's newest findings with the counts. There are no more findings than analysed trades."""
-        counts = {"symbol_findings": Window.partitionBy("symbol"), "all_findings": Window.partitionBy()}
-        counted = self.findings.withColumns({name: F.count("*").over(window) for name, window in counts.items()})
+        counted = self.findings.select(
+            "*",
+            F.count("*").over(Window.partitionBy("symbol")).alias("symbol_findings"),
+            self.findings.agg(F.count("*")).scalar().alias("all_findings"),
+        )
         return counted.where(F.col("finding_no") <= REPORTED_PER_SYMBOL).orderBy("symbol", "finding_no")
 
 

@@ -1,6 +1,7 @@
 """Setting up, checking and repairing the trade and metrics tables."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,16 @@ def create_trade_store(
     for table, history, key in [(store.trades, trades, ["trade_id"]), (store.metrics, metrics, METRIC_KEY)]:
         table.create()
         if history is not None:
-            table.load_history(first_per_key(history, key, ["row_id"]))
+            table.load_history(_once_per_key(history, key))
     return store
 
 
+def _once_per_key(history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Repeats are rare, so only the keys are shuffled to look for them. A clean history keeps its order in time."""
+    is_clean = history.groupBy(*key).count().where(F.col("count") > 1).isEmpty()
+    return history if is_clean else first_per_key(history, key, ["row_id"])
+
+
 def _daily_contents(rows: DataFrame, table_name: str) -> DataFrame:
     return rows.groupBy(F.lit(table_name).alias("table_name"), utc_date("time").alias("data_day")).agg(
         F.count("*").alias("row_count"),

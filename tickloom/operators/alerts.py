@@ -67,24 +67,19 @@ def alert_price_context(trades: DataFrame, threshold: int = HIGH_VOLUME, span_se
     span = span_seconds * MICROS_PER_SECOND
     # A probe reads the trades strictly before it. Trades at the alert's very time are in neither span.
     edges = {"before": (-span, 0), "after": (1, span + 1)}
-    alert = F.struct("trade_ts", "price", "volume").alias("alert")
-    offsets = F.lit([offset for pair in edges.values() for offset in pair])
-    probes = (
-        trades.where(is_high_volume(threshold))
-        .select("symbol", "trade_id", alert, F.explode(offsets).alias("offset"))
-        .withColumns({"at": F.unix_micros("alert.trade_ts") + F.col("offset"), "is_trade": F.lit(0)})
-    )
-    ticks = trades.selectExpr("symbol", "trade_id", "price", "unix_micros(trade_ts) AS at", "1 AS is_trade")
+    probes = [offset for pair in edges.values() for offset in pair]
+    offset, is_trade = F.col("offset"), F.col("offset").isNull()
+    # Every trade is one event without an offset. An alert adds its probes.
+    offsets = F.when(is_high_volume(threshold), F.lit([None, *probes])).otherwise(F.lit([None]))
     readings = with_running(
-        ticks.unionByName(probes, allowMissingColumns=True),
-        ["at", "is_trade", "trade_id"],
+        trades.withColumn("offset", F.explode(offsets)),
+        [F.unix_micros("trade_ts") + F.zeroifnull(offset), is_trade, "trade_id"],
         ["symbol"],
-        trades=running_sum(F.col("is_trade")),
-        price_sum=running_sum(F.zeroifnull("price")),
-    ).where(F.col("is_trade") == 0)
+        trades=running_sum(is_trade.cast("int")),
+        price_sum=running_sum(F.when(is_trade, F.col("price")).otherwise(0)),
+    ).where(~is_trade)
 
     def between(total: str, start: int, end: int) -> Column:
-        offset = F.col("offset")
         return F.sum(F.when(offset == end, F.col(total)).when(offset == start, -F.col(total)))
 
     spans = []
@@ -92,5 +87,4 @@ def alert_price_context(trades: DataFrame, threshold: int = HIGH_VOLUME, span_se
         count = between("trades", start, end)
         spans.append(count.alias(f"trades_{side}"))
         spans.append(plain_mean(between("price_sum", start, end), count).alias(f"mean_price_{side}"))
-    alerts = readings.select("trade_id", "symbol", "alert.*", "offset", "trades", "price_sum")
-    return alerts.groupBy("trade_id", "symbol", "trade_ts", "price", "volume").agg(*spans)
+    return readings.groupBy("trade_id", "symbol", "trade_ts", "price", "volume").agg(*spans)

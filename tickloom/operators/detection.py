@@ -40,14 +40,6 @@ def is_pattern() -> Column:
     return F.col("score") < F.col("threshold")
 
 
-def scored_trades(
-    trades: DataFrame, models: DataFrame, order: Sequence[str] = TIME_ORDER, newest_first: bool = False
-) -> DataFrame:
-    """The trades of modelled symbols with their forest ``score``, the ``threshold`` and the baseline."""
-    scored = score_isolation_forest(trades, models, order, newest_first)
-    return attach_model_params(scored, models, "threshold", *BASELINE_FIELDS)
-
-
 def _flagged(compared: DataFrame, z_limit: float, **earlier_tests: Column) -> DataFrame:
     types = fired_tests(**earlier_tests, price=F.col("price_z") > z_limit, volume=F.col("volume_z") > z_limit)
     return (
@@ -67,7 +59,7 @@ def detect_anomalies(
     trades: DataFrame, models: DataFrame, order: Sequence[str] = TIME_ORDER, newest_first: bool = False
 ) -> DataFrame:
     """The trades on which any test fires, with ``score``, ``price_z``, ``volume_z`` and the fired ``types``."""
-    return _flagged(scored_trades(trades, models, order, newest_first), Z_LIMIT, pattern=is_pattern())
+    return _flagged(score_isolation_forest(trades, models, order, newest_first), Z_LIMIT, pattern=is_pattern())
 
 
 def detect_in_context(added: DataFrame, history: DataFrame, models: DataFrame) -> DataFrame:

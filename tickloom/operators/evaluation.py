@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.zscores import deviates
 from tickloom.operators.alerts import is_high_volume
-from tickloom.operators.detection import attach_model_params, is_pattern, scored_trades
-from tickloom.operators.forest import score_both_ways
+from tickloom.operators.detection import attach_model_params, is_pattern
+from tickloom.operators.forest import score_both_ways, score_isolation_forest
 from tickloom.schemas import BASELINE_FIELDS
 
 CANDIDATE_Z_LIMITS = tuple(Decimal(halves) * Decimal("0.5") for halves in range(2, 13))
@@ -17,7 +17,7 @@ CANDIDATE_Z_LIMITS = tuple(Decimal(halves) * Decimal("0.5") for halves in range(
 
 def detector_label_agreement(trades: DataFrame, models: DataFrame) -> DataFrame:
     """A confusion matrix, precision and recall per symbol and test. Unlabelled trades only shape features."""
-    scored = scored_trades(trades, models)
+    scored = score_isolation_forest(trades, models)
     tests = {
         "pattern": is_pattern(),
         "price": deviates("price"),
@@ -80,7 +80,7 @@ def zscore_threshold_sweep(
 
 def scoring_order_impact(trades: DataFrame, models: DataFrame) -> DataFrame:
     """Per symbol, how the forest's verdicts change when features run newest first instead of oldest first."""
-    scored = attach_model_params(score_both_ways(trades, models), models, "threshold")
+    scored = score_both_ways(trades, models)
     forward, backward = F.col("forward_score") < F.col("threshold"), F.col("backward_score") < F.col("threshold")
     return scored.groupBy("symbol").agg(
         F.count("*").alias("trade_count"),

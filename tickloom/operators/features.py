@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import rolling
@@ -28,25 +28,35 @@ def time_of_day() -> dict[str, Column]:
     return {"trade_hour": utc_hour("trade_ts"), "trade_minute": utc_minute("trade_ts")}
 
 
-def with_feature_vector(
-    trades: DataFrame, series: Sequence[str], order: Sequence[Column | str], name: str = "features"
-) -> DataFrame:
-    """Add the features as a struct, over the rows that agree in ``series``. Each series must fit one task."""
-    window = Window.partitionBy(*series).orderBy(*order)
-    rolled = {
-        "price_change": rolling.price_change(window),
-        "price_volatility": rolling.price_volatility(window, LONG_FRAME),
-        "volume_change": rolling.volume_change(window),
-        "volume_ma": rolling.volume_ma(window, LONG_FRAME),
-        "price_ma_5": rolling.price_ma(window, SHORT_FRAME),
-        "price_ma_10": rolling.price_ma(window, LONG_FRAME),
+def rolling_measures(series: WindowSpec) -> dict[str, Column]:
+    """The features that look back along a ``series`` of one symbol's ordered trades."""
+    return {
+        "price_change": rolling.price_change(series),
+        "price_volatility": rolling.price_volatility(series, LONG_FRAME),
+        "volume_change": rolling.volume_change(series),
+        "volume_ma": rolling.volume_ma(series, LONG_FRAME),
+        "price_ma_5": rolling.price_ma(series, SHORT_FRAME),
+        "price_ma_10": rolling.price_ma(series, LONG_FRAME),
     }
+
+
+def feature_struct() -> Column:
+    """All thirteen features of a trade that has its :func:`rolling_measures`. What is undefined becomes 0."""
     values = {feature: F.col(feature) for feature in FEATURES} | time_of_day()
     values["volume_ratio"] = rolling.volume_ratio(values["volume_ma"])
     values["price_deviation_from_ma"] = rolling.price_deviation_from_ma(values["price_ma_10"])
     values |= {feature: rolling.zero_non_finite(values[feature]) for feature in _SOMETIMES_UNDEFINED}
-    vector = F.struct(*[values[feature].cast("double").alias(feature) for feature in FEATURES])
-    return trades.withColumns(rolled).select(*trades.columns, vector.alias(name))
+    return F.struct(*[values[feature].cast("double").alias(feature) for feature in FEATURES])
+
+
+def with_features(trades: DataFrame, series: WindowSpec) -> DataFrame:
+    """Add a ``features`` struct over the given window. Each of its partitions must fit one task."""
+    return trades.withColumns(rolling_measures(series)).select(*trades.columns, feature_struct().alias("features"))
+
+
+def with_training_features(training: DataFrame) -> DataFrame:
+    """A training set has a bounded number of rows per symbol, so here one window per symbol is safe."""
+    return with_features(training, Window.partitionBy("symbol").orderBy(*TIME_ORDER))
 
 
 def feature_list(name: str = "features") -> Column:
@@ -62,8 +72,8 @@ def trade_features(trades: DataFrame, order: Sequence[str] = TIME_ORDER, newest_
     """
     reach = {"after" if newest_first else "before": LOOK_BACK}
     slices = Slices.of(trades, ["symbol", *order], **reach)
-    sliced = slices.gather(slices.assign_overlapping(trades))
-    featured = with_feature_vector(sliced, ["symbol", SLICE], sort_order(order, newest_first))
+    sliced = slices.gather(slices.assign(trades))
+    featured = with_features(sliced, Window.partitionBy("symbol", SLICE).orderBy(*sort_order(order, newest_first)))
     return featured.where(~F.col(BORROWED)).drop(SLICE, BORROWED)
 
 

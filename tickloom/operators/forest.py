@@ -4,17 +4,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators import forest_tasks
-from tickloom.operators.features import LOOK_BACK, feature_list, sort_order, with_feature_vector
+from tickloom.operators import features, forest_tasks
+from tickloom.operators.features import LOOK_BACK, feature_list
 from tickloom.operators.slices import BORROWED, SLICE, Slices
-from tickloom.schemas import TIME_ORDER, TRAINED_MODEL_SCHEMA
+from tickloom.schemas import BASELINE_FIELDS, TIME_ORDER, TRAINED_MODEL_SCHEMA
 
 # Executors then need NumPy and PyArrow, but no installed copy of this library.
 cloudpickle.register_pickle_by_value(forest_tasks)
 
+_FOREST, _PARAMS = "_forest", "_params"
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -33,12 +35,12 @@ class ForestSettings:
 def fit_isolation_forest(training: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
     """One model per symbol of a training set: baseline, scaler, forest and threshold.
 
-    A training set has a bounded number of rows per symbol, so a symbol always fits its window and its task.
-    The random draws depend only on the seed and the symbol.
+    A training set has a bounded number of rows per symbol, so a symbol always fits its task. The random
+    draws depend only on the seed and the symbol.
     """
     arguments = asdict(settings)
     return (
-        with_feature_vector(training, ["symbol"], TIME_ORDER)
+        features.with_training_features(training)
         .select("symbol", "row_no", *TIME_ORDER, feature_list().alias("features"))
         .groupBy("symbol")
         .applyInArrow(lambda rows: forest_tasks.fit_symbol(rows, **arguments), TRAINED_MODEL_SCHEMA)
@@ -46,46 +48,63 @@ def fit_isolation_forest(training: DataFrame, settings: ForestSettings = ForestS
 
 
 def score_isolation_forest(
-    trades: DataFrame, models: DataFrame, order: Sequence[str] = TIME_ORDER, newest_first: bool = False
+    trades: DataFrame,
+    models: DataFrame,
+    order: Sequence[str] = TIME_ORDER,
+    newest_first: bool = False,
+    params: Sequence[str] = ("threshold", *BASELINE_FIELDS),
 ) -> DataFrame:
-    """The trades of modelled symbols with their ``score``, from features over each symbol's trades in ``order``."""
-    return _score(trades, models, order, {"score": newest_first})
+    """The trades of modelled symbols with their ``score`` and the given ``params`` of their model.
+
+    The score comes from features over each symbol's trades in ``order``, whose first column is never null.
+    """
+    return _score(trades, models, order, {"score": newest_first}, params)
 
 
 def score_both_ways(trades: DataFrame, models: DataFrame) -> DataFrame:
     """Like :func:`score_isolation_forest`, with a ``forward_score`` and a newest-first ``backward_score``."""
-    return _score(trades, models, TIME_ORDER, {"backward_score": True, "forward_score": False})
+    return _score(trades, models, TIME_ORDER, {"backward_score": True, "forward_score": False}, ["threshold"])
 
 
-def _score(trades: DataFrame, models: DataFrame, order: Sequence[str], directions: Mapping[str, bool]) -> DataFrame:
-    """Features and scores in a single shuffle, without broadcasting the forests or repeating them per trade.
+def _score(
+    trades: DataFrame, models: DataFrame, order: Sequence[str], newest_first: Mapping[str, bool], params: Sequence[str]
+) -> DataFrame:
+    """One score column per entry of ``newest_first``, in a single shuffle and without a join or broadcast.
 
     Each model joins the shuffle as one extra row in every slice that holds its symbol. That row has no
-    trade fields, so it sorts ahead of the symbol's trades and the rolling features ignore it. A task then
-    streams through its slice with one forest in memory at a time.
+    trade fields, so it sorts ahead of the symbol's trades and the rolling features ignore it. The window
+    copies its few ``params`` onto the trades, while the forest goes to Python only once.
     """
     slices = Slices.of(
         trades,
         ["symbol", *order],
-        before=0 if all(directions.values()) else LOOK_BACK,
-        after=LOOK_BACK if any(directions.values()) else 0,
+        before=0 if all(newest_first.values()) else LOOK_BACK,
+        after=LOOK_BACK if any(newest_first.values()) else 0,
     )
-    parts = F.array(*[F.expr(part).cast("array<double>") for part in forest_tasks.MODEL_PARTS])
-    packed = models.select("symbol", parts.alias("_model"), F.lit(False).alias(BORROWED))
-    model_rows = slices.copy_to_holders(packed, "symbol")
     # Empty rather than null: Spark takes quadratic time to hand a run of null lists to Python.
-    trade_rows = slices.assign_overlapping(trades).withColumn("_model", F.array().cast("array<array<double>>"))
+    trade_rows = slices.assign(trades).withColumn(_FOREST, F.array().cast("array<array<double>>"))
+    model_rows = slices.copy_to_holders(_model_rows(models, params), "symbol")
     rows = slices.gather(trade_rows.unionByName(model_rows, allowMissingColumns=True))
 
+    for name, is_reversed in newest_first.items():
+        trade_order = features.sort_order(order, is_reversed)
+        series = Window.partitionBy("symbol", SLICE).orderBy(*trade_order)
+        copied = F.first(_PARAMS).over(series.rowsBetween(Window.unboundedPreceding, 0))
+        rows = rows.withColumns({**features.rolling_measures(series), _PARAMS: copied})
+        rows = rows.withColumn(name, features.feature_struct())
+
+    # Marked nondeterministic so that no later filter is moved ahead of it, where it could remove a model's row.
     score = F.arrow_udf(forest_tasks.score_batches, "double").asNondeterministic()
-    for name, newest_first in directions.items():
-        trade_order = sort_order(order, newest_first)
-        rows = with_feature_vector(rows, ["symbol", SLICE], trade_order, name)
+    scores = [score(_FOREST, feature_list(name)).alias(name) for name in newest_first]
     return (
-        rows.where(~F.col(BORROWED))
-        # The last window left the rows in this order, so Spark plans no second sort. And as the function is
-        # marked nondeterministic, no later filter is moved ahead of it, where it could remove a model's row.
+        rows.where(~F.col(BORROWED) & F.col(_PARAMS).isNotNull())
+        # The last window left the rows in this order, so Spark plans no second sort.
         .sortWithinPartitions("symbol", SLICE, *trade_order)
-        .select(*trades.columns, *[score("symbol", "_model", feature_list(name)).alias(name) for name in directions])
-        .dropna(subset=list(directions))
+        .select(*trades.columns, *scores, f"{_PARAMS}.*")
+        .dropna(subset=list(newest_first))
     )
+
+
+def _model_rows(models: DataFrame, params: Sequence[str]) -> DataFrame:
+    forest = F.array(*[F.expr(part).cast("array<double>") for part in forest_tasks.MODEL_PARTS]).alias(_FOREST)
+    return models.select("symbol", forest, F.struct(*params).alias(_PARAMS), F.lit(False).alias(BORROWED))

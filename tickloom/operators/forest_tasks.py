@@ -8,11 +8,11 @@ from the library because it is sent to the executors by value.
 import math
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 EULER_GAMMA = 0.5772156649
 LEAF = -1
@@ -88,24 +88,22 @@ def fit_symbol(rows: pa.Table, n_trees: int, max_samples: int, contamination: fl
     )
 
 
-def score_batches(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Score a partition of (symbol, model, features) in which each symbol's trades follow its model's row.
+def score_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Score a partition of (model, features), each row with the last model that came before it.
 
-    Only that row has a non-empty model: the lists named in ``MODEL_PARTS``. One model is in memory at a time.
-    Model rows, and trades that follow no model of their own symbol, score null.
+    A model is the lists named in ``MODEL_PARTS``. It has a row of its own, which scores null, and is empty on
+    all other rows. Only one is in memory at a time.
     """
-    model_symbol = None
-    for symbols, models, features in batches:
-        points, scores, start = _matrix(features), np.full(len(symbols), np.nan), 0
-        for end in pc.run_end_encode(symbols).run_ends.to_pylist():
-            symbol = symbols[start].as_py()
-            if len(models[start]):
+    for models, features in batches:
+        points, scores = _matrix(features), np.zeros(len(models))
+        is_model = models.value_lengths().to_numpy() > 0
+        for start, end in pairwise(np.unique([0, *np.flatnonzero(is_model), len(models)])):
+            if is_model[start]:
                 mean, scale, scorer = _unpack(models[start])
-                model_symbol, start = symbol, start + 1
-            if symbol == model_symbol and start < end:
+                start += 1
+            if start < end:
                 scores[start:end] = scorer.score((points[start:end] - mean) / scale)
-            start = end
-        yield pa.array(scores, mask=np.isnan(scores))
+        yield pa.array(scores, mask=is_model)
 
 
 def grow_forest(points: np.ndarray, n_trees: int, sample_size: int, random: np.random.Generator) -> Forest:

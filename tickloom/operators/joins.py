@@ -26,6 +26,11 @@ def can_broadcast(rows: DataFrame) -> bool:
     return rows.count() <= max_broadcast_rows(rows.sparkSession)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting ``rows``. It goes by compressed file sizes, which can understate tenfold."""
+    return rows.hint("merge")
+
+
 def grand_total(rows: DataFrame, column: str) -> Column:
     """The sum of ``column`` over all ``rows``, as a scalar subquery to use in another projection."""
     return rows.agg(F.sum(column)).scalar()
@@ -44,7 +49,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
         rows, lookup = (side.join(hot_keys, list(key), "left").fillna(1, ["_lanes"]) for side in (rows, lookup))
     salted = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), "_lanes")).drop("_lanes")
     copies = lookup.withColumn("_lane", F.explode(F.expr("sequence(0, _lanes - 1)"))).drop("_lanes")
-    return salted.join(copies, [*key, "_lane"]).drop("_lane")
+    return salted.join(shuffled(copies), [*key, "_lane"]).drop("_lane")
 
 
 def _lanes_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -64,6 +69,7 @@ def without_known(arrivals: DataFrame, known: DataFrame, key: str) -> DataFrame:
     """
     count, lowest, highest = arrivals.agg(F.count("*"), F.min(key), F.max(key)).first()
     candidates = known.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if count <= max_broadcast_rows(arrivals.sparkSession):
-        candidates = F.broadcast(candidates.join(F.broadcast(arrivals.select(key)), key, "left_semi").distinct())
-    return arrivals.join(candidates, key, "left_anti")
+    if count > max_broadcast_rows(arrivals.sparkSession):
+        return arrivals.join(shuffled(candidates), key, "left_anti")
+    repeats = candidates.join(F.broadcast(arrivals.select(key)), key, "left_semi").distinct()
+    return arrivals.join(F.broadcast(repeats), key, "left_anti")

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.slices import SLICE, Slices
+from tickloom.operators.slices import BORROWED, SLICE, Slices
 from tickloom.session import parallelism
 
 _LIMIT_LANES = 1024
@@ -41,12 +41,12 @@ def with_running(
     than once, so materialize it first if it is expensive.
     """
     slices = Slices.of(rows, [*key, *order])
-    assigned = slices.assign(rows)
+    assigned = slices.assign(rows).drop(BORROWED)
     so_far = Window.partitionBy(*key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = slices.gather(assigned).withColumns(
         {name: running.fold(running.value).over(so_far) for name, running in aggregates.items()}
     )
-    if not slices.cuts:
+    if not slices.cut_count:
         return local.drop(SLICE)
 
     # Only a slice's first key can continue from an earlier slice, so this has at most one row per cut.

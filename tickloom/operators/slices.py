@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampType
+from pyspark.sql.types import TimestampType
 
 from tickloom.session import parallelism
 
@@ -27,19 +27,20 @@ SAMPLED_KEYS_PER_SLICE = 128
 
 _KEY = "_sort_key"
 
-# Each cut is stored as three marks: where the rows lent forward begin, the cut itself, and where the
-# rows lent backward end. The number of marks that a row has passed therefore tells its slice and zone.
-_MARKS_PER_CUT = 3
-_LENT_FORWARD, _LENT_BACKWARD = 1, 2
-
 
 @dataclass(frozen=True)
 class Slices:
-    """Cuts through the sort order of a data set. Build one with :meth:`of`."""
+    """Cuts through the sort order of a data set. Build one with :meth:`of`.
+
+    ``cuts`` lists the first key of every slice but the first. For each cut, the rows from its entry in
+    ``lent_from`` on are also lent to the slice after it, and those below ``lent_until`` to the slice before it.
+    """
 
     key: Column
-    marks: Column
-    cuts: int = 0
+    cut_count: int = 0
+    cuts: Column | None = None
+    lent_from: Column | None = None
+    lent_until: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[Column | str], before: int = 0, after: int = 0) -> "Slices":
@@ -52,68 +53,49 @@ class Slices:
         row_count = rows.count()
         wanted = _slice_count(rows.sparkSession, row_count)
         if wanted == 1:
-            return cls(key, F.lit(None))
+            return cls(key)
 
         fraction = min(1.0, wanted * SAMPLED_KEYS_PER_SLICE / row_count)
-        sample = rows.sample(fraction, seed=0).select(key.alias(_KEY))
+        sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_set(key)).alias("keys"))
         step = f"greatest(int(ceil(size(keys) / {wanted})), {before + after + 1})"
-        positions = f"filter(sequence(0, size(keys), {step}), i -> i > 0 AND i + {after} < size(keys))"
-        marks = f"flatten(transform({positions}, i -> array(keys[i - {before}], keys[i], keys[i + {after}])))"
-        text, mark_count = (
-            sample.agg(F.sort_array(F.collect_set(_KEY)).alias("keys"))
-            .selectExpr(f"to_json({marks})", f"size({marks})")
-            .first()
-        )
-        constant = F.from_json(F.lit(text), ArrayType(sample.schema[_KEY].dataType))
-        return cls(key, constant, mark_count // _MARKS_PER_CUT)
+        places = f"filter(sequence(0, size(keys), {step}), i -> i > 0 AND i + {after} < size(keys))"
+        shifts = {"cuts": 0, **({"lent_from": -before} if before else {}), **({"lent_until": after} if after else {})}
+        picked = [f"to_json(transform({places}, i -> keys[i + {shift}]))" for shift in shifts.values()]
+        cut_count, *texts = sample.selectExpr(f"size({places})", *picked).first()
+        constants = [F.from_json(F.lit(text), sample.schema["keys"].dataType) for text in texts]
+        return cls(key, cut_count, **dict(zip(shifts, constants)))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``SLICE``."""
-        return self._locate(rows).withColumn(SLICE, _slice_after(F.col(SLICE)))
-
-    def assign_overlapping(self, rows: DataFrame) -> DataFrame:
-        """Add each row's ``SLICE``, and repeat rows near a cut in the neighbouring slice as ``BORROWED``."""
-        passed = F.col(SLICE)
-        zone = F.pmod(passed, F.lit(_MARKS_PER_CUT))
-        shifts = (
-            F.when(zone == _LENT_FORWARD, F.lit([0, 1]))
-            .when(zone == _LENT_BACKWARD, F.lit([0, -1]))
-            .otherwise(F.lit([0]))
-        )
-        shift = F.col(BORROWED)
-        return (
-            self._locate(rows)
-            .withColumn(BORROWED, F.explode(shifts))
-            .withColumns({SLICE: _slice_after(passed) + shift, BORROWED: shift != 0})
-        )
+        """Add each row's ``SLICE``. A row that is lent comes again in the neighbouring slice, as ``BORROWED``."""
+        own, key, shift = F.col(SLICE), F.col(_KEY), F.col(BORROWED)
+        shifts = F.lit([0])
+        if self.lent_from is not None:
+            shifts = F.when(key >= F.get(self.lent_from, own), F.lit([0, 1])).otherwise(shifts)
+        if self.lent_until is not None:
+            shifts = F.when(key < F.get(self.lent_until, own - 1), F.lit([0, -1])).otherwise(shifts)
+        located = self._count_cuts(rows.withColumn(_KEY, self.key), SLICE, lambda cut: cut <= key)
+        copies = located.withColumn(BORROWED, F.explode(shifts)).drop(_KEY)
+        return copies.withColumns({SLICE: own + shift, BORROWED: shift != 0})
 
     def copy_to_holders(self, lookup: DataFrame, column: str) -> DataFrame:
         """Repeat each row of ``lookup`` in every slice that can hold rows whose sort key starts with ``column``."""
-        spans = self._count_marks(lookup, SLICE, lambda mark: mark["k0"] < F.col(column))
-        spans = self._count_marks(spans, "_last", lambda mark: mark["k0"] <= F.col(column))
-        holders = F.sequence(_slice_after(F.col(SLICE)), _slice_after(F.col("_last")))
-        return spans.withColumn(SLICE, F.explode(holders)).drop("_last")
+        spans = self._count_cuts(lookup, SLICE, lambda cut: cut["k0"] < F.col(column))
+        spans = self._count_cuts(spans, "_last", lambda cut: cut["k0"] <= F.col(column))
+        return spans.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last"))).drop("_last")
 
     def gather(self, assigned: DataFrame) -> DataFrame:
         """Shuffle each slice into a partition of its own."""
-        return assigned.repartitionById(self.cuts + 1, SLICE)
-
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        return self._count_marks(rows.withColumn(_KEY, self.key), SLICE, lambda mark: mark <= F.col(_KEY)).drop(_KEY)
+        return assigned.repartitionById(self.cut_count + 1, SLICE)
 
-    def _count_marks(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
+    def _count_cuts(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
         """Binary search, one projection per halving, which keeps it in generated code."""
         rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
-        for bit in reversed(range((self.cuts * _MARKS_PER_CUT).bit_length())):
-            mark = F.get(self.marks, passed + (2**bit - 1))
-            rows = rows.withColumn(name, passed + F.when(is_passed(mark), 2**bit).otherwise(0))
+        for bit in reversed(range(self.cut_count.bit_length())):
+            cut = F.get(self.cuts, passed + (2**bit - 1))
+            rows = rows.withColumn(name, passed + F.when(is_passed(cut), 2**bit).otherwise(0))
         return rows
 
 
-def _slice_after(passed_marks: Column) -> Column:
-    return ((passed_marks + 1) / _MARKS_PER_CUT).cast("int")
-
-
 def _sort_key(rows: DataFrame, order: Sequence[Column | str]) -> Column:
     """One comparable struct. Times become integers, which survive the trip through JSON unchanged."""
     parts = []

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.joins import lookup_join
+from tickloom.operators.joins import lookup_join, shuffled
 from tickloom.operators.messages import first_arrivals
 from tickloom.operators.ordered import running_count, running_sum, with_running
 from tickloom.schemas import ADDRESS, ARRIVAL_ORDER, TRADE_FIELDS
@@ -94,9 +94,8 @@ def repeated_trade_ids(sent: DataFrame) -> DataFrame:
 
 def topic_store_reconciliation(sent: DataFrame, stored: DataFrame) -> DataFrame:
     """Whether the first version of each sent trade is ``missing`` from the table, the ``same`` or ``differs``."""
-    both = first_arrivals(sent).join(
-        stored.select("trade_id", F.struct(*_TRADE_VALUES).alias("stored")), "trade_id", "left"
-    )
+    versions = stored.select("trade_id", F.struct(*_TRADE_VALUES).alias("stored"))
+    both = first_arrivals(sent).join(shuffled(versions), "trade_id", "left")
     differing = F.concat_ws(
         ",", *[F.when(~F.col(name).eqNullSafe(F.col("stored")[name]), name) for name in _TRADE_VALUES]
     )

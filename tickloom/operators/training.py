@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.money import plain_mean
-from tickloom.operators.features import scaler_aggregates, standardize_features, trade_features, with_feature_vector
+from tickloom.operators.features import scaler_aggregates, standardize_features, trade_features, with_training_features
 from tickloom.operators.forest import ForestSettings, fit_isolation_forest
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.listings import newest_first
@@ -60,7 +60,7 @@ def standardized_history(trades: DataFrame) -> DataFrame:
     """The features of every trade of a trainable symbol, scaled by that symbol's training rows alone."""
     position = F.struct(*TIME_ORDER)
     scalers = (
-        with_feature_vector(training_set(trades), ["symbol"], TIME_ORDER)
+        with_training_features(training_set(trades))
         .groupBy("symbol")
         .agg(*scaler_aggregates(), F.max(position).alias("last_trained"))
     )

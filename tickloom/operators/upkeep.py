@@ -77,18 +77,18 @@ def recalibrated_thresholds(trades: DataFrame, models: DataFrame) -> DataFrame:
 
     The quantile is exact. Scores are ranked in slices, and only the two around the quantile are kept.
     """
-    scores = materialize(score_isolation_forest(trades, models).select("symbol", "score", "trade_id"))
-    params = models.select("symbol", "threshold", "contamination")
+    scored = score_isolation_forest(trades, models, params=["threshold", "contamination"])
+    # The hash only breaks ties, so that even equal scores can be spread over slices.
+    tie_break = F.hash("trade_id").alias("tie_break")
+    scores = materialize(scored.select("symbol", "score", tie_break, "contamination", is_pattern().alias("flagged")))
     counts = materialize(
-        lookup_join(scores, params, "symbol")
-        .groupBy("symbol")
-        .agg(
+        scores.groupBy("symbol").agg(
             F.count("*").alias("scored_trades"),
-            F.count_if(is_pattern()).alias("old_flagged"),
+            F.count_if("flagged").alias("old_flagged"),
             (F.first("contamination") * (F.count("*") - 1)).alias("position"),
         )
     )
-    ranked = lookup_join(with_row_number(scores, "rank", ["score", "trade_id"], ["symbol"]), counts, "symbol")
+    ranked = lookup_join(with_row_number(scores, "rank", ["score", "tie_break"], ["symbol"]), counts, "symbol")
     low, high, position = F.min("score"), F.max("score"), F.first("position")
     quantiles = (
         ranked.where((F.col("rank") - 1).between(F.floor("position"), F.ceil("position")))
@@ -96,7 +96,7 @@ def recalibrated_thresholds(trades: DataFrame, models: DataFrame) -> DataFrame:
         .agg((low + (position - F.floor(position)) * (high - low)).alias("quantile"))
     )
     has_enough = F.col("scored_trades") >= MIN_TRAINING_ROWS
-    return params.join(quantiles, "symbol", "left").select(
+    return models.join(quantiles, "symbol", "left").select(
         "symbol",
         F.zeroifnull("scored_trades").alias("scored_trades"),
         F.col("threshold").alias("old_threshold"),

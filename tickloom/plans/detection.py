@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs import detector
-from tickloom.operators import detection, evaluation, features
+from tickloom.operators import detection, evaluation, features, forest
 from tickloom.operators.trade_audits import busiest_symbol
 from tickloom.plans.ingestion import history_with_backlog
 from tickloom.session import materialize, new_workspace
@@ -23,7 +23,7 @@ def trade_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade's score under its symbol's saved forest."""
     data = Dataset(spark, data_dir)
-    scored = detection.scored_trades(data.trades(), data.models())
+    scored = forest.score_isolation_forest(data.trades(), data.models())
     return scored.select("trade_id", "symbol", "score", detection.is_pattern().alias("is_outlier"))
 
 

@@ -60,9 +60,10 @@ def add_subfolder(rows: DataFrame, location: str) -> None:
 class OwnFolder:
     """A Parquet folder that this object wrote under a new, unique name: the only kind the library ever removes."""
 
-    def __init__(self, rows: DataFrame, prefix: str):
+    def __init__(self, rows: DataFrame, prefix: str, rows_per_file: int = 0):
         location = f"{prefix}-{uuid.uuid4().hex[:12]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(location, "errorifexists")
+        options = {"maxRecordsPerFile": rows_per_file, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        rows.write.options(**options).parquet(location, "errorifexists")
         self._file_system, self._path = _resolve(rows.sparkSession, location)
 
     def remove(self) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.operators.messages import decode_trades
-from tickloom.schemas import STORED_METRIC_SCHEMA
+from tickloom.schemas import FEED_SCHEMA, STORED_METRIC_SCHEMA
 from tickloom.sources import files
 from tickloom.sources.database import DatabaseMetricsTable, DatabaseTradeTable
 from tickloom.sources.tables import MetricsTable, TradeTable, current_revisions
@@ -53,6 +53,12 @@ def read_trades(spark: SparkSession, location: str) -> DataFrame:
     return files.read_parquet_if_present(spark, TradeTable.SCHEMA, location)
 
 
+def open_history(spark: SparkSession, location: str) -> TradeTable | DataFrame:
+    """A trade table, which can be read day by day, or else the trades as :func:`read_trades` gives them."""
+    table = TradeTable(spark, location)
+    return table if not _database_table(location) and table.has_trades() else read_trades(spark, location)
+
+
 def read_metrics(spark: SparkSession, location: str) -> DataFrame:
     """The current window metrics in a database table, a metrics table or any Parquet file or folder."""
     if database := _database_table(location):
@@ -61,9 +67,11 @@ def read_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_trade_stream(
-    spark: SparkSession, location: str, checkpoint: str, positions: Positions | None = None
+    spark: SparkSession, location: str, checkpoint: str, positions: Positions | None = None, typed: bool = False
 ) -> DataFrame:
-    """The valid trades of a topic as a stream."""
+    """The valid trades of a topic as a stream. A ``typed`` topic is a folder of trades instead of JSON messages."""
+    if typed:
+        return FolderTopic(location, FEED_SCHEMA).subscribe(spark, checkpoint, positions)
     return decode_trades(open_topic(location).subscribe(spark, checkpoint, positions))
 
 

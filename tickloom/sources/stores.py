@@ -15,6 +15,9 @@ from tickloom.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+# A model takes some 400 KB in memory, and Spark decodes up to 4,096 rows of a file at once.
+MODELS_PER_FILE = 256
+
 
 class ModelStore:
     """The detector's models, one row per symbol. A save replaces what :meth:`load` returns, all at once."""
@@ -30,7 +33,7 @@ class ModelStore:
 
     def save(self, models: DataFrame) -> None:
         """Earlier saves stay on disk, so jobs that are still scoring with them are not disturbed."""
-        self._saves.write(models)
+        self._saves.write(models, rows_per_file=MODELS_PER_FILE)
 
     def load(self) -> DataFrame:
         """The last save, or a plain Parquet table of models at the location. A missing store has no models."""

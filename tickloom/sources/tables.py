@@ -5,8 +5,11 @@ micro-batch, therefore adds exactly what is missing. A table takes one writer at
 readers.
 """
 
+import math
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +17,31 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import as_utc, utc_date
 from tickloom.operators.filters import filter_symbol
-from tickloom.operators.joins import can_broadcast, without_known
+from tickloom.operators.joins import can_broadcast, shuffled, without_known
 from tickloom.operators.messages import first_arrivals
 from tickloom.schemas import ADDRESS, HISTORY_SCHEMA, MESSAGE_SCHEMA, METRIC_KEY, METRIC_MEASURES, STORED_METRIC_SCHEMA
 from tickloom.session import cached
 from tickloom.sources import files
 
+MIN_ROWS_PER_FILE = 10_000
+
 _DAY = "day"
 
 
+class Extent(NamedTuple):
+    """How many rows a batch has, on which days, and between which times (in epoch microseconds)."""
+
+    rows: int
+    days: list[str]
+    first: int | None
+    last: int | None
+
+    @property
+    def files(self) -> int:
+        """The most files that the batch is worth. Small batches would otherwise leave one per task."""
+        return math.ceil(self.rows / MIN_ROWS_PER_FILE)
+
+
 class DatedTable:
     """A table partitioned by the day of ``time``. Rows with the same ``key`` must have the same ``time``."""
 
@@ -55,15 +74,15 @@ class DatedTable:
         rows = self.read_days(days).where(in_range)
         return rows if symbol is None else filter_symbol(rows, symbol)
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that can share a key with ``rows``: those of the same days and within their time span."""
-        stored_days = self.days()
-        if not stored_days:
-            return self.read_days([])
+    def extent_of(self, rows: DataFrame) -> Extent:
         micros, days = F.unix_micros(self._time), F.collect_set(utc_date(self._time)).cast("array<string>")
-        own_days, *span = rows.agg(days, F.min(micros), F.max(micros)).first()
-        in_span = F.col(self._time).between(*[F.timestamp_micros(F.lit(end).cast("bigint")) for end in span])
-        return self.read_days(sorted(set(own_days) & set(stored_days))).where(in_span)
+        return Extent(*rows.agg(F.count("*"), days, F.min(micros), F.max(micros)).first())
+
+    def read_within(self, extent: Extent) -> DataFrame:
+        """The stored rows that can share a key with a batch: those of its days and within its time span."""
+        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (extent.first, extent.last))
+        shared_days = sorted(set(extent.days) & set(self.days()))
+        return self.read_days(shared_days).where(F.col(self._time).between(first, last))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` unchecked. Columns that they lack are null, and files are sorted for skipping by symbol."""
@@ -77,7 +96,10 @@ class DatedTable:
             self.append(rows)
             return
         with cached(rows):
-            self.append(rows.join(self.read_around(rows), self._key, "left_anti"))
+            extent = self.extent_of(rows)
+            if extent.rows:
+                unseen = rows.join(shuffled(self.read_within(extent)), self._key, "left_anti")
+                self.append(unseen.coalesce(extent.files))
 
 
 def quarantine_table(spark: SparkSession, location: str) -> DatedTable:
@@ -102,6 +124,9 @@ class TradeTable:
     def create(self) -> None:
         self._table.create()
 
+    def has_trades(self) -> bool:
+        return bool(self._table.days())
+
     def read(
         self, since: datetime | None = None, until: datetime | None = None, symbol: str | None = None
     ) -> DataFrame:
@@ -117,15 +142,15 @@ class TradeTable:
 
     def load_history(self, history: DataFrame) -> None:
         """Add the missing trades of a table with unique ids, keeping their serial numbers and insert times."""
-        if not self._table.days():
-            self._table.append(history)
-            return
-        with cached(history):
-            self._table.append(without_known(history, self._possible_originals(history), "trade_id"))
+        if self.has_trades():
+            history = without_known(history, self._possible_originals(history), "trade_id")
+        self._table.append(history)
 
     def append_trades(self, arrivals: DataFrame) -> None:
         """Add the first arrival of each id that is not stored yet, stamped with the insert time."""
-        self.load_history(first_arrivals(arrivals).withColumn("created_at", F.current_timestamp()))
+        trades = first_arrivals(arrivals).withColumn("created_at", F.current_timestamp())
+        with cached(trades) if self.has_trades() else nullcontext():
+            self.load_history(trades)
 
     def _possible_originals(self, trades: DataFrame) -> DataFrame:
         if self._id_horizon_days is None:
@@ -165,8 +190,10 @@ class MetricsTable:
         Rows whose measures are already stored are not written again.
         """
         with cached(metrics):
-            if metrics.count():
-                self._table.append(_as_next_revisions(metrics, self._table.read_around(metrics)))
+            extent = self._table.extent_of(metrics)
+            if extent.rows:
+                changes = _as_next_revisions(metrics, self._table.read_within(extent))
+                self._table.append(changes.coalesce(extent.files))
 
 
 def _as_next_revisions(metrics: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -188,5 +215,5 @@ def current_revisions(revisions: DataFrame) -> DataFrame:
     """The rows that no later revision replaces. While few were replaced, the table is read without a shuffle."""
     revision = F.col("revision")
     replaced = revisions.where(revision > 0).select(*METRIC_KEY, (revision - 1).alias("revision"))
-    replaced = F.broadcast(replaced) if can_broadcast(replaced) else replaced
+    replaced = F.broadcast(replaced) if can_broadcast(replaced) else shuffled(replaced)
     return revisions.join(replaced, replaced.columns, "left_anti").select(*revisions.columns).drop("revision")

@@ -31,14 +31,15 @@ class VersionedFolder:
         end = math.inf if before is None else before
         return {number: f"{self._location}/{folder}" for number, folder in numbered if number < end}
 
-    def write(self, rows: DataFrame, version: int | None = None) -> None:
+    def write(self, rows: DataFrame, version: int | None = None, rows_per_file: int = 0) -> None:
         """Save ``rows`` as the next version, or as the given one unless that exists. A replay thus changes nothing."""
         existing = self.versions()
         if version in existing:
             return
         if version is None:
             version = max(existing, default=-1) + 1
-        self._written.append(files.OwnFolder(rows.to(self._schema), f"{self._location}/v-{version:010d}"))
+        prefix = f"{self._location}/v-{version:010d}"
+        self._written.append(files.OwnFolder(rows.to(self._schema), prefix, rows_per_file))
         if self._keep is not None and len(self._written) > self._keep:
             self._written.popleft().remove()
 

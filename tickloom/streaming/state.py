@@ -58,7 +58,7 @@ class WindowLedger:
     def add(self, windowed: DataFrame, batch_id: int) -> None:
         """Count trades that have their window, and upsert the metrics of the windows that they touch."""
         with cached(totals_per_window(windowed).withColumn("batch_id", F.lit(batch_id))) as totals:
-            earlier = self.entries.read_around(totals).where(F.col("batch_id") < batch_id)
+            earlier = self.entries.read_within(self.entries.extent_of(totals)).where(F.col("batch_id") < batch_id)
             touched = earlier.join(totals, list(METRIC_KEY), "left_semi").unionByName(totals)
             self._metrics.upsert_metrics(as_metrics(merge_window_totals(touched)))
             self.entries.append_new(totals)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,12 +13,13 @@ TARGET_WRITE_DELAY_SECONDS = 1.0
 def throughput_report(spark: SparkSession, jobs: Mapping[str, StreamingQuery]) -> DataFrame:
     """One row per job over its recent micro-batches.
 
-    ``write_delay_seconds`` is the longest that a batch took in which windows closed, from its start until
-    they were in the table. It is null for a job that has closed no window.
+    ``write_delay_seconds`` is the longest time from reading a trade that closes a window until that window is
+    in the table. It spans two batches, as the watermark moves between them, and is null if no window closed.
     """
     batches = [
         (
             job,
+            progress.batchId,
             progress.numInputRows,
             progress.durationMs["triggerExecution"] / 1000,
             any(state.numRowsRemoved for state in progress.stateOperators),
@@ -27,10 +28,11 @@ def throughput_report(spark: SparkSession, jobs: Mapping[str, StreamingQuery]) -
         for progress in query.recentProgress
         if "addBatch" in progress.durationMs
     ]
-    rate = F.try_divide(F.sum("rows"), F.sum("seconds"))
-    delay = F.max(F.when(F.col("closed_windows"), F.col("seconds")))
+    batch_before = F.lag("seconds", default=0.0).over(Window.partitionBy("job").orderBy("batch_id"))
+    rate, delay = F.try_divide(F.sum("rows"), F.sum("seconds")), F.max("delay")
     return (
-        spark.createDataFrame(batches, "job string, rows bigint, seconds double, closed_windows boolean")
+        spark.createDataFrame(batches, "job string, batch_id bigint, rows bigint, seconds double, closed boolean")
+        .withColumn("delay", F.when(F.col("closed"), batch_before + F.col("seconds")))
         .groupBy("job")
         .agg(
             F.count("*").alias("batches"),
