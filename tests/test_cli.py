@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import frame, random_trades, values
 from tickloom.cli import main
+from tickloom.plans.catalog import named_queries
 from tickloom.sources.stores import ModelStore
 from tickloom.sources.tables import MetricsTable
 from tickloom.streaming.dashboard import live_recent_trades, live_summary
@@ -79,6 +80,19 @@ def test_a_backfill_covers_every_trade(spark, folder, tmp_path):
     assert MetricsTable(spark, str(tmp_path)).read().groupBy().sum("trade_count").first()[0] == 120
 
 
+def test_the_fan_out_can_skip_the_backlog(folder, tmp_path):
+    for name, options, status in [("all", [], 0), ("new", ["--from-newest", "--jobs", "ingest"], 1)]:
+        main(["fan-out", f"{folder}/topic", f"{tmp_path}/{name}", *options])
+        assert main(["check", f"{tmp_path}/{name}/trades"]) == status
+
+
+def test_every_query_has_a_description(spark, capsys):
+    main(["queries"])
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) == len(named_queries())
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_a_named_query_can_be_saved(spark, data_root, tmp_path):
     main(["query", "recent_trades", f"{data_root}/sf0.001", "--save-to", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").count() == 100

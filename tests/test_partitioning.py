@@ -21,6 +21,11 @@ def test_slices_are_even_when_one_symbol_and_one_time_hold_most_rows(spark):
     assert gathered.where(~F.col(BORROWED)).count() == 200_000
 
 
+def test_repeated_keys_weigh_by_their_rows(spark):
+    rows = spark.range(200_000).selectExpr("IF(id % 2 = 0, id % 64, id) AS key")
+    assert max(values(Slices.of(rows, ["key"]).assign(rows).groupBy(SLICE).count(), "count")) < 200_000 / 5
+
+
 def test_every_slice_borrows_its_neighbours_on_both_sides(spark, many_slices):
     rows = spark.range(5_000)
     slices = Slices.of(rows, ["id"], before=9, after=4)

@@ -4,6 +4,7 @@ import json
 import uuid
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -120,6 +121,13 @@ def test_a_range_read_lists_only_its_days(spark, tmp_path):
     assert {path.split("/")[-2] for path in result.inputFiles()} == {"day=2024-01-02", "day=2024-01-03"}
 
 
+def test_files_are_sorted_by_symbol_and_time(spark, tmp_path):
+    TradeTable(spark, str(tmp_path)).load_history(frame(spark, random_trades(200)).coalesce(1))
+    [path] = tmp_path.rglob("*.parquet")
+    keys = [tuple(row.values()) for row in pq.read_table(path, columns=["symbol", "trade_ts"]).to_pylist()]
+    assert keys == sorted(keys)
+
+
 def test_the_data_check_fails_on_a_missing_or_empty_table(spark, tmp_path):
     assert not store.check_trade_data(spark, f"{tmp_path}/trades").passed
     tables = store.create_trade_store(spark, str(tmp_path))

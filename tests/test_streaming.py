@@ -1,6 +1,7 @@
 """Streaming jobs across deliveries, restarts, and crashes between writing a batch and recording it."""
 
 import math
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -22,7 +23,7 @@ from tests.support import (
 from tickloom.operators import detection, listings, metrics, summaries
 from tickloom.operators.features import trade_features
 from tickloom.operators.filters import filter_complete
-from tickloom.operators.messages import first_arrivals
+from tickloom.operators.messages import decode_trades, first_arrivals
 from tickloom.schemas import (
     ARRIVAL_ORDER,
     COMMIT_SCHEMA,
@@ -275,6 +276,18 @@ def test_a_job_of_the_fan_out_can_fall_behind_and_catch_up_alone(rig):
     assert values(jobs.summary(rig.spark), *counts) == [(2, 3, 1)]
 
 
+def test_the_earliest_and_latest_valid_times_stop_no_job(rig):
+    times = [datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)]
+    messages = [message(n, trade(n, volume=60_000, trade_ts=time), partition=n) for n, time in enumerate(times)]
+    source = rig.publish(messages, MESSAGE_SCHEMA).subscribe(rig.spark, rig.checkpoint)
+    jobs = FanOut(f"{rig.side}/fan_out")
+    jobs.run(source)
+    assert values(jobs.summary(rig.spark), "stored_trades", "metric_windows", "alert_count") == [(2, 2, 2)]
+    assert values(TradeTable(rig.spark, f"{rig.side}/fan_out/trades").read(), "trade_ts") == times
+    await_all(windows.stream_arrival_order_metrics(decode_trades(source), rig.target, rig.side, rig.checkpoint))
+    assert rig.metrics().count() == 2
+
+
 def test_the_fan_out_leaves_nothing_running_when_a_job_cannot_start(rig):
     source = rig.publish(MESSAGES[0], MESSAGE_SCHEMA).subscribe(rig.spark, rig.checkpoint)
     with pytest.raises(ValueError, match="Unknown job"):

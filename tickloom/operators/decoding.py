@@ -10,7 +10,7 @@ only the others pay for a JSON parser.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.schemas import ADDRESS, TRADE_FIELDS
+from tickloom.schemas import TRADE_FIELDS
 from tickloom.session import parallelism
 
 # The message fields in the publisher's order, with their JSON types. Only the label is optional.
@@ -61,9 +61,10 @@ def validate_trades(messages: DataFrame) -> DataFrame:
 def _spread(messages: DataFrame) -> DataFrame:
     """Decoding costs many times more than a shuffle, so a few large files or topic partitions are split up first."""
     spark = messages.sparkSession
-    if not messages.isStreaming and messages.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism:
-        return messages
-    return messages.repartition(parallelism(spark), *ADDRESS)
+    if messages.isStreaming:
+        return messages.repartition(parallelism(spark))
+    cores = spark.sparkContext.defaultParallelism
+    return messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages
 
 
 def _plain_texts() -> Column:

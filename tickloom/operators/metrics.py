@@ -1,6 +1,7 @@
 """Price, volume and value per symbol and time window. Windows are epoch-aligned and exclude their end."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,13 +68,14 @@ def flatten_window(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")}).drop("window")
 
 
-def assign_open_window(trades: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+def assign_open_window(trades: DataFrame, seconds: int = WINDOW_SECONDS, tie_breaks: Sequence[str] = ()) -> DataFrame:
     """Put each trade into the window that is open in its topic partition when it is read.
 
     That is the window of the greatest trade time so far, so a late trade counts in a later window than
-    its own. ``trades`` is read more than once.
+    its own. ``trades`` is read more than once. ``tie_breaks`` let the copies of one message span several tasks.
     """
-    clocked = with_running(trades, ["msg_offset"], ["partition_id"], _clock=running_max(F.col("trade_ts")))
+    order = ["msg_offset", *tie_breaks]
+    clocked = with_running(trades, order, ["partition_id"], _clock=running_max(F.col("trade_ts")))
     return assign_window(clocked, seconds, "_clock").drop("_clock")
 
 

@@ -47,7 +47,7 @@ class Slices:
         """Choose cuts for ``rows`` in ascending ``order``, from a count and a sample of bounded size.
 
         Every slice can borrow at least the ``before`` rows that precede it and the ``after`` rows that
-        follow it: the sampled keys are distinct keys of real rows, so n of them span at least n rows.
+        follow it. For that the sampled keys are made distinct, so that n of them span at least n rows.
         """
         key = _sort_key(rows, order)
         row_count = rows.count()
@@ -56,7 +56,8 @@ class Slices:
             return cls(key)
 
         fraction = min(1.0, wanted * SAMPLED_KEYS_PER_SLICE / row_count)
-        sample = rows.sample(fraction, seed=0).agg(F.sort_array(F.collect_set(key)).alias("keys"))
+        keys = F.collect_set(key) if before or after else F.collect_list(key)
+        sample = rows.sample(fraction, seed=0).agg(F.sort_array(keys).alias("keys"))
         step = f"greatest(int(ceil(size(keys) / {wanted})), {before + after + 1})"
         places = f"filter(sequence(0, size(keys), {step}), i -> i > 0 AND i + {after} < size(keys))"
         shifts = {"cuts": 0, **({"lent_from": -before} if before else {}), **({"lent_until": after} if after else {})}

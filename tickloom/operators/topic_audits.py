@@ -69,10 +69,11 @@ def _backlog_from(positions: DataFrame, messages: DataFrame) -> DataFrame:
 def ingest_progress_marks(accepted: DataFrame, every: int = PROGRESS_INTERVAL) -> DataFrame:
     """The running count of labelled anomalies at every ``every``-th accepted trade and at the last one."""
     labelled = F.when(F.col("is_anomaly"), 1).otherwise(0).alias("labelled")
-    trades = materialize(accepted.select(*ARRIVAL_ORDER, "trade_id", labelled))
-    numbered = with_running(
-        trades, ARRIVAL_ORDER, accepted=running_count(), labelled_anomalies=running_sum(F.col("labelled"))
-    )
+    # Copies of one message tie in arrival order. A number that the checkpoint freezes lets them span slices.
+    tie_break = F.monotonically_increasing_id().alias("tie_break")
+    trades = materialize(accepted.select(*ARRIVAL_ORDER, tie_break, "trade_id", labelled))
+    counts = {"accepted": running_count(), "labelled_anomalies": running_sum(F.col("labelled"))}
+    numbered = with_running(trades, [*ARRIVAL_ORDER, "tie_break"], **counts)
     is_mark = (F.col("accepted") % every == 0) | (F.col("accepted") == trades.agg(F.count("*")).scalar())
     return numbered.where(is_mark).select("accepted", "labelled_anomalies", "trade_id", "arrived_at")
 

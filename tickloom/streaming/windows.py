@@ -137,8 +137,10 @@ def stream_arrival_order_metrics(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A saved clock has no offset, so it sorts ahead of its partition's trades and starts their running maximum.
-        with cached(batch.unionByName(clocks.latest(before=batch_id), allowMissingColumns=True)) as rows:
-            ledger.add(metrics.assign_open_window(rows, seconds).where(F.col("msg_offset").isNotNull()), batch_id)
+        rows = batch.unionByName(clocks.latest(before=batch_id), allowMissingColumns=True)
+        with cached(rows.withColumn("task", F.spark_partition_id())) as rows:
+            windowed = metrics.assign_open_window(rows, seconds, tie_breaks=["task"])
+            ledger.add(windowed.where(F.col("msg_offset").isNotNull()), batch_id)
             clocks.write(rows.groupBy("partition_id").agg(F.max("trade_ts").alias("trade_ts")), batch_id)
         newly_finished = ledger.entries.read(oldest_open_window(batch_id), oldest_open_window(batch_id + 1))
         finished.append_new(metrics.window_totals(metrics.merge_window_totals(newly_finished)))
