@@ -121,6 +121,14 @@ def test_a_range_read_lists_only_its_days(spark, tmp_path):
     assert {path.split("/")[-2] for path in result.inputFiles()} == {"day=2024-01-02", "day=2024-01-03"}
 
 
+def test_task_output_left_by_a_killed_application_is_not_committed_by_the_next(spark, tmp_path):
+    trades = frame(spark, [trade("a")])
+    TradeTable(spark, f"{tmp_path}/_temporary/0/task_202401010000_0001_m_000000").load_history(trades)
+    table = TradeTable(spark, str(tmp_path))
+    table.load_history(trades)
+    assert values(table.read(), "trade_id") == ["a"]
+
+
 def test_files_are_sorted_by_symbol_and_time(spark, tmp_path):
     TradeTable(spark, str(tmp_path)).load_history(frame(spark, random_trades(200)).coalesce(1))
     [path] = tmp_path.rglob("*.parquet")

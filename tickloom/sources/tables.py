@@ -6,6 +6,7 @@ readers.
 """
 
 import math
+import secrets
 from collections.abc import Sequence
 from contextlib import nullcontext
 from datetime import datetime
@@ -84,11 +85,13 @@ class DatedTable:
         shared_days = sorted(set(extent.days) & set(self.days()))
         return self.read_days(shared_days).where(F.col(self._time).between(first, last))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` unchecked. Columns that they lack are null, and files are sorted for skipping by symbol."""
-        clustering = [name for name in ("symbol", self._time) if name in self._schema.names]
-        dated = rows.to(self._schema).withColumn(_DAY, utc_date(self._time))
-        dated.sortWithinPartitions(_DAY, *clustering).write.mode("append").partitionBy(_DAY).parquet(self._location)
+    def append(self, rows: DataFrame, sort_by: Sequence[str] = ("symbol",)) -> None:
+        """Add ``rows`` unchecked. Columns that they lack are null. Files are sorted, so that reads can skip pages."""
+        order = [name for name in (*sort_by, self._time) if name in self._schema.names]
+        dated = rows.to(self._schema).withColumn(_DAY, utc_date(self._time)).sortWithinPartitions(_DAY, *order)
+        # With the default attempt number, this write would also commit the task output that a killed one left.
+        writer = dated.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(_DAY).parquet(self._location)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of the distinct ``rows`` whose key is not stored yet."""

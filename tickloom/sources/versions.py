@@ -47,6 +47,6 @@ class VersionedFolder:
         """The newest version (older than ``before``), or no rows if there is none."""
         return files.read_parquet(self._spark, self._schema, list(self.versions(before).values())[-1:])
 
-    def read_all(self, before: int | None = None) -> DataFrame:
-        """The rows of all versions (older than ``before``) together."""
-        return files.read_parquet(self._spark, self._schema, list(self.versions(before).values()))
+    def read_all(self) -> DataFrame:
+        """The rows of all versions together."""
+        return files.read_parquet(self._spark, self._schema, list(self.versions().values()))

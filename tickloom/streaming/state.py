@@ -19,32 +19,30 @@ from tickloom.schemas import METRIC_KEY, METRIC_KEY_SCHEMA
 from tickloom.session import cached
 from tickloom.sources.locations import MetricsSink
 from tickloom.sources.tables import DatedTable
-from tickloom.sources.versions import VersionedFolder
 
 
 class SeenIds:
-    """The trade ids that a job has counted."""
+    """The trade ids that a job has counted. A replayed batch records its ids again, which does no harm."""
 
     def __init__(self, spark: SparkSession, checkpoint: str):
-        self._initial = VersionedFolder(spark, f"{checkpoint}/initial_ids", "trade_id string")
-        self._batches = VersionedFolder(spark, f"{checkpoint}/seen_ids", "trade_id string")
+        schema = "trade_id string, batch_id bigint, seen_at timestamp"
+        self._table = DatedTable(spark, f"{checkpoint}/seen_ids", schema, "seen_at")
 
     def start_from(self, trades: DataFrame) -> None:
         """Count the ids of ``trades`` as seen before the first batch."""
-        self._initial.write(_sorted_ids(trades))
+        self._remember(trades, batch_id=-1)
 
     @contextmanager
     def new_trades(self, arrivals: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The first arrival of each id that was not seen before. Their ids are remembered when the block ends."""
-        seen = self._initial.latest().union(self._batches.read_all(before=batch_id))
+        seen = self._table.read().where(F.col("batch_id") < batch_id)
         with cached(first_arrivals(arrivals)) as firsts, cached(without_known(firsts, seen, "trade_id")) as new:
             yield new
-            self._batches.write(_sorted_ids(new), batch_id)
+            self._remember(new, batch_id)
 
-
-def _sorted_ids(trades: DataFrame) -> DataFrame:
-    """Sorted files let a later batch skip the pages outside its own range of ids."""
-    return trades.select("trade_id").sortWithinPartitions("trade_id")
+    def _remember(self, trades: DataFrame, batch_id: int) -> None:
+        ids = trades.select("trade_id", F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("seen_at"))
+        self._table.append(ids, sort_by=["trade_id"])
 
 
 class WindowLedger:
