@@ -9,7 +9,7 @@ CENT = Decimal("0.01")
 
 
 def cents(amount: str) -> Column:
-    return (F.col(amount) * 100).cast("bigint")
+    return F.expr(f"bigint({amount} * 100)")
 
 
 def notional_value() -> Column:

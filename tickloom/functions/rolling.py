@@ -4,8 +4,6 @@ Frames count rows, include the current one and may be short. Means come from int
 not depend on the order of additions and are exactly 0 when the values cancel. Undefined results are null.
 """
 
-import math
-
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -57,6 +55,6 @@ def price_deviation_from_ma(mean_price: Column) -> Column:
     return F.try_divide(F.col("price").cast("double") - mean_price, mean_price)
 
 
-def zero_non_finite(value: Column) -> Column:
-    """``value`` with 0 in place of null, NaN and the infinities."""
-    return F.when(F.abs(value) < math.inf, value).otherwise(0.0)
+def zero_non_finite(column: str) -> Column:
+    """The column with 0 in place of null, NaN and the infinities."""
+    return F.expr(f"IF(abs({column}) < double('infinity'), {column}, 0D)")

@@ -34,9 +34,9 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
-def utc_hour(time: Column | str) -> Column:
-    return F.floor(F.pmod(F.unix_seconds(time), F.lit(DAY)) / HOUR)
+def utc_hour(time: str) -> Column:
+    return F.expr(f"pmod(unix_seconds({time}), {DAY}) DIV {HOUR}")
 
 
-def utc_minute(time: Column | str) -> Column:
-    return F.floor(F.pmod(F.unix_seconds(time), F.lit(HOUR)) / MINUTE)
+def utc_minute(time: str) -> Column:
+    return F.expr(f"pmod(unix_seconds({time}), {HOUR}) DIV {MINUTE}")

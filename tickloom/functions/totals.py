@@ -16,32 +16,36 @@ SUMMARY_TOTALS_SCHEMA = f"{TOTALS_SCHEMA}, anomaly_count bigint, last_trade time
 
 def trade_totals() -> list[Column]:
     """Aggregates from trades to totals."""
-    return [
-        F.count("*").alias("trade_count"),
-        F.sum(F.col("price").cast("decimal(15,2)")).alias("price_sum"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.sum("volume").alias("total_volume"),
-        F.sum("total_value").alias("total_value"),
-    ]
+    return _columns(
+        "count(*) AS trade_count",
+        "sum(CAST(price AS decimal(15,2))) AS price_sum",
+        "min(price) AS min_price",
+        "max(price) AS max_price",
+        "sum(volume) AS total_volume",
+        "sum(total_value) AS total_value",
+    )
 
 
 def merged_totals() -> list[Column]:
     """Aggregates from totals to the totals of their union."""
-    return [
-        F.sum("trade_count").alias("trade_count"),
-        F.sum("price_sum").cast("decimal(25,2)").alias("price_sum"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-        F.sum("total_volume").alias("total_volume"),
-        F.sum("total_value").cast("decimal(25,2)").alias("total_value"),
-    ]
+    return _columns(
+        "sum(trade_count) AS trade_count",
+        "CAST(sum(price_sum) AS decimal(25,2)) AS price_sum",
+        "min(min_price) AS min_price",
+        "max(max_price) AS max_price",
+        "sum(total_volume) AS total_volume",
+        "CAST(sum(total_value) AS decimal(25,2)) AS total_value",
+    )
 
 
 def summary_totals() -> list[Column]:
     """:func:`trade_totals` plus the count of labelled anomalies and the time of the last trade."""
-    return [*trade_totals(), F.count_if("is_anomaly").alias("anomaly_count"), F.max("trade_ts").alias("last_trade")]
+    return trade_totals() + _columns("count_if(is_anomaly) AS anomaly_count", "max(trade_ts) AS last_trade")
 
 
 def merged_summary_totals() -> list[Column]:
-    return [*merged_totals(), F.sum("anomaly_count").alias("anomaly_count"), F.max("last_trade").alias("last_trade")]
+    return merged_totals() + _columns("sum(anomaly_count) AS anomaly_count", "max(last_trade) AS last_trade")
+
+
+def _columns(*expressions: str) -> list[Column]:
+    return [F.expr(expression) for expression in expressions]

@@ -1,26 +1,26 @@
 """Tests of a trade's ``price`` or ``volume`` against the columns ``<measure>_mean`` and ``<measure>_std``."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 Z_LIMIT = 3.0
 
 
-def _distance(measure: str) -> Column:
-    return F.abs(F.col(measure).cast("double") - F.col(f"{measure}_mean"))
+def _distance(measure: str) -> str:
+    return f"abs(double({measure}) - {measure}_mean)"
 
 
 def z_score(measure: str) -> Column:
     """The absolute z-score. With a deviation of 0 it is infinite off the mean and null on it."""
-    distance, deviation = _distance(measure), F.col(f"{measure}_std")
-    return F.when(deviation > 0, distance / deviation).when(distance > 0, math.inf)
+    return F.expr(f"""
+        CASE WHEN {measure}_std > 0 THEN {_distance(measure)} / {measure}_std
+             WHEN {_distance(measure)} > 0 THEN double('infinity')
+        END""")
 
 
 def deviates(measure: str, limit: float = Z_LIMIT) -> Column:
     """Whether the value lies strictly more than ``limit`` deviations from the mean."""
-    return _distance(measure) > F.col(f"{measure}_std") * limit
+    return F.expr(f"{_distance(measure)} > {measure}_std * double({float(limit)})")
 
 
 def fired_tests(**tests: Column) -> Column:

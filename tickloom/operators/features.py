@@ -28,7 +28,7 @@ def time_of_day() -> dict[str, Column]:
     return {"trade_hour": utc_hour("trade_ts"), "trade_minute": utc_minute("trade_ts")}
 
 
-def rolling_measures(series: WindowSpec) -> dict[str, Column]:
+def _rolling_measures(series: WindowSpec) -> dict[str, Column]:
     """The features that look back along a ``series`` of one symbol's ordered trades."""
     return {
         "price_change": rolling.price_change(series),
@@ -40,18 +40,23 @@ def rolling_measures(series: WindowSpec) -> dict[str, Column]:
     }
 
 
-def feature_struct() -> Column:
-    """All thirteen features of a trade that has its :func:`rolling_measures`. What is undefined becomes 0."""
-    values = {feature: F.col(feature) for feature in FEATURES} | time_of_day()
-    values["volume_ratio"] = rolling.volume_ratio(values["volume_ma"])
-    values["price_deviation_from_ma"] = rolling.price_deviation_from_ma(values["price_ma_10"])
-    values |= {feature: rolling.zero_non_finite(values[feature]) for feature in _SOMETIMES_UNDEFINED}
-    return F.struct(*[values[feature].cast("double").alias(feature) for feature in FEATURES])
+def with_features(trades: DataFrame, series: WindowSpec, name: str = "features", **updates: Column) -> DataFrame:
+    """Add the thirteen features as a struct. Each partition of ``series`` must fit one task.
 
-
-def with_features(trades: DataFrame, series: WindowSpec) -> DataFrame:
-    """Add a ``features`` struct over the given window. Each of its partitions must fit one task."""
-    return trades.withColumns(rolling_measures(series)).select(*trades.columns, feature_struct().alias("features"))
+    What is undefined becomes 0. ``updates`` replace columns of ``trades`` in the same pass over the window.
+    """
+    derived = {
+        **time_of_day(),
+        "volume_ratio": rolling.volume_ratio(F.col("volume_ma")),
+        "price_deviation_from_ma": rolling.price_deviation_from_ma(F.col("price_ma_10")),
+    }
+    as_doubles = ", ".join(f"double({feature}) AS {feature}" for feature in FEATURES)
+    return (
+        trades.withColumns(_rolling_measures(series) | updates)
+        .withColumns(derived)
+        .withColumns({feature: rolling.zero_non_finite(feature) for feature in _SOMETIMES_UNDEFINED})
+        .select(*trades.columns, F.expr(f"struct({as_doubles}) AS {name}"))
+    )
 
 
 def with_training_features(training: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def with_training_features(training: DataFrame) -> DataFrame:
 
 def feature_list(name: str = "features") -> Column:
     """A feature struct as a list in model order."""
-    return F.array(*[f"{name}.{feature}" for feature in FEATURES])
+    return F.expr(f"array({name}.*)")
 
 
 def trade_features(trades: DataFrame, order: Sequence[str] = TIME_ORDER, newest_first: bool = False) -> DataFrame:

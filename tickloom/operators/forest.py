@@ -90,8 +90,7 @@ def _score(
         trade_order = features.sort_order(order, is_reversed)
         series = Window.partitionBy("symbol", SLICE).orderBy(*trade_order)
         copied = F.first(_PARAMS).over(series.rowsBetween(Window.unboundedPreceding, 0))
-        rows = rows.withColumns({**features.rolling_measures(series), _PARAMS: copied})
-        rows = rows.withColumn(name, features.feature_struct())
+        rows = features.with_features(rows, series, name, **{_PARAMS: copied})
 
     # Marked nondeterministic so that no later filter is moved ahead of it, where it could remove a model's row.
     score = F.arrow_udf(forest_tasks.score_batches, "double").asNondeterministic()
@@ -106,5 +105,7 @@ def _score(
 
 
 def _model_rows(models: DataFrame, params: Sequence[str]) -> DataFrame:
-    forest = F.array(*[F.expr(part).cast("array<double>") for part in forest_tasks.MODEL_PARTS]).alias(_FOREST)
-    return models.select("symbol", forest, F.struct(*params).alias(_PARAMS), F.lit(False).alias(BORROWED))
+    forest = ", ".join(f"CAST({part} AS array<double>)" for part in forest_tasks.MODEL_PARTS)
+    return models.selectExpr(
+        "symbol", f"array({forest}) AS {_FOREST}", f"struct({', '.join(params)}) AS {_PARAMS}", f"false AS {BORROWED}"
+    )

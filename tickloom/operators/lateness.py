@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import add_seconds
+from tickloom.functions.times import MICROS_PER_SECOND
 from tickloom.operators.metrics import WINDOW_SECONDS, assign_open_window, assign_window
 from tickloom.operators.ordered import running_max, with_running
 from tickloom.schemas import ADDRESS, ARRIVAL_ORDER
@@ -23,7 +23,7 @@ def _with_stream_time(feed: DataFrame, seconds: int) -> DataFrame:
 
 
 def _is_late(allowance_seconds: int) -> Column:
-    return F.col("window_end") <= add_seconds("stream_time", -allowance_seconds)
+    return F.expr(f"unix_micros(stream_time) - unix_micros(window_end) >= {allowance_seconds * MICROS_PER_SECOND}")
 
 
 def late_trades(
@@ -66,20 +66,14 @@ def lateness_allowance_sweep(
         trades, volume = f"trades_{allowance}", f"volume_{allowance}"
         per_window.append(F.count_if(_is_late(allowance)).alias(trades))
         per_window.append(F.sum(F.when(_is_late(allowance), F.col("volume"))).alias(volume))
-        per_allowance.append(
-            F.struct(
-                F.lit(allowance).alias("allowance_seconds"),
-                F.sum("trades").alias("all_trades"),
-                F.sum(trades).alias("dropped_trades"),
-                F.sum(volume).alias("dropped_volume"),
-                F.count_if(F.col(trades) > 0).alias("affected_windows"),
-            )
-        )
+        per_allowance.append(f"""struct(
+            {allowance} AS allowance_seconds, sum(trades) AS all_trades, sum({trades}) AS dropped_trades,
+            sum({volume}) AS dropped_volume, count_if({trades} > 0) AS affected_windows)""")
     return (
         _with_stream_time(feed, seconds)
         .groupBy("window_start", "symbol")
         .agg(F.count("*").alias("trades"), *per_window)
-        .agg(F.array(*per_allowance).alias("sweep"))
+        .agg(F.array(*map(F.expr, per_allowance)).alias("sweep"))
         .select(F.inline("sweep"))
         .fillna(0)
     )

@@ -7,7 +7,7 @@ a task that is run again assigns its rows to the same slices.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,27 +74,33 @@ class Slices:
             shifts = F.when(key >= F.get(self.lent_from, own), F.lit([0, 1])).otherwise(shifts)
         if self.lent_until is not None:
             shifts = F.when(key < F.get(self.lent_until, own - 1), F.lit([0, -1])).otherwise(shifts)
-        located = self._count_cuts(rows.withColumn(_KEY, self.key), SLICE, lambda cut: cut <= key)
+        located = self._count_cuts(rows.withColumn(_KEY, self.key), SLICE, f"{{cut}} <= {_KEY}")
         copies = located.withColumn(BORROWED, F.explode(shifts)).drop(_KEY)
         return copies.withColumns({SLICE: own + shift, BORROWED: shift != 0})
 
     def copy_to_holders(self, lookup: DataFrame, column: str) -> DataFrame:
         """Repeat each row of ``lookup`` in every slice that can hold rows whose sort key starts with ``column``."""
-        spans = self._count_cuts(lookup, SLICE, lambda cut: cut["k0"] < F.col(column))
-        spans = self._count_cuts(spans, "_last", lambda cut: cut["k0"] <= F.col(column))
+        spans = self._count_cuts(lookup, SLICE, f"{{cut}}.k0 < {column}")
+        spans = self._count_cuts(spans, "_last", f"{{cut}}.k0 <= {column}")
         return spans.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last"))).drop("_last")
 
     def gather(self, assigned: DataFrame) -> DataFrame:
         """Shuffle each slice into a partition of its own."""
         return assigned.repartitionById(self.cut_count + 1, SLICE)
 
-    def _count_cuts(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
-        """Binary search, one projection per halving, which keeps it in generated code."""
-        rows, passed = rows.withColumn(name, F.lit(0)), F.col(name)
-        for bit in reversed(range(self.cut_count.bit_length())):
-            cut = F.get(self.cuts, passed + (2**bit - 1))
-            rows = rows.withColumn(name, passed + F.when(is_passed(cut), 2**bit).otherwise(0))
-        return rows
+    def _count_cuts(self, rows: DataFrame, name: str, condition: str) -> DataFrame:
+        """Count the leading cuts for which the SQL ``condition`` on ``{cut}`` holds.
+
+        It is a binary search with one projection per halving, which keeps it in generated code.
+        """
+        rows = rows.withColumn(name, F.lit(0))
+        if not self.cut_count:
+            return rows
+        rows = rows.withColumn("_cuts", self.cuts)
+        for step in (2**bit for bit in reversed(range(self.cut_count.bit_length()))):
+            holds = condition.format(cut=f"get(_cuts, {name} + {step - 1})")
+            rows = rows.withColumn(name, F.expr(f"{name} + IF({holds}, {step}, 0)"))
+        return rows.drop("_cuts")
 
 
 def _sort_key(rows: DataFrame, order: Sequence[Column | str]) -> Column:

@@ -17,6 +17,7 @@ from tickloom.operators.messages import first_arrivals
 from tickloom.schemas import METRIC_KEY, METRIC_MEASURES
 from tickloom.session import parallelism
 
+# The columns of the two tables with their SQL types. The first time column is the one that reads are split by.
 TRADE_COLUMNS = {
     "trade_id": "VARCHAR(255)",
     "timestamp": "TIMESTAMP",
