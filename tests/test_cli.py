@@ -28,7 +28,8 @@ def test_the_check_passes_once_trades_are_ingested(folder, tmp_path, capsys):
     assert main(["check", trades]) == 0
     capsys.readouterr()
     main(["dashboard", trades, "--hours", "2", "--as-of", "2024-01-01T01:00", "--symbol", "BBB", "--limit", "3"])
-    assert " 120|" in capsys.readouterr().out
+    _, header, _, headline, *_ = capsys.readouterr().out.splitlines()
+    assert [line.split("|")[1].strip() for line in (header, headline)] == ["total_trades", "120"]
 
 
 @pytest.mark.parametrize(
