@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import utc_date
+from tickloom.operators.joins import shuffled
 from tickloom.operators.metrics import WINDOW_SECONDS, tumbling_metrics
 from tickloom.operators.ordered import first_per_key
 from tickloom.operators.trade_audits import trade_counts
@@ -87,8 +88,8 @@ def backfill_window_metrics(trades: DataFrame, table: MetricsTable, seconds: int
     Returns the whole table with each row's ``outcome``: ``inserted``, ``replaced`` or ``kept``.
     """
     key = list(METRIC_KEY)
-    known = table.read().select(*key, F.lit("replaced").alias("outcome"))
+    known = shuffled(table.read().select(*key, F.lit("replaced").alias("outcome")))
     recomputed = materialize(tumbling_metrics(trades, seconds).join(known, key, "left").fillna("inserted", ["outcome"]))
     table.upsert_metrics(recomputed.drop("outcome"))
-    after = table.read().join(recomputed.select(*key, "outcome"), key, "left").fillna("kept", ["outcome"])
+    after = table.read().join(shuffled(recomputed.select(*key, "outcome")), key, "left").fillna("kept", ["outcome"])
     return after.select(*METRIC_FIELDS, "outcome", F.col("row_id").alias("stored_row_id"))
