@@ -1,9 +1,13 @@
 """The command line, from publishing trades to analysing them."""
 
+import time
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support import frame, random_trades, values
-from tickloom.cli import main
+from tickloom.cli import INTERRUPTED, main
+from tickloom.jobs import dashboard
 from tickloom.plans.catalog import named_queries
 from tickloom.sources.stores import ModelStore
 from tickloom.sources.tables import MetricsTable
@@ -87,6 +91,23 @@ def test_the_fan_out_can_skip_the_backlog(folder, tmp_path):
         assert main(["check", f"{tmp_path}/{name}/trades"]) == status
 
 
+def test_a_group_without_commits_resumes_at_the_end_of_the_topic(folder, tmp_path):
+    commits, trades, quarantine = (f"{tmp_path}/{name}" for name in ("commits", "trades", "quarantine"))
+    main(["resume", f"{folder}/topic", commits, "store", trades, quarantine, "--checkpoint", f"{tmp_path}/checkpoint"])
+    assert main(["check", trades]) == 1
+
+
+def test_watching_saves_panels_until_it_is_interrupted(spark, folder, tmp_path, monkeypatch):
+    def interrupt(seconds):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(dashboard, "time", SimpleNamespace(monotonic=time.monotonic, sleep=interrupt))
+    main(["setup", str(tmp_path), "--load-trades", f"{folder}/history"])
+    assert main(["watch", f"{tmp_path}/trades", f"{tmp_path}/panels"]) == INTERRUPTED
+    panels = dashboard.saved_panels(spark, f"{tmp_path}/panels").latest()
+    assert values(panels.where("panel = 'overall'"), "trade_count") == [120]
+
+
 def test_every_query_has_a_description(spark, capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()

@@ -202,7 +202,7 @@ def test_zscore_alerts_carry_infinity_and_null_through_json(rig, request, broadc
         request.getfixturevalue("no_broadcasts")
     ModelStore(rig.spark, rig.side).save(frame(rig.spark, [stump_model(volume_std=0.0)], MODEL_SCHEMA))
     rows = [feed_row(1, 0), {**feed_row(2, 0, volume=101), "price": None}, feed_row(3, 0, volume=101, symbol=None)]
-    rig.run(lambda feed: alerts.stream_zscore_alerts(feed, rig.side, rig.target, rig.checkpoint), [rows])
+    rig.run(lambda feed: alerts.stream_zscore_alerts(feed, rig.side, rig.target, rig.checkpoint), [rows[:2], rows[2:]])
     published = alerts.read_alerts(rig.spark, rig.target, alerts.ZSCORE_ALERT_SCHEMA)
     assert values(published, "msg_offset", "price_z", "volume_z", "types") == [(2, None, math.inf, "volume")]
 

@@ -37,6 +37,9 @@ from tickloom.streaming.runner import await_all
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
+# The exit status after Ctrl-C, which is how a continuous command is ended.
+INTERRUPTED = 130
+
 _OPTIONS = {
     "store": {"help": "folder of the trade and metrics tables"},
     "trades": {"help": "trade table: a folder or jdbc:...#table"},
@@ -316,4 +319,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     spark = build_session()
     spark.sparkContext.setLogLevel(args.spark_log)
-    return args.run(spark, args) or 0
+    try:
+        return args.run(spark, args) or 0
+    except KeyboardInterrupt:
+        return INTERRUPTED
