@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tickloom.session import materialize, parallelism
 
@@ -31,13 +32,23 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def sized(rows: DataFrame, row_count: int | None = None) -> DataFrame:
+    """The narrow side of a join: broadcast if its rows, counted here unless given, are few, and else shuffled."""
+    row_count = rows.count() if row_count is None else row_count
+    return F.broadcast(rows) if row_count <= max_broadcast_rows(rows.sparkSession) else shuffled(rows)
+
+
 def grand_total(rows: DataFrame, column: str) -> Column:
     """The sum of ``column`` over all ``rows``, as a scalar subquery to use in another projection."""
     return rows.agg(F.sum(column)).scalar()
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
-    """Inner join of many, possibly skewed ``rows`` with a narrow ``lookup`` that has one row per key."""
+def lookup_join(rows: DataFrame, lookup: DataFrame, *key: str, row_counts: str | None = None) -> DataFrame:
+    """Inner join of many, possibly skewed ``rows`` with a narrow ``lookup`` that has one or a few rows per key.
+
+    If a column of ``lookup`` already tells about how many rows have its key, name it as ``row_counts``.
+    That saves the pass over ``rows`` that would look for hot keys.
+    """
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key))
 
@@ -45,19 +56,29 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, *key: str) -> DataFrame:
     if rows.isStreaming:
         rows, lookup = (side.withColumn("_lanes", F.lit(_STREAM_LANES)) for side in (rows, lookup))
     else:
-        hot_keys = F.broadcast(_lanes_of_hot_keys(rows, key))
+        sizes = lookup.select(*key, F.col(row_counts).alias("count")) if row_counts else _key_sizes(rows, key)
+        hot_keys = F.broadcast(_lanes_of_hot_keys(sizes, key))
         rows, lookup = (side.join(hot_keys, list(key), "left").fillna(1, ["_lanes"]) for side in (rows, lookup))
-    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), "_lanes")).drop("_lanes")
+    # The input partition parts equal rows. Unlike a random number, it is the same when a task runs again.
+    salt = F.xxhash64(F.spark_partition_id(), *[rows[place] for place in _plain_columns(rows)])
+    salted = rows.withColumn("_lane", F.pmod(salt, "_lanes")).drop("_lanes")
     copies = lookup.withColumn("_lane", F.explode(F.expr("sequence(0, _lanes - 1)"))).drop("_lanes")
     return salted.join(shuffled(copies), [*key, "_lane"]).drop("_lane")
 
 
-def _lanes_of_hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _key_sizes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return materialize(rows.groupBy(*key).count().where(F.col("count") > 1))
+
+
+def _plain_columns(rows: DataFrame) -> list[int]:
+    return [place for place, field in enumerate(rows.schema) if isinstance(field.dataType, AtomicType)]
+
+
+def _lanes_of_hot_keys(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Lanes in proportion to a key's share of the rows. Fewer keys than there are lanes can need more than one."""
-    all_lanes = _LANES_PER_TASK * parallelism(rows.sparkSession)
-    sizes = materialize(rows.groupBy(*key).count())
-    lanes = F.ceil(F.col("count") / grand_total(sizes, "count") * all_lanes)
-    return sizes.select(*key, lanes.alias("_lanes")).where(F.col("_lanes") > 1)
+    all_lanes = _LANES_PER_TASK * parallelism(sizes.sparkSession)
+    lanes = F.ceil(F.try_divide("count", grand_total(sizes, "count")) * all_lanes)
+    return sizes.select(*key, lanes.alias("_lanes")).where(F.col("_lanes") > 1).distinct()
 
 
 def without_known(arrivals: DataFrame, known: DataFrame, key: str) -> DataFrame:
