@@ -29,6 +29,9 @@ def text(**tokens):
     return "{" + ", ".join(f'"{name}": {token}' for name, token in fields.items() if token is not None) + "}"
 
 
+# Endings with which a payload could close the envelope that the decoder parses it in.
+ENVELOPE_PIECES = ["]}", '],"complete":true}', '],"complete":true} garbage', '],"x":[1', '],"body":[' + text(), ',"0"]']
+
 REASONS = {
     None: [
         text(),
@@ -50,7 +53,7 @@ REASONS = {
         text() + " x",
         text() + text(),
         text() + "," + text(),
-        text() + "]}",
+        *[text() + ending for ending in ENVELOPE_PIECES],
         text().replace('"', "'"),
         text(price="NaN"),
         text(price="01.5"),
@@ -65,6 +68,7 @@ REASONS = {
         text(timestamp="1704067201"),
         text(price='"10.25"'),
         text(total_value='{"amount": 4}'),
+        text(price='{"a": 1, "a": 2}'),
         text(volume='"200"'),
         text(volume="200.0"),
         text(volume="2e2"),
@@ -150,7 +154,7 @@ def test_randomly_damaged_payloads_agree_with_pythons_parser(spark):
             place = draw.randrange(len(payload) + 1)
             insert = draw.choice(["", *'0159.-+eE"\\,:{}[] \n\tx'])
             payload = payload[:place] + insert + payload[place + draw.randint(0, 1) :]
-        payloads.append(payload)
+        payloads.append(payload + "".join(draw.choices(ENVELOPE_PIECES, k=draw.choice([0] * 8 + [1, 2]))))
     for row in validate(spark, payloads):
         assert (row["reject_reason"] or [row[name] for name in TRADE_FIELDS]) == by_python(row["payload"]), row
 

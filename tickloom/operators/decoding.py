@@ -49,7 +49,7 @@ def validate_trades(messages: DataFrame) -> DataFrame:
     texts = F.when(plain[list(MESSAGE_FIELDS).index("price")] != "", plain).otherwise(_parsed_texts())
     verdict = F.struct(*TRADE_FIELDS, _reject_reason().alias("reject_reason"))
     return (
-        _spread(messages)
+        spread_for_decoding(messages)
         .withColumn("_plain", _plain_texts())
         .withColumn("_texts", texts)
         .withColumns(_typed_fields())
@@ -58,13 +58,13 @@ def validate_trades(messages: DataFrame) -> DataFrame:
     )
 
 
-def _spread(messages: DataFrame) -> DataFrame:
-    """Decoding costs many times more than a shuffle, so a few large files or topic partitions are split up first."""
-    spark = messages.sparkSession
-    if messages.isStreaming:
-        return messages.repartition(parallelism(spark))
-    cores = spark.sparkContext.defaultParallelism
-    return messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages
+def spread_for_decoding(messages: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Split up messages that come in too few partitions to keep all cores decoding. Others are not shuffled.
+
+    A stream's partitions are not known in advance. It is left to its source, unless a ``scan`` of its files tells.
+    """
+    cores, scan = messages.sparkSession.sparkContext.defaultParallelism, messages if scan is None else scan
+    return messages.repartition(cores) if not scan.isStreaming and scan.rdd.getNumPartitions() < cores else messages
 
 
 def _plain_texts() -> Column:
@@ -78,26 +78,40 @@ def _plain_texts() -> Column:
 def _parsed_texts() -> Column:
     """The field texts and the fault of any payload.
 
-    It is parsed inside an envelope, whose last field is reached only if nothing trails the payload. Each
-    ``transform`` runs over a single element and only gives a name to a value that is used several times.
+    Each ``transform`` runs over a single element and only gives a name to a value that is used several times.
     """
-    fields = ", ".join(f"{name}: variant" for name in MESSAGE_FIELDS)
-    envelope = f"""from_json(
-        concat('{{"body":[', payload, '],"complete":true}}'),
-        'body array<struct<{fields}>>, complete boolean, broken string',
-        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken'))"""
-    only_object = "IF(e.broken IS NULL AND e.complete AND size(e.body) = 1, e.body[0], NULL)"
     types = ", ".join(f"schema_of_variant(doc.{name}) AS {name}" for name in MESSAGE_FIELDS)
     texts = ", ".join(_parsed_text(name, json_type) for name, json_type in MESSAGE_FIELDS.items())
     required = [name for name, json_type in MESSAGE_FIELDS.items() if json_type != "label"]
     missing = " OR ".join(f"coalesce(p.types.{name}, 'VOID') = 'VOID'" for name in required)
-    fault = f"CASE WHEN p.doc IS NULL THEN 'bad_json' WHEN {missing} THEN 'missing_field' END"
+    # A variant refuses a nested object that repeats a name. Such a field is mistyped, in what may be sound JSON.
+    absent = " OR ".join(f"loose.{name} IS NULL" for name in required)
+    refusal = f"CASE WHEN loose IS NULL THEN 'bad_json' WHEN {absent} THEN 'missing_field' ELSE 'bad_type' END"
+    fault = f"""CASE WHEN p.doc IS NULL THEN transform({_only_object("string")}, loose -> {refusal})[0]
+                     WHEN {missing} THEN 'missing_field' END"""
 
-    objects = f"transform(array({envelope}), e -> {only_object})"
+    objects = _only_object("variant")
     parsed = f"transform({objects}, doc -> struct(doc AS doc, struct({types}) AS types))"
     return F.expr(f"transform({parsed}, p -> array({texts}, {fault}))[0]")
 
 
+def _only_object(field_type: str) -> str:
+    """SQL for an array of one element: the payload's fields if it is exactly one strict JSON object, or else null.
+
+    The parser ignores trailing text, so the payload is parsed inside an envelope. A payload could close that itself.
+    So it must also let the parser reach a marker after it, which is its own digest and thus cannot be forged.
+    """
+    fields = ", ".join(f"{name}: {field_type}" for name in MESSAGE_FIELDS)
+    envelope = f"""from_json(
+        concat('{{"body":[', payload, '],"complete":true}}'),
+        'body array<struct<{fields}>>, complete boolean, broken string',
+        map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'broken'))"""
+    marker = "sha2(payload, 256)"
+    stands_alone = f"""get_json_object(concat('[', payload, ',"', {marker}, '"]'), '$[1]') = {marker}"""
+    is_sound = f"e.broken IS NULL AND e.complete AND size(e.body) = 1 AND {stands_alone}"
+    return f"transform(array({envelope}), e -> IF({is_sound}, e.body[0], NULL))"
+
+
 def _parsed_text(name: str, json_type: str) -> str:
     """SQL for the text of a field of the parsed message ``p``, null unless it has the given JSON type."""
     found, value = f"p.types.{name}", f"p.doc.{name}"

@@ -116,7 +116,7 @@ def approx_distinct_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_symbol_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live summary of the stored history plus the stream of messages."""
     data, checkpoint = Dataset(spark, data_dir), new_workspace(spark)
-    await_all(streaming.stream_symbol_summary(decode_trades(data.stream("trade_messages")), data.trades(), checkpoint))
+    await_all(streaming.stream_symbol_summary(decode_trades(data.message_stream()), data.trades(), checkpoint))
     return summaries.with_market_counts(streaming.live_summary(spark, checkpoint).read())
 
 
@@ -133,7 +133,7 @@ def live_dashboard_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{workspace}/trades"
     trades, panels = TradeTable(spark, target), dashboard.saved_panels(spark, f"{workspace}/panels")
     trades.load_history(data.read("trades"))
-    ingest = stream_ingest(data.stream("trade_messages"), target, f"{workspace}/quarantine", f"{workspace}/checkpoint")
+    ingest = stream_ingest(data.message_stream(), target, f"{workspace}/quarantine", f"{workspace}/checkpoint")
     with stopping(ingest):
         dashboard.run_dashboard_loop(trades, panels, keep_going=lambda: ingest.isActive)
         await_all(ingest)

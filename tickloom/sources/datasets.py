@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
+from tickloom.operators.decoding import spread_for_decoding
 from tickloom.sources import files
 from tickloom.sources.stores import ModelStore
 
@@ -33,6 +34,10 @@ class Dataset:
     def stream(self, table: str) -> DataFrame:
         return files.stream_parquet(self.spark, TABLE_SCHEMAS[table], self.location(table))
 
+    def message_stream(self) -> DataFrame:
+        """``trade_messages`` as a stream, in enough partitions to decode on all cores."""
+        return spread_for_decoding(self.stream("trade_messages"), self.read("trade_messages"))
+
     def trades(self) -> DataFrame:
         """The eight trade fields of the stored history."""
         return self.read("trades").select(*schemas.TRADE_FIELDS)
