@@ -37,6 +37,16 @@ def test_every_slice_borrows_its_neighbours_on_both_sides(spark, many_slices):
         assert held >= set(range(max(0, own[0] - 9), min(5_000, own[-1] + 5)))
 
 
+def test_a_sample_that_several_tasks_sort_still_gives_even_slices_with_their_loans(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.operators.slices.SAMPLED_KEYS_PER_TASK", 300)
+    rows = spark.range(50_000)
+    slices = Slices.of(rows, ["id"], before=9)
+    neighbour = F.lag("id", 9).over(Window.partitionBy(SLICE).orderBy("id"))
+    own = slices.assign(rows).withColumn("neighbour", neighbour).where(~F.col(BORROWED))
+    assert own.where("neighbour = id - 9").count() == 50_000 - 9
+    assert max(values(own.groupBy(SLICE).count(), "count")) < 50_000 / 3
+
+
 def test_thousands_of_slices_keep_the_order(spark, many_slices):
     rows = spark.range(60_000)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
@@ -78,6 +88,13 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(spark, no_broadcast
     assert_same_table(joined, rows.join(lookup, "key"))
 
 
+def test_equal_rows_of_a_hot_key_are_spread_too(spark, no_broadcasts):
+    rows, lookup = spark.range(0, 32_000, 1, 32).selectExpr("0L AS key"), spark.range(1).toDF("key")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sizes = values(lookup_join(rows, lookup, "key").groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 32_000 and max(sizes) < 16_000
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_without_known_keeps_exactly_the_new_keys(spark, request, broadcast):
     if not broadcast:

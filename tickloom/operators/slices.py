@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
+from pyspark.sql.types import ArrayType, TimestampType
 
-from tickloom.session import parallelism
+from tickloom.session import materialize, parallelism
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -22,10 +22,12 @@ BORROWED = "_borrowed"
 MIN_ROWS_SETTING = "spark.tickloom.minRowsPerSlice"
 DEFAULT_MIN_ROWS = 1_000
 TARGET_ROWS = 4_000_000
-MAX_SLICES = 16_384
 SAMPLED_KEYS_PER_SLICE = 128
+SAMPLED_KEYS_PER_TASK = 100_000
 
 _KEY = "_sort_key"
+# The part of monotonically_increasing_id() that counts the rows within a partition.
+_PLACE_IN_TASK = 2**33 - 1
 
 
 @dataclass(frozen=True)
@@ -43,28 +45,46 @@ class Slices:
     lent_until: Column | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[Column | str], before: int = 0, after: int = 0) -> "Slices":
-        """Choose cuts for ``rows`` in ascending ``order``, from a count and a sample of bounded size.
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[Column | str],
+        before: int = 0,
+        after: int = 0,
+        row_count: int | None = None,
+    ) -> "Slices":
+        """Choose cuts for ``rows`` in ascending ``order``, from their count, unless given, and a sorted sample.
 
         Every slice can borrow at least the ``before`` rows that precede it and the ``after`` rows that
         follow it. For that the sampled keys are made distinct, so that n of them span at least n rows.
         """
         key = _sort_key(rows, order)
-        row_count = rows.count()
+        row_count = rows.count() if row_count is None else row_count
         wanted = _slice_count(rows.sparkSession, row_count)
         if wanted == 1:
             return cls(key)
 
-        fraction = min(1.0, wanted * SAMPLED_KEYS_PER_SLICE / row_count)
-        keys = F.collect_set(key) if before or after else F.collect_list(key)
-        sample = rows.sample(fraction, seed=0).agg(F.sort_array(keys).alias("keys"))
-        step = f"greatest(int(ceil(size(keys) / {wanted})), {before + after + 1})"
-        places = f"filter(sequence(0, size(keys), {step}), i -> i > 0 AND i + {after} < size(keys))"
+        sample_size = min(row_count, wanted * SAMPLED_KEYS_PER_SLICE)
+        sample = rows.select(key.alias(_KEY)).sample(sample_size / row_count, seed=0)
+        tasks = math.ceil(sample_size / SAMPLED_KEYS_PER_TASK)
+        ranged = (materialize(sample) if tasks > 1 else sample).repartitionByRange(tasks, _KEY)
+        in_order = (ranged.distinct() if before or after else ranged).sortWithinPartitions(_KEY)
+
+        # Each task of the sort offers every so-manyth of its keys as a cut, with the two that bound the loans.
+        step = max(math.ceil(sample_size / wanted), before + after + 1)
         shifts = {"cuts": 0, **({"lent_from": -before} if before else {}), **({"lent_until": after} if after else {})}
-        picked = [f"to_json(transform({places}, i -> keys[i + {shift}]))" for shift in shifts.values()]
-        cut_count, *texts = sample.selectExpr(f"size({places})", *picked).first()
-        constants = [F.from_json(F.lit(text), sample.schema["keys"].dataType) for text in texts]
-        return cls(key, cut_count, **dict(zip(shifts, constants)))
+        place = F.col("id").bitwiseAND(_PLACE_IN_TASK)
+        numbered = in_order.withColumn("id", F.monotonically_increasing_id())
+        offers = numbered.where((place % step).isin([shift % step for shift in shifts.values()]))
+        texts = dict(offers.select("id", F.to_json(_KEY)).collect())
+        inner = (number for number in sorted(texts) if number & _PLACE_IN_TASK and number + after in texts)
+        cuts = [number for number in inner if (number & _PLACE_IN_TASK) % step == 0]
+
+        def constant(shift: int) -> Column:
+            listed = ",".join(texts[cut + shift] for cut in cuts)
+            return F.from_json(F.lit(f"[{listed}]"), ArrayType(sample.schema[_KEY].dataType))
+
+        return cls(key, len(cuts), **{name: constant(shift) for name, shift in shifts.items()})
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``SLICE``. A row that is lent comes again in the neighbouring slice, as ``BORROWED``."""
@@ -117,4 +137,4 @@ def _sort_key(rows: DataFrame, order: Sequence[Column | str]) -> Column:
 def _slice_count(spark: SparkSession, row_count: int) -> int:
     min_rows = int(spark.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
     to_fill_cluster = min(parallelism(spark), row_count // min_rows)
-    return min(max(1, to_fill_cluster, math.ceil(row_count / TARGET_ROWS)), MAX_SLICES)
+    return max(1, to_fill_cluster, math.ceil(row_count / TARGET_ROWS))
