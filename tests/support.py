@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import uuid
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
@@ -95,6 +96,17 @@ def frame(spark, rows, schema=schemas.TRADE_SCHEMA):
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema))))
 
 
+def many_trades(spark, first, end, step=1):
+    """Trades of ten symbols, twenty a second, with ids and offsets that follow their numbers."""
+    time = f"timestamp_millis({int(MIDNIGHT.timestamp()) * 1000} + id * 50)"
+    rows = spark.range(first, end, step, 4).selectExpr(
+        *["0L AS partition_id", "id AS msg_offset", f"{time} AS arrived_at", f"{time} AS trade_ts"],
+        *["concat('TRD', 1000000000 + id) AS trade_id", "concat('S', id % 10) AS symbol", "'BUY' AS trade_type"],
+        *["100 AS price", "100 AS volume", "10000 AS total_value", "false AS is_anomaly"],
+    )
+    return rows.to(StructType.fromDDL(schemas.FEED_SCHEMA))
+
+
 def records(result):
     """The rows of a DataFrame as dicts, with times in UTC."""
     return result.toArrow().to_pylist()
@@ -118,6 +130,26 @@ def session_settings(spark, settings):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def measured_work(spark):
+    """After the block, the yielded dict tells how many rows its tasks ``read`` and how many they ``shuffled``."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, {"read": 0, "shuffled": 0}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        if context.statusTracker().getStageInfo(stage_id) is None:
+            # Spark soon forgets the stages that it skipped.
+            continue
+        stage = context._jsc.sc().statusStore().lastStageAttempt(stage_id)
+        work["read"] += stage.inputRecords()
+        work["shuffled"] += stage.shuffleWriteRecords()
+
+
 def queries_with_sql():
     """Test parameters that pair each query with the statement of the same name in the module beside it."""
     pairs = []
@@ -128,13 +160,15 @@ def queries_with_sql():
     return pairs
 
 
-def run_sql(data_dir, statement):
-    """The result of a DuckDB statement over a dataset folder, as an Arrow table."""
+def run_sql(data_dir, statement, **arrow_tables):
+    """The result of a DuckDB statement over a dataset folder and further tables, as an Arrow table."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLE_SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for name, rows in arrow_tables.items():
+            connection.register(name, rows)
         return connection.sql(statement).to_arrow_table()
 
 

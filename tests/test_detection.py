@@ -2,12 +2,23 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_table, frame, random_trades, records, stump_model, trade, values
+from tests.support import (
+    assert_same_table,
+    frame,
+    many_trades,
+    measured_work,
+    random_trades,
+    records,
+    stump_model,
+    trade,
+    values,
+)
 from tickloom.jobs import detector
-from tickloom.operators import detection, evaluation
+from tickloom.operators import detection, evaluation, forest_tasks
 from tickloom.operators.features import trade_features
 from tickloom.operators.forest import score_isolation_forest
 from tickloom.schemas import MODEL_SCHEMA
@@ -103,3 +114,28 @@ def test_a_missing_store_or_symbol_is_reported_without_failing(spark, model_loca
     assert "no model store" in caplog.text
     assert detector.analyze_recent(trades, model_location, symbol="IDLE").findings.isEmpty()
     assert "no trades to analyse for 'IDLE'" in caplog.text
+
+
+@pytest.mark.parametrize("count", [50, detector.NAMES_IN_LOG + 1])
+def test_every_skipped_symbol_is_reported(spark, model_location, caplog, count):
+    symbols = [f"S{number:04d}" for number in range(count)]
+    skipped = detector.scan_history(frame(spark, [trade(name, symbol=name) for name in symbols]), model_location).skipped
+    assert values(skipped, "symbol") == symbols
+    _, listing = caplog.messages[-1].split(f"Skipped {count} symbols for lack of a model: ")
+    assert listing == str(symbols) or values(spark.read.parquet(listing.split()[-1]), "symbol") == symbols
+
+
+def test_a_scan_makes_three_passes_and_shuffles_no_unmodelled_trade(spark, model_location, tmp_path):
+    many_trades(spark, 0, 100_000).replace("S0", "AAA").write.parquet(f"{tmp_path}/trades")
+    with measured_work(spark) as work:
+        detector.scan_history(spark.read.parquet(f"{tmp_path}/trades"), model_location).rows.collect()
+    assert 100_000 < work["read"] < 301_000 and 10_000 <= work["shuffled"] < 12_000
+
+
+def test_a_trade_is_never_scored_with_the_model_of_another_symbol(spark):
+    parts = ", ".join(f"CAST({part} AS array<double>)" for part in forest_tasks.MODEL_PARTS)
+    model = frame(spark, [stump_model()], MODEL_SCHEMA).selectExpr(f"array({parts})").first()[0]
+    models, features = pa.array([model, []]), pa.array([[0.0] * 13] * 2)
+    assert next(forest_tasks.score_batches([(pa.array([1, 1]), models, features)]))[1].is_valid
+    with pytest.raises(RuntimeError, match="without the model of its symbol"):
+        next(forest_tasks.score_batches([(pa.array([1, 2]), models, features)]))

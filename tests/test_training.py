@@ -89,7 +89,7 @@ def test_any_input_order_gives_the_same_models(spark, models):
 
 def test_the_history_is_scored_with_the_reloaded_models(spark, many_slices, models, tmp_path, caplog):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        result = detector.train_and_score(frame(spark, HISTORY), str(tmp_path / "models"))
+        result = detector.train_and_score(frame(spark, HISTORY), str(tmp_path / "models")).rows
         rows = {row["trade_id"]: row for row in records(result)}
     assert "too few trades: ['NINETEEN']" in caplog.text
     assert len(rows) == len(HISTORY) - 19
@@ -104,7 +104,7 @@ def test_the_history_is_scored_with_the_reloaded_models(spark, many_slices, mode
 
 def test_an_empty_history_leaves_the_saved_models(spark, tmp_path, caplog):
     ModelStore(spark, str(tmp_path)).save(frame(spark, [stump_model()], MODEL_SCHEMA))
-    assert values(detector.train(frame(spark, []), str(tmp_path)), "symbol") == ["AAA"]
+    assert values(detector.train(frame(spark, []), str(tmp_path)).rows, "symbol") == ["AAA"]
     assert "no trades to train on" in caplog.text
 
 

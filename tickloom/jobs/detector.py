@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,41 +13,56 @@ from tickloom.operators.detection import FINDING_FIELDS, REPORTED_PER_SYMBOL, SC
 from tickloom.operators.filters import filter_symbol
 from tickloom.operators.forest import ForestSettings, score_isolation_forest
 from tickloom.operators.joins import lookup_join
+from tickloom.operators.trade_audits import trades_per_symbol
 from tickloom.schemas import BASELINE_FIELDS, TIME_ORDER
-from tickloom.session import materialize
+from tickloom.session import materialize, new_workspace
 from tickloom.sources.stores import ModelStore
 
 log = logging.getLogger(__name__)
 
-_NAMES_IN_LOG = 20
+NAMES_IN_LOG = 1_000
 
 
-def _log_skipped(symbols: DataFrame, reason: str) -> None:
-    """Name the skipped symbols, as far as one log line can."""
-    names = [row.symbol for row in symbols.select("symbol").orderBy("symbol").take(_NAMES_IN_LOG + 1)]
-    if names:
-        log.warning("Skipped %s: %s%s", reason, names[:_NAMES_IN_LOG], " and more" if names[_NAMES_IN_LOG:] else "")
+class Outcome(NamedTuple):
+    """The ``rows`` that a job made, and all the symbols that it ``skipped``."""
+
+    rows: DataFrame
+    skipped: DataFrame
+
+
+def _reported(symbols: DataFrame, reason: str) -> DataFrame:
+    """Log the number of skipped symbols with all their names, or, if a line cannot hold them, with a table of them."""
+    symbols = symbols.select("symbol")
+    names = [row.symbol for row in symbols.orderBy("symbol").take(NAMES_IN_LOG + 1)]
+    if len(names) > NAMES_IN_LOG:
+        location = f"{new_workspace(symbols.sparkSession)}/skipped"
+        symbols.write.parquet(location)
+        symbols = symbols.sparkSession.read.parquet(location)
+        log.warning("Skipped %d symbols %s: see the table %s", symbols.count(), reason, location)
+    elif names:
+        log.warning("Skipped %d symbols %s: %s", len(names), reason, names)
+    return symbols
 
 
-def train(trades: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def train(trades: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()) -> Outcome:
     """Train every symbol with enough history, replace the saved models, and return them as reloaded.
 
     An empty history is reported and leaves the store as it is.
     """
     store = ModelStore(trades.sparkSession, model_location)
+    skipped = _reported(training.untrainable_symbols(trades), "for too few trades")
     if trades.isEmpty():
         log.warning("There are no trades to train on.")
     else:
-        _log_skipped(training.untrainable_symbols(trades), "for too few trades")
         store.save(training.train_models(trades, settings))
-    return store.load()
+    return Outcome(store.load(), skipped)
 
 
-def train_and_score(trades: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+def train_and_score(trades: DataFrame, model_location: str, settings: ForestSettings = ForestSettings()) -> Outcome:
     """:func:`train`, then every trade's score and verdicts under the reloaded models."""
-    models = train(trades, model_location, settings)
+    models, skipped = train(trades, model_location, settings)
     last_trained = ("last_trade_ts", "last_trade_id")
-    return score_isolation_forest(trades, models, params=["threshold", *BASELINE_FIELDS, *last_trained]).select(
+    verdicts = score_isolation_forest(trades, models, params=["threshold", *BASELINE_FIELDS, *last_trained]).select(
         "trade_id",
         "symbol",
         (F.struct(*TIME_ORDER) <= F.struct(*last_trained)).alias("in_training"),
@@ -56,20 +72,27 @@ def train_and_score(trades: DataFrame, model_location: str, settings: ForestSett
         deviates("price").alias("price_flag"),
         deviates("volume").alias("volume_flag"),
     )
+    return Outcome(verdicts, skipped)
+
 
+def scan_history(trades: DataFrame, model_location: str) -> Outcome:
+    """The findings among all ``trades`` under the saved models.
 
-def scan_history(trades: DataFrame, model_location: str) -> DataFrame:
-    """The findings among all ``trades`` under the saved models."""
+    One count per symbol tells both which symbols to skip and how many trades are left to score.
+    """
     models = ModelStore(trades.sparkSession, model_location).load()
-    _log_skipped(detection.unmodelled_symbols(trades, models), "for lack of a model")
-    return detection.detect_anomalies(trades, models).select(*FINDING_FIELDS)
+    modelled = models.select("symbol", F.lit(True).alias("has_model"))
+    coverage = materialize(trades_per_symbol(trades).join(modelled, "symbol", "left"))
+    skipped = _reported(coverage.where(F.col("has_model").isNull()), "for lack of a model")
+    count = coverage.where("has_model").agg(F.sum("trade_count")).first()[0] or 0
+    return Outcome(detection.detect_anomalies(trades, models, modelled_count=count).select(*FINDING_FIELDS), skipped)
 
 
-def scan_additions(added: DataFrame, history: DataFrame, model_location: str) -> DataFrame:
+def scan_additions(added: DataFrame, history: DataFrame, model_location: str) -> Outcome:
     """The findings among newly ``added`` trades, each taking its place in time among the earlier ``history``."""
     models = ModelStore(added.sparkSession, model_location).load()
-    _log_skipped(detection.unmodelled_symbols(added, models), "for lack of a model")
-    return detection.detect_in_context(added, history, models)
+    skipped = _reported(detection.unmodelled_symbols(added, models), "for lack of a model")
+    return Outcome(detection.detect_in_context(added, history, models), skipped)
 
 
 @dataclass(frozen=True)
@@ -110,9 +133,8 @@ def analyze_recent(
     finding_no = F.row_number().over(Window.partitionBy("symbol").orderBy(*listings.newest_first()))
     analysis = Analysis(
         findings=materialize(found.select(*FINDING_FIELDS, finding_no.alias("finding_no"))),
-        skipped=detection.unmodelled_symbols(recent, models),
+        skipped=_reported(detection.unmodelled_symbols(recent, models), "for lack of a model"),
     )
-    _log_skipped(analysis.skipped, "for lack of a model")
     _log_report(analysis.report(), limit)
     return analysis
 

@@ -45,7 +45,9 @@ def clipped_baselines(
     while True:
         tallies = materialize(tallies)
         steps.append(materialize(_cells(tallies, resolution).groupBy(*_GROUP).applyInArrow(_clip, _STEP_SCHEMA)))
-        cuts = steps[-1].where(~F.col("is_final")).select(*_GROUP, "low", "high")
+        # Only the first step sees all of a symbol's trades. One with too few takes part in no other.
+        is_wanted = F.col("n_before") >= (min_rows if len(steps) == 1 else 0)
+        cuts = steps[-1].where(is_wanted & ~F.col("is_final")).select(*_GROUP, "low", "high")
         if cuts.isEmpty():
             return _outcome(reduce(DataFrame.union, steps)).where(F.col("n_total") >= min_rows)
         tallies = lookup_join(tallies, cuts, *_GROUP).where("value BETWEEN low AND high").drop("low", "high")

@@ -56,10 +56,15 @@ def zscore_outliers(trades: DataFrame, baselines: DataFrame, z_limit: float = Z_
 
 
 def detect_anomalies(
-    trades: DataFrame, models: DataFrame, order: Sequence[str] = TIME_ORDER, newest_first: bool = False
+    trades: DataFrame,
+    models: DataFrame,
+    order: Sequence[str] = TIME_ORDER,
+    newest_first: bool = False,
+    modelled_count: int | None = None,
 ) -> DataFrame:
     """The trades on which any test fires, with ``score``, ``price_z``, ``volume_z`` and the fired ``types``."""
-    return _flagged(score_isolation_forest(trades, models, order, newest_first), Z_LIMIT, pattern=is_pattern())
+    scored = score_isolation_forest(trades, models, order, newest_first, row_count=modelled_count)
+    return _flagged(scored, Z_LIMIT, pattern=is_pattern())
 
 
 def detect_in_context(added: DataFrame, history: DataFrame, models: DataFrame) -> DataFrame:

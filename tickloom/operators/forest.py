@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import features, forest_tasks
 from tickloom.operators.features import LOOK_BACK, feature_list
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.slices import BORROWED, SLICE, Slices
 from tickloom.schemas import BASELINE_FIELDS, TIME_ORDER, TRAINED_MODEL_SCHEMA
 
@@ -16,6 +17,7 @@ from tickloom.schemas import BASELINE_FIELDS, TIME_ORDER, TRAINED_MODEL_SCHEMA
 cloudpickle.register_pickle_by_value(forest_tasks)
 
 _FOREST, _PARAMS = "_forest", "_params"
+_MAX_LISTED_SYMBOLS = 1_000
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,14 @@ def score_isolation_forest(
     order: Sequence[str] = TIME_ORDER,
     newest_first: bool = False,
     params: Sequence[str] = ("threshold", *BASELINE_FIELDS),
+    row_count: int | None = None,
 ) -> DataFrame:
     """The trades of modelled symbols with their ``score`` and the given ``params`` of their model.
 
     The score comes from features over each symbol's trades in ``order``, whose first column is never null.
+    A known ``row_count`` of the result saves a pass over the trades.
     """
-    return _score(trades, models, order, {"score": newest_first}, params)
+    return _score(trades, models, order, {"score": newest_first}, params, row_count)
 
 
 def score_both_ways(trades: DataFrame, models: DataFrame) -> DataFrame:
@@ -67,19 +71,26 @@ def score_both_ways(trades: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def _score(
-    trades: DataFrame, models: DataFrame, order: Sequence[str], newest_first: Mapping[str, bool], params: Sequence[str]
+    trades: DataFrame,
+    models: DataFrame,
+    order: Sequence[str],
+    newest_first: Mapping[str, bool],
+    params: Sequence[str],
+    row_count: int | None = None,
 ) -> DataFrame:
-    """One score column per entry of ``newest_first``, in a single shuffle and without a join or broadcast.
+    """One score column per entry of ``newest_first``, in a single shuffle and without broadcasting a forest.
 
     Each model joins the shuffle as one extra row in every slice that holds its symbol. That row has no
     trade fields, so it sorts ahead of the symbol's trades and the rolling features ignore it. The window
     copies its few ``params`` onto the trades, while the forest goes to Python only once.
     """
+    trades = _modelled(trades, models)
     slices = Slices.of(
         trades,
         ["symbol", *order],
         before=0 if all(newest_first.values()) else LOOK_BACK,
         after=LOOK_BACK if any(newest_first.values()) else 0,
+        row_count=row_count,
     )
     # Empty rather than null: Spark takes quadratic time to hand a run of null lists to Python.
     trade_rows = slices.assign(trades).withColumn(_FOREST, F.array().cast("array<array<double>>"))
@@ -94,7 +105,7 @@ def _score(
 
     # Marked nondeterministic so that no later filter is moved ahead of it, where it could remove a model's row.
     score = F.arrow_udf(forest_tasks.score_batches, "double").asNondeterministic()
-    scores = [score(_FOREST, feature_list(name)).alias(name) for name in newest_first]
+    scores = [score(F.xxhash64("symbol"), _FOREST, feature_list(name)).alias(name) for name in newest_first]
     return (
         rows.where(~F.col(BORROWED) & F.col(_PARAMS).isNotNull())
         # The last window left the rows in this order, so Spark plans no second sort.
@@ -104,6 +115,14 @@ def _score(
     )
 
 
+def _modelled(trades: DataFrame, models: DataFrame) -> DataFrame:
+    """Drop the trades without a model where they are read: by a list that reaches the scan, or else by a join."""
+    symbols = [row.symbol for row in models.select("symbol").orderBy("symbol").take(_MAX_LISTED_SYMBOLS + 1)]
+    if len(symbols) <= _MAX_LISTED_SYMBOLS:
+        return trades.where(F.col("symbol").isin(symbols))
+    return lookup_join(trades, models.select("symbol"), "symbol").select(*trades.columns)
+
+
 def _model_rows(models: DataFrame, params: Sequence[str]) -> DataFrame:
     forest = ", ".join(f"CAST({part} AS array<double>)" for part in forest_tasks.MODEL_PARTS)
     return models.selectExpr(

@@ -88,20 +88,23 @@ def fit_symbol(rows: pa.Table, n_trees: int, max_samples: int, contamination: fl
     )
 
 
-def score_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Score a partition of (model, features), each row with the last model that came before it.
+def score_batches(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Score a partition of (symbol hash, model, features), in which each symbol's model comes just before its rows.
 
     A model is the lists named in ``MODEL_PARTS``. It has a row of its own, which scores null, and is empty on
     all other rows. Only one is in memory at a time.
     """
-    for models, features in batches:
-        points, scores = _matrix(features), np.zeros(len(models))
+    modelled = None
+    for hashes, models, features in batches:
+        symbols, points, scores = hashes.to_numpy(), _matrix(features), np.zeros(len(models))
         is_model = models.value_lengths().to_numpy() > 0
         for start, end in pairwise(np.unique([0, *np.flatnonzero(is_model), len(models)])):
             if is_model[start]:
-                mean, scale, scorer = _unpack(models[start])
+                modelled, (mean, scale, scorer) = symbols[start], _unpack(models[start])
                 start += 1
             if start < end:
+                if (symbols[start:end] != modelled).any():
+                    raise RuntimeError("A trade reached its task without the model of its symbol just before it.")
                 scores[start:end] = scorer.score((points[start:end] - mean) / scale)
         yield pa.array(scores, mask=is_model)
 

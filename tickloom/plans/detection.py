@@ -30,7 +30,7 @@ def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full detector's findings in the whole history."""
     data = Dataset(spark, data_dir)
-    return detector.scan_history(data.trades(), data.location("symbol_models"))
+    return detector.scan_history(data.trades(), data.location("symbol_models")).rows
 
 
 def unmodelled_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def ingest_and_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings among the trades that the backlog of messages adds to a copy of the history."""
     data = Dataset(spark, data_dir)
     merged, is_new = history_with_backlog(data), F.col("is_new")
-    return detector.scan_additions(merged.where(is_new), merged.where(~is_new), data.location("symbol_models"))
+    return detector.scan_additions(merged.where(is_new), merged.where(~is_new), data.location("symbol_models")).rows
 
 
 def detector_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

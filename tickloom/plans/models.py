@@ -52,7 +52,7 @@ def label_classifier(spark: SparkSession, data_dir: str, held_out_from: datetime
 
 def train_anomaly_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per newly trained model, read back from the store."""
-    models = detector.train(Dataset(spark, data_dir).trades(), f"{new_workspace(spark)}/models")
+    models = detector.train(Dataset(spark, data_dir).trades(), f"{new_workspace(spark)}/models").rows
     return upkeep.describe_forests(models).select(
         "symbol", "n_train", "sample_size", "n_trees", *BASELINE_FIELDS, "threshold", "flagged_rows"
     )
@@ -60,7 +60,7 @@ def train_anomaly_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history scored with newly trained, saved and reloaded models."""
-    return detector.train_and_score(Dataset(spark, data_dir).trades(), f"{new_workspace(spark)}/models")
+    return detector.train_and_score(Dataset(spark, data_dir).trades(), f"{new_workspace(spark)}/models").rows
 
 
 def model_store_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
