@@ -14,23 +14,26 @@ from tests.support import (
     at,
     feed_row,
     frame,
+    many_trades,
+    measured_work,
     message,
     random_trades,
     records,
+    session_settings,
     stump_model,
     trade,
     values,
 )
 from tickloom.jobs import store
-from tickloom.jobs.ingest import ingest_messages, publish_trades
+from tickloom.jobs.ingest import ingest_messages, load_typed_trades, publish_trades, refusals_table
 from tickloom.operators.messages import decode_trades
 from tickloom.operators.metrics import tumbling_metrics
 from tickloom.operators.summaries import symbol_totals
 from tickloom.schemas import FEED_SCHEMA, HISTORY_SCHEMA, MESSAGE_SCHEMA, MODEL_SCHEMA, TRADE_FIELDS
-from tickloom.sources import locations, topics
+from tickloom.sources import id_index, locations, topics
 from tickloom.sources.datasets import Dataset
 from tickloom.sources.stores import ModelStore, SummaryStore
-from tickloom.sources.tables import MetricsTable, TradeTable, quarantine_table
+from tickloom.sources.tables import DatedTable, MetricsTable, TradeTable, quarantine_table
 from tickloom.sources.versions import VersionedFolder
 
 DAY = 86_400
@@ -56,13 +59,119 @@ def test_the_first_trade_under_an_id_stays_whatever_day_a_repeat_names(spark, ta
     assert_same_table(stored.select(*TRADE_FIELDS), frame(spark, [first[1], second[1]]))
 
 
-def test_an_id_horizon_limits_how_far_back_repeats_are_found(spark, tmp_path):
-    table = TradeTable(spark, str(tmp_path), id_horizon_days=2)
-    table.load_history(frame(spark, [trade("forgotten", 0), trade("remembered", DAY)]))
-    repeats = [feed_row(1, 3 * DAY, trade_id="forgotten"), feed_row(2, 3 * DAY, trade_id="remembered")]
-    for delivery in (repeats, repeats, []):
-        table.append_trades(frame(spark, delivery, FEED_SCHEMA))
-    assert values(table.read(), "trade_id") == ["forgotten", "forgotten", "remembered"]
+def test_the_trade_table_refuses_nulls_and_defaults_a_missing_label(spark, table_location):
+    table = locations.open_trade_table(spark, table_location)
+    table.append_trades(frame(spark, [feed_row(1, 0)], FEED_SCHEMA).drop("is_anomaly"))
+    with pytest.raises(Exception, match="volume"):
+        table.append_trades(frame(spark, [{**feed_row(2, 0), "volume": None}], FEED_SCHEMA))
+    table.append_trades(frame(spark, [feed_row(2, 0, is_anomaly=None)], FEED_SCHEMA))
+    assert values(table.read(), "trade_id", "is_anomaly") == [("t1", False), ("t2", None)]
+
+
+def test_a_typed_load_accounts_for_every_row_and_adds_nothing_twice(spark, tmp_path):
+    trades, refusals = TradeTable(spark, f"{tmp_path}/trades"), refusals_table(spark, f"{tmp_path}/refused")
+    trades.load_history(frame(spark, [trade("old", price="9", is_anomaly=True)]))
+    rows = [
+        feed_row(1, 0, trade_id="new", symbol=None, trade_type=None),
+        feed_row(2, 0, trade_id="new", price="-2", symbol=""),
+        feed_row(3, 0, trade_id="new", price="3"),
+        feed_row(4, 0, trade_id="old"),
+        {**feed_row(5, 0), "trade_id": None},
+    ]
+    for outcome in ("inserted", "ignored"):
+        result = load_typed_trades(frame(spark, rows, FEED_SCHEMA).drop("is_anomaly"), trades, refusals)
+        assert values(result, "msg_offset", "outcome", "null_column", "stored_price", "stored_label") == [
+            (1, "refused", "symbol", -2, False),
+            (2, outcome, None, -2, False),
+            (3, "ignored", None, -2, False),
+            (4, "ignored", None, 9, True),
+            (5, "refused", "trade_id", None, None),
+        ]
+        assert values(refusals.read(), "msg_offset") == [1, 5] and trades.read().count() == 2
+
+
+def test_a_small_write_shuffles_rows_in_proportion_to_the_batch(spark, tmp_path):
+    plain = DatedTable(spark, f"{tmp_path}/plain", FEED_SCHEMA, "trade_ts", ["trade_id"])
+    metrics = MetricsTable(spark, f"{tmp_path}/metrics")
+    stored, batch = (many_trades(spark, 0, 300_000 + step, step) for step in (1, 301))
+    stored, batch = (rows.withColumn("symbol", F.col("trade_id")) for rows in (stored, batch))
+    plain.append(stored)
+    metrics.load_history(tumbling_metrics(stored))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured_work(spark) as work:
+        plain.append_new(batch)
+        metrics.upsert_metrics(tumbling_metrics(batch))
+    assert 1_000 < work["shuffled"] < 5_000
+    assert plain.read().count() == metrics.read().count() == 300_002
+
+
+def test_a_delivery_reads_about_as_much_of_a_ten_times_longer_history(spark, tmp_path):
+    rows_read = []
+    for size in (60_000, 600_000):
+        table = TradeTable(spark, f"{tmp_path}/{size}")
+        table.load_history(many_trades(spark, 0, size))
+        table.append_trades(many_trades(spark, size, size + 10))
+        with measured_work(spark) as work:
+            table.append_trades(many_trades(spark, size, size + 1_000).union(many_trades(spark, 7, size, size // 20)))
+        rows_read.append(work["read"])
+        assert table.read().count() == size + 1_000
+    assert 0 < rows_read[1] < 1.5 * rows_read[0] < 60_000
+
+
+def test_the_id_index_merges_its_segments_and_forgets_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_index, "MERGE_EVERY", 2)
+    index, ids = id_index.IdIndex(spark, str(tmp_path)), ["", "a", "A", "it's \\", "😀", "￮", "x" * 255, "x" * 254]
+    for trade_id in ids:
+        with index.adding(frame(spark, [trade(trade_id)]), 1):
+            assert not index.is_current()
+    assert index.is_current() and len(list(tmp_path.iterdir())) == 2
+    offered = frame(spark, [trade(trade_id) for trade_id in [*ids, "b", "x" * 253]])
+    assert values(index.without_known(offered), "trade_id") == ["b", "x" * 253]
+    assert index.without_known(offered.limit(0)).isEmpty()
+
+
+def test_ids_that_missed_the_index_still_block_repeats(spark, tmp_path, monkeypatch):
+    table = TradeTable(spark, str(tmp_path))
+    for end in (1, 2):
+        table.append_trades(many_trades(spark, 0, end))
+    table.load_history(many_trades(spark, 0, 3))
+    table.append_trades(many_trades(spark, 0, 4))
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(id_index.IdIndex, "_confirm")
+        table.append_trades(many_trades(spark, 0, 5))
+    table.append_trades(many_trades(spark, 0, 6))
+    assert values(table.read(), "msg_offset") == list(range(6))
+
+
+def test_compaction_changes_no_row_even_if_interrupted_or_repeated(spark, tmp_path, monkeypatch):
+    tables = store.create_trade_store(spark, str(tmp_path), frame(spark, [trade("old", row_id=7)], HISTORY_SCHEMA))
+
+    def deliver(offset):
+        rows = frame(spark, [feed_row(offset, 1, price=offset), feed_row(9, 5 * DAY, trade_id="t1")], FEED_SCHEMA)
+        tables.trades.append_trades(rows)
+        tables.metrics.upsert_metrics(tumbling_metrics(rows))
+
+    def contents():
+        trades = locations.read_trades(spark, f"{tmp_path}/trades")
+        metrics = locations.read_metrics(spark, f"{tmp_path}/stock_metrics")
+        return values(trades, *trades.columns), values(metrics, *metrics.columns)
+
+    deliver(1)
+    deliver(2)
+    before = contents()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="differ from the table"):
+        patch.setattr("tickloom.sources.tables._checksum", lambda rows: object())
+        store.compact_store(spark, str(tmp_path))
+    assert contents() == before
+    trades, ids, metrics = (part[1:] for part in store.compact_store(spark, str(tmp_path)))
+    assert trades == ids == (3, 3, 1, 3) and metrics == (3, 3, 2, 2)
+    assert all(part[1:3] == part[3:] for part in store.compact_store(spark, str(tmp_path)))
+    assert contents() == before
+
+    deliver(3)
+    for _ in range(2):
+        assert values(tables.trades.read(), "trade_id") == ["old", "t1", "t2", "t3"]
+        assert values(tables.metrics.read(), "avg_price") == [3, 100]
+        store.compact_store(spark, str(tmp_path))
 
 
 def test_loading_a_new_store_from_an_old_one_drops_replaced_revisions(spark, tmp_path):

@@ -16,10 +16,12 @@ from tests.support import (
     frame,
     message,
     random_trades,
+    session_settings,
     stump_model,
     trade,
     values,
 )
+from tickloom.jobs.ingest import replay_history
 from tickloom.operators import detection, listings, metrics, summaries
 from tickloom.operators.features import trade_features
 from tickloom.operators.filters import filter_complete
@@ -36,10 +38,12 @@ from tickloom.schemas import (
 from tickloom.sources.stores import CommitLog, ModelStore
 from tickloom.sources.tables import MetricsTable, TradeTable, quarantine_table
 from tickloom.sources.topics import NEWEST, FolderTopic
-from tickloom.streaming import alerts, dashboard, detector, ingest, runner, windows
+from tickloom.streaming import alerts, dashboard, detector, ingest, order, runner, windows
 from tickloom.streaming.fan_out import FanOut
+from tickloom.streaming.order import ArrivalSorter, OrderWatch
 from tickloom.streaming.runner import await_all
-from tickloom.streaming.throughput import throughput_report
+from tickloom.streaming.state import FinishedWindows, compact_state
+from tickloom.streaming.throughput import measuring
 
 
 class Rig:
@@ -61,10 +65,10 @@ class Rig:
         for number, rows in enumerate(deliveries):
             stream = self.publish(rows, schema).subscribe(self.spark, self.checkpoint)
             if number == crash_in:
-                self._crash(job, stream)
+                self.crash(job, stream)
             await_all(job(stream))
 
-    def _crash(self, job, stream):
+    def crash(self, job, stream):
         """Fail a micro-batch after all its writes, so that the next start replays it."""
 
         def failing(stream, handle, *arguments):
@@ -75,7 +79,7 @@ class Rig:
             return runner.for_each_delivery(stream, handle_and_fail, *arguments)
 
         with self._monkeypatch.context() as patch:
-            for module in (alerts, dashboard, detector, ingest, windows):
+            for module in (alerts, dashboard, detector, ingest, order, windows):
                 patch.setattr(module, "for_each_delivery", failing)
             with pytest.raises(StreamingQueryException, match="simulated crash"):
                 await_all(job(stream))
@@ -140,16 +144,95 @@ def test_open_windows_are_in_the_table_and_grow_across_a_restart(rig):
     assert values(rig.metrics(), "window_start", "trade_count") == [(at(0), 1), (at(60), 2)]
 
 
-def test_arrival_order_metrics_do_not_depend_on_deliveries(rig, whole_feed, many_slices):
+def test_trades_from_before_1970_get_their_windows(rig):
+    times = [datetime(1, 1, 2, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC)]
+    old = [feed_row(number, 0, trade_ts=time, volume=60_000) for number, time in enumerate(times)]
+    feed = rig.publish([*old, feed_row(9, 0)]).subscribe(rig.spark, rig.checkpoint)
+    await_all(
+        windows.stream_sliding_metrics(feed, rig.target, rig.checkpoint, 21, 7),
+        alerts.stream_alerts_with_metrics(feed, rig.side, f"{rig.checkpoint}/alerts"),
+    )
+    assert_same_table(rig.metrics(), metrics.sliding_metrics(frame(rig.spark, old), 21, 7))
+    assert values(alerts.enriched_alerts_table(rig.spark, rig.side).read(), "trade_ts") == times
+
+
+def of_partition(partition, first, end):
+    return [row for row in FEED[first:end] if row["partition_id"] == partition]
+
+
+# Partition 0 ends up idle, 1 lags behind, and 2 appears late.
+UNEVEN_DELIVERIES = [
+    of_partition(0, 0, 240) + of_partition(1, 0, 60),
+    of_partition(1, 60, 150) + of_partition(2, 0, 200),
+    of_partition(1, 150, 240) + of_partition(2, 200, 240),
+]
+
+
+@pytest.mark.parametrize("deliveries", [DELIVERIES, UNEVEN_DELIVERIES], ids=["in step", "uneven"])
+def test_arrival_order_metrics_do_not_depend_on_deliveries(rig, whole_feed, many_slices, deliveries):
     def job(feed):
         return windows.stream_arrival_order_metrics(feed, rig.target, rig.side, rig.checkpoint)
 
-    rig.run(job, DELIVERIES, crash_in=1)
+    rig.run(job, deliveries, crash_in=1)
     expected = metrics.arrival_order_metrics(whole_feed)
     assert_same_table(rig.metrics(), expected)
-    slowest_clock = min(values(whole_feed.groupBy("partition_id").agg(F.max("trade_ts").alias("clock")), "clock"))
-    finished = metrics.window_totals(expected).where(F.col("window_end") <= F.lit(slowest_clock))
-    assert_same_table(windows.finished_windows_table(rig.spark, rig.side).read(), finished)
+    finished = metrics.window_totals(expected).where(F.col("window_end") <= F.lit(max(values(whole_feed, "trade_ts"))))
+    assert_same_table(FinishedWindows(rig.spark, rig.side).read(), finished)
+
+
+def test_rows_that_a_lagging_partition_brings_out_of_order_are_counted(rig, caplog):
+    deliveries = [[feed_row(5, 0)], [feed_row(3, 0, partition=1), feed_row(4, 0, partition=1), feed_row(6, 0)]]
+    rig.run(lambda feed: detector.stream_trade_features(feed, rig.target, rig.checkpoint), deliveries, crash_in=1)
+    assert OrderWatch(rig.spark, rig.checkpoint).out_of_order() == 2
+    assert "2 rows of delivery 1" in caplog.text
+
+
+def test_features_behind_the_sorter_do_not_depend_on_uneven_partitions(rig, whole_feed):
+    in_order = FolderTopic(rig.side, FEED_SCHEMA)
+    sorter = ArrivalSorter(rig.spark, in_order, f"{rig.checkpoint}/sorter", max_lag_seconds=100)
+    deliveries = [
+        of_partition(0, 0, 100) + of_partition(1, 0, 60),
+        of_partition(0, 100, 200) + of_partition(1, 60, 120) + of_partition(2, 0, 150),
+        of_partition(0, 200, 240) + of_partition(1, 120, 240) + of_partition(2, 150, 240),
+    ]
+
+    def compute_features():
+        await_all(detector.stream_trade_features(in_order.subscribe(rig.spark, ""), rig.target, rig.checkpoint))
+        return detector.features_table(rig.spark, rig.target).read().drop("arrived_at")
+
+    rig.run(sorter.start, deliveries[:2], crash_in=1)
+    assert not compute_features().isEmpty()
+    rig.run(sorter.start, deliveries[2:])
+    sorter.drain()
+    rig.run(sorter.start, [[]])
+    sorter.drain()
+    expected = trade_features(whole_feed, ARRIVAL_ORDER).select("partition_id", "msg_offset", "symbol", "features.*")
+    assert_same_table(compute_features(), expected)
+    assert OrderWatch(rig.spark, rig.checkpoint).out_of_order() == 0
+
+
+def test_a_job_replays_its_last_delivery_after_its_state_was_compacted(rig, whole_feed):
+    def job(feed):
+        return windows.stream_unique_trade_metrics(feed, rig.target, rig.checkpoint)
+
+    rig.run(job, [FEED[:60], FEED[60:115]])
+    rig.crash(job, rig.publish(FEED[115:120]).subscribe(rig.spark, rig.checkpoint))
+    ledger, ids = compact_state(rig.spark, rig.checkpoint)
+    assert ledger.rows_after < ledger.rows_before and ledger.files_after == ids.files_after == 1
+    rig.run(job, [FEED[120:]])
+    assert_same_table(rig.metrics(), metrics.tumbling_metrics(first_arrivals(whole_feed)))
+
+
+def test_on_a_replayed_history_every_trade_counts_in_its_own_minute(rig, many_slices):
+    trades = frame(rig.spark, random_trades(300)).repartition(4)
+    replayed = replay_history(trades, rig.source, partitions=3)
+    assert replayed.count() == 300 and len(set(values(replayed, "symbol", "partition_id"))) == 4
+    feed = decode_trades(FolderTopic(rig.source).subscribe(rig.spark, rig.checkpoint))
+    assert "Repartition" not in feed._jdf.queryExecution().analyzed().toString()
+    await_all(windows.stream_arrival_order_metrics(feed, rig.target, rig.side, rig.checkpoint))
+    assert_same_table(rig.metrics(), metrics.tumbling_metrics(trades))
+    with pytest.raises(RuntimeError, match="follow a later trade"):
+        replay_history(trades, rig.source, partitions=3)
 
 
 def test_unique_metrics_count_each_id_once_across_deliveries(rig, whole_feed):
@@ -297,11 +380,25 @@ def test_the_fan_out_leaves_nothing_running_when_a_job_cannot_start(rig):
 
 def test_the_throughput_report_counts_each_row_once(rig):
     feed = rig.publish(FEED).subscribe(rig.spark, rig.checkpoint)
-    jobs = {
-        "windows": windows.stream_tumbling_metrics(feed, rig.target, rig.checkpoint),
-        "alerts": alerts.stream_high_volume_alerts(feed, rig.side, f"{rig.checkpoint}/alerts"),
-    }
-    await_all(*jobs.values())
-    report = throughput_report(rig.spark, jobs)
+    with measuring(rig.spark) as meter:
+        jobs = {
+            "windows": windows.stream_tumbling_metrics(feed, rig.target, rig.checkpoint),
+            "alerts": alerts.stream_high_volume_alerts(feed, rig.side, f"{rig.checkpoint}/alerts"),
+        }
+        await_all(*jobs.values())
+        report = meter.report(rig.spark, jobs)
     measured = [F.col("trades_per_second") > 0, F.col("write_delay_seconds") > 0]
     assert values(report, "job", "input_rows", *measured) == [("alerts", 240, True, None), ("windows", 240, True, True)]
+
+
+def test_the_throughput_report_covers_batches_that_spark_has_forgotten(rig):
+    feed = rig.publish(FEED[:10]).subscribe(rig.spark, rig.checkpoint)
+    short_memory = session_settings(rig.spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"})
+    with short_memory, measuring(rig.spark) as meter:
+        job = alerts.stream_high_volume_alerts(feed, rig.side, rig.checkpoint, interval="0 seconds")
+        with runner.stopping(job):
+            for _ in range(5):
+                rig.publish(FEED[:10])
+                job.processAllAvailable()
+        [(batches, rows)] = values(meter.report(rig.spark, {"alerts": job}), "batches", "input_rows")
+    assert batches >= 5 and rows == 60

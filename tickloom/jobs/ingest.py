@@ -1,18 +1,42 @@
-"""Getting trades onto the topic, and from a backlog of messages into the trade table."""
+"""Getting trades onto the topic, and from messages or unvalidated rows into the trade table."""
 
-from pyspark.sql import DataFrame
+import logging
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import as_utc
+from tickloom.operators.constraints import first_null_column
 from tickloom.operators.decoding import validate_trades
-from tickloom.operators.messages import accepted, encode_trades, refused, without_redeliveries
-from tickloom.session import cached
+from tickloom.operators.joins import shuffled, sized
+from tickloom.operators.messages import accepted, encode_trades, parse_published, refused, without_redeliveries
+from tickloom.operators.topic_audits import message_order
+from tickloom.schemas import ADDRESS, FEED_SCHEMA
+from tickloom.session import cached, materialize
 from tickloom.sources.locations import TradeSink, open_topic
-from tickloom.sources.tables import DatedTable
+from tickloom.sources.tables import DatedTable, TradeTable
+
+log = logging.getLogger(__name__)
+
+
+def publish_trades(trades: DataFrame, target: str, partitions: int | None = None) -> None:
+    """Publish every trade to the topic at ``target`` as JSON, keyed by symbol, in order of time and then id."""
+    topic = open_topic(target, partitions)
+    topic.publish(encode_trades(topic.in_sending_order(trades)))
+
 
+def replay_history(trades: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
+    """Publish ``trades`` to a new topic, and fail unless each of its partitions reads back in time order.
 
-def publish_trades(trades: DataFrame, target: str) -> None:
-    """Publish every trade to the topic at ``target`` as JSON, keyed by symbol."""
-    open_topic(target).publish(encode_trades(trades))
+    On such a topic the arrival-order job counts every trade in its own minute. Returns the messages as read back.
+    """
+    publish_trades(trades, target, partitions)
+    sent = parse_published(open_topic(target).read(trades.sparkSession), ADDRESS)
+    ordered = materialize(message_order(materialize(sent.select(*ADDRESS, "trade_id", "trade_ts", "symbol"))))
+    if misplaced := ordered.where(~F.col("is_in_order")).count():
+        raise RuntimeError(f"{misplaced} messages of {target} follow a later trade. Did the topic hold messages before?")
+    return ordered.drop("is_in_order")
 
 
 def quarantine_refused(validated: DataFrame, quarantine: DatedTable) -> None:
@@ -20,9 +44,54 @@ def quarantine_refused(validated: DataFrame, quarantine: DatedTable) -> None:
     quarantine.append_new(without_redeliveries(refused(validated)))
 
 
+def validated_messages(messages: DataFrame) -> AbstractContextManager[DataFrame]:
+    """``messages`` decoded once for the length of a block. Only refused ones keep their payload."""
+    refused_payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
+    return cached(validate_trades(messages).withColumn("payload", refused_payload))
+
+
+def store_validated(validated: DataFrame, trades: TradeSink, quarantine: DatedTable) -> None:
+    quarantine_refused(validated, quarantine)
+    trades.append_trades(accepted(validated))
+
+
 def ingest_messages(messages: DataFrame, trades: TradeSink, quarantine: DatedTable) -> None:
     """Store each new trade among ``messages`` and quarantine the invalid ones. Doing so twice adds nothing."""
-    refused_payload = F.when(F.col("reject_reason").isNotNull(), F.col("payload"))
-    with cached(validate_trades(messages).withColumn("payload", refused_payload)) as validated:
-        quarantine_refused(validated, quarantine)
-        trades.append_trades(accepted(validated))
+    with validated_messages(messages) as validated:
+        store_validated(validated, trades, quarantine)
+
+
+def refusals_table(spark: SparkSession, location: str) -> DatedTable:
+    """The typed rows that the trade table refused, with the ``null_column`` at fault."""
+    return DatedTable(spark, location, f"{FEED_SCHEMA}, null_column string", "arrived_at", ADDRESS)
+
+
+def load_typed_trades(feed: DataFrame, trades: TradeTable, refusals: DatedTable) -> DataFrame:
+    """Offer unvalidated rows to the trade table, and account for each one.
+
+    Its ``outcome`` is ``refused`` if a required column is null, ``inserted`` if it is the first arrival of a new id,
+    and else ``ignored``. Beside it stand the time, price and label that the table now holds under its id. Refused
+    rows are kept in ``refusals``, stop nothing and block no other row. A second load adds nothing.
+    """
+    offered, is_refused = feed.withColumn("null_column", first_null_column()), F.col("null_column").isNotNull()
+    started = as_utc(None)
+    trades.create()
+    refusals.append_new(offered.where(is_refused))
+    trades.append_trades(offered.where(~is_refused))
+    row_count, refused_count = offered.agg(F.count("*"), F.count("null_column")).first()
+    log.info("The trade table refused %d of %d rows.", refused_count, row_count)
+
+    stored = trades.read().join(sized(feed.select("trade_id").distinct(), row_count), "trade_id", "left_semi")
+    stored = stored.select(
+        "trade_id",
+        F.when(F.col("created_at") >= F.lit(started), F.struct(*ADDRESS)).alias("inserted_from"),
+        F.col("trade_ts").alias("stored_ts"),
+        F.col("price").alias("stored_price"),
+        F.col("is_anomaly").alias("stored_label"),
+    )
+    outcome = F.when(is_refused, "refused").when(F.col("inserted_from") == F.struct(*ADDRESS), "inserted")
+    # Both sides are shuffled afresh for this join alone, so Spark can split the partition of a much repeated id.
+    return offered.join(shuffled(materialize(stored)), "trade_id", "left").select(
+        *[*ADDRESS, "trade_id", outcome.otherwise("ignored").alias("outcome")],
+        *["null_column", "stored_ts", "stored_price", "stored_label"],
+    )

@@ -1,4 +1,4 @@
-"""Setting up, checking and repairing the trade and metrics tables."""
+"""Setting up, checking, repairing and compacting the trade and metrics tables."""
 
 import logging
 from collections.abc import Sequence
@@ -14,8 +14,10 @@ from tickloom.operators.ordered import first_per_key
 from tickloom.operators.trade_audits import trade_counts
 from tickloom.schemas import METRIC_FIELDS, METRIC_KEY
 from tickloom.session import materialize
+from tickloom.sources import files
 from tickloom.sources.locations import read_trades
-from tickloom.sources.tables import MetricsTable, TradeTable
+from tickloom.sources.tables import MetricsTable, TradeTable, quarantine_table
+from tickloom.streaming.state import compact_state
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,24 @@ class TradeStore:
         metrics = self.metrics.read().withColumnRenamed("window_start", "time")
         return _daily_contents(trades, "trades").union(_daily_contents(metrics, "stock_metrics"))
 
+    def symbol_contents(self) -> DataFrame:
+        """Row counts and sums per table, day and symbol."""
+        trades = self.trades.read().selectExpr("'trades'", "trade_ts", "symbol", "1", "volume", "total_value", "price")
+        measures = ["trade_count", "total_volume", "total_value", "avg_price"]
+        metrics = self.metrics.read().selectExpr("'stock_metrics' AS table_name", "window_start", "symbol", *measures)
+        groups = metrics.union(trades).groupBy("table_name", utc_date("window_start").alias("data_day"), "symbol")
+        return groups.agg(
+            F.count("*").alias("row_count"),
+            F.sum("trade_count").alias("trade_count"),
+            F.sum("total_volume").alias("total_volume"),
+            F.sum("total_value").cast("decimal(30,2)").alias("total_value"),
+            F.sum("avg_price").cast("decimal(30,2)").alias("price_sum"),
+        )
+
+
+def open_store(spark: SparkSession, location: str) -> TradeStore:
+    return TradeStore(TradeTable(spark, f"{location}/trades"), MetricsTable(spark, f"{location}/stock_metrics"))
+
 
 def create_trade_store(
     spark: SparkSession, location: str, trades: DataFrame | None = None, metrics: DataFrame | None = None
@@ -40,18 +60,43 @@ def create_trade_store(
     A key is loaded once, from its row with the lowest serial number, and only if it is missing. So this is
     safe to run again.
     """
-    store = TradeStore(TradeTable(spark, f"{location}/trades"), MetricsTable(spark, f"{location}/stock_metrics"))
-    for table, history, key in [(store.trades, trades, ["trade_id"]), (store.metrics, metrics, METRIC_KEY)]:
+    store = open_store(spark, location)
+    for table, history in [(store.trades, trades), (store.metrics, metrics)]:
         table.create()
         if history is not None:
-            table.load_history(_once_per_key(history, key))
+            _load_missing(table, history)
     return store
 
 
-def _once_per_key(history: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Repeats are rare, so only the keys are shuffled to look for them. A clean history keeps its order in time."""
-    is_clean = history.groupBy(*key).count().where(F.col("count") > 1).isEmpty()
-    return history if is_clean else first_per_key(history, key, ["row_id"])
+def _load_missing(table: TradeTable | MetricsTable, history: DataFrame) -> None:
+    """One pass over the keys alone tells whether any is missing, and whether any of those is repeated.
+
+    Whole rows are shuffled only if need be, so a clean history keeps its order in time.
+    """
+    stored = table.keys()
+    key = stored.columns
+    both = history.select(*key, F.lit(True).alias("is_offered")).union(stored.withColumn("is_offered", F.lit(False)))
+    missing = both.groupBy(key).agg(F.when(F.every("is_offered"), F.count("*")).alias("offers"))
+    if most_offers := missing.agg(F.max("offers")).first()[0]:
+        table.load_history(history if most_offers == 1 else first_per_key(history, key, ["row_id"]))
+
+
+def compact_store(spark: SparkSession, location: str, checkpoints: Sequence[str] = ()) -> list[files.Compaction]:
+    """Merge the small files of a store's tables, drop replaced rows, and fold the saved state of its stopped jobs.
+
+    The jobs are those with their progress under ``<location>/checkpoints``, and those of further ``checkpoints``.
+    Every table reads the same afterwards, which is verified, and the jobs carry on where they stopped. It is safe to
+    interrupt and to repeat. Returns and logs the files and physical rows of each part, before and after.
+    """
+    store, quarantine = open_store(spark, location), quarantine_table(spark, f"{location}/quarantine")
+    parts = [*store.trades.compact(), store.metrics.compact(), quarantine.compact()]
+    own_checkpoints = [f"{location}/{job}" for job in files.matching(spark, location, "checkpoints/*")]
+    for checkpoint in [*own_checkpoints, *checkpoints]:
+        parts += compact_state(spark, checkpoint)
+    parts = [part for part in parts if part.files_before]
+    for part in parts:
+        log.info("Compacted %s from %d files with %d rows to %d files with %d rows.", *part)
+    return parts
 
 
 def _daily_contents(rows: DataFrame, table_name: str) -> DataFrame:

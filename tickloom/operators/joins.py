@@ -81,16 +81,16 @@ def _lanes_of_hot_keys(sizes: DataFrame, key: Sequence[str]) -> DataFrame:
     return sizes.select(*key, lanes.alias("_lanes")).where(F.col("_lanes") > 1).distinct()
 
 
-def without_known(arrivals: DataFrame, known: DataFrame, key: str) -> DataFrame:
+def without_known(
+    arrivals: DataFrame, known: DataFrame, key: str | list[str], row_count: int | None = None
+) -> DataFrame:
     """The ``arrivals`` whose key is not among the ``known`` ones, which may be vastly more.
 
-    The arrivals' key range is pushed into the scan of the known keys. A small delivery is then matched
-    against that scan by broadcast, so the history is never shuffled for it. ``arrivals`` is read more
-    than once and should be cached.
+    A small delivery is matched against the scan of the known keys by broadcast, so they are never shuffled for it.
+    ``arrivals`` is read more than once and should be cached. They are counted unless ``row_count`` is given.
     """
-    count, lowest, highest = arrivals.agg(F.count("*"), F.min(key), F.max(key)).first()
-    candidates = known.select(key).where(F.col(key).between(F.lit(lowest), F.lit(highest)))
-    if count > max_broadcast_rows(arrivals.sparkSession):
-        return arrivals.join(shuffled(candidates), key, "left_anti")
-    repeats = candidates.join(F.broadcast(arrivals.select(key)), key, "left_semi").distinct()
+    row_count, known = arrivals.count() if row_count is None else row_count, known.select(key)
+    if row_count > max_broadcast_rows(arrivals.sparkSession):
+        return arrivals.join(shuffled(known), key, "left_anti")
+    repeats = known.join(F.broadcast(arrivals.select(key)), key, "left_semi").distinct()
     return arrivals.join(F.broadcast(repeats), key, "left_anti")

@@ -1,5 +1,7 @@
 """Between topic messages and trades: encoding, sorting out valid messages, and removing repeats."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,16 +28,21 @@ def with_total_value(trades: DataFrame) -> DataFrame:
     return trades.withColumn("total_value", notional_value())
 
 
+def message_key() -> Column:
+    """A trade's symbol. An empty symbol is no key."""
+    return F.nullif(F.col("symbol"), F.lit(""))
+
+
 def encode_trades(trades: DataFrame) -> DataFrame:
-    """One JSON message per trade, keyed by symbol, with a freshly computed total. An empty symbol is no key."""
+    """One JSON message per trade, keyed by symbol, with a freshly computed total."""
     outgoing = with_total_value(trades).withColumnRenamed("trade_ts", "timestamp")
-    return outgoing.select(F.nullif(F.col("symbol"), F.lit("")).alias("msg_key"), json_payload(*MESSAGE_FIELDS))
+    return outgoing.select(message_key().alias("msg_key"), json_payload(*MESSAGE_FIELDS))
 
 
-def parse_published(messages: DataFrame) -> DataFrame:
+def parse_published(messages: DataFrame, kept: Sequence[str] = ("msg_key", "payload")) -> DataFrame:
     """Messages from :func:`encode_trades` beside their fields, without the limits of the trade table."""
     trade = F.from_json("payload", _PUBLISHED_TRADE_SCHEMA, JSON_OPTIONS)
-    return messages.select("msg_key", "payload", F.inline(F.array(trade))).withColumnRenamed("timestamp", "trade_ts")
+    return messages.select(*kept, F.inline(F.array(trade))).withColumnRenamed("timestamp", "trade_ts")
 
 
 def accepted(validated: DataFrame) -> DataFrame:

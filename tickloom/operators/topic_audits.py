@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.times import MINUTE, floor_time
 from tickloom.operators.joins import lookup_join, shuffled
 from tickloom.operators.messages import first_arrivals
-from tickloom.operators.ordered import running_count, running_sum, with_running
-from tickloom.schemas import ADDRESS, ARRIVAL_ORDER, TRADE_FIELDS
+from tickloom.operators.ordered import running_count, running_max, running_sum, with_row_number, with_running
+from tickloom.schemas import ADDRESS, ARRIVAL_ORDER, TIME_ORDER, TRADE_FIELDS
 from tickloom.session import materialize
 
 PROGRESS_INTERVAL = 100
@@ -104,3 +105,17 @@ def topic_store_reconciliation(sent: DataFrame, stored: DataFrame) -> DataFrame:
     return both.select(
         "trade_id", *ADDRESS, status.alias("status"), F.when(status == "differs", differing).alias("differing_columns")
     )
+
+
+def message_order(sent: DataFrame) -> DataFrame:
+    """Add each published trade's ``message_no`` in its symbol and the ``open_window_start`` of its partition.
+
+    ``is_in_order`` tells that no later trade precedes it there. ``sent`` is read more than once.
+    """
+    numbered = materialize(with_row_number(sent, "message_no", ["msg_offset"], ["symbol"]))
+    position = F.struct(*TIME_ORDER)
+    return with_running(numbered, ["msg_offset"], ["partition_id"], latest=running_max(position)).select(
+        *numbered.columns,
+        floor_time("latest.trade_ts", MINUTE).alias("open_window_start"),
+        (F.col("latest") == position).alias("is_in_order"),
+    )

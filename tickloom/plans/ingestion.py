@@ -1,6 +1,6 @@
 """Queries about publishing, decoding and storing trades, and about the health of topic and table."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +16,13 @@ from tickloom.sources.tables import TradeTable, quarantine_table
 from tickloom.sources.topics import FolderTopic
 from tickloom.streaming import ingest as streaming
 from tickloom.streaming.fan_out import FanOut
-from tickloom.streaming.replay import replay_joining_at
+from tickloom.streaming.replay import replay_joining_at, split_by_arrival
 from tickloom.streaming.runner import await_all
 
 INGEST_GROUP = "store"
 SUBSCRIBED_AT = datetime(2025, 2, 13, tzinfo=UTC)
+DELIVERY_STARTS = tuple(SUBSCRIBED_AT + timedelta(minutes=minutes) for minutes in (-15, 0, 15))
+REPLAY_PARTITIONS = 12
 
 
 def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +32,11 @@ def publish_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.parse_published(FolderTopic(topic).read(spark))
 
 
+def replay_trade_history(spark: SparkSession, data_dir: str, partitions: int = REPLAY_PARTITIONS) -> DataFrame:
+    """The stored trades, replayed in time order onto a partitioned topic and read back with their places."""
+    return ingest.replay_history(Dataset(spark, data_dir).trades(), f"{new_workspace(spark)}/topic", partitions)
+
+
 def decode_trade_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message as a typed trade with its place in the topic."""
     return messages.without_redeliveries(messages.decode_trades(Dataset(spark, data_dir).read("trade_messages")))
@@ -64,6 +71,27 @@ def create_trade_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.create_trade_store(*arguments).contents()
 
 
+def enforce_trade_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a copy of the trade table does with each row of the unvalidated feed: insert, ignore or refuse it."""
+    data, workspace = Dataset(spark, data_dir), new_workspace(spark)
+    trades, refusals = TradeTable(spark, f"{workspace}/trades"), ingest.refusals_table(spark, f"{workspace}/refused")
+    trades.load_history(data.read("trades"))
+    return ingest.load_typed_trades(data.read("trade_feed"), trades, refusals)
+
+
+def compact_trade_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of both tables after four deliveries of the messages, compacted after the third and the fourth."""
+    data, workspace = Dataset(spark, data_dir), new_workspace(spark)
+    tables = store.create_trade_store(spark, workspace, data.read("trades"), data.read("stock_metrics"))
+    topic = FolderTopic(f"{workspace}/topic")
+    for number, delivery in enumerate(split_by_arrival(data.read("trade_messages"), DELIVERY_STARTS), 1):
+        topic.record(delivery)
+        FanOut(workspace).run(topic.subscribe(spark, workspace), ["ingest", "metrics"])
+        if number >= 3:
+            store.compact_store(spark, workspace)
+    return tables.symbol_contents()
+
+
 def trade_data_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades per symbol and in total. Whether the check passed is logged."""
     return store.check_trade_data(spark, Dataset(spark, data_dir).location("trades")).counts
@@ -104,7 +132,7 @@ def topic_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new trade table, filled from the stream of messages."""
     workspace = new_workspace(spark)
-    source, target = Dataset(spark, data_dir).stream("trade_messages"), f"{workspace}/trades"
+    source, target = Dataset(spark, data_dir).message_stream(), f"{workspace}/trades"
     await_all(streaming.stream_ingest(source, target, f"{workspace}/quarantine", f"{workspace}/checkpoint"))
     return TradeTable(spark, target).read().select(*TRADE_FIELDS)
 
@@ -112,7 +140,7 @@ def stream_ingest_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest counters at the end of the stream."""
     workspace = new_workspace(spark)
-    source, target = Dataset(spark, data_dir).stream("trade_messages"), f"{workspace}/counters"
+    source, target = Dataset(spark, data_dir).message_stream(), f"{workspace}/counters"
     await_all(streaming.stream_ingest_counters(source, target, f"{workspace}/checkpoint"))
     return streaming.read_ingest_counters(spark, target)
 
@@ -145,5 +173,5 @@ def live_topic_tail(spark: SparkSession, data_dir: str, subscribed_at: datetime
 def stream_topic_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """What ingestion, minute metrics and volume alerts each made of the same topic, per symbol."""
     jobs = FanOut(new_workspace(spark))
-    jobs.run(Dataset(spark, data_dir).stream("trade_messages"))
+    jobs.run(Dataset(spark, data_dir).message_stream())
     return jobs.summary(spark)

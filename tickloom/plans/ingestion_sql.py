@@ -8,6 +8,7 @@ from tickloom.plans.shared_sql import (
     VALID_MESSAGES,
     VALIDATED_MESSAGES,
     first_arrivals,
+    rounded_mean,
     utc_day,
 )
 
@@ -111,3 +112,33 @@ SELECT symbol, count(*) FILTER (is_first) AS stored_trades,
 FROM (SELECT *, row_number() OVER (PARTITION BY trade_id ORDER BY {ARRIVAL_ORDER}) = 1 AS is_first
       FROM {VALID_MESSAGES})
 GROUP BY symbol"""
+
+_NULL_COLUMN = " ".join(f"WHEN {name} IS NULL THEN '{name}'" for name in TRADE_FIELDS.split(", ")[:-1])
+
+ENFORCE_TRADE_CONSTRAINTS = f"""
+WITH offered AS (SELECT *, CASE {_NULL_COLUMN} END AS null_column FROM trade_feed),
+     added AS (SELECT * FROM {first_arrivals("(SELECT * FROM offered WHERE null_column IS NULL)")}
+               ANTI JOIN trades USING (trade_id)),
+     stored AS (SELECT {TRADE_FIELDS} FROM trades UNION ALL SELECT {TRADE_FIELDS} FROM added)
+SELECT partition_id, msg_offset, o.trade_id,
+       CASE WHEN o.null_column IS NOT NULL THEN 'refused' WHEN a.trade_id IS NULL THEN 'ignored' ELSE 'inserted'
+       END AS outcome, o.null_column, s.trade_ts AS stored_ts, s.price AS stored_price, s.is_anomaly AS stored_label
+FROM offered o LEFT JOIN added a USING (partition_id, msg_offset) LEFT JOIN stored s ON s.trade_id = o.trade_id"""
+
+COMPACT_TRADE_STORE = f"""
+WITH fresh AS (
+    SELECT time_bucket(INTERVAL 1 MINUTE, trade_ts) AS window_start, symbol, count(*) AS trade_count,
+           sum(volume) AS total_volume, sum(total_value) AS total_value,
+           {rounded_mean("sum(price)", "count(*)")} AS avg_price
+    FROM {VALID_MESSAGES} GROUP BY 1, 2
+), untouched AS (
+    SELECT window_start, symbol, trade_count, total_volume, total_value, avg_price FROM stock_metrics
+    ANTI JOIN (SELECT *, window_start + INTERVAL 1 MINUTE AS window_end FROM fresh)
+    USING (window_start, window_end, symbol)
+)
+SELECT table_name, {utc_day("window_start")} AS data_day, symbol, count(*) AS row_count,
+       sum(trade_count)::BIGINT AS trade_count, sum(total_volume)::BIGINT AS total_volume,
+       sum(total_value)::DECIMAL(30,2) AS total_value, sum(avg_price)::DECIMAL(30,2) AS price_sum
+FROM (SELECT 'stock_metrics' AS table_name, * FROM (FROM fresh UNION ALL FROM untouched)
+      UNION ALL SELECT 'trades', trade_ts, symbol, 1, volume, total_value, price FROM {MERGED_HISTORY})
+GROUP BY 1, 2, 3"""

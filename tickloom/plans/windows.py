@@ -18,7 +18,7 @@ from tickloom.streaming import windows
 from tickloom.streaming.ingest import stream_ingest
 from tickloom.streaming.replay import replay_with_stops
 from tickloom.streaming.runner import await_all
-from tickloom.streaming.throughput import throughput_report
+from tickloom.streaming.throughput import measuring
 
 STOPPED_AT = datetime(2025, 2, 14, 0, 0, 3, tzinfo=UTC)
 
@@ -132,7 +132,7 @@ def stream_arrival_order_metrics(spark: SparkSession, data_dir: str) -> DataFram
     def job(feed: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
         return windows.stream_arrival_order_metrics(feed, target, f"{target}_finished", checkpoint)
 
-    return _table_after(job, decode_trades(data.stream("trade_messages")), data.read("stock_metrics"))
+    return _table_after(job, decode_trades(data.message_stream()), data.read("stock_metrics"))
 
 
 def stream_tumbling_restart(spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT) -> DataFrame:
@@ -141,6 +141,12 @@ def stream_tumbling_restart(spark: SparkSession, data_dir: str, stopped_at: date
     return _table_after_restart(windows.stream_tumbling_metrics, recording, stopped_at)
 
 
+def stream_sliding_restart(spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT) -> DataFrame:
+    """The closed five-minute windows across a stop, after which a late trade counts only in those still open."""
+    recording = Dataset(spark, data_dir).read("trade_feed")
+    return _table_after_restart(windows.stream_sliding_metrics, recording, stopped_at)
+
+
 def stream_live_metrics(spark: SparkSession, data_dir: str, stopped_at: datetime = STOPPED_AT) -> DataFrame:
     """All minutes of the feed, open ones included, when the live job is stopped and started again midway."""
     recording = Dataset(spark, data_dir).read("trade_feed")
@@ -150,12 +156,10 @@ def stream_live_metrics(spark: SparkSession, data_dir: str, stopped_at: datetime
 def stream_throughput_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate and write delay that ingestion and the event-time job reach on this dataset, one after the other."""
     data, workspace = Dataset(spark, data_dir), new_workspace(spark)
-    ingest = stream_ingest(
-        data.stream("trade_messages"), f"{workspace}/trades", f"{workspace}/quarantine", f"{workspace}/ingest"
-    )
-    await_all(ingest)
-    tumbling = windows.stream_tumbling_metrics(
-        data.stream("trade_feed"), f"{workspace}/stock_metrics", f"{workspace}/tumbling"
-    )
-    await_all(tumbling)
-    return throughput_report(spark, {"ingest": ingest, "tumbling_metrics": tumbling})
+    messages, feed = data.message_stream(), data.stream("trade_feed")
+    with measuring(spark) as meter:
+        ingest = stream_ingest(messages, f"{workspace}/trades", f"{workspace}/quarantine", f"{workspace}/ingest")
+        await_all(ingest)
+        tumbling = windows.stream_tumbling_metrics(feed, f"{workspace}/stock_metrics", f"{workspace}/tumbling")
+        await_all(tumbling)
+        return meter.report(spark, {"ingest": ingest, "tumbling_metrics": tumbling})

@@ -122,3 +122,10 @@ WHERE {_BEFORE_STOP} OR ({_MINUTE} + INTERVAL 1 MINUTE <= (
 STREAM_TUMBLING_RESTART = _closed(_metrics(_COUNTED_ACROSS_STOP))
 
 STREAM_LIVE_METRICS = _metrics(_COUNTED_ACROSS_STOP)
+
+_SLIDING_ACROSS_STOP = f"""(
+SELECT * FROM (SELECT *, {_SLIDING_START} AS own_start FROM {COMPLETE_FEED})
+WHERE {_BEFORE_STOP} OR (own_start + INTERVAL 5 MINUTE <= (
+    SELECT max(trade_ts) - INTERVAL 5 SECOND FROM {COMPLETE_FEED} WHERE {_BEFORE_STOP})) IS NOT TRUE)"""
+
+STREAM_SLIDING_RESTART = _closed(_metrics(_SLIDING_ACROSS_STOP, "own_start", 5))

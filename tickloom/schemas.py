@@ -2,6 +2,9 @@
 
 TRADE_FIELDS = ("trade_id", "trade_ts", "symbol", "price", "volume", "trade_type", "total_value", "is_anomaly")
 
+# The trade table takes no null in these.
+REQUIRED_FIELDS = tuple(name for name in TRADE_FIELDS if name != "is_anomaly")
+
 # A trade can be aggregated or scored only if it has all of these.
 MEASURED_FIELDS = ("trade_ts", "symbol", "price", "volume", "total_value")
 

@@ -13,26 +13,28 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.constraints import with_default_label
 from tickloom.operators.messages import first_arrivals
 from tickloom.schemas import METRIC_KEY, METRIC_MEASURES
 from tickloom.session import parallelism
+from tickloom.sources.tables import Extent
 
 # The columns of the two tables with their SQL types. The first time column is the one that reads are split by.
 TRADE_COLUMNS = {
-    "trade_id": "VARCHAR(255)",
-    "timestamp": "TIMESTAMP",
-    "symbol": "VARCHAR(10)",
-    "price": "DECIMAL(10,2)",
-    "volume": "INTEGER",
-    "trade_type": "VARCHAR(10)",
-    "total_value": "DECIMAL(15,2)",
-    "is_anomaly": "BOOLEAN",
+    "trade_id": "VARCHAR(255) NOT NULL",
+    "timestamp": "TIMESTAMP NOT NULL",
+    "symbol": "VARCHAR(10) NOT NULL",
+    "price": "DECIMAL(10,2) NOT NULL",
+    "volume": "INTEGER NOT NULL",
+    "trade_type": "VARCHAR(10) NOT NULL",
+    "total_value": "DECIMAL(15,2) NOT NULL",
+    "is_anomaly": "BOOLEAN DEFAULT FALSE",
     "created_at": "TIMESTAMP",
 }
 METRIC_COLUMNS = {
-    "window_start": "TIMESTAMP",
-    "window_end": "TIMESTAMP",
-    "symbol": "VARCHAR(10)",
+    "window_start": "TIMESTAMP NOT NULL",
+    "window_end": "TIMESTAMP NOT NULL",
+    "symbol": "VARCHAR(10) NOT NULL",
     "avg_price": "DECIMAL(10,2)",
     "min_price": "DECIMAL(10,2)",
     "max_price": "DECIMAL(10,2)",
@@ -56,7 +58,7 @@ class _DatabaseTable:
         if not re.fullmatch(r"[A-Za-z]\w*", name):
             raise ValueError(f"{name!r} is not a plain table name.")
         self._spark, self._url, self._name = spark, url, name
-        self._times = [column for column, sql_type in self.columns.items() if sql_type == "TIMESTAMP"]
+        self._times = [column for column, sql_type in self.columns.items() if sql_type.startswith("TIMESTAMP")]
 
     def create(self) -> None:
         """Create the table if it is missing."""
@@ -125,7 +127,7 @@ class DatabaseTradeTable(_DatabaseTable):
         return self._read().withColumnRenamed("timestamp", "trade_ts")
 
     def append_trades(self, arrivals: DataFrame) -> None:
-        self._merge(first_arrivals(arrivals).withColumnRenamed("trade_ts", "timestamp"))
+        self._merge(with_default_label(first_arrivals(arrivals)).withColumnRenamed("trade_ts", "timestamp"))
 
 
 class DatabaseMetricsTable(_DatabaseTable):
@@ -136,7 +138,8 @@ class DatabaseMetricsTable(_DatabaseTable):
     def read(self) -> DataFrame:
         return self._read()
 
-    def upsert_metrics(self, metrics: DataFrame) -> None:
+    def upsert_metrics(self, metrics: DataFrame, extent: Extent | None = None) -> None:
+        """The database finds the rows by its own index and has no use for the ``extent``."""
         self._merge(metrics, METRIC_MEASURES)
 
 

@@ -2,11 +2,27 @@
 
 import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+class Compaction(NamedTuple):
+    """The files that a reader of ``location`` opens, and the rows in them, before and after it was compacted."""
+
+    location: str
+    files_before: int
+    rows_before: int
+    files_after: int
+    rows_after: int
+
+
+def footprint(scan: DataFrame) -> tuple[int, int]:
+    """The numbers of files and of rows in a plain scan."""
+    return len(scan.inputFiles()), scan.count()
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
@@ -30,6 +46,13 @@ def matching(spark: SparkSession, location: str, pattern: str) -> list[str]:
     return sorted("/".join(full_path.split("/")[-depth:]) for full_path in found)
 
 
+def data_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The numbers of files and of bytes in a folder."""
+    file_system, path = _resolve(spark, location)
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_parquet(spark: SparkSession, schema: str | StructType, locations: Sequence[str]) -> DataFrame:
     """The rows of all Parquet files at or below ``locations`` in the declared schema; no locations give no rows."""
     if not locations:
@@ -47,24 +70,32 @@ def stream_parquet(spark: SparkSession, schema: str, location: str) -> DataFrame
     return spark.readStream.schema(schema).parquet(f"{parent}{separator}{{{name}}}", recursiveFileLookup=True)
 
 
-def add_subfolder(rows: DataFrame, location: str) -> None:
-    """Write ``rows`` under a hidden name and then reveal them, so that a watching stream gets all files at once."""
-    name = f"delivery-{uuid.uuid4().hex}"
-    rows.write.parquet(f"{location}/_{name}")
-    file_system, hidden = _resolve(rows.sparkSession, f"{location}/_{name}")
-    _, visible = _resolve(rows.sparkSession, f"{location}/{name}")
-    if not file_system.rename(hidden, visible):
-        raise OSError(f"Could not publish {location}/{name}.")
+def add_subfolder(rows: DataFrame, location: str, name: str | None = None) -> None:
+    """Write ``rows`` under a hidden name and then reveal them, so that a watching stream gets all files at once.
+
+    Nothing happens if the given ``name`` is taken, which makes a repeat harmless.
+    """
+    draft = f"delivery-{uuid.uuid4().hex}"
+    file_system, hidden = _resolve(rows.sparkSession, f"{location}/_{draft}")
+    _, visible = _resolve(rows.sparkSession, f"{location}/{name or draft}")
+    if not file_system.exists(visible):
+        rows.write.parquet(f"{location}/_{draft}")
+        if not file_system.rename(hidden, visible):
+            raise OSError(f"Could not publish {visible}.")
 
 
 class OwnFolder:
-    """A Parquet folder that this object wrote under a new, unique name: the only kind the library ever removes."""
+    """A folder that this object made under a new, unique name: the only kind the library ever removes."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.location = f"{prefix}-{uuid.uuid4().hex[:12]}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
 
-    def __init__(self, rows: DataFrame, prefix: str, rows_per_file: int = 0):
-        location = f"{prefix}-{uuid.uuid4().hex[:12]}"
-        options = {"maxRecordsPerFile": rows_per_file, "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        rows.write.options(**options).parquet(location, "errorifexists")
-        self._file_system, self._path = _resolve(rows.sparkSession, location)
+    def write(self, rows: DataFrame, **options: int | bool) -> None:
+        """Fill the folder with Parquet files. A ``_SUCCESS`` file marks it as complete."""
+        options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = True
+        rows.write.options(**options).parquet(self.location, "append")
 
     def remove(self) -> None:
         self._file_system.delete(self._path, True)

@@ -21,8 +21,9 @@ TradeSink = TradeTable | DatabaseTradeTable
 MetricsSink = MetricsTable | DatabaseMetricsTable
 
 
-def open_topic(location: str) -> Topic:
-    return _kafka_topic(location) or FolderTopic(location)
+def open_topic(location: str, partitions: int | None = None) -> Topic:
+    """``partitions`` is for publishing to a folder. A Kafka topic has the number that it was created with."""
+    return _kafka_topic(location) or FolderTopic(location, partitions=partitions or FolderTopic.partitions)
 
 
 def open_sink(location: str) -> MessageSink:
@@ -30,10 +31,10 @@ def open_sink(location: str) -> MessageSink:
     return _kafka_topic(location) or JsonLinesFolder(location)
 
 
-def open_trade_table(spark: SparkSession, location: str, id_horizon_days: int | None = None) -> TradeSink:
-    """The trade table, created if it is missing. A database has an index on the ids and needs no horizon."""
+def open_trade_table(spark: SparkSession, location: str) -> TradeSink:
+    """The trade table, created if it is missing."""
     database = _database_table(location)
-    table = DatabaseTradeTable(spark, *database) if database else TradeTable(spark, location, id_horizon_days)
+    table = DatabaseTradeTable(spark, *database) if database else TradeTable(spark, location)
     table.create()
     return table
 
@@ -50,7 +51,8 @@ def read_trades(spark: SparkSession, location: str) -> DataFrame:
     """The trades in a database table, a trade table or any Parquet file or folder. A missing folder has none."""
     if database := _database_table(location):
         return DatabaseTradeTable(spark, *database).read().to(StructType.fromDDL(TradeTable.SCHEMA))
-    return files.read_parquet_if_present(spark, TradeTable.SCHEMA, location)
+    table = TradeTable(spark, location)
+    return table.read() if table.has_trades() else files.read_parquet_if_present(spark, TradeTable.SCHEMA, location)
 
 
 def open_history(spark: SparkSession, location: str) -> TradeTable | DataFrame:
@@ -63,6 +65,8 @@ def read_metrics(spark: SparkSession, location: str) -> DataFrame:
     """The current window metrics in a database table, a metrics table or any Parquet file or folder."""
     if database := _database_table(location):
         return DatabaseMetricsTable(spark, *database).read().to(StructType.fromDDL(STORED_METRIC_SCHEMA))
+    if (table := MetricsTable(spark, location)).has_rows():
+        return table.read()
     return current_revisions(files.read_parquet_if_present(spark, MetricsTable.SCHEMA, location))
 
 

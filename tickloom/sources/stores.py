@@ -50,18 +50,27 @@ class SummaryStore:
     def __init__(self, spark: SparkSession, location: str, keep: int | None = None):
         self._states = VersionedFolder(spark, location, f"load_no bigint, symbol string, {SUMMARY_TOTALS_SCHEMA}", keep)
 
-    def has_loads(self) -> bool:
-        return bool(self._states.versions())
+    def loads(self) -> list[int]:
+        """The numbers of the applied loads that are still kept, ascending."""
+        return list(self._states.versions())
 
     def apply_load(self, totals: DataFrame, load_no: int) -> None:
         """Merge a load's totals per symbol. Numbers must ascend; applying a load again changes nothing."""
-        applied = self._states.versions()
+        applied = self.loads()
         if load_no in applied:
             return
-        if applied and load_no < max(applied):
-            raise ValueError(f"Load {load_no} cannot follow load {max(applied)}.")
-        merged = merge_symbol_totals(self._states.latest().drop("load_no").unionByName(totals))
-        self._states.write(merged.withColumn("load_no", F.lit(load_no)), load_no)
+        if applied and load_no < applied[-1]:
+            raise ValueError(f"Load {load_no} cannot follow load {applied[-1]}.")
+        self.revise_load(totals, load_no)
+
+    def revise_load(self, totals: DataFrame, load_no: int) -> None:
+        """Apply a load afresh to the summary before it. Any later loads have to be revised as well."""
+        merged = merge_symbol_totals(self._states.latest(before=load_no).drop("load_no").unionByName(totals))
+        self._states.write(merged.withColumn("load_no", F.lit(load_no)), load_no, revise=True)
+
+    def trade_count(self, before: int | None = None) -> int:
+        """The trades in all loads, or in those before a given one."""
+        return self._states.latest(before).agg(F.sum("trade_count")).first()[0] or 0
 
     def read(self) -> DataFrame:
         """The summary after the last load."""

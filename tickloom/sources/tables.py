@@ -7,26 +7,35 @@ readers.
 
 import math
 import secrets
-from collections.abc import Sequence
-from contextlib import nullcontext
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import as_utc, utc_date
+from tickloom.operators.constraints import constrained
 from tickloom.operators.filters import filter_symbol
-from tickloom.operators.joins import can_broadcast, shuffled, without_known
+from tickloom.operators.joins import max_broadcast_rows, sized, without_known
 from tickloom.operators.messages import first_arrivals
 from tickloom.schemas import ADDRESS, HISTORY_SCHEMA, MESSAGE_SCHEMA, METRIC_KEY, METRIC_MEASURES, STORED_METRIC_SCHEMA
-from tickloom.session import cached
+from tickloom.session import cached, parallelism
 from tickloom.sources import files
+from tickloom.sources.id_index import IdIndex
 
 MIN_ROWS_PER_FILE = 10_000
+MAX_ROWS_PER_FILE = 4_000_000
+# A day is compacted if its files are smaller than this on average.
+SMALL_FILE_BYTES = 32 << 20
 
 _DAY = "day"
+# Each compaction writes whole days into a numbered folder under the first name, and marks it with the second once
+# they are verified. Later appends go below it, under the third.
+_COMPACTED, _VERIFIED, _APPENDED = "_compacted", "_verified", "_appended"
 
 
 class Extent(NamedTuple):
@@ -37,11 +46,6 @@ class Extent(NamedTuple):
     first: int | None
     last: int | None
 
-    @property
-    def files(self) -> int:
-        """The most files that the batch is worth. Small batches would otherwise leave one per task."""
-        return math.ceil(self.rows / MIN_ROWS_PER_FILE)
-
 
 class DatedTable:
     """A table partitioned by the day of ``time``. Rows with the same ``key`` must have the same ``time``."""
@@ -56,10 +60,16 @@ class DatedTable:
 
     def days(self) -> list[str]:
         """The days that hold rows, as ascending ISO dates."""
-        return [name.removeprefix(f"{_DAY}=") for name in files.matching(self._spark, self._location, f"{_DAY}=*")]
+        return sorted(self._folders())
+
+    def day_sizes(self) -> dict[str, tuple[int, int]]:
+        """The numbers of files and of bytes of each day. They change whenever its rows do."""
+        sizes = {day: [files.data_size(self._spark, path) for path in paths] for day, paths in self._folders().items()}
+        return {day: tuple(map(sum, zip(*parts))) for day, parts in sizes.items()}
 
     def read_days(self, days: Sequence[str]) -> DataFrame:
-        return files.read_parquet(self._spark, self._schema, [f"{self._location}/{_DAY}={day}" for day in days])
+        folders = self._folders()
+        return files.read_parquet(self._spark, self._schema, [path for day in days for path in folders.get(day, [])])
 
     def read(
         self, since: datetime | None = None, until: datetime | None = None, symbol: str | None = None
@@ -82,16 +92,28 @@ class DatedTable:
     def read_within(self, extent: Extent) -> DataFrame:
         """The stored rows that can share a key with a batch: those of its days and within its time span."""
         first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (extent.first, extent.last))
-        shared_days = sorted(set(extent.days) & set(self.days()))
-        return self.read_days(shared_days).where(F.col(self._time).between(first, last))
+        return self.read_days(extent.days).where(F.col(self._time).between(first, last))
 
-    def append(self, rows: DataFrame, sort_by: Sequence[str] = ("symbol",)) -> None:
-        """Add ``rows`` unchecked. Columns that they lack are null. Files are sorted, so that reads can skip pages."""
-        order = [name for name in (*sort_by, self._time) if name in self._schema.names]
-        dated = rows.to(self._schema).withColumn(_DAY, utc_date(self._time)).sortWithinPartitions(_DAY, *order)
-        # With the default attempt number, this write would also commit the task output that a killed one left.
-        writer = dated.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").partitionBy(_DAY).parquet(self._location)
+    def read_matching(self, batch: DataFrame, extent: Extent) -> DataFrame:
+        """The stored rows that do share a key with a cached batch. For a small batch, the others are not shuffled."""
+        return self.read_within(extent).join(sized(batch.select(self._key), extent.rows), self._key, "left_semi")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` unchecked. Columns that they lack are null."""
+        generations = self._generations()
+        self._write(rows, f"{generations[-1]}/{_APPENDED}" if generations else self._location)
+
+    def append_batch(self, rows: DataFrame, row_count: int) -> None:
+        """:meth:`append` up to ``row_count`` rows in few files, where each task would leave one for every day.
+
+        A batch small enough to broadcast must have been joined that way, as few tasks do its last step.
+        """
+        file_count = max(1, math.ceil(row_count / MIN_ROWS_PER_FILE))
+        if row_count <= max_broadcast_rows(self._spark):
+            self.append(rows.coalesce(file_count))
+        else:
+            tasks = max(min(file_count, parallelism(self._spark)), math.ceil(row_count / MAX_ROWS_PER_FILE))
+            self.append(rows.repartitionByRange(tasks, self._time, *self._key))
 
     def append_new(self, rows: DataFrame) -> None:
         """Add those of the distinct ``rows`` whose key is not stored yet."""
@@ -101,8 +123,63 @@ class DatedTable:
         with cached(rows):
             extent = self.extent_of(rows)
             if extent.rows:
-                unseen = rows.join(shuffled(self.read_within(extent)), self._key, "left_anti")
-                self.append(unseen.coalesce(extent.files))
+                self.append_batch(without_known(rows, self.read_within(extent), self._key, extent.rows), extent.rows)
+
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> files.Compaction:
+        """Rewrite the days that have many small files, as ``fold`` condenses them. The writer must be stopped.
+
+        Readers switch to the new files all at once, and only after these were read back and found equal. The old files
+        stay, so an interruption harms nothing.
+        """
+        before = files.footprint(self.read())
+        scattered = {day for day, (count, size) in self.day_sizes().items() if count > 1 + size // SMALL_FILE_BYTES}
+        due = sorted(scattered & self._appended_days())
+        if due:
+            generation = f"{self._location}/{_COMPACTED}/{len(self._generations()):06d}-{uuid.uuid4().hex[:12]}"
+            folded = fold(self.read_days(due)).to(self._schema)
+            self._write(folded.repartitionByRange(utc_date(self._time), *self._file_order(), *self._key), generation)
+            if _checksum(files.read_parquet(self._spark, self._schema, [generation])) != _checksum(folded):
+                raise OSError(f"The files in {generation} differ from the table, which was left as it is.")
+            files.make_folder(self._spark, f"{generation}/{_VERIFIED}")
+        return files.Compaction(self._location, *before, *(files.footprint(self.read()) if due else before))
+
+    def _generations(self) -> list[str]:
+        markers = files.matching(self._spark, self._location, f"{_COMPACTED}/*/{_VERIFIED}")
+        return [f"{self._location}/{marker.removesuffix(f'/{_VERIFIED}')}" for marker in markers]
+
+    def _folders(self) -> dict[str, list[str]]:
+        """Each day's folders: its last compacted form, if any, and what was appended since."""
+        folders = defaultdict(list, {day: [path] for day, path in self._day_folders(self._location).items()})
+        for generation in self._generations():
+            folders.update({day: [path] for day, path in self._day_folders(generation).items()})
+            for day, path in self._day_folders(f"{generation}/{_APPENDED}").items():
+                folders[day].append(path)
+        return folders
+
+    def _appended_days(self) -> set[str]:
+        """The days that were written to since they were last compacted."""
+        generations = set(self._generations())
+        return {day for day, paths in self._folders().items() if paths[-1].rpartition("/")[0] not in generations}
+
+    def _day_folders(self, parent: str) -> dict[str, str]:
+        names = files.matching(self._spark, parent, f"{_DAY}=*")
+        return {name.removeprefix(f"{_DAY}="): f"{parent}/{name}" for name in names}
+
+    def _file_order(self) -> list[str]:
+        return [name for name in ("symbol", self._time) if name in self._schema.names]
+
+    def _write(self, rows: DataFrame, parent: str) -> None:
+        """Files are sorted, so that reads can skip pages."""
+        dated = rows.to(self._schema).withColumn(_DAY, utc_date(self._time))
+        writer = dated.sortWithinPartitions(_DAY, *self._file_order()).write.mode("append").partitionBy(_DAY)
+        # With the default attempt number, this write would also commit the task output that a killed one left.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(parent)
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """Equal for tables with equal rows in any order, and as good as never otherwise."""
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
 
 
 def quarantine_table(spark: SparkSession, location: str) -> DatedTable:
@@ -113,16 +190,16 @@ def quarantine_table(spark: SparkSession, location: str) -> DatedTable:
 class TradeTable:
     """The trade history. The first trade stored under an id stays for all time, whatever day a repeat names.
 
-    That guarantee makes every append scan the stored ids. With ``id_horizon_days``, only that many days before
-    an append's oldest trade are checked, and an id that is reused after a longer time is stored again.
-    Ingested trades remember the ``partition_id`` and ``msg_offset`` of their message.
+    A write fails on a null in any trade field but the label, and stores false if the label column is missing.
+    Deliveries are checked against an index of the ids, which is built from the table whenever it is missing or a
+    write bypassed it. Ingested trades remember the ``partition_id`` and ``msg_offset`` of their message.
     """
 
     SCHEMA = f"{HISTORY_SCHEMA}, partition_id bigint, msg_offset bigint"
 
-    def __init__(self, spark: SparkSession, location: str, id_horizon_days: int | None = None):
-        self._table = DatedTable(spark, location, self.SCHEMA, "trade_ts")
-        self._id_horizon_days = id_horizon_days
+    def __init__(self, spark: SparkSession, location: str):
+        self._table = DatedTable(spark, location, self.SCHEMA, "trade_ts", ["trade_id"])
+        self._ids = IdIndex(spark, f"{location}/_ids")
 
     def create(self) -> None:
         self._table.create()
@@ -136,30 +213,50 @@ class TradeTable:
         """The stored trades, optionally of a time range and of one symbol."""
         return self._table.read(since, until, symbol)
 
-    def read_last_days(self, min_rows: int) -> DataFrame:
+    def read_last_days(self, min_rows: int, symbol: str | None = None) -> DataFrame:
         """Enough of the latest days to hold ``min_rows`` trades, to find the newest without scanning history."""
         days, taken = self._table.days(), 1
-        while taken < len(days) and self._table.read_days(days[-taken:]).count() < min_rows:
+        while True:
+            rows = self._table.read_days(days[-taken:])
+            rows = rows if symbol is None else filter_symbol(rows, symbol)
+            if taken >= len(days) or rows.count() >= min_rows:
+                return rows
             taken *= 2
-        return self._table.read_days(days[-taken:])
+
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        return self._table.read_days(days)
+
+    def day_sizes(self) -> dict[str, tuple[int, int]]:
+        return self._table.day_sizes()
+
+    def keys(self) -> DataFrame:
+        return self.read().select("trade_id")
 
     def load_history(self, history: DataFrame) -> None:
         """Add the missing trades of a table with unique ids, keeping their serial numbers and insert times."""
+        self._ids.outdate()
         if self.has_trades():
-            history = without_known(history, self._possible_originals(history), "trade_id")
-        self._table.append(history)
+            count = history.count()
+            self._table.append_batch(constrained(without_known(history, self.keys(), "trade_id", count)), count)
+        else:
+            self._table.append(constrained(history))
 
     def append_trades(self, arrivals: DataFrame) -> None:
         """Add the first arrival of each id that is not stored yet, stamped with the insert time."""
         trades = first_arrivals(arrivals).withColumn("created_at", F.current_timestamp())
-        with cached(trades) if self.has_trades() else nullcontext():
+        if not self.has_trades():
             self.load_history(trades)
+            return
+        if not self._ids.is_current():
+            self._ids.replace(self.keys())
+        with cached(trades), cached(self._ids.without_known(trades)) as new:
+            if count := new.count():
+                with self._ids.adding(new, count):
+                    self._table.append_batch(constrained(new), count)
 
-    def _possible_originals(self, trades: DataFrame) -> DataFrame:
-        if self._id_horizon_days is None:
-            return self.read()
-        first_day = trades.agg(F.date_sub(utc_date(F.min("trade_ts")), self._id_horizon_days).cast("string")).first()[0]
-        return self._table.read_days([day for day in self._table.days() if first_day and day >= first_day])
+    def compact(self) -> list[files.Compaction]:
+        """Merge the small files of the table and of its index."""
+        return [self._table.compact(), self._ids.compact()]
 
 
 class MetricsTable:
@@ -187,19 +284,30 @@ class MetricsTable:
         """Add the missing rows of a table with unique keys, keeping their serial numbers and insert times."""
         self._table.append_new(history.withColumn("revision", F.lit(0)))
 
-    def upsert_metrics(self, metrics: DataFrame) -> None:
+    def has_rows(self) -> bool:
+        return bool(self._table.days())
+
+    def keys(self) -> DataFrame:
+        """The stored keys, each once or more."""
+        return self._table.read().select(*METRIC_KEY)
+
+    def upsert_metrics(self, metrics: DataFrame, extent: Extent | None = None) -> None:
         """Insert new keys and replace all measures of known ones, which keep ``row_id`` and ``created_at``.
 
-        Rows whose measures are already stored are not written again.
+        Rows whose measures are already stored are not written again. A known ``extent`` saves a pass.
         """
         with cached(metrics):
-            extent = self._table.extent_of(metrics)
+            extent = extent or self._table.extent_of(metrics)
             if extent.rows:
-                changes = _as_next_revisions(metrics, self._table.read_within(extent))
-                self._table.append(changes.coalesce(extent.files))
+                changes = _as_next_revisions(metrics, self._table.read_matching(metrics, extent), extent.rows)
+                self._table.append_batch(changes, extent.rows)
+
+    def compact(self) -> files.Compaction:
+        """Merge small files and drop the replaced revisions in them."""
+        return self._table.compact(lambda revisions: current_revisions(revisions).withColumn("revision", F.lit(0)))
 
 
-def _as_next_revisions(metrics: DataFrame, revisions: DataFrame) -> DataFrame:
+def _as_next_revisions(metrics: DataFrame, revisions: DataFrame, row_count: int) -> DataFrame:
     measures, stored = F.struct(*METRIC_MEASURES), F.col("stored")
     latest = F.max(F.struct("revision", "row_id", "created_at", measures.alias("measures")))
     bookkeeping = {
@@ -208,7 +316,7 @@ def _as_next_revisions(metrics: DataFrame, revisions: DataFrame) -> DataFrame:
         "revision": F.coalesce(stored["revision"] + 1, F.lit(0)),
     }
     return (
-        metrics.join(revisions.groupBy(*METRIC_KEY).agg(latest.alias("stored")), list(METRIC_KEY), "left")
+        metrics.join(sized(revisions.groupBy(*METRIC_KEY).agg(latest.alias("stored")), row_count), list(METRIC_KEY), "left")
         .where(~measures.eqNullSafe(stored["measures"]))
         .withColumns(bookkeeping)
     )
@@ -218,5 +326,4 @@ def current_revisions(revisions: DataFrame) -> DataFrame:
     """The rows that no later revision replaces. While few were replaced, the table is read without a shuffle."""
     revision = F.col("revision")
     replaced = revisions.where(revision > 0).select(*METRIC_KEY, (revision - 1).alias("revision"))
-    replaced = F.broadcast(replaced) if can_broadcast(replaced) else shuffled(replaced)
-    return revisions.join(replaced, replaced.columns, "left_anti").select(*revisions.columns).drop("revision")
+    return revisions.join(sized(replaced), replaced.columns, "left_anti").select(*revisions.columns).drop("revision")

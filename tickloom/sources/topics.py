@@ -10,11 +10,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from types import MappingProxyType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickloom.schemas import MESSAGE_SCHEMA
+from tickloom.operators.messages import message_key
+from tickloom.schemas import MESSAGE_SCHEMA, TIME_ORDER
 from tickloom.session import parallelism
 from tickloom.sources import files
 from tickloom.sources.versions import VersionedFolder
@@ -22,8 +23,8 @@ from tickloom.sources.versions import VersionedFolder
 Positions = Mapping[int, int]
 NEWEST: Positions = MappingProxyType({})
 
-# A message counts as sent once all replicas have it, and is retried three times.
-KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
+# A message counts as sent once all replicas have it, and is retried three times without losing its place.
+KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.enable.idempotence": "true"}
 
 _KAFKA_END = -1
 
@@ -44,8 +45,19 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.format("kafka").options(**self.reader_options(spark)).load())
 
+    def in_sending_order(self, trades: DataFrame) -> DataFrame:
+        """Arrange trades so that they reach each partition in time order, or each key if ``partitions`` is unknown.
+
+        Kafka orders only what one producer sends, so one task has to send a whole partition.
+        """
+        sender = partition_of(message_key(), self.partitions) if self.partitions else message_key()
+        return trades.repartition(sender).sortWithinPartitions(*TIME_ORDER)
+
     def publish(self, messages: DataFrame) -> None:
-        to_kafka(messages).write.format("kafka").options(**self.writer_options()).save()
+        records = to_kafka(messages)
+        if self.partitions:
+            records = records.withColumn("partition", partition_of(F.col("key"), self.partitions).cast("int"))
+        records.write.format("kafka").options(**self.writer_options()).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
         """Kafka takes part in no transaction, so a replayed micro-batch is published again."""
@@ -72,6 +84,11 @@ class KafkaTopic:
         return json.dumps({self.name: {number: positions.get(number, _KAFKA_END) for number in range(self.partitions)}})
 
 
+def partition_of(key: Column, partitions: int) -> Column:
+    """All messages of a key share a partition, and so do all without one."""
+    return F.pmod(F.xxhash64(key), F.lit(partitions))
+
+
 def from_kafka(records: DataFrame) -> DataFrame:
     """Kafka's records as messages."""
     return records.select(
@@ -112,15 +129,19 @@ class FolderTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return files.read_parquet_if_present(spark, self.schema, self.location)
 
-    def record(self, messages: DataFrame) -> None:
-        """Add messages that already have their address and arrival time."""
-        files.add_subfolder(messages, self.location)
+    def record(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Add messages that already have their address and arrival time. A named ``delivery`` is added only once."""
+        files.add_subfolder(messages, self.location, delivery)
+
+    def in_sending_order(self, trades: DataFrame) -> DataFrame:
+        """Arrange trades so that their offsets follow time. Each task takes a stretch of time, of all partitions."""
+        return trades.orderBy(*TIME_ORDER)
 
     def publish(self, messages: DataFrame) -> None:
-        """Add messages after the existing ones. A key picks the partition, and offsets ascend with gaps."""
+        """Add messages in their order after the existing ones. A key picks the partition, and offsets have gaps."""
         end = F.coalesce(F.max("msg_offset") + 1, F.lit(0))
         offset = F.lit(self.read(messages.sparkSession).agg(end).first()[0]) + F.monotonically_increasing_id()
-        partition = F.pmod(F.xxhash64(F.coalesce("msg_key", "payload")), F.lit(self.partitions))
+        partition = partition_of(F.col("msg_key"), self.partitions)
         address = [partition.alias("partition_id"), offset.alias("msg_offset"), F.now().alias("arrived_at")]
         self.record(messages.select(*address, "msg_key", "payload"))
 

@@ -26,20 +26,23 @@ class VersionedFolder:
 
     def versions(self, before: int | None = None) -> dict[int, str]:
         """The complete versions and their folders, oldest first."""
-        folders = [marker.split("/")[0] for marker in files.matching(self._spark, self._location, "v-*/_SUCCESS")]
-        numbered = sorted((int(folder.removeprefix("v-").rsplit("-", 1)[0]), folder) for folder in folders)
         end = math.inf if before is None else before
-        return {number: f"{self._location}/{folder}" for number, folder in numbered if number < end}
+        return {number: f"{self._location}/{folder}" for number, _, folder in self._editions() if number < end}
+
+    def write(self, rows: DataFrame, version: int | None = None, rows_per_file: int = 0, revise: bool = False) -> None:
+        """Save ``rows`` as the next version, or as the given one unless that exists. A replay thus changes nothing.
 
-    def write(self, rows: DataFrame, version: int | None = None, rows_per_file: int = 0) -> None:
-        """Save ``rows`` as the next version, or as the given one unless that exists. A replay thus changes nothing."""
-        existing = self.versions()
-        if version in existing:
+        To ``revise`` a version that exists, a new edition is written, which readers then get instead.
+        """
+        editions = {number: edition for number, edition, _ in self._editions()}
+        if version in editions and not revise:
             return
         if version is None:
-            version = max(existing, default=-1) + 1
-        prefix = f"{self._location}/v-{version:010d}"
-        self._written.append(files.OwnFolder(rows.to(self._schema), prefix, rows_per_file))
+            version = max(editions, default=-1) + 1
+        edition = f".{editions[version] + 1}" if version in editions else ""
+        folder = files.OwnFolder(self._spark, f"{self._location}/v-{version:010d}{edition}")
+        folder.write(rows.to(self._schema), maxRecordsPerFile=rows_per_file)
+        self._written.append(folder)
         if self._keep is not None and len(self._written) > self._keep:
             self._written.popleft().remove()
 
@@ -50,3 +53,8 @@ class VersionedFolder:
     def read_all(self) -> DataFrame:
         """The rows of all versions together."""
         return files.read_parquet(self._spark, self._schema, list(self.versions().values()))
+
+    def _editions(self) -> list[tuple[int, int, str]]:
+        folders = [marker.split("/")[0] for marker in files.matching(self._spark, self._location, "v-*/_SUCCESS")]
+        labels = (folder.removeprefix("v-").rsplit("-", 1)[0].partition(".") for folder in folders)
+        return sorted((int(number), int(edition or 0), folder) for (number, _, edition), folder in zip(labels, folders))

@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions.money import rounded_mean
-from tickloom.functions.totals import trade_totals
 from tickloom.operators.alerts import HIGH_VOLUME, high_volume_alerts, is_high_volume
 from tickloom.operators.detection import OUTLIER_FIELDS, zscore_outliers
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.lateness import ALLOWANCE_SECONDS
 from tickloom.operators.messages import JSON_OPTIONS, json_payload
-from tickloom.operators.metrics import WINDOW_SECONDS, flatten_window
+from tickloom.operators.metrics import WINDOW_SECONDS
 from tickloom.schemas import ADDRESS
 from tickloom.session import cached
 from tickloom.sources.locations import open_sink
 from tickloom.sources.stores import ModelStore
 from tickloom.sources.tables import DatedTable
 from tickloom.streaming.runner import for_each_delivery, start
-from tickloom.streaming.windows import event_window, watermarked
+from tickloom.streaming.windows import event_window_totals
 
 VOLUME_ALERT_SCHEMA = "timestamp timestamp, symbol string, price decimal(10,2), volume int, reason string"
 ZSCORE_ALERT_SCHEMA = (
@@ -81,18 +80,14 @@ def stream_alerts_with_metrics(
     table = enriched_alerts_table(feed.sparkSession, target)
     alert = F.struct(*ADDRESS, "trade_ts", "price", "volume")
     groups = F.when(is_high_volume(threshold), F.array(F.lit(None), alert)).otherwise(F.array(F.lit(None)))
-    totals = (
-        watermarked(feed, allowance_seconds)
-        .withColumn("alert", F.explode(groups))
-        .groupBy(event_window(seconds), "symbol", "alert")
-        .agg(*trade_totals())
-    )
+    both = feed.withColumn("alert", F.explode(groups))
+    totals = event_window_totals(both, seconds, seconds, allowance_seconds, "alert")
 
     def handle(closed: DataFrame, _: int) -> None:
         with cached(closed):
             table.append_new(_enrich(closed))
 
-    return for_each_delivery(flatten_window(totals), handle, checkpoint, interval)
+    return for_each_delivery(totals, handle, checkpoint, interval)
 
 
 def _enrich(closed: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def stream_symbol_summary(
     """
     spark = feed.sparkSession
     summary, seen = live_summary(spark, checkpoint), SeenIds(spark, checkpoint)
-    if not summary.has_loads():
+    if not summary.loads():
         seen.start_from(history)
         summary.apply_load(symbol_totals(history), 0)
 

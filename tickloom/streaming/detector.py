@@ -20,6 +20,7 @@ from tickloom.session import cached
 from tickloom.sources.stores import ModelStore
 from tickloom.sources.tables import DatedTable
 from tickloom.sources.versions import RECENT_VERSIONS, VersionedFolder
+from tickloom.streaming.order import OrderWatch
 from tickloom.streaming.runner import for_each_delivery
 
 # Trades of an earlier delivery come first, even if a lagging partition delivers an older arrival afterwards.
@@ -64,11 +65,14 @@ def _with_recent_trades(
     feed: DataFrame, compute: Callable[[DataFrame], DataFrame], table: DatedTable, checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     tails = VersionedFolder(feed.sparkSession, f"{checkpoint}/tails", _TAIL_SCHEMA, RECENT_VERSIONS)
+    order = OrderWatch(feed.sparkSession, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrivals = batch.withColumn("batch_id", F.lit(batch_id))
         with cached(arrivals.unionByName(tails.latest(before=batch_id))) as trades:
-            table.append_new(compute(trades).where(F.col("batch_id") == batch_id))
+            is_new = F.col("batch_id") == batch_id
+            order.check(trades.where(is_new), batch_id)
+            table.append_new(compute(trades).where(is_new))
             tails.write(top_per_key(trades, ["symbol"], newest_first(_STREAM_ORDER), LOOK_BACK), batch_id)
 
     return for_each_delivery(filter_complete(feed).select(*ARRIVAL_ORDER, *SCORED_FIELDS), handle, checkpoint, interval)

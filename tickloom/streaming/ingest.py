@@ -1,12 +1,13 @@
 """Continuous ingestion of raw trade messages."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.jobs.ingest import ingest_messages
+from tickloom.jobs.ingest import store_validated, validated_messages
 from tickloom.operators.decoding import validate_trades
 from tickloom.operators.messages import ingest_counters
 from tickloom.session import cached
@@ -15,6 +16,7 @@ from tickloom.sources.stores import CommitLog
 from tickloom.sources.tables import quarantine_table
 from tickloom.sources.topics import Topic
 from tickloom.sources.versions import RECENT_VERSIONS, VersionedFolder
+from tickloom.streaming.order import OrderWatch
 from tickloom.streaming.runner import for_each_delivery
 
 log = logging.getLogger(__name__)
@@ -22,22 +24,27 @@ log = logging.getLogger(__name__)
 _COUNTER_SCHEMA = "rows_read bigint, accepted bigint, labelled_anomalies bigint, rejected bigint"
 
 
+def _ingestion(spark: SparkSession, target: str, quarantine: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    trades, refused = open_trade_table(spark, target), quarantine_table(spark, quarantine)
+    order = OrderWatch(spark, checkpoint)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with validated_messages(batch) as validated:
+            order.check(validated, batch_id)
+            store_validated(validated, trades, refused)
+
+    return handle
+
+
 def stream_ingest(
-    messages: DataFrame,
-    target: str,
-    quarantine: str,
-    checkpoint: str,
-    interval: str | None = None,
-    id_horizon_days: int | None = None,
+    messages: DataFrame, target: str, quarantine: str, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Store each trade id once in the trade table at ``target``, and keep invalid messages at ``quarantine``.
 
-    Repeats are removed against the table, not in Spark's state, so no late trade is lost and an id never
-    expires, unless ``id_horizon_days`` limits how far back the table is searched.
+    Repeats are removed against the table, not in Spark's state, so no late trade is lost and an id never expires.
     """
-    spark = messages.sparkSession
-    trades, refused = open_trade_table(spark, target, id_horizon_days), quarantine_table(spark, quarantine)
-    return for_each_delivery(messages, lambda batch, _: ingest_messages(batch, trades, refused), checkpoint, interval)
+    handle = _ingestion(messages.sparkSession, target, quarantine, checkpoint)
+    return for_each_delivery(messages, handle, checkpoint, interval)
 
 
 def resume_ingest(
@@ -54,10 +61,10 @@ def resume_ingest(
 
     A position is saved only after its messages are stored, so a crash causes a harmless re-read, never a gap.
     """
-    trades, refused = open_trade_table(spark, target), quarantine_table(spark, quarantine)
+    ingest = _ingestion(spark, target, quarantine, checkpoint)
 
-    def handle(batch: DataFrame, _: int) -> None:
-        ingest_messages(batch, trades, refused)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ingest(batch, batch_id)
         commits.commit(group, batch)
 
     return for_each_delivery(topic.subscribe(spark, checkpoint, commits.positions(group)), handle, checkpoint, interval)

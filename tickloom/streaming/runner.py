@@ -8,9 +8,11 @@ processes what is there and ends. Either way, it continues where it left off whe
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickloom.sources import files
+
 _POLL_SECONDS = 1
 
 
@@ -30,6 +32,11 @@ def for_each_delivery(
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval)
 
 
+def last_finished_delivery(spark: SparkSession, checkpoint: str) -> int:
+    """The number of the last micro-batch that will not come again, or -1."""
+    return max(map(int, files.matching(spark, f"{checkpoint}/progress/commits", "[0-9]*")), default=-1)
+
+
 @contextmanager
 def stopping(*queries: StreamingQuery) -> Iterator[None]:
     """Stop ``queries`` when the block ends, however it ends."""

@@ -11,52 +11,111 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.totals import TOTALS_SCHEMA
-from tickloom.operators.joins import without_known
+from tickloom.functions.totals import TOTALS_SCHEMA, merged_totals
 from tickloom.operators.messages import first_arrivals
-from tickloom.operators.metrics import as_metrics, merge_window_totals, totals_per_window
+from tickloom.operators.metrics import as_metrics, totals_per_window
 from tickloom.schemas import METRIC_KEY, METRIC_KEY_SCHEMA
 from tickloom.session import cached
+from tickloom.sources import files
+from tickloom.sources.id_index import IdIndex
 from tickloom.sources.locations import MetricsSink
 from tickloom.sources.tables import DatedTable
+from tickloom.streaming.order import OrderWatch
+from tickloom.streaming.runner import last_finished_delivery
 
 
 class SeenIds:
     """The trade ids that a job has counted. A replayed batch records its ids again, which does no harm."""
 
     def __init__(self, spark: SparkSession, checkpoint: str):
-        schema = "trade_id string, batch_id bigint, seen_at timestamp"
-        self._table = DatedTable(spark, f"{checkpoint}/seen_ids", schema, "seen_at")
+        self._index = IdIndex(spark, f"{checkpoint}/seen_ids", "trade_id string, batch_id bigint")
+        self._order = OrderWatch(spark, checkpoint)
 
     def start_from(self, trades: DataFrame) -> None:
         """Count the ids of ``trades`` as seen before the first batch."""
-        self._remember(trades, batch_id=-1)
+        self._index.replace(trades.select("trade_id", F.lit(-1).alias("batch_id")))
 
     @contextmanager
     def new_trades(self, arrivals: DataFrame, batch_id: int) -> Iterator[DataFrame]:
         """The first arrival of each id that was not seen before. Their ids are remembered when the block ends."""
-        seen = self._table.read().where(F.col("batch_id") < batch_id)
-        with cached(first_arrivals(arrivals)) as firsts, cached(without_known(firsts, seen, "trade_id")) as new:
-            yield new
-            self._remember(new, batch_id)
+        seen_earlier = F.col("batch_id") < batch_id
+        with cached(first_arrivals(arrivals)) as firsts, cached(self._index.without_known(firsts, seen_earlier)) as new:
+            self._order.check(firsts, batch_id)
+            with self._index.adding(new.select("trade_id", F.lit(batch_id).alias("batch_id"))):
+                yield new
 
-    def _remember(self, trades: DataFrame, batch_id: int) -> None:
-        ids = trades.select("trade_id", F.lit(batch_id).alias("batch_id"), F.current_timestamp().alias("seen_at"))
-        self._table.append(ids, sort_by=["trade_id"])
+    def compact(self) -> files.Compaction:
+        return self._index.compact()
+
+
+class FinishedWindows:
+    """The market's trades and symbols per window. It saves what each batch adds, so late partitions correct it."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        schema = "window_start timestamp, window_end timestamp, total_trades bigint, symbol_count bigint"
+        key = ["window_start", "window_end", "batch_id"]
+        self._additions = DatedTable(spark, location, f"{schema}, batch_id bigint", "window_start", key)
+
+    def add(self, totals: DataFrame) -> None:
+        """Take a batch's totals per window and symbol, in which ``is_first`` marks a symbol's first in its window."""
+        counts = F.sum("trade_count").alias("total_trades"), F.count_if("is_first").alias("symbol_count")
+        self._additions.append_new(totals.groupBy("window_start", "window_end", "batch_id").agg(*counts))
+
+    def read(self) -> DataFrame:
+        """One row per finished window: one that a trade of a later window has followed, in any partition."""
+        additions = self._additions.read()
+        finished = additions.where(F.col("window_start") < additions.agg(F.max("window_start")).scalar())
+        sums = [F.sum(name).alias(name) for name in ("total_trades", "symbol_count")]
+        return finished.groupBy("window_start", "window_end").agg(*sums)
 
 
 class WindowLedger:
     """Each batch's totals per window, so that a window can take more trades at any later time, exactly."""
 
-    def __init__(self, spark: SparkSession, checkpoint: str, metrics: MetricsSink):
-        schema = f"{METRIC_KEY_SCHEMA}, {TOTALS_SCHEMA}, batch_id bigint"
-        self.entries = DatedTable(spark, f"{checkpoint}/ledger", schema, "window_start", [*METRIC_KEY, "batch_id"])
-        self._metrics = metrics
+    def __init__(
+        self, spark: SparkSession, checkpoint: str, metrics: MetricsSink, report: FinishedWindows | None = None
+    ):
+        self._entries, self._metrics, self._report = _ledger_entries(spark, checkpoint), metrics, report
 
     def add(self, windowed: DataFrame, batch_id: int) -> None:
         """Count trades that have their window, and upsert the metrics of the windows that they touch."""
         with cached(totals_per_window(windowed).withColumn("batch_id", F.lit(batch_id))) as totals:
-            earlier = self.entries.read_within(self.entries.extent_of(totals)).where(F.col("batch_id") < batch_id)
-            touched = earlier.join(totals, list(METRIC_KEY), "left_semi").unionByName(totals)
-            self._metrics.upsert_metrics(as_metrics(merge_window_totals(touched)))
-            self.entries.append_new(totals)
+            extent = self._entries.extent_of(totals)
+            if not extent.rows:
+                return
+            with cached(_with_entries(totals, self._entries.read_matching(totals, extent), batch_id)) as merged:
+                self._metrics.upsert_metrics(as_metrics(merged), extent)
+                if self._report:
+                    self._report.add(merged.select("own.*", "is_first"))
+                # Last, because writing to the ledger makes Spark drop what it has cached from there.
+                self._entries.append_batch(merged.where(~F.col("is_entered")).select("own.*"), extent.rows)
+
+
+def compact_state(spark: SparkSession, checkpoint: str) -> list[files.Compaction]:
+    """Merge the seen ids of a stopped job, and fold its ledger to one entry per window and symbol.
+
+    The entries of a batch that will be replayed stay apart.
+    """
+    settled = F.greatest("batch_id", F.lit(last_finished_delivery(spark, checkpoint))).alias("batch_id")
+    ledger = _ledger_entries(spark, checkpoint)
+    folded = ledger.compact(lambda entries: entries.groupBy(*METRIC_KEY, settled).agg(*merged_totals()))
+    return [folded, SeenIds(spark, checkpoint).compact()]
+
+
+def _ledger_entries(spark: SparkSession, checkpoint: str) -> DatedTable:
+    schema = f"{METRIC_KEY_SCHEMA}, {TOTALS_SCHEMA}, batch_id bigint"
+    return DatedTable(spark, f"{checkpoint}/ledger", schema, "window_start", METRIC_KEY)
+
+
+def _with_entries(totals: DataFrame, entries: DataFrame, batch_id: int) -> DataFrame:
+    """Each window's totals so far, the batch's ``own``, and whether a failed attempt has entered those already."""
+    is_earlier = F.col("batch_id") < batch_id
+    measures = {name: F.when(is_earlier, F.col(name)) for name in entries.columns if name not in METRIC_KEY}
+    stored = entries.withColumns({**measures, "is_earlier": is_earlier})
+    rows = totals.withColumn("own", F.struct("*")).unionByName(stored, allowMissingColumns=True)
+    return rows.groupBy(*METRIC_KEY).agg(
+        *merged_totals(),
+        F.any_value("own", True).alias("own"),
+        (F.count_if("is_earlier") == 0).alias("is_first"),
+        (F.count_if(~F.col("is_earlier")) > 0).alias("is_entered"),
+    )

@@ -1,43 +1,54 @@
 """What running jobs achieve, from Spark's own progress reports, against the system's targets."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Condition
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 TARGET_TRADES_PER_SECOND = 1000.0
 TARGET_WRITE_DELAY_SECONDS = 1.0
 
+_REPORT_WAIT_SECONDS = 60
 
-def throughput_report(spark: SparkSession, jobs: Mapping[str, StreamingQuery]) -> DataFrame:
-    """One row per job over its recent micro-batches.
 
-    ``write_delay_seconds`` is the longest time from reading a trade that closes a window until that window is
-    in the table. It spans two batches, as the watermark moves between them, and is null if no window closed.
-    """
-    batches = [
-        (
-            job,
-            progress.batchId,
-            progress.numInputRows,
-            progress.durationMs["triggerExecution"] / 1000,
-            any(state.numRowsRemoved for state in progress.stateOperators),
-        )
-        for job, query in jobs.items()
-        for progress in query.recentProgress
-        if "addBatch" in progress.durationMs
-    ]
-    batch_before = F.lag("seconds", default=0.0).over(Window.partitionBy("job").orderBy("batch_id"))
-    rate, delay = F.try_divide(F.sum("rows"), F.sum("seconds")), F.max("delay")
-    return (
-        spark.createDataFrame(batches, "job string, batch_id bigint, rows bigint, seconds double, closed boolean")
-        .withColumn("delay", F.when(F.col("closed"), batch_before + F.col("seconds")))
-        .groupBy("job")
-        .agg(
-            F.count("*").alias("batches"),
-            F.sum("rows").alias("input_rows"),
-            F.sum("seconds").alias("busy_seconds"),
+@dataclass
+class _Run:
+    batches: int = 0
+    rows: int = 0
+    seconds: float = 0.0
+    last_seconds: float = 0.0
+    worst_delay: float | None = None
+    has_ended: bool = False
+
+
+class ThroughputMeter(StreamingQueryListener):
+    """Adds up every micro-batch of every job, however long it runs. Get one from :func:`measuring`."""
+
+    def __init__(self):
+        self._runs: dict[str, _Run] = defaultdict(_Run)
+        self._changed = Condition()
+
+    def report(self, spark: SparkSession, jobs: Mapping[str, StreamingQuery]) -> DataFrame:
+        """One row per job, over all its micro-batches so far.
+
+        ``write_delay_seconds`` is the longest time from reading a trade that closes a window until that window is
+        in the table. It spans two batches, as the watermark moves between them, and is null if no window closed.
+        """
+        ended = [job for job, query in jobs.items() if not query.isActive]
+        with self._changed:
+            runs = {job: self._runs[query.runId] for job, query in jobs.items()}
+            if not self._changed.wait_for(lambda: all(runs[job].has_ended for job in ended), _REPORT_WAIT_SECONDS):
+                raise TimeoutError("Not all progress reports have arrived. Was the job started while measuring?")
+            rows = [(job, run.batches, run.rows, run.seconds, run.worst_delay) for job, run in runs.items()]
+        schema = "job string, batches bigint, input_rows bigint, busy_seconds double, delay double"
+        rate, delay = F.try_divide("input_rows", "busy_seconds"), F.col("delay")
+        return spark.createDataFrame(rows, schema).select(
+            *["job", "batches", "input_rows", "busy_seconds"],
             rate.alias("trades_per_second"),
             F.lit(TARGET_TRADES_PER_SECOND).alias("target_trades_per_second"),
             (rate >= TARGET_TRADES_PER_SECOND).alias("meets_rate"),
@@ -45,4 +56,35 @@ def throughput_report(spark: SparkSession, jobs: Mapping[str, StreamingQuery]) -
             F.lit(TARGET_WRITE_DELAY_SECONDS).alias("target_write_delay_seconds"),
             (delay < TARGET_WRITE_DELAY_SECONDS).alias("meets_delay"),
         )
-    )
+
+    def onQueryStarted(self, event) -> None:
+        """A run is first noted with its first progress report."""
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        if "addBatch" not in progress.durationMs:
+            return
+        with self._changed:
+            run, seconds = self._runs[str(progress.runId)], progress.durationMs["triggerExecution"] / 1000
+            if any(state.numRowsRemoved for state in progress.stateOperators):
+                run.worst_delay = max(run.worst_delay or 0.0, run.last_seconds + seconds)
+            run.batches += 1
+            run.rows += progress.numInputRows
+            run.seconds += seconds
+            run.last_seconds = seconds
+
+    def onQueryTerminated(self, event) -> None:
+        with self._changed:
+            self._runs[str(event.runId)].has_ended = True
+            self._changed.notify_all()
+
+
+@contextmanager
+def measuring(spark: SparkSession) -> Iterator[ThroughputMeter]:
+    """Measure the streaming jobs that are started within the block."""
+    meter = ThroughputMeter()
+    spark.streams.addListener(meter)
+    try:
+        yield meter
+    finally:
+        spark.streams.removeListener(meter)

@@ -5,13 +5,13 @@
 - The exact jobs count it in its own window, however late it is.
 """
 
-from datetime import UTC, datetime
+import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import floor_time
+from tickloom.functions.times import DAY, add_seconds
 from tickloom.functions.totals import trade_totals
 from tickloom.operators import metrics
 from tickloom.operators.filters import filter_complete
@@ -20,29 +20,29 @@ from tickloom.operators.metrics import SLIDING_WINDOW_SECONDS, WINDOW_SECONDS
 from tickloom.schemas import ADDRESS, ARRIVAL_ORDER, MEASURED_FIELDS
 from tickloom.session import cached
 from tickloom.sources.locations import open_metrics_table
-from tickloom.sources.tables import DatedTable
 from tickloom.sources.versions import RECENT_VERSIONS, VersionedFolder
 from tickloom.streaming.runner import for_each_delivery
-from tickloom.streaming.state import SeenIds, WindowLedger
+from tickloom.streaming.state import FinishedWindows, SeenIds, WindowLedger
 
-FINISHED_WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, total_trades bigint, symbol_count bigint"
+# Spark's watermark starts in 1970 and drops what is older, so it is shown times at least this much later.
+_CLOCK_SHIFT_SECONDS = 2_000 * 365 * DAY
 
 
-def watermarked(feed: DataFrame, allowance_seconds: int) -> DataFrame:
-    """The complete trades of a feed. Only they move the watermark."""
-    return filter_complete(feed).withWatermark("trade_ts", f"{allowance_seconds} seconds")
+def event_window_totals(
+    feed: DataFrame, seconds: int, slide_seconds: int, allowance_seconds: int, *key: str
+) -> DataFrame:
+    """Totals per window, symbol and ``key`` under a watermark, which only complete trades count for and move."""
+    shift = math.ceil(_CLOCK_SHIFT_SECONDS / slide_seconds) * slide_seconds
+    trades = filter_complete(feed).withColumn("shifted_ts", add_seconds("trade_ts", shift))
+    window = F.window("shifted_ts", f"{seconds} seconds", f"{slide_seconds} seconds")
+    groups = trades.withWatermark("shifted_ts", f"{allowance_seconds} seconds").groupBy(window, "symbol", *key)
+    edges = {f"window_{edge}": add_seconds(f"window.{edge}", -shift) for edge in ("start", "end")}
+    return groups.agg(*trade_totals()).withColumns(edges).drop("window")
 
 
-def event_window(seconds: int, slide_seconds: int | None = None) -> Column:
-    return F.window("trade_ts", f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
-
-
-def _upsert_event_windows(
-    trades: DataFrame, window: Column, output_mode: str, target: str, checkpoint: str, interval: str | None
-) -> StreamingQuery:
-    table = open_metrics_table(trades.sparkSession, target)
-    windows = metrics.as_metrics(metrics.flatten_window(trades.groupBy(window, "symbol").agg(*trade_totals())))
-    return for_each_delivery(windows, lambda batch, _: table.upsert_metrics(batch), checkpoint, interval, output_mode)
+def _upsert_windows(totals: DataFrame, mode: str, target: str, checkpoint: str, interval: str | None) -> StreamingQuery:
+    table, windows = open_metrics_table(totals.sparkSession, target), metrics.as_metrics(totals)
+    return for_each_delivery(windows, lambda batch, _: table.upsert_metrics(batch), checkpoint, interval, mode)
 
 
 def stream_tumbling_metrics(
@@ -54,8 +54,8 @@ def stream_tumbling_metrics(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert each window once, when a trade ``allowance_seconds`` past its end has been seen."""
-    trades = watermarked(feed, allowance_seconds)
-    return _upsert_event_windows(trades, event_window(seconds), "append", target, checkpoint, interval)
+    totals = event_window_totals(feed, seconds, seconds, allowance_seconds)
+    return _upsert_windows(totals, "append", target, checkpoint, interval)
 
 
 def stream_sliding_metrics(
@@ -68,8 +68,8 @@ def stream_sliding_metrics(
     interval: str | None = None,
 ) -> StreamingQuery:
     """:func:`stream_tumbling_metrics` for overlapping windows."""
-    trades = watermarked(feed, allowance_seconds)
-    return _upsert_event_windows(trades, event_window(seconds, slide_seconds), "append", target, checkpoint, interval)
+    totals = event_window_totals(feed, seconds, slide_seconds, allowance_seconds)
+    return _upsert_windows(totals, "append", target, checkpoint, interval)
 
 
 def stream_live_metrics(
@@ -81,8 +81,8 @@ def stream_live_metrics(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert every window that a delivery changed, so the open windows are in the table whenever the job stops."""
-    trades = watermarked(feed, allowance_seconds)
-    return _upsert_event_windows(trades, event_window(seconds), "update", target, checkpoint, interval)
+    totals = event_window_totals(feed, seconds, seconds, allowance_seconds)
+    return _upsert_windows(totals, "update", target, checkpoint, interval)
 
 
 def stream_exact_metrics(
@@ -109,11 +109,6 @@ def stream_unique_trade_metrics(
     return for_each_delivery(arrivals, handle, checkpoint, interval)
 
 
-def finished_windows_table(spark: SparkSession, location: str) -> DatedTable:
-    """The market's trades and symbols in each window that the arrival-order job has finished."""
-    return DatedTable(spark, location, FINISHED_WINDOW_SCHEMA, "window_start", ["window_start", "window_end"])
-
-
 def stream_arrival_order_metrics(
     feed: DataFrame,
     target: str,
@@ -124,16 +119,11 @@ def stream_arrival_order_metrics(
 ) -> StreamingQuery:
     """Count each trade in its topic partition's open window, and upsert all changed windows, open ones included.
 
-    A window is finished when every partition has moved past it, and then gets a row in the table at ``report``.
+    :class:`FinishedWindows` reads the trades and symbols per finished window from the folder ``report``.
     """
     spark = feed.sparkSession
-    ledger = WindowLedger(spark, checkpoint, open_metrics_table(spark, target))
+    ledger = WindowLedger(spark, checkpoint, open_metrics_table(spark, target), FinishedWindows(spark, report))
     clocks = VersionedFolder(spark, f"{checkpoint}/clocks", "partition_id bigint, trade_ts timestamp", RECENT_VERSIONS)
-    finished = finished_windows_table(spark, report)
-
-    def oldest_open_window(before: int) -> datetime | None:
-        start = clocks.latest(before).agg(F.unix_seconds(floor_time(F.min("trade_ts"), seconds))).first()[0]
-        return None if start is None else datetime.fromtimestamp(start, UTC)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # A saved clock has no offset, so it sorts ahead of its partition's trades and starts their running maximum.
@@ -142,7 +132,5 @@ def stream_arrival_order_metrics(
             windowed = metrics.assign_open_window(rows, seconds, tie_breaks=["task"])
             ledger.add(windowed.where(F.col("msg_offset").isNotNull()), batch_id)
             clocks.write(rows.groupBy("partition_id").agg(F.max("trade_ts").alias("trade_ts")), batch_id)
-        newly_finished = ledger.entries.read(oldest_open_window(batch_id), oldest_open_window(batch_id + 1))
-        finished.append_new(metrics.window_totals(metrics.merge_window_totals(newly_finished)))
 
     return for_each_delivery(filter_complete(feed).select(*ADDRESS, *MEASURED_FIELDS), handle, checkpoint, interval)
