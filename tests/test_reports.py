@@ -5,11 +5,31 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrival, assert_same_table, at, feed_row, frame, random_trades, records, trade, values
+from tests.support import (
+    arrival,
+    assert_same_table,
+    at,
+    feed_row,
+    frame,
+    many_trades,
+    measured_work,
+    random_trades,
+    records,
+    trade,
+    values,
+)
 from tickloom.functions import display
-from tickloom.jobs.dashboard import DashboardSettings, refresh_dashboard, run_dashboard_loop, saved_panels
+from tickloom.jobs.dashboard import (
+    DashboardSettings,
+    LiveDashboard,
+    apply_daily_loads,
+    refresh_dashboard,
+    run_dashboard_loop,
+    saved_panels,
+)
 from tickloom.operators import alerts, listings, summaries, topic_audits, trade_audits
-from tickloom.schemas import COMMIT_SCHEMA, FEED_SCHEMA, MESSAGE_SCHEMA, TRACKED_STOCK_SCHEMA
+from tickloom.schemas import COMMIT_SCHEMA, FEED_SCHEMA, HISTORY_SCHEMA, MESSAGE_SCHEMA, TRACKED_STOCK_SCHEMA
+from tickloom.sources.stores import SummaryStore
 from tickloom.sources.tables import TradeTable
 
 DAY = 86_400
@@ -94,6 +114,33 @@ def test_the_loop_sees_trades_that_are_stored_between_refreshes(spark, tmp_path)
     assert values(panels.read_all().where("panel = 'overall'"), "trade_count") == [1, 2]
 
 
+def test_a_live_refresh_reads_only_changed_days_and_equals_a_full_one(spark, tmp_path):
+    table, settings = TradeTable(spark, str(tmp_path)), DashboardSettings(hours=96, limit=2)
+    table.load_history(many_trades(spark, 0, 50_000))
+    table.append_trades(frame(spark, [feed_row(-n, -n * 3_600) for n in (1, 2)] + [feed_row(1, DAY)], FEED_SCHEMA))
+    dashboard = LiveDashboard(table, settings)
+    dashboard.refresh(at(3.5 * DAY))
+
+    table.append_trades(frame(spark, [feed_row(2, DAY, symbol="S0")], FEED_SCHEMA))
+    later = at(4 * DAY - 5_000)
+    with measured_work(spark) as work:
+        reports = dashboard.refresh(later)
+    assert 0 < work["read"] < 50_000
+    assert_same_table(reports.as_panels(), refresh_dashboard(table, settings, later).as_panels())
+    table.append_trades(frame(spark, [feed_row(3, DAY, volume=10**9)], FEED_SCHEMA))
+    assert values(dashboard.refresh(later).series, "trade_id") == ["t-1", "t1", "t3"]
+
+
+def test_the_incremental_summary_takes_trades_inserted_on_a_day_already_applied(spark, tmp_path):
+    summary, stored = SummaryStore(spark, str(tmp_path)), []
+    for insert_times in ([at(DAY)], [at(DAY), at(DAY + 5), at(2 * DAY)], [], [None]):
+        stored += [trade(len(stored) + n, price=n + 1, created_at=time) for n, time in enumerate(insert_times)]
+        trades = frame(spark, stored, HISTORY_SCHEMA)
+        history = apply_daily_loads(trades, summary)
+        assert_same_table(summary.read(), summaries.symbol_summary(trades).drop("value_rank"))
+    assert values(history, "trade_count") == [1, 4, 5]
+
+
 def test_a_burst_survives_exactly_five_minutes_of_silence(spark):
     times = [-299, 1, 1, 301, 601.000001]
     trades = [trade(number, seconds, volume=50_001) for number, seconds in enumerate(times)]

@@ -2,16 +2,16 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import as_utc, utc_date
+from tickloom.functions.times import DAY, as_utc, utc_date
 from tickloom.operators import listings, summaries
 from tickloom.operators.filters import filter_labelled, filter_lookback, filter_symbol, lookback_start
 from tickloom.schemas import TRADE_FIELDS
@@ -93,13 +93,19 @@ def refresh_dashboard(
     else:
         newest = trades
     in_lookback = filter_lookback(trades.select(*TRADE_FIELDS), settings.hours, now)
-    totals = materialize(summaries.symbol_totals(in_lookback))
+    return _reports(summaries.symbol_totals(in_lookback), partial(filter_symbol, in_lookback), newest, settings)
+
+
+def _reports(
+    totals: DataFrame, trades_of: Callable[[str | None], DataFrame], newest: DataFrame, settings: DashboardSettings
+) -> Dashboard:
+    totals = materialize(totals)
     symbol = _leading_symbol(totals) if settings.symbol is None else settings.symbol
     recent = listings.recent_trades(newest.select(*TRADE_FIELDS), settings.limit)
     return Dashboard(
         overall=summaries.headline(totals),
         summary=summaries.ranked_summary(totals),
-        series=listings.symbol_series(filter_symbol(in_lookback, symbol)),
+        series=listings.symbol_series(trades_of(symbol)),
         recent=filter_labelled(recent) if settings.labelled_only else recent,
     )
 
@@ -109,6 +115,49 @@ def _leading_symbol(totals: DataFrame) -> str | None:
     return leader.symbol if leader else None
 
 
+class _DayCache:
+    """Rows that derive from each day's trades, kept for as long as the day's version stays the same."""
+
+    def __init__(self, table: TradeTable):
+        self._table, self._versions, self._rows = table, {}, None
+
+    def rows(self, versions: dict[str, Hashable], derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``derive`` gets the trades of the changed days with their ``day``, which it must keep."""
+        if self._rows is None or versions != self._versions:
+            unchanged = [day for day, version in versions.items() if self._versions.get(day) == version]
+            changed = self._table.read_days(sorted(versions.keys() - unchanged))
+            rows = derive(changed.select(*TRADE_FIELDS, utc_date("trade_ts").cast("string").alias("day")))
+            if unchanged:
+                rows = rows.union(self._rows.where(F.col("day").isin(unchanged))).hint("rebalance")
+            self._rows, self._versions = materialize(rows), versions
+        return self._rows
+
+
+class LiveDashboard:
+    """Refreshes of one growing table that read only the days that changed, and the latest for the newest trades."""
+
+    def __init__(self, trades: TradeTable, settings: DashboardSettings = DashboardSettings()):
+        self._trades, self._settings = trades, settings
+        self._totals, self._charted = _DayCache(trades), _DayCache(trades)
+
+    def refresh(self, as_of: datetime | None = None) -> Dashboard:
+        now, hours = as_utc(as_of), self._settings.hours
+        versions = self._trades.day_sizes()
+        if start := lookback_start(hours, now):
+            # The day in which the lookback starts also changes with the clock.
+            first = start.date().isoformat()
+            versions = {day: (size, start if day == first else None) for day, size in versions.items() if day >= first}
+        in_lookback = partial(filter_lookback, hours=hours, as_of=now)
+
+        def trades_of(symbol: str | None) -> DataFrame:
+            with_symbol = {day: (version, symbol) for day, version in versions.items()}
+            return self._charted.rows(with_symbol, lambda rows: filter_symbol(in_lookback(rows), symbol)).drop("day")
+
+        daily = self._totals.rows(versions, lambda rows: summaries.symbol_totals(in_lookback(rows), "day"))
+        newest = self._trades.read_last_days(self._settings.limit)
+        return _reports(summaries.merge_symbol_totals(daily), trades_of, newest, self._settings)
+
+
 def saved_panels(spark: SparkSession, location: str) -> VersionedFolder:
     """The panels that :func:`run_dashboard_loop` saves, one version per refresh."""
     return VersionedFolder(spark, location, PANEL_SCHEMA, RECENT_VERSIONS)
@@ -122,9 +171,10 @@ def run_dashboard_loop(
     keep_going: Callable[[], bool] = lambda: True,
 ) -> None:
     """Save a refresh against the current clock every interval. One more follows after ``keep_going`` turns false."""
+    dashboard = LiveDashboard(trades, settings)
     while True:
         is_last, started = not keep_going(), time.monotonic()
-        panels.write(refresh_dashboard(trades, settings).as_panels())
+        panels.write(dashboard.refresh().as_panels())
         elapsed = time.monotonic() - started
         log.info("Refreshed the dashboard in %.1f s.", elapsed)
         if is_last:
@@ -135,11 +185,28 @@ def run_dashboard_loop(
 def apply_daily_loads(trades: DataFrame, summary: SummaryStore) -> DataFrame:
     """Merge stored trades into ``summary``, one load per day of insertion. Returns its state after each ``load_day``.
 
-    The trades are scanned once. Each merge then touches only the saved summary and one day's totals.
+    The newest saved load may have grown since, so it is applied afresh, and ``trades`` must hold all of it. Older
+    loads are neither needed nor scanned, unless the row count shows that trades were slipped into one.
     """
-    load_no = F.unix_date(utc_date(F.coalesce("created_at", "trade_ts")))
-    loads = materialize(summaries.symbol_totals(trades.withColumn("load_no", load_no), "load_no"))
+    loads, open_day = _loads_from(trades, None), max(summary.loads(), default=None)
+    if open_day is not None:
+        recent = materialize(_loads_from(trades, open_day))
+        recent_count = recent.agg(F.sum("trade_count")).first()[0] or 0
+        if summary.trade_count(before=open_day) + recent_count < trades.count():
+            log.warning("Loads that were already applied have grown, so the summary is rebuilt.")
+        else:
+            loads = recent
+    loads = materialize(loads)
     for day in loads.agg(F.sort_array(F.collect_set("load_no"))).first()[0]:
-        summary.apply_load(loads.where(F.col("load_no") == day).drop("load_no"), day)
+        summary.revise_load(loads.where(F.col("load_no") == day).drop("load_no"), day)
     load_day = F.date_from_unix_date(F.col("load_no").cast("int")).alias("load_day")
     return summary.history().select(load_day, "symbol", *summaries.SUMMARY_MEASURES)
+
+
+def _loads_from(trades: DataFrame, first_day: int | None) -> DataFrame:
+    """Totals per symbol and ``load_no``, from a day on. The filter is one that reaches the scan."""
+    if first_day is not None:
+        start, created_at = F.timestamp_seconds(F.lit(first_day * DAY)), F.col("created_at")
+        trades = trades.where((created_at >= start) | (created_at.isNull() & (F.col("trade_ts") >= start)))
+    load_no = F.unix_date(utc_date(F.coalesce("created_at", "trade_ts")))
+    return summaries.symbol_totals(trades.withColumn("load_no", load_no), "load_no")
