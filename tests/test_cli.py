@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import frame, random_trades, values
+from tests.support import frame, many_trades, random_trades, trade, values
 from tickloom.cli import INTERRUPTED, main
 from tickloom.jobs import dashboard
 from tickloom.plans.catalog import named_queries
 from tickloom.sources.stores import ModelStore
 from tickloom.sources.tables import MetricsTable
+from tickloom.sources.topics import FolderTopic
 from tickloom.streaming.dashboard import live_recent_trades, live_summary
 
 
@@ -36,6 +37,36 @@ def test_the_check_passes_once_trades_are_ingested(folder, tmp_path, capsys):
     assert [line.split("|")[1].strip() for line in (header, headline)] == ["total_trades", "120"]
 
 
+def test_commands_deliver_every_row(spark, folder, tmp_path, capsys):
+    names = [f"N{number:02d}" for number in range(50)]
+    rows = [trade(f"of {name}", symbol=name) for name in names] + [trade(f"point {name}") for name in names]
+    history = f"{tmp_path}/history"
+    frame(spark, rows).coalesce(1).write.parquet(history)
+    for command in (["check", history], ["train", history, f"{tmp_path}/models"], ["dashboard", history, "--limit", "1"]):
+        main(command)
+        printed = capsys.readouterr().out
+        assert all(f"|{name}" in printed for name in names)
+    assert all(f"|point {name}" in printed for name in names)
+    for command in ("analyze", "scan"):
+        main([command, history, f"{folder}/models", "--save-to", f"{tmp_path}/{command}"])
+        assert values(spark.read.parquet(f"{tmp_path}/{command}/skipped"), "skipped_symbol") == names
+
+
+def test_a_replayed_topic_can_be_sorted(spark, folder, tmp_path):
+    main(["replay", f"{folder}/history", f"{tmp_path}/topic", "--partitions", "1"])
+    main(["sort-arrivals", f"{tmp_path}/topic", f"{tmp_path}/sorted", "--drain", "--checkpoint", f"{tmp_path}/progress"])
+    assert values(FolderTopic(f"{tmp_path}/sorted").read(spark), "partition_id") == [0] * 120
+
+
+def test_typed_loads_can_be_compacted(spark, tmp_path, capsys, caplog):
+    for end in (2, 3):
+        many_trades(spark, 0, end).write.parquet(f"{tmp_path}/feed{end}")
+        main(["load", f"{tmp_path}/feed{end}", f"{tmp_path}/trades", f"{tmp_path}/refused"])
+    assert capsys.readouterr().out.count("|inserted") == 3
+    main(["compact", str(tmp_path)])
+    assert "trades from 2 files with 3 rows to 1 files with 3 rows" in caplog.text
+
+
 @pytest.mark.parametrize(
     "command",
     [

@@ -4,8 +4,10 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.jobs import dashboard, detector, ingest, store
 from tickloom.operators.alerts import HIGH_VOLUME
@@ -15,6 +17,7 @@ from tickloom.operators.lateness import ALLOWANCE_SECONDS
 from tickloom.operators.listings import RECENT_LIMIT, format_report
 from tickloom.operators.metrics import SLIDING_WINDOW_SECONDS, WINDOW_SECONDS, tumbling_metrics
 from tickloom.plans.catalog import named_queries
+from tickloom.schemas import FEED_SCHEMA, MESSAGE_SCHEMA
 from tickloom.session import build_session
 from tickloom.sources.locations import (
     open_history,
@@ -26,12 +29,13 @@ from tickloom.sources.locations import (
 )
 from tickloom.sources.stores import CommitLog
 from tickloom.sources.tables import TradeTable
-from tickloom.sources.topics import NEWEST
+from tickloom.sources.topics import NEWEST, FolderTopic
 from tickloom.streaming import alerts, windows
 from tickloom.streaming import dashboard as streaming_dashboard
 from tickloom.streaming import detector as streaming_detector
 from tickloom.streaming import ingest as streaming_ingest
 from tickloom.streaming.fan_out import JOBS, FanOut
+from tickloom.streaming.order import MAX_LAG_SECONDS, ArrivalSorter
 from tickloom.streaming.runner import await_all
 
 Arguments = argparse.Namespace
@@ -40,12 +44,15 @@ Command = Callable[[SparkSession, Arguments], int | None]
 # The exit status after Ctrl-C, which is how a continuous command is ended.
 INTERRUPTED = 130
 
+_ROWS_PER_PAGE = 1_000
+
 _OPTIONS = {
     "store": {"help": "folder of the trade and metrics tables"},
     "trades": {"help": "trade table: a folder or jdbc:...#table"},
     "metrics": {"help": "metrics table: a folder or jdbc:...#table"},
     "topic": {"help": "trade topic: a folder or kafka://servers/name"},
     "alerts": {"help": "where alerts go: a folder or kafka://servers/name"},
+    "feed": {"help": "Parquet file or folder of typed, unvalidated trades with their place in the topic"},
     "quarantine": {"help": "folder for refused messages"},
     "models": {"help": "folder of the model store"},
     "output": {"help": "folder for the results"},
@@ -57,7 +64,10 @@ _OPTIONS = {
     "--interval": {"help": "keep running, with a micro-batch this often (such as '2 seconds')"},
     "--from-newest": {"action": "store_const", "const": NEWEST, "help": "skip the backlog at the first start"},
     "--typed": {"action": "store_true", "help": "the topic folder holds typed trades, not JSON messages"},
-    "--id-horizon-days": {"type": int, "help": "look only this far back for repeated ids (default: no limit)"},
+    "--partitions": {"type": int, "help": "number of partitions of a topic folder"},
+    "--max-lag": {"type": int, "default": MAX_LAG_SECONDS, "help": "seconds by which a partition may lag"},
+    "--drain": {"action": "store_true", "help": "at the end, also release the rows that are held back"},
+    "--checkpoints": {"nargs": "+", "default": (), "help": "checkpoints of further jobs, kept outside the store"},
     "--seconds": {"type": int, "default": WINDOW_SECONDS, "help": "window length"},
     "--length": {"type": int, "default": SLIDING_WINDOW_SECONDS, "help": "window length in seconds"},
     "--slide": {"type": int, "default": WINDOW_SECONDS, "help": "seconds between window starts"},
@@ -74,7 +84,7 @@ _OPTIONS = {
     "--every": {"type": float, "default": dashboard.REFRESH_SECONDS, "help": "seconds between refreshes"},
     "--contamination": {"type": float, "default": ForestSettings.contamination, "help": "share of rows to flag"},
     "--newest-first": {"action": "store_true", "help": "take the rolling features from the newest trade backwards"},
-    "--save-to": {"help": "write the result to this new Parquet folder instead of showing it"},
+    "--save-to": {"help": "write the results as Parquet under this new folder instead of printing them"},
 }
 _STREAM = ("--checkpoint", "--interval", "--from-newest")
 _TRADE_STREAM = ("--typed", *_STREAM)
@@ -101,33 +111,81 @@ def _progress(args: Arguments) -> dict[str, str | None]:
     return {"checkpoint": args.checkpoint, "interval": args.interval}
 
 
-@_command("setup", "store", "--load-trades", "--load-metrics")
+def _print(rows: DataFrame) -> None:
+    """Print all rows. They are fetched a partition at a time, and laid out a page at a time."""
+    cells = rows.select(*[F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in rows.columns])
+    for page in batched(cells.toLocalIterator(), _ROWS_PER_PAGE):
+        widths = [max(map(len, column)) for column in zip(rows.columns, *page)]
+        border = f"+{'+'.join('-' * width for width in widths)}+"
+        header, *lines = (f"|{'|'.join(map(str.ljust, row, widths))}|" for row in (rows.columns, *page))
+        print(border, header, border, *lines, border, sep="\n")
+
+
+def _deliver(args: Arguments, **reports: DataFrame) -> None:
+    """Print every report whole, or save each as a table of its name."""
+    for name, rows in reports.items():
+        if args.save_to:
+            rows.write.parquet(f"{args.save_to}/{name}")
+        else:
+            _print(rows)
+
+
+@_command("setup", "store", "--load-trades", "--load-metrics", "--save-to")
 def _setup(spark: SparkSession, args: Arguments) -> None:
     """Create the trade and metrics tables, and load existing history into them."""
     trades = read_trades(spark, args.load_trades) if args.load_trades else None
     metrics = read_metrics(spark, args.load_metrics) if args.load_metrics else None
-    store.create_trade_store(spark, args.store, trades, metrics).contents().orderBy("table_name", "data_day").show()
+    contents = store.create_trade_store(spark, args.store, trades, metrics).contents()
+    _deliver(args, contents=contents.orderBy("table_name", "data_day"))
 
 
-@_command("check", "trades")
+@_command("compact", "store", "--checkpoints")
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a store and fold the state of its stopped jobs."""
+    store.compact_store(spark, args.store, args.checkpoints)
+
+
+@_command("check", "trades", "--save-to")
 def _check(spark: SparkSession, args: Arguments) -> int:
     """Count the stored trades; fail if there are none."""
     check = store.check_trade_data(spark, args.trades)
-    check.counts.orderBy("count_rank").show()
+    _deliver(args, counts=check.counts.orderBy("count_rank"))
     return 0 if check.passed else 1
 
 
-@_command("publish", "trades", "topic")
+@_command("load", "feed", "trades", "quarantine", "--save-to")
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Load unvalidated typed trades into a trade folder, and give the outcome of every row."""
+    tables = TradeTable(spark, args.trades), ingest.refusals_table(spark, args.quarantine)
+    _deliver(args, outcomes=ingest.load_typed_trades(spark.read.parquet(args.feed), *tables))
+
+
+@_command("publish", "trades", "topic", "--partitions")
 def _publish(spark: SparkSession, args: Arguments) -> None:
-    """Publish stored trades as JSON messages."""
-    ingest.publish_trades(read_trades(spark, args.trades), args.topic)
+    """Publish stored trades as JSON messages, in time order."""
+    ingest.publish_trades(read_trades(spark, args.trades), args.topic, args.partitions)
 
 
-@_command("ingest", "topic", "trades", "quarantine", "--id-horizon-days", *_STREAM)
+@_command("replay", "trades", "topic", "--partitions")
+def _replay(spark: SparkSession, args: Arguments) -> None:
+    """Publish stored trades to a new topic, and check that each partition reads back in time order."""
+    ingest.replay_history(read_trades(spark, args.trades), args.topic, args.partitions)
+
+
+@_command("sort-arrivals", "topic", "output", "--max-lag", "--drain", *_TRADE_STREAM)
+def _sort_arrivals(spark: SparkSession, args: Arguments) -> None:
+    """Copy a topic with lagging partitions to a topic folder whose deliveries follow the order of arrival."""
+    source, schema = (_feed(spark, args), FEED_SCHEMA) if args.typed else (_messages(spark, args), MESSAGE_SCHEMA)
+    sorter = ArrivalSorter(spark, FolderTopic(args.output, schema), args.checkpoint, args.max_lag)
+    await_all(sorter.start(source, args.interval))
+    if args.drain:
+        sorter.drain()
+
+
+@_command("ingest", "topic", "trades", "quarantine", *_STREAM)
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Store each trade of a topic once, and quarantine invalid messages."""
-    options = {"id_horizon_days": args.id_horizon_days, **_progress(args)}
-    await_all(streaming_ingest.stream_ingest(_messages(spark, args), args.trades, args.quarantine, **options))
+    await_all(streaming_ingest.stream_ingest(_messages(spark, args), args.trades, args.quarantine, **_progress(args)))
 
 
 @_command("resume", "topic", "commits", "group", "trades", "quarantine", "--checkpoint", "--interval")
@@ -225,15 +283,14 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
     open_metrics_table(spark, args.metrics).upsert_metrics(recomputed)
 
 
-@_command("dashboard", "trades", "--hours", "--as-of", "--symbol", "--limit", "--labelled-only")
+@_command("dashboard", "trades", "--hours", "--as-of", "--symbol", "--limit", "--labelled-only", "--save-to")
 def _dashboard(spark: SparkSession, args: Arguments) -> None:
     """Show the four dashboard reports."""
     settings = dashboard.DashboardSettings(args.hours, args.symbol, args.limit, args.labelled_only)
     reports = dashboard.refresh_dashboard(open_history(spark, args.trades), settings, args.as_of)
-    reports.overall.show(truncate=False)
-    reports.summary.orderBy("value_rank").show(truncate=False)
-    reports.series.orderBy("point_no").show(truncate=False)
-    format_report(reports.recent).orderBy("row_no").show(args.limit, truncate=False)
+    summary, series = reports.summary.orderBy("value_rank"), reports.series.orderBy("point_no")
+    recent = format_report(reports.recent).orderBy("row_no")
+    _deliver(args, overall=reports.overall, summary=summary, series=series, recent=recent)
 
 
 @_command("watch", "trades", "output", "--hours", "--symbol", "--limit", "--labelled-only", "--every")
@@ -257,31 +314,47 @@ def _live_recent(spark: SparkSession, args: Arguments) -> None:
     await_all(streaming_dashboard.stream_recent_trades(_feed(spark, args), limit=args.limit, **_progress(args)))
 
 
-@_command("train", "trades", "models", "--contamination")
+@_command("train", "trades", "models", "--contamination", "--save-to")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Train and save a model for every symbol with enough history."""
-    models = detector.train(read_trades(spark, args.trades), args.models, ForestSettings(args.contamination))
-    models.select("symbol", "n_train", "threshold").orderBy("symbol").show()
+    models, skipped = detector.train(read_trades(spark, args.trades), args.models, ForestSettings(args.contamination))
+    _deliver(args, models=models.select("symbol", "n_train", "threshold").orderBy("symbol"), skipped=_listed(skipped))
 
 
-@_command("analyze", "trades", "models", "--symbol", "--limit", "--newest-first")
+@_command("analyze", "trades", "models", "--symbol", "--limit", "--newest-first", "--save-to")
 def _analyze(spark: SparkSession, args: Arguments) -> None:
     """Report the anomalies among the newest trades."""
-    detector.analyze_recent(read_trades(spark, args.trades), args.models, args.symbol, args.limit, args.newest_first)
+    trades = open_history(spark, args.trades)
+    if isinstance(trades, TradeTable):
+        trades = trades.read_last_days(args.limit, args.symbol)
+    analysis = detector.analyze_recent(trades, args.models, args.symbol, args.limit, args.newest_first)
+    _deliver(args, findings=analysis.findings.orderBy("symbol", "finding_no"), skipped=_listed(analysis.skipped))
+
+
+@_command("scan", "trades", "models", "--save-to")
+def _scan(spark: SparkSession, args: Arguments) -> None:
+    """Run the full detector over all stored trades."""
+    findings, skipped = detector.scan_history(read_trades(spark, args.trades), args.models)
+    _deliver(args, findings=findings, skipped=_listed(skipped))
+
+
+def _listed(skipped: DataFrame) -> DataFrame:
+    return skipped.orderBy("symbol").toDF("skipped_symbol")
 
 
-@_command("recalibrate", "trades", "models", "--hours", "--as-of")
+@_command("recalibrate", "trades", "models", "--hours", "--as-of", "--save-to")
 def _recalibrate(spark: SparkSession, args: Arguments) -> None:
     """Reset the saved forests' thresholds on the stored trades."""
     trades = filter_lookback(read_trades(spark, args.trades), args.hours, args.as_of)
-    detector.recalibrate(trades, args.models, args.models).orderBy("symbol").show()
+    _deliver(args, thresholds=detector.recalibrate(trades, args.models, args.models).orderBy("symbol"))
 
 
-@_command("refresh-models", "trades", "models", "--contamination")
+@_command("refresh-models", "trades", "models", "--contamination", "--save-to")
 def _refresh_models(spark: SparkSession, args: Arguments) -> None:
     """Add models for new symbols and retrain stale ones."""
     trades, settings = read_trades(spark, args.trades), ForestSettings(args.contamination)
-    detector.refresh_models(trades, args.models, args.models, settings).groupBy("outcome").count().show()
+    models = detector.refresh_models(trades, args.models, args.models, settings)
+    _deliver(args, outcomes=models.select("symbol", "outcome").orderBy("symbol"))
 
 
 @_command("queries")
@@ -298,7 +371,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     if args.save_to:
         result.write.parquet(args.save_to)
     else:
-        result.show(truncate=False)
+        _print(result)
 
 
 def build_parser() -> argparse.ArgumentParser:
