@@ -35,15 +35,17 @@ class ToxicitySettings:
 
     A class with more than ``max_rows_per_class`` labelled documents is thinned to about that many by a hash
     of the id, and the intercept is corrected for it. The model keeps at most ``max_features`` n-grams: those
-    whose counts differ most between the classes, by a G statistic of at least ``min_evidence``.
+    whose counts differ most between the classes, by a G statistic of at least ``min_evidence``. In the regression,
+    a toxic example counts ``toxic_weight`` times, which favours recall.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8, 9, 10)
     max_rows_per_class: int = 8_000
     max_features: int = 65_536
-    min_evidence: float = 12.0
+    min_evidence: float = 8.0
     smoothing: float = 1.0
-    l2_penalty: float = 0.001
+    toxic_weight: float = 3.0
+    l2_penalty: float = 0.003
     iterations: int = 30
 
 
@@ -101,7 +103,9 @@ def fit_toxicity(
 
     # Standardising the features would undo their scaling.
     regression = LogisticRegression(regParam=settings.l2_penalty, maxIter=settings.iterations, standardization=False)
-    fitted = regression.fit(materialize(_scaled_features(examples, ratios)))
+    weight = F.when(F.col("label") == 1, settings.toxic_weight).otherwise(1.0)
+    features = materialize(_scaled_features(examples, ratios)).withColumn("weight", weight)
+    fitted = regression.setWeightCol("weight").fit(features)
     weights = ratios.weights * fitted.coefficients.toArray()
     return ToxicityModel(settings.ngram_sizes, ratios.ngrams, weights, fitted.intercept + math.log(rates[0] / rates[1]))
 
