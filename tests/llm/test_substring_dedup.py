@@ -36,11 +36,18 @@ def test_an_insertion_changes_only_the_chunks_around_it():
         assert len(set(chunks_of(text)) - set(chunks_of(f"{text[:place]}new{text[place:]}"))) <= 5
 
 
+@pytest.mark.parametrize("period", ["x", "buy ", "ü-", "one two "])
+def test_periodic_runs_of_different_lengths_share_their_chunks(period):
+    first, second = (f"{prose(9, times)} {period * times}{prose(9, -times - 1)}" for times in (700, 1_001))
+    known = set(chunks_of(first))
+    assert sum(len(chunk) for chunk in chunks_of(second) if chunk not in known) < 300
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_repeated_passages_leave_all_but_their_first_document(spark, request, broadcast):
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
-    holders = [f"{prose(seed % 37, seed)} {prose(51, -(seed % 40) - 500)} {prose(30, seed + 200)}" for seed in range(120)]
+    holders = [f"{prose(n % 37, n)} {prose(51, n % 40 + 500)} {prose(30, n + 200)}" for n in range(120)]
     clean = [f"{prose(80, seed)} {prose(10, 999)} {prose(80, seed + 50)}" for seed in range(1_000, 1_020)]
     unspaced = prose(200, 1, "漢字文章語言葉本日月火水木金土").replace(" ", "")
     long_text = prose(100_000, 2_000)

@@ -37,7 +37,7 @@ class ChunkSettings:
 
     window: int = 64
     min_chunk: int = 12
-    min_span: int = 100
+    min_span: int = 128
 
 
 def chunk_documents(documents: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
@@ -107,9 +107,17 @@ def cut_points(text: bytes, settings: ChunkSettings = ChunkSettings()) -> np.nda
     # A position is the least of some window if it equals the greatest of the minima of the windows around it.
     margin = np.zeros(window - 1, np.uint32)
     minima = np.concatenate([margin, _slide(np.minimum, cost, window), margin])
-    offers = np.concatenate([[0], np.flatnonzero(_slide(np.maximum, minima, window) == cost) + 1])
-    taken = offers[1:][offers[1:] - offers[:-1] >= settings.min_chunk]
-    return np.concatenate([[0], taken, [len(data)]], dtype=np.int32)
+    offers = np.concatenate([[0], np.flatnonzero(_slide(np.maximum, minima, window) == cost) + 1, [len(data)]])
+    is_taken = np.concatenate([[True], np.diff(offers[:-1]) >= settings.min_chunk, [True]])
+
+    # Text that repeats with a short period offers only cuts that are too close. It is cut about once per window.
+    cuts = offers[is_taken]
+    for gap in np.flatnonzero(np.diff(cuts) > 2 * window):
+        place = np.searchsorted(offers, cuts[gap] + window)
+        while offers[place] < cuts[gap + 1]:
+            is_taken[place] = True
+            place = np.searchsorted(offers, min(offers[place] + window, len(data)))
+    return offers[is_taken].astype(np.int32)
 
 
 def _slide(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
