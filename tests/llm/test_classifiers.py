@@ -16,7 +16,7 @@ from tickloom.llm.words import Words
 
 LABEL_SCHEMA = "doc_id bigint, toxic int"
 INSULTS = ["wazzox", "jyrqwit", "chuvvy"]
-ALPHABETS = {"aa": ["ka", "ri", "to", "mu", "se"], "bb": ["sch", "ei", "ung", "to", "ä"], "cc": ["ño", "ll", "ri", "qué"]}
+ALPHABETS = {"aa": "ka ri to mu se".split(), "bb": "sch ei ung to ä".split(), "cc": "ño ll ri qué".split()}
 FEW_PASSAGES = LanguageSettings(passages_per_language=1_500, buckets=1 << 12)
 
 
@@ -63,6 +63,15 @@ def test_an_inflected_insult_at_the_end_of_a_long_text_counts(spark, toxicity_mo
     assert values(scored, "doc_id", "predicted") == [(0, 0), (1, 1)]
 
 
+def test_cutting_long_texts_into_pieces_changes_no_result(toxicity_model, language_model):
+    texts = encoded(insulting(5), f"{insulting(10)} " * 5_000, "", insulting(10), insulting(1))
+    assert len(list(Words.in_pieces(texts))) > 1
+    assert toxicity_model.score(texts)[1] == pytest.approx(toxicity_model.score(texts)[3])
+    assert language_model.logits(texts)[1] == pytest.approx(language_model.logits(texts)[3])
+    unbroken = list(Words.in_pieces(encoded("漢" * 500_000)))
+    assert len(unbroken) > 1 and sum(len(rows) for rows, _ in unbroken) == 500_000
+
+
 def test_every_odd_row_gets_a_toxicity_score(spark, toxicity_model):
     rows = records(score_toxicity(with_clashes(corpus(spark, [*ODD_TEXTS, (1, ""), (None, "x")])), toxicity_model))
     assert len(rows) == len(ODD_TEXTS) + 2 and all(0 <= row["score"] < 0.3 for row in rows)
@@ -110,7 +119,7 @@ def test_texts_without_letters_are_undetermined_and_unknown_scripts_rejected(spa
     predictions = identify_language(documents, language_model)
     rows = by_id(predictions)
     assert predictions.count() == len(ODD_TEXTS) + 3 and all(0 <= row["score"] <= 1 for row in rows.values())
-    undetermined = {doc_id: (row["score"], row["rejected"]) for doc_id, row in rows.items() if row["lang_pred"] == "und"}
+    undetermined = {key: (row["score"], row["rejected"]) for key, row in rows.items() if row["lang_pred"] == "und"}
     assert undetermined == dict.fromkeys([0, 1, 2, 3, 6], (0, True))
     assert rows[50]["rejected"] and rows[50]["lang_pred"] in ALPHABETS
     assert values(identify_language(corpus(spark, [None, "1 2"]), language_model), "lang_pred") == ["und"] * 2

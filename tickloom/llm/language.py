@@ -58,12 +58,13 @@ class LanguageModel:
 
     def logits(self, texts: pa.Array) -> np.ndarray:
         """One row per text: the mean embedding of all its subwords, times the output layer."""
-        words = Words(texts)
-        spellings, offsets, hashes = words.subwords(_SUBWORD_SIZES)
-        per_spelling = np.add.reduceat(self.embeddings.take(self.buckets(hashes), axis=0), offsets[:-1])
-        sums = [np.bincount(words.text_of_word, part[spellings], len(texts)) for part in per_spelling.T.copy()]
-        counts = np.bincount(words.text_of_word, np.diff(offsets)[spellings], len(texts))
-        return (np.array(sums) / np.maximum(counts, 1)).T @ self.output
+        sums, counts = np.zeros((self.embeddings.shape[1], len(texts))), np.zeros(len(texts))
+        for text_of_word, words in Words.in_pieces(texts):
+            spellings, offsets, hashes = words.subwords(_SUBWORD_SIZES)
+            per_spelling = np.add.reduceat(self.embeddings.take(self.buckets(hashes), axis=0), offsets[:-1])
+            sums += [np.bincount(text_of_word, part[spellings], len(texts)) for part in per_spelling.T.copy()]
+            counts += np.bincount(text_of_word, np.diff(offsets)[spellings], len(texts))
+        return (sums / np.maximum(counts, 1)).T @ self.output
 
     def buckets(self, hashes: np.ndarray) -> np.ndarray:
         return ((hashes >> np.uint64(32)) * np.uint64(len(self.embeddings)) >> np.uint64(32)).view(np.int64)

@@ -60,14 +60,16 @@ class ToxicityModel:
 
     def find(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text's place in ``texts`` and the number of an n-gram that it holds, sorted."""
-        words = Words(texts)
-        spellings, offsets, hashes = words.subwords(self.ngram_sizes)
-        numbers = pc.index_in(hashes.view(np.int64), pa.array(self.ngrams)).fill_null(-1).to_numpy()
-        known = np.flatnonzero(numbers >= 0)
-        offsets = np.searchsorted(known, offsets)
-        counts = np.diff(offsets)[spellings]
-        pairs = np.repeat(words.text_of_word, counts) << 32 | numbers[known][ranges(offsets[spellings], counts)]
-        pairs = np.sort(pc.unique(pairs).to_numpy())
+        found = []
+        for text_of_word, words in Words.in_pieces(texts):
+            spellings, offsets, hashes = words.subwords(self.ngram_sizes)
+            numbers = pc.index_in(hashes.view(np.int64), pa.array(self.ngrams)).fill_null(-1).to_numpy()
+            known = np.flatnonzero(numbers >= 0)
+            offsets = np.searchsorted(known, offsets)
+            counts = np.diff(offsets)[spellings]
+            held = numbers[known][ranges(offsets[spellings], counts)]
+            found.append(pc.unique(np.repeat(text_of_word, counts) << 32 | held))
+        pairs = np.sort(pa.chunked_array(found).unique().to_numpy())
         return pairs >> 32, pairs.astype(np.int32)
 
     def score(self, texts: pa.Array) -> np.ndarray:

@@ -1,13 +1,14 @@
 """Hashes of the words and character n-grams of a block of texts, computed without a Python object per word."""
 
+import re
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from tickloom.llm.blocks import offsets_of, ranges
+from tickloom.llm.blocks import BLOCK_BYTES, in_blocks, offsets_of, ranges
 
 _SPACE = ord(" ")
 _PLANE_SIZE = 0x10000
@@ -15,6 +16,8 @@ _PLANE_SIZE = 0x10000
 _UNSPACED = range(0x3040, 0xA000)
 # Odd 64-bit multipliers: the base of the polynomial hash, and the one that scrambles its result.
 _BASE, _SCRAMBLER = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+# Up to a block of UTF-8 that ends at white space, or, if there is none, at the end of a character.
+_PIECE = re.compile(rb".{1,%d}(?:\s|\Z)|.{%d}[\x80-\xbf]{0,3}" % (BLOCK_BYTES, BLOCK_BYTES), re.DOTALL)
 
 _FOLDED = np.array(
     [ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else _SPACE for c in map(chr, range(_PLANE_SIZE))],
@@ -60,6 +63,16 @@ class Words:
         self._sums = np.zeros(len(points) + 1, np.uint64)
         np.cumsum(folded * self._powers, out=self._sums[1:])
 
+    @classmethod
+    def in_pieces(cls, texts: pa.Array) -> Iterator[tuple[np.ndarray, "Words"]]:
+        """The words of ``texts`` in portions of bounded size, however long a text is, with the text of each word."""
+        split = [_PIECE.findall(text) if len(text) > BLOCK_BYTES else [text] for text in texts.to_pylist()]
+        rows = np.repeat(np.arange(len(split)), list(map(len, split)))
+        pieces = pa.record_batch([rows, [piece for pieces in split for piece in pieces]], ["row", "text"])
+        for block in in_blocks([pieces], "text", BLOCK_BYTES):
+            words = cls(block["text"])
+            yield block["row"].to_numpy()[words.text_of_word], words
+
     def hashes(self) -> np.ndarray:
         """One hash per word."""
         return self._hash(self._starts, self._ends)
