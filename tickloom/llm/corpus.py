@@ -37,7 +37,7 @@ def uniform(*values: Column | str) -> Column:
 
 def group_key(*columns: Column | str) -> Column:
     """One string to group and join by, in which null is a value like any other."""
-    return F.to_json(F.struct(*columns)) if columns else F.lit("{}")
+    return F.to_json(F.struct(*columns))
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

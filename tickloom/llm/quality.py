@@ -111,11 +111,12 @@ def judge_quality(documents: DataFrame, cutoffs: QualityCutoffs) -> DataFrame:
     in repeated five-word windows. Strata without cutoffs face only those. A value equal to a cutoff passes. Every
     row is judged on its own, be it repeated or without an id. Columns named like the results are replaced.
     """
-    stratum = group_key(*cutoffs.strata).alias("stratum")
+    stratum = _stratum(cutoffs.strata)
     known = shuffled(cutoffs.table.select("stratum", "cutoffs"))
     per_stratum = materialize(documents.select(stratum).groupBy("stratum").count().join(known, "stratum", "left"))
     packed = documents.drop(*MEASURES, *VERDICTS).select(F.struct("*").alias("document"), stratum, "text")
-    measured = lookup_join(packed.select("document", "stratum", _measures()), per_stratum, "stratum", row_counts="count")
+    measured = packed.select("document", "stratum", _measures())
+    measured = lookup_join(measured, per_stratum, "stratum", row_counts="count")
 
     base_failed = _base_failed()
     breaches = [
@@ -149,7 +150,7 @@ def _holdout_histogram(
 ) -> DataFrame:
     """Count the good and bad documents that pass the base rules, by how many cutoffs of each rule they exceed."""
     labels = materialize(binary_labels(labels, "quality"))
-    texts = documents.select(doc_id(), group_key(*strata).alias("stratum"), "text")
+    texts = documents.select(doc_id(), _stratum(strata), "text")
     if can_broadcast(labels):
         holdout = texts.join(F.broadcast(labels), "doc_id").select("doc_id", "stratum", "label", _measures())
     else:
@@ -163,6 +164,11 @@ def _holdout_histogram(
     return placed.groupBy("stratum", *rules).agg(F.sum("label").alias("good"), F.sum(1 - F.col("label")).alias("bad"))
 
 
+def _stratum(strata: Sequence[str]) -> Column:
+    """Without strata it is empty for all rows, but no literal, on which Spark would not plan an equi-join."""
+    return (group_key(*strata) if strata else F.left(group_key("doc_id"), F.lit(0))).alias("stratum")
+
+
 def _base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
