@@ -67,7 +67,8 @@ def test_mass_copies_are_found_and_stock_phrases_are_not(spark):
 def test_odd_rows_on_either_side_get_a_defined_report(spark):
     restyled = "“" + ITEMS[0].upper().replace(" ", ",\n") + "”"
     long_text = f"😀 {prose(100_000, 1)} {restyled} end"
-    rows = [*ODD_TEXTS, (50, long_text), (51, ITEMS[1]), (51, ITEMS[1]), (52, "Just four short words!"), (None, ITEMS[0])]
+    rows = [*ODD_TEXTS, (50, long_text), (51, ITEMS[1]), (51, ITEMS[1])]
+    rows += [(52, "Just four short words!"), (None, ITEMS[0])]
     items = [(7, ITEMS[0]), (7, ITEMS[0]), (9, ITEMS[0]), (None, ITEMS[1]), (1, "just four short words")]
     benchmark = with_clashes(table(spark, ITEM_SCHEMA, [*items, (2, None), (3, ""), (4, "two words")]))
     documents = with_clashes(corpus(spark, rows))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def test_odd_rows_are_sized_and_copied_as_documented(spark):
     sizes = dict(values(plan, "doc_id", "size"))
     assert sizes == {**dict(enumerate([0, 0, 0, 0, 1, 2, 4, 9, 1, 60, 1, 5_000])), 50: 3}
     mixed = mixed_documents(documents, plan)
-    assert values(mixed, "doc_id", "copy_no") == [(d, number) for d, size in sizes.items() if size for number in (1, 2, 3)]
+    assert values(mixed, "doc_id", "copy_no") == list(product(filter(sizes.get, sizes), (1, 2, 3)))
     assert mixed.columns == documents.columns
 
 

@@ -62,7 +62,8 @@ def test_groups_equal_those_of_all_pairs(spark, request, broadcast):
 def test_overfull_buckets_are_split_without_losing_a_link(spark, settings):
     draw = random.Random(1)
     centres = [draw.getrandbits(64)] * 300 + [draw.getrandbits(64) for _ in range(100)] * 2
-    prints = {signed(centre ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4)))) for centre in centres}
+    flips = [sum(1 << bit for bit in draw.sample(range(64), draw.randint(1, 4))) for _ in centres]
+    prints = {signed(centre ^ flipped) for centre, flipped in zip(centres, flips)}
     found = close_links(table(spark, "fingerprint bigint", zip(prints)), settings)
     close = [pair for pair in combinations(prints, 2) if is_close(*pair, settings.max_distance)]
     assert least_reachable(prints, values(found, *found.columns)) == least_reachable(prints, close)

@@ -16,7 +16,8 @@ RULE_SCHEMA = "verdict string, host string, path string"
 
 
 def test_odd_urls_are_split_and_judged_by_the_definition(spark):
-    hosts = ["WWW.Example.COM", "a.www.example.com", "notexample.com", "com", ".net", "x.net:80", "u@x.net", "É.com", ""]
+    hosts = ["WWW.Example.COM", "a.www.example.com", "notexample.com", "com", ".net"]
+    hosts += ["x.net:80", "u@x.net", "É.com", ""]
     paths = ["", "/", "/en", "/en/", "/EN/", "/fr/a?b=/es/", "?q=://y.com/", "#/en/", "//en/", "/es/\n"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     urls += [None, "", "example.com/en/", "://x.com/", f"x://{'a.' * 20_000}net/es/{'b/' * 20_000}", "x://a.com./"]
@@ -38,7 +39,8 @@ def test_colliding_hash_prefixes_never_decide_a_verdict(spark, request, broadcas
     rules = [(draw.choice(["allow", "block"]), *place()) for _ in range(300)]
     places, expected = [place() for _ in range(500)], []
     for page_id, (host, path) in enumerate(places):
-        fits = [(len(h + p), len(h), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        fits = [(len(domain + start), len(domain), verdict, domain + start) for verdict, domain, start in fitting]
         expected.append((page_id, *max(fits, default=(0, 0, "block", None))[2:]))
     pages = table(spark, PAGE_SCHEMA, enumerate(f"http://{host}{path}" for host, path in places))
     judged = judge_urls(pages, table(spark, RULE_SCHEMA, rules), default="block", prefix_bytes=1)
