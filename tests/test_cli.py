@@ -42,8 +42,8 @@ def test_commands_deliver_every_row(spark, folder, tmp_path, capsys):
     rows = [trade(f"of {name}", symbol=name) for name in names] + [trade(f"point {name}") for name in names]
     history = f"{tmp_path}/history"
     frame(spark, rows).coalesce(1).write.parquet(history)
-    for command in (["check", history], ["train", history, f"{tmp_path}/models"], ["dashboard", history, "--limit", "1"]):
-        main(command)
+    for command, *options in (["check"], ["train", f"{tmp_path}/models"], ["dashboard", "--limit", "1"]):
+        main([command, history, *options])
         printed = capsys.readouterr().out
         assert all(f"|{name}" in printed for name in names)
     assert all(f"|point {name}" in printed for name in names)
@@ -54,7 +54,7 @@ def test_commands_deliver_every_row(spark, folder, tmp_path, capsys):
 
 def test_a_replayed_topic_can_be_sorted(spark, folder, tmp_path):
     main(["replay", f"{folder}/history", f"{tmp_path}/topic", "--partitions", "1"])
-    main(["sort-arrivals", f"{tmp_path}/topic", f"{tmp_path}/sorted", "--drain", "--checkpoint", f"{tmp_path}/progress"])
+    main(["sort-arrivals", f"{tmp_path}/topic", f"{tmp_path}/sorted", "--drain", "--checkpoint", f"{tmp_path}/held"])
     assert values(FolderTopic(f"{tmp_path}/sorted").read(spark), "partition_id") == [0] * 120
 
 

@@ -119,7 +119,7 @@ def test_a_missing_store_or_symbol_is_reported_without_failing(spark, model_loca
 @pytest.mark.parametrize("count", [50, detector.NAMES_IN_LOG + 1])
 def test_every_skipped_symbol_is_reported(spark, model_location, caplog, count):
     symbols = [f"S{number:04d}" for number in range(count)]
-    skipped = detector.scan_history(frame(spark, [trade(name, symbol=name) for name in symbols]), model_location).skipped
+    _, skipped = detector.scan_history(frame(spark, [trade(name, symbol=name) for name in symbols]), model_location)
     assert values(skipped, "symbol") == symbols
     _, listing = caplog.messages[-1].split(f"Skipped {count} symbols for lack of a model: ")
     assert listing == str(symbols) or values(spark.read.parquet(listing.split()[-1]), "symbol") == symbols

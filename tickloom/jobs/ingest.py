@@ -35,7 +35,7 @@ def replay_history(trades: DataFrame, target: str, partitions: int | None = None
     sent = parse_published(open_topic(target).read(trades.sparkSession), ADDRESS)
     ordered = materialize(message_order(materialize(sent.select(*ADDRESS, "trade_id", "trade_ts", "symbol"))))
     if misplaced := ordered.where(~F.col("is_in_order")).count():
-        raise RuntimeError(f"{misplaced} messages of {target} follow a later trade. Did the topic hold messages before?")
+        raise RuntimeError(f"{misplaced} messages of {target} follow a later trade. Was the topic new?")
     return ordered.drop("is_in_order")
 
 

@@ -43,13 +43,16 @@ def grand_total(rows: DataFrame, column: str) -> Column:
     return rows.agg(F.sum(column)).scalar()
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, *key: str, row_counts: str | None = None) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, *key: str, row_counts: str | None = None, as_large_as: DataFrame | None = None
+) -> DataFrame:
     """Inner join of many, possibly skewed ``rows`` with a narrow ``lookup`` that has one or a few rows per key.
 
     If a column of ``lookup`` already tells about how many rows have its key, name it as ``row_counts``.
-    That saves the pass over ``rows`` that would look for hot keys.
+    That saves the pass over ``rows`` that would look for hot keys. A lookup that gathers rows into lists is
+    ``as_large_as`` those rows, which are then counted instead of it.
     """
-    if can_broadcast(lookup):
+    if can_broadcast(lookup if as_large_as is None else as_large_as):
         return rows.join(F.broadcast(lookup), list(key))
 
     # Too large to broadcast: split the rows of a key over lanes and repeat its lookup row in each.

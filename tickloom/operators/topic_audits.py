@@ -48,7 +48,7 @@ def _backlog_from(positions: DataFrame, messages: DataFrame) -> DataFrame:
     starts = positions.groupBy("partition_id").agg(F.collect_set("next_offset").alias("starts"))
     nearest = F.array_max(F.filter("starts", lambda start: start <= F.col("msg_offset")))
     stretches = (
-        lookup_join(messages.select(*ARRIVAL_ORDER), starts, "partition_id")
+        lookup_join(messages.select(*ARRIVAL_ORDER), starts, "partition_id", as_large_as=positions)
         .where(F.col("msg_offset") >= F.array_min("starts"))
         .groupBy("partition_id", nearest.alias("next_offset"))
         .agg(F.count_distinct("msg_offset").alias("messages"), F.min("arrived_at").alias("oldest"))

@@ -315,8 +315,9 @@ def _as_next_revisions(metrics: DataFrame, revisions: DataFrame, row_count: int)
         "created_at": F.when(stored.isNull(), F.current_timestamp()).otherwise(stored["created_at"]),
         "revision": F.coalesce(stored["revision"] + 1, F.lit(0)),
     }
+    current = revisions.groupBy(*METRIC_KEY).agg(latest.alias("stored"))
     return (
-        metrics.join(sized(revisions.groupBy(*METRIC_KEY).agg(latest.alias("stored")), row_count), list(METRIC_KEY), "left")
+        metrics.join(sized(current, row_count), list(METRIC_KEY), "left")
         .where(~measures.eqNullSafe(stored["measures"]))
         .withColumns(bookkeeping)
     )
