@@ -1,3 +1,3 @@
 """Trade ingestion, window metrics, reports and anomaly detection on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
