@@ -139,6 +139,9 @@ def test_the_incremental_summary_takes_trades_inserted_on_a_day_already_applied(
         history = apply_daily_loads(trades, summary)
         assert_same_table(summary.read(), summaries.symbol_summary(trades).drop("value_rank"))
     assert values(history, "trade_count") == [1, 4, 5]
+    for _ in range(2):
+        only_new = frame(spark, [trade("new", created_at=at(2 * DAY + 1))], HISTORY_SCHEMA)
+        assert values(apply_daily_loads(only_new, summary), "trade_count") == [1, 4, 6]
 
 
 def test_a_burst_survives_exactly_five_minutes_of_silence(spark):

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import DAY, as_utc, utc_date
+from tickloom.functions.times import as_utc, utc_date
+from tickloom.functions.totals import summary_totals
 from tickloom.operators import listings, summaries
 from tickloom.operators.filters import filter_labelled, filter_lookback, filter_symbol, lookback_start
 from tickloom.schemas import TRADE_FIELDS
@@ -185,28 +186,28 @@ def run_dashboard_loop(
 def apply_daily_loads(trades: DataFrame, summary: SummaryStore) -> DataFrame:
     """Merge stored trades into ``summary``, one load per day of insertion. Returns its state after each ``load_day``.
 
-    The newest saved load may have grown since, so it is applied afresh, and ``trades`` must hold all of it. Older
-    loads are neither needed nor scanned, unless the row count shows that trades were slipped into one.
+    ``trades`` is the whole table or just the new trades. The summary remembers the newest insert time that it holds,
+    and only later trades are scanned and added, on whatever day. If the table has more trades up to that time than the
+    summary has counted, some were slipped in, and the summary is rebuilt.
     """
-    loads, open_day = _loads_from(trades, None), max(summary.loads(), default=None)
-    if open_day is not None:
-        recent = materialize(_loads_from(trades, open_day))
-        recent_count = recent.agg(F.sum("trade_count")).first()[0] or 0
-        if summary.trade_count(before=open_day) + recent_count < trades.count():
-            log.warning("Loads that were already applied have grown, so the summary is rebuilt.")
-        else:
-            loads = recent
-    loads = materialize(loads)
-    for day in loads.agg(F.sort_array(F.collect_set("load_no"))).first()[0]:
-        summary.revise_load(loads.where(F.col("load_no") == day).drop("load_no"), day)
+    mark, counted = summary.progress()
+    loads, is_rebuilt = _loads_after(trades, mark), False
+    if mark is not None and trades.count() - (loads.agg(F.sum("trade_count")).first()[0] or 0) > counted:
+        log.warning("Trades were added under insert times that are already applied, so the summary is rebuilt.")
+        loads, is_rebuilt = _loads_after(trades, None), True
+    for day, day_mark in sorted(loads.groupBy("load_no").agg(F.max("mark")).collect()):
+        totals = loads.where(F.col("load_no") == day).drop("load_no", "mark")
+        summary.revise_load(totals, day, day_mark, extend=not is_rebuilt)
     load_day = F.date_from_unix_date(F.col("load_no").cast("int")).alias("load_day")
     return summary.history().select(load_day, "symbol", *summaries.SUMMARY_MEASURES)
 
 
-def _loads_from(trades: DataFrame, first_day: int | None) -> DataFrame:
-    """Totals per symbol and ``load_no``, from a day on. The filter is one that reaches the scan."""
-    if first_day is not None:
-        start, created_at = F.timestamp_seconds(F.lit(first_day * DAY)), F.col("created_at")
-        trades = trades.where((created_at >= start) | (created_at.isNull() & (F.col("trade_ts") >= start)))
-    load_no = F.unix_date(utc_date(F.coalesce("created_at", "trade_ts")))
-    return summaries.symbol_totals(trades.withColumn("load_no", load_no), "load_no")
+def _loads_after(trades: DataFrame, mark: int | None) -> DataFrame:
+    """Totals per ``load_no`` and symbol of the trades inserted after a time, in epoch microseconds."""
+    inserted_at = F.coalesce("created_at", "trade_ts")
+    if mark is not None:
+        # Spelt out so that it reaches the scan.
+        after, created_at = F.timestamp_micros(F.lit(mark)), F.col("created_at")
+        trades = trades.where((created_at > after) | (created_at.isNull() & (F.col("trade_ts") > after)))
+    loads = trades.groupBy(F.unix_date(utc_date(inserted_at)).alias("load_no"), "symbol")
+    return materialize(loads.agg(*summary_totals(), F.max(F.unix_micros(inserted_at)).alias("mark")))

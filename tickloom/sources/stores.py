@@ -48,7 +48,8 @@ class SummaryStore:
     """The per-symbol summary, kept current by merging in the totals of each new load of trades."""
 
     def __init__(self, spark: SparkSession, location: str, keep: int | None = None):
-        self._states = VersionedFolder(spark, location, f"load_no bigint, symbol string, {SUMMARY_TOTALS_SCHEMA}", keep)
+        schema = f"load_no bigint, mark bigint, symbol string, {SUMMARY_TOTALS_SCHEMA}"
+        self._states = VersionedFolder(spark, location, schema, keep)
 
     def loads(self) -> list[int]:
         """The numbers of the applied loads that are still kept, ascending."""
@@ -63,22 +64,26 @@ class SummaryStore:
             raise ValueError(f"Load {load_no} cannot follow load {applied[-1]}.")
         self.revise_load(totals, load_no)
 
-    def revise_load(self, totals: DataFrame, load_no: int) -> None:
-        """Apply a load afresh to the summary before it. Any later loads have to be revised as well."""
-        merged = merge_symbol_totals(self._states.latest(before=load_no).drop("load_no").unionByName(totals))
-        self._states.write(merged.withColumn("load_no", F.lit(load_no)), load_no, revise=True)
+    def revise_load(self, totals: DataFrame, load_no: int, mark: int | None = None, extend: bool = False) -> None:
+        """Apply a load afresh to the summary before it, or ``extend`` it. Later loads have to be revised as well.
 
-    def trade_count(self, before: int | None = None) -> int:
-        """The trades in all loads, or in those before a given one."""
-        return self._states.latest(before).agg(F.sum("trade_count")).first()[0] or 0
+        ``mark`` is saved with the result, to tell how far the trades have been read.
+        """
+        earlier = self._states.latest(before=load_no + 1 if extend else load_no).drop("load_no", "mark")
+        merged = merge_symbol_totals(earlier.unionByName(totals))
+        self._states.write(merged.withColumns({"load_no": F.lit(load_no), "mark": F.lit(mark)}), load_no, revise=True)
+
+    def progress(self) -> tuple[int | None, int]:
+        """The last saved mark, and the number of trades in the summary."""
+        return self._states.latest().agg(F.max("mark"), F.zeroifnull(F.sum("trade_count"))).first()
 
     def read(self) -> DataFrame:
         """The summary after the last load."""
-        return with_mean_price(self._states.latest().drop("load_no"))
+        return with_mean_price(self._states.latest().drop("load_no", "mark"))
 
     def history(self) -> DataFrame:
         """The summary after each load that is still kept, by ``load_no``."""
-        return with_mean_price(self._states.read_all())
+        return with_mean_price(self._states.read_all().drop("mark"))
 
 
 class CommitLog:
