@@ -11,7 +11,7 @@ from tickloom.functions.zscores import deviates
 from tickloom.operators import detection, listings, training, upkeep
 from tickloom.operators.detection import FINDING_FIELDS, REPORTED_PER_SYMBOL, SCORED_FIELDS
 from tickloom.operators.filters import filter_symbol
-from tickloom.operators.forest import ForestSettings, score_isolation_forest
+from tickloom.operators.forest import ForestSettings, modelled_trades, score_isolation_forest
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.trade_audits import trades_per_symbol
 from tickloom.schemas import BASELINE_FIELDS, TIME_ORDER
@@ -85,7 +85,8 @@ def scan_history(trades: DataFrame, model_location: str) -> Outcome:
     coverage = materialize(trades_per_symbol(trades).join(modelled, "symbol", "left"))
     skipped = _reported(coverage.where(F.col("has_model").isNull()), "for lack of a model")
     count = coverage.where("has_model").agg(F.sum("trade_count")).first()[0] or 0
-    return Outcome(detection.detect_anomalies(trades, models, modelled_count=count).select(*FINDING_FIELDS), skipped)
+    findings = detection.detect_anomalies(modelled_trades(trades, models), models, row_count=count)
+    return Outcome(findings.select(*FINDING_FIELDS), skipped)
 
 
 def scan_additions(added: DataFrame, history: DataFrame, model_location: str) -> Outcome:
@@ -129,7 +130,7 @@ def analyze_recent(
         log.warning("There are no trades to analyse%s.", "" if symbol is None else f" for {symbol!r}")
 
     models = ModelStore(trades.sparkSession, model_location).load()
-    found = detection.detect_anomalies(recent, detection.models_for(recent, models), newest_first=newest_first)
+    found = detection.detect_anomalies(recent, detection.models_for(recent, models), TIME_ORDER, newest_first, limit)
     finding_no = F.row_number().over(Window.partitionBy("symbol").orderBy(*listings.newest_first()))
     analysis = Analysis(
         findings=materialize(found.select(*FINDING_FIELDS, finding_no.alias("finding_no"))),

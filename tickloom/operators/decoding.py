@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.schemas import TRADE_FIELDS
-from tickloom.session import parallelism
 
 # The message fields in the publisher's order, with their JSON types. Only the label is optional.
 MESSAGE_FIELDS = {

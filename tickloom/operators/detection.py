@@ -60,10 +60,10 @@ def detect_anomalies(
     models: DataFrame,
     order: Sequence[str] = TIME_ORDER,
     newest_first: bool = False,
-    modelled_count: int | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """The trades on which any test fires, with ``score``, ``price_z``, ``volume_z`` and the fired ``types``."""
-    scored = score_isolation_forest(trades, models, order, newest_first, row_count=modelled_count)
+    scored = score_isolation_forest(trades, models, order, newest_first, row_count=row_count)
     return _flagged(scored, Z_LIMIT, pattern=is_pattern())
 
 

@@ -60,7 +60,7 @@ def score_isolation_forest(
     """The trades of modelled symbols with their ``score`` and the given ``params`` of their model.
 
     The score comes from features over each symbol's trades in ``order``, whose first column is never null.
-    A known ``row_count`` of the result saves a pass over the trades.
+    A caller that has already narrowed the trades down gives their ``row_count``, or a bound on it, to save a pass.
     """
     return _score(trades, models, order, {"score": newest_first}, params, row_count)
 
@@ -84,7 +84,8 @@ def _score(
     trade fields, so it sorts ahead of the symbol's trades and the rolling features ignore it. The window
     copies its few ``params`` onto the trades, while the forest goes to Python only once.
     """
-    trades = _modelled(trades, models)
+    if row_count is None:
+        trades = modelled_trades(trades, models)
     slices = Slices.of(
         trades,
         ["symbol", *order],
@@ -115,7 +116,7 @@ def _score(
     )
 
 
-def _modelled(trades: DataFrame, models: DataFrame) -> DataFrame:
+def modelled_trades(trades: DataFrame, models: DataFrame) -> DataFrame:
     """Drop the trades without a model where they are read: by a list that reaches the scan, or else by a join."""
     symbols = [row.symbol for row in models.select("symbol").orderBy("symbol").take(_MAX_LISTED_SYMBOLS + 1)]
     if len(symbols) <= _MAX_LISTED_SYMBOLS:
