@@ -41,7 +41,8 @@ def test_held_out_toxic_documents_are_found(spark, data_root):
 
 def test_held_out_documents_get_their_language(spark, data_dir):
     truth = read_table(spark, data_dir, "documents")
-    pairs = values(queries.document_languages(spark, data_dir).where("held_out").join(truth, "doc_id"), "lang", "lang_pred")
+    held_out = queries.document_languages(spark, data_dir).where("held_out")
+    pairs = values(held_out.join(truth, "doc_id"), "lang", "lang_pred")
     assert sum(lang == predicted for lang, predicted in pairs) > 0.98 * len(pairs)
 
 
