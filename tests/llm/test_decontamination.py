@@ -44,7 +44,7 @@ def test_copies_are_those_that_aligning_every_pair_finds(spark, request, broadca
     if not broadcast:
         request.getfixturevalue("no_broadcasts")
     texts = [f"{prose(seed, seed)} {edited(ITEMS[seed % 4], seed)} {prose(60 - seed, seed + 99)}" for seed in range(60)]
-    texts += [f"{prose(20, count)} {' '.join(ITEMS[0].split()[:count])}" for count in (3, 14, 15)]
+    texts += [f"{prose(20, count)} {' '.join(ITEMS[0].split()[:count])}" for count in (3, 12, 13)]
     texts += [f"{ITEMS[1]} {prose(200, 1)} {ITEMS[2]} {edited(ITEMS[1], 5)}", " ".join(reversed(ITEMS[3].split()))]
     scores = [
         (doc_id, item_id, plain_alignment(item.split(), text.split()) / 60)
@@ -52,7 +52,7 @@ def test_copies_are_those_that_aligning_every_pair_finds(spark, request, broadca
         for item_id, item in enumerate(ITEMS)
     ]
     copies = find_benchmark_copies(corpus(spark, texts), table(spark, ITEM_SCHEMA, enumerate(ITEMS)))
-    assert values(copies, "doc_id", "item_id", "similarity") == [score for score in scores if score[2] >= 0.5]
+    assert values(copies, "doc_id", "item_id", "similarity") == [score for score in scores if score[2] >= 13 / 30]
 
 
 def test_mass_copies_are_found_and_stock_phrases_are_not(spark):

@@ -42,7 +42,7 @@ class AlignmentSettings:
     max_contexts: int = 10
     min_similarity: float = 0.5
     min_words: int = 8
-    enough_words: int = 20
+    enough_words: int = 13
 
 
 def find_benchmark_copies(
