@@ -98,7 +98,7 @@ def fit_toxicity(
     chosen = labels.where(uniform("doc_id", F.lit("toxicity")) < F.lit(rates)[F.col("label")])
     tasks = documents.sparkSession.sparkContext.defaultParallelism
     examples = documents.join(sized(chosen), "doc_id").select("label", "text")
-    examples = materialize(examples.repartition(tasks, "text").distinct()).coalesce(tasks)
+    examples = materialize(examples.distinct().repartition(tasks))
     ratios = _log_count_ratios(examples, settings)
     if not len(ratios.ngrams):
         return uninformed
