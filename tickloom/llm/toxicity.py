@@ -34,9 +34,9 @@ class ToxicitySettings:
     """How to fit the classifier.
 
     A class with more than ``max_rows_per_class`` labelled documents is thinned to about that many by a hash
-    of the id, and the intercept is corrected for it. The model keeps at most ``max_features`` n-grams: those
-    whose counts differ most between the classes, by a G statistic of at least ``min_evidence``. In the regression,
-    a toxic example counts ``toxic_weight`` times, which favours recall.
+    of the id, and a toxic example counts ``toxic_weight`` times. Both favour recall: scores are not corrected back
+    to the corpus's share of toxic texts. The model keeps at most ``max_features`` n-grams: those whose counts differ
+    most between the classes, by a G statistic of at least ``min_evidence``.
     """
 
     ngram_sizes: tuple[int, ...] = (3, 4, 5, 6, 7, 8, 9, 10)
@@ -109,7 +109,7 @@ def fit_toxicity(
     features = materialize(_scaled_features(examples, ratios)).withColumn("weight", weight)
     fitted = regression.setWeightCol("weight").fit(features)
     weights = ratios.weights * fitted.coefficients.toArray()
-    return ToxicityModel(settings.ngram_sizes, ratios.ngrams, weights, fitted.intercept + math.log(rates[0] / rates[1]))
+    return ToxicityModel(settings.ngram_sizes, ratios.ngrams, weights, fitted.intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
