@@ -7,11 +7,10 @@ it can decide exactly. When a cut falls inside a cell, Spark applies that cut an
 
 import math
 import sys
-from bisect import bisect_left, bisect_right
 from functools import reduce
-from itertools import accumulate
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -68,22 +67,25 @@ def _cells(tallies: DataFrame, resolution: int) -> DataFrame:
 def _clip(cells: pa.Table) -> pa.Table:
     """Run passes over one group's cells, in exact integer arithmetic, until they end or a cut splits a cell."""
     cells = cells.sort_by("least")
-    least, greatest = cells["least"].to_pylist(), cells["greatest"].to_pylist()
-    running = [[0, *accumulate(map(int, cells[name].to_numpy()))] for name in ("count", "total", "squares")]
-    first, end, passes = 0, len(least), 0
+    least, greatest = cells["least"].to_numpy(), cells["greatest"].to_numpy()
+    first, end, passes = 0, len(cells), 0
+    before = kept = _sums(cells)
     while True:
-        count, total, squares = (sums[end] - sums[first] for sums in running)
+        count, total, squares = kept
         spread, freedom = count * squares - total**2, max(count - 1, 1)
         reach = math.isqrt(CLIP_DEVIATIONS**2 * count * spread // freedom)
-        low, high = max(-((reach - total) // count), least[first]), min((total + reach) // count, greatest[end - 1])
-        is_final = (low, high) == (least[first], greatest[end - 1])
+        bottom, top = int(least[first]), int(greatest[end - 1])
+        low, high = max(-((reach - total) // count), bottom), min((total + reach) // count, top)
+        is_final = (low, high) == (bottom, top)
         passes += not is_final
-        first, end = bisect_left(greatest, low), bisect_right(least, high)
-        if is_final or least[first] < low or high < greatest[end - 1]:
+        next_first, next_end = greatest.searchsorted(low), least.searchsorted(high, "right")
+        if is_final or least[next_first] < low or high < greatest[next_end - 1]:
             break
+        removed = _sums(pa.concat_tables([cells[first:next_first], cells[next_end:end]]))
+        first, end, kept = next_first, next_end, [whole - part for whole, part in zip(kept, removed)]
     step = {
         **{name: cells[name][0].as_py() for name in _GROUP},
-        "n_before": running[0][-1],
+        "n_before": before[0],
         "passes": passes,
         "is_final": is_final,
         "low": low,
@@ -95,6 +97,11 @@ def _clip(cells: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([step])
 
 
+def _sums(cells: pa.Table) -> list[int]:
+    """Arrow adds the decimals exactly, without a Python number per cell."""
+    return [int(pc.sum(cells[name], min_count=0).as_py()) for name in ("count", "total", "squares")]
+
+
 def _outcome(steps: DataFrame) -> DataFrame:
     final = F.any_value(F.when(F.col("is_final"), F.struct("n_kept", "mean", "deviation", "low", "high")), True)
     units = F.when(F.col("measure_name") == "price", 100.0).otherwise(1.0)
