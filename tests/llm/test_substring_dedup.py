@@ -62,6 +62,25 @@ def test_repeated_passages_leave_all_but_their_first_document(spark, request, br
         assert rows[doc_id]["removed_bytes"] == len(text.encode()) - len(rows[doc_id]["text"].encode())
 
 
+def test_a_text_can_also_lose_its_own_repeats(spark):
+    passage, refrain = prose(80, 1), prose(8, 2)
+    thrice = " ".join(f"{prose(30, seed)} {passage}" for seed in (3, 4, 5))
+    song = " ".join(f"{prose(30, seed)} {refrain}" for seed in (6, 7, 8))
+    texts = [thrice, song, f"{prose(30, 9)} {passage}", *ODD_TEXTS]
+    rows = by_id(remove_repeated_passages(with_clashes(corpus(spark, texts)), within_documents=True))
+
+    first_place = {}
+    for doc_id, text in enumerate(texts):
+        chunks = list(enumerate(chunks_of(text)))
+        is_known = [first_place.setdefault(chunk, (doc_id, place)) != (doc_id, place) for place, chunk in chunks]
+        runs = groupby(chunks, lambda placed: is_known[placed[0]])
+        runs = [(known, "".join(chunk for _, chunk in run)) for known, run in runs]
+        rest = [run for known, run in runs if not known or len(run.encode()) < ChunkSettings.min_span]
+        assert rows[doc_id]["text"] == (text and "".join(rest))
+    assert [len(rows[doc_id]["removed_spans"]) for doc_id in range(3)] == [2, 0, 1]
+    assert rows[0]["text"].count(passage) == 1
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_stay(spark):
     text = prose(100, 1)
     cleaned = remove_repeated_passages(corpus(spark, [(1, text), (1, text), (2, text), (None, text)]))

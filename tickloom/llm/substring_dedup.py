@@ -41,33 +41,38 @@ class ChunkSettings:
 
 
 def chunk_documents(documents: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
-    """One row per chunk: ``doc_id``, its bytes from ``start`` up to ``end``, and their 64-bit ``digest``.
+    """One row per chunk: ``doc_id``, its bytes from ``start`` up to ``end``, their 64-bit ``digest``, and ``is_echo``.
 
     The chunks of a text cover it exactly. They start at a word where the window has one, and else at a character.
-    A null or empty text has none.
+    An echo equals an earlier chunk of the same text. A null or empty text has no chunks.
     """
 
     def chunk_block(block: pa.RecordBatch) -> dict:
         texts = block["text"].to_pylist()
         cuts = [cut_points(text, settings) for text in texts]
         pieces = (text[start:end] for text, own in zip(texts, cuts) for start, end in pairwise(own.tolist()))
+        rows = np.repeat(np.arange(len(texts)), [len(own) - 1 for own in cuts])
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
         return {
-            "doc_id": block["doc_id"].take(np.repeat(np.arange(len(texts)), [len(own) - 1 for own in cuts])),
+            "doc_id": block["doc_id"].take(rows),
             "start": np.concatenate([own[:-1] for own in cuts]),
             "end": np.concatenate([own[1:] for own in cuts]),
-            "digest": np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64),
+            "digest": digests,
+            "is_echo": _echoes(rows, digests),
         }
 
     texts = documents.select(doc_id(), utf8_text())
-    return map_blocks(texts, chunk_block, "doc_id bigint, start int, end int, digest bigint")
+    return map_blocks(texts, chunk_block, "doc_id bigint, start int, end int, digest bigint, is_echo boolean")
 
 
-def remove_repeated_passages(documents: DataFrame, settings: ChunkSettings = ChunkSettings()) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, settings: ChunkSettings = ChunkSettings(), within_documents: bool = False
+) -> DataFrame:
     """Cut out of each ``text`` the passages whose chunks a document with a smaller ``doc_id`` also has.
 
     Adds ``removed_spans`` (byte ranges of the original text), their total ``removed_bytes``, and ``shared_bytes``,
     which also counts the passages that stay because this document is their first holder. So every chunk survives
-    somewhere. Repeats within one document are not looked for.
+    somewhere. With ``within_documents``, a text also loses the passages that it has had before itself.
 
     Null and empty texts and rows without an id stay as they are. Rows that repeat an id become one, that with the
     longest text. Columns named like the results are replaced.
@@ -77,16 +82,17 @@ def remove_repeated_passages(documents: DataFrame, settings: ChunkSettings = Chu
     holders = chunks.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("copies")
     )
-    shared = materialize(holders.where(F.col("first_id") < F.col("last_id")).drop("last_id"))
+    is_repeated, is_surplus = F.col("first_id") < F.col("last_id"), F.col("doc_id") > F.col("first_id")
+    if within_documents:
+        is_repeated, is_surplus = F.col("copies") > 1, is_surplus | F.col("is_echo")
+    shared = materialize(holders.where(is_repeated).drop("last_id"))
 
     def runs(condition: Column) -> Column:
         starts, ends = (F.collect_list(F.when(condition, F.col(edge))) for edge in ("start", "end"))
         return _long_runs(starts, ends, settings.min_span)
 
     repeats = lookup_join(chunks, shared, "digest", row_counts="copies").groupBy("doc_id")
-    findings = repeats.agg(
-        runs(F.col("doc_id") > F.col("first_id")).alias("spans"), _total_length(runs(F.lit(True))).alias("shared")
-    )
+    findings = repeats.agg(runs(is_surplus).alias("spans"), _total_length(runs(F.lit(True))).alias("shared"))
     findings = materialize(findings.where(F.col("shared") > 0))
     row_count = findings.agg(F.sum(1 + F.floor(F.size("spans") / _SPANS_PER_ROW))).first()[0] or 0
     return with_findings(documents, findings, row_count, _cut_out)
@@ -129,6 +135,13 @@ def _slide(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
+def _echoes(rows: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """A stable sort puts the equal chunks of a row side by side, the earliest first."""
+    order, is_echo = np.argsort(digests, kind="stable"), np.zeros(len(digests), bool)
+    is_echo[order[1:]] = (np.diff(digests[order]) == 0) & (np.diff(rows[order]) == 0)
+    return is_echo
+
+
 def _long_runs(starts: Column, ends: Column, min_length: int) -> Column:
     """Join adjacent chunks: a run starts where no chunk ends, and ends where none starts."""
     firsts, lasts = F.sort_array(F.array_except(starts, ends)), F.sort_array(F.array_except(ends, starts))
