@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tests.support import measured_work
 from tickloom.plans import alerts, detection, ingestion, models, reports, windows
 
 
@@ -48,6 +49,12 @@ def test_training_rows_are_limited_before_the_first_shuffle(plan):
     assert found.index("WindowGroupLimit") < found.index("Exchange")
 
 
+def test_a_dashboard_refresh_scans_the_trades_three_times(spark, data_root):
+    with measured_work(spark) as work:
+        reports.dashboard_refresh(spark, f"{data_root}/sf0.1").write.format("noop").mode("append").save()
+    assert work["read"] < 4 * spark.read.parquet(f"{data_root}/sf0.1/trades.parquet").count()
+
+
 def test_the_newest_trades_need_no_full_sort(plan):
     assert "TakeOrderedAndProject" in steps(plan(reports.recent_trades_display))
 

@@ -94,26 +94,33 @@ def refresh_dashboard(
     else:
         newest = trades
     in_lookback = filter_lookback(trades.select(*TRADE_FIELDS), settings.hours, now)
-    return _reports(summaries.symbol_totals(in_lookback), partial(filter_symbol, in_lookback), newest, settings)
+
+    def trades_of(symbol: str | None) -> DataFrame:
+        return materialize(filter_symbol(in_lookback, symbol))
+
+    return _reports(summaries.symbol_totals(in_lookback), trades_of, newest, settings)
 
 
 def _reports(
     totals: DataFrame, trades_of: Callable[[str | None], DataFrame], newest: DataFrame, settings: DashboardSettings
 ) -> Dashboard:
     totals = materialize(totals)
-    symbol = _leading_symbol(totals) if settings.symbol is None else settings.symbol
+    symbol_count, symbol, point_count = _chart_choice(totals, settings.symbol)
     recent = listings.recent_trades(newest.select(*TRADE_FIELDS), settings.limit)
     return Dashboard(
         overall=summaries.headline(totals),
-        summary=summaries.ranked_summary(totals),
-        series=listings.symbol_series(trades_of(symbol)),
+        summary=summaries.ranked_summary(totals, row_count=symbol_count),
+        series=listings.symbol_series(trades_of(symbol), row_count=point_count),
         recent=filter_labelled(recent) if settings.labelled_only else recent,
     )
 
 
-def _leading_symbol(totals: DataFrame) -> str | None:
-    leader = totals.orderBy(F.desc("total_value"), "symbol").select("symbol").first()
-    return leader.symbol if leader else None
+def _chart_choice(totals: DataFrame, wanted: str | None) -> tuple[int, str | None, int]:
+    """The number of symbols, the one to chart, and the number of its trades."""
+    is_eligible = F.lit(True) if wanted is None else F.col("symbol") == wanted
+    standing = F.when(is_eligible, F.struct(-F.col("total_value"), "symbol", "trade_count"))
+    symbol_count, leader = totals.agg(F.count("*"), F.min(standing)).first()
+    return (symbol_count, leader.symbol, leader.trade_count) if leader else (symbol_count, wanted, 0)
 
 
 class _DayCache:

@@ -42,9 +42,15 @@ def recent_labelled_trades(trades: DataFrame, limits: Sequence[int] = ROW_LIMITS
     return labelled.select(F.explode(F.lit(list(limits))).alias("row_limit"), "*").where("row_no <= row_limit")
 
 
-def symbol_series(trades: DataFrame, hours: float | None = None, as_of: datetime | None = None) -> DataFrame:
-    """The trades within the lookback, with a ``point_no`` per symbol and the anomalies ``highlighted``."""
-    points = with_row_number(filter_lookback(trades, hours, as_of), "point_no", TIME_ORDER, ["symbol"])
+def symbol_series(
+    trades: DataFrame, hours: float | None = None, as_of: datetime | None = None, row_count: int | None = None
+) -> DataFrame:
+    """The trades within the lookback, with a ``point_no`` per symbol and the anomalies ``highlighted``.
+
+    Their ``row_count``, if known, saves a pass.
+    """
+    in_lookback = filter_lookback(trades, hours, as_of)
+    points = with_row_number(in_lookback, "point_no", TIME_ORDER, ["symbol"], row_count=row_count)
     return points.withColumn("highlighted", F.coalesce("is_anomaly", F.lit(False)))
 
 

@@ -33,14 +33,18 @@ def running_max(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, order: Sequence[Column | str], key: Sequence[str] = (), **aggregates: Running
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    key: Sequence[str] = (),
+    row_count: int | None = None,
+    **aggregates: Running,
 ) -> DataFrame:
     """Add aggregates over each row and the rows before it in ascending ``order``, per non-null ``key``.
 
     Each slice runs its own window and then adds the total of the slices before it. ``rows`` is read more
-    than once, so materialize it first if it is expensive.
+    than once, so materialize it first if it is expensive. A known ``row_count`` saves one pass.
     """
-    slices = Slices.of(rows, [*key, *order])
+    slices = Slices.of(rows, [*key, *order], row_count=row_count)
     assigned = slices.assign(rows).drop(BORROWED)
     so_far = Window.partitionBy(*key, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = slices.gather(assigned).withColumns(
@@ -73,10 +77,16 @@ def _totals_of_earlier_slices(assigned: DataFrame, key: Sequence[str], aggregate
 
 
 def with_row_number(
-    rows: DataFrame, name: str, order: Sequence[Column | str], key: Sequence[str] = (), as_type: str = "bigint"
+    rows: DataFrame,
+    name: str,
+    order: Sequence[Column | str],
+    key: Sequence[str] = (),
+    as_type: str = "bigint",
+    row_count: int | None = None,
 ) -> DataFrame:
     """Number the rows of each ``key`` from 1 in ascending ``order``. Negate a number to count down it."""
-    return with_running(rows, order, key, **{name: running_count()}).withColumn(name, F.col(name).cast(as_type))
+    numbered = with_running(rows, order, key, row_count, **{name: running_count()})
+    return numbered.withColumn(name, F.col(name).cast(as_type))
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:

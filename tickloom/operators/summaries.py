@@ -45,9 +45,9 @@ def with_mean_price(totals: DataFrame) -> DataFrame:
     return totals.withColumn("price_sum", mean).withColumnRenamed("price_sum", "avg_price")
 
 
-def ranked_summary(totals: DataFrame, *key: str) -> DataFrame:
+def ranked_summary(totals: DataFrame, *key: str, row_count: int | None = None) -> DataFrame:
     """The summary table from materialized totals, with a ``value_rank`` from the greatest traded value down."""
-    ranked = with_row_number(totals, "value_rank", [-F.col("total_value"), "symbol"], key, as_type="int")
+    ranked = with_row_number(totals, "value_rank", [-F.col("total_value"), "symbol"], key, "int", row_count)
     return with_mean_price(ranked)
 
 
