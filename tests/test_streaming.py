@@ -402,3 +402,15 @@ def test_the_throughput_report_covers_batches_that_spark_has_forgotten(rig):
                 job.processAllAvailable()
         [(batches, rows)] = values(meter.report(rig.spark, {"alerts": job}), "batches", "input_rows")
     assert batches >= 5 and rows == 60
+
+
+@pytest.mark.parametrize(
+    "job, state",
+    [(windows.stream_tumbling_metrics, "progress/state"), (windows.stream_unique_trade_metrics, "seen_ids")],
+)
+def test_state_of_an_earlier_layout_is_refused(spark, rig, job, state):
+    for folder in ("progress", state):
+        Path(rig.checkpoint, folder).mkdir(parents=True)
+    feed = rig.publish([]).subscribe(spark, rig.checkpoint)
+    with pytest.raises(ValueError, match="earlier version"):
+        job(feed, rig.target, rig.checkpoint)

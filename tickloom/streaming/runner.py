@@ -14,6 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.sources import files
 
 _POLL_SECONDS = 1
+# Marks the checkpoints whose open windows and seen ids this version can read.
+_STATE_LAYOUT = "state-layout-2"
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
@@ -29,9 +31,23 @@ def for_each_delivery(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each micro-batch and its number. After a failure the last one comes again."""
+    _require_readable_state(stream.sparkSession, checkpoint)
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, interval)
 
 
+def _require_readable_state(spark: SparkSession, checkpoint: str) -> None:
+    """Refuse state in an earlier layout, which would shift windows or count trades twice without any error."""
+
+    def holds(name: str) -> bool:
+        return files.exists(spark, f"{checkpoint}/{name}")
+
+    if holds(_STATE_LAYOUT):
+        return
+    if holds("progress/state") or holds("progress") and holds("seen_ids"):
+        raise ValueError(f"{checkpoint} holds the state of an earlier version. Start the job with a new checkpoint.")
+    files.make_folder(spark, f"{checkpoint}/{_STATE_LAYOUT}")
+
+
 def last_finished_delivery(spark: SparkSession, checkpoint: str) -> int:
     """The number of the last micro-batch that will not come again, or -1."""
     return max(map(int, files.matching(spark, f"{checkpoint}/progress/commits", "[0-9]*")), default=-1)
