@@ -56,14 +56,21 @@ def format_prefix_trees(rows: DataFrame, vocabulary: Vocabulary, settings: TreeS
     Rows are ordered by ``turn``, nulls last, then by role and text. Every row is a turn, even a repeated one. A null
     role or text is empty, and rows without a ``conv_id`` form one conversation. A conversation beyond ``max_tokens``
     stays whole. Other columns are ignored.
+
+    Texts are shuffled to their conversation. Only conversations that share their first turn move on to a group.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     said = [F.make_valid_utf8(role).alias("role"), F.make_valid_utf8(whole_text()).alias("text")]
-    rows = rows.select(F.col("conv_id").cast("bigint"), F.isnull("turn").alias("unplaced"), "turn", *said)
+    # A key that cannot be null adds no filter to a join, so both uses of the conversations read the same shuffle.
+    chat = F.coalesce(F.col("conv_id").cast("bigint").cast("string"), F.lit("")).alias("chat")
+    rows = rows.select(chat, F.isnull("turn").alias("unplaced"), "turn", *said)
     ordered = F.sort_array(F.collect_list(F.struct("unplaced", "turn", "role", "text")))
     turns = F.transform(ordered, lambda turn: turn.dropFields("unplaced", "turn"))
-    conversations = rows.groupBy("conv_id").agg(turns.alias("turns"))
-    grouped = conversations.join(shuffled(_groups(rows, settings.group_bytes)), "conv_id", "left")
+    conversations = rows.groupBy("chat").agg(F.col("chat").try_cast("bigint").alias("conv_id"), turns.alias("turns"))
+    grouped = conversations.join(shuffled(materialize(_groups(rows, settings.group_bytes))), "chat", "left")
+    alone, together = grouped.where(F.isnull("group")), grouped.where(F.isnotnull("group"))
+    # Sorted by their turns, conversations arrive in the depth-first order of their tree.
+    together = together.repartition("group").sortWithinPartitions("group", "turns", "conv_id")
     shared, layout = rows.sparkSession.sparkContext.broadcast(vocabulary), arrow_schema(TREE_SCHEMA)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,8 +78,7 @@ def format_prefix_trees(rows: DataFrame, vocabulary: Vocabulary, settings: TreeS
         trees = _grow_trees(chats, ChatTemplate(shared.value), settings)
         return _in_batches(((tree, len(tree["token_ids"])) for tree in trees), layout)
 
-    # Sorted by their turns, conversations arrive in the depth-first order of their tree.
-    return grouped.repartition("group").sortWithinPartitions("group", "turns", "conv_id").mapInArrow(build, TREE_SCHEMA)
+    return together.union(alone).drop("chat").mapInArrow(build, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -92,29 +98,30 @@ def read_conversations(trees: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _groups(rows: DataFrame, group_bytes: int) -> DataFrame:
-    """Each conversation's ``group``, worked out from hashes of the turns alone.
+    """The ``group`` of each ``chat`` that shares its first turn, worked out from hashes of the turns alone.
 
     A group is normally all conversations with the same first turn. Those below a prefix that is too heavy for one
     group are dealt into lanes by their next turn, so lighter subtrees stay together.
     """
     size = (F.octet_length("text") + _TURN_BYTES).alias("size")
-    hashed = rows.select("conv_id", "unplaced", "turn", F.xxhash64("role", "text").alias("said"), size)
-    whole = Window.partitionBy("conv_id")
+    hashed = rows.select("chat", "unplaced", "turn", F.xxhash64("role", "text").alias("said"), size)
+    whole = Window.partitionBy("chat")
     in_order = whole.orderBy("unplaced", "turn", "said")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     steps = hashed.withColumn("depth", F.row_number().over(in_order)).select(
-        "conv_id",
+        "chat",
         "depth",
         F.bit_xor(F.xxhash64("depth", "said")).over(so_far).alias("prefix"),
-        F.coalesce(F.lead("said").over(in_order), F.xxhash64("conv_id")).alias("branch"),
+        F.coalesce(F.lead("said").over(in_order), F.xxhash64("chat")).alias("branch"),
         F.sum("size").over(whole).alias("weight"),
     )
     steps = materialize(steps)
-    loads = steps.groupBy("prefix").agg(F.ceil(F.sum("weight") / group_bytes).alias("lanes"), F.count("*").alias("n"))
-    heavy = lookup_join(steps, materialize(loads.where("lanes > 1")), "prefix", row_counts="n").drop("n")
-    roots = steps.where("depth = 1").withColumns({"depth": F.lit(0), "lanes": F.lit(1)})
+    lanes = F.ceil(F.sum("weight") / group_bytes).alias("lanes")
+    loads = steps.groupBy("prefix", "depth").agg(lanes, F.count("*").alias("n"))
+    forks = materialize(loads.where("n > 1 AND (depth = 1 OR lanes > 1)").drop("depth"))
     lane = F.xxhash64("prefix", F.pmod("branch", "lanes"))
-    return roots.unionByName(heavy).groupBy("conv_id").agg(F.max_by(lane, "depth").alias("group"))
+    placed = lookup_join(steps, forks, "prefix", row_counts="n")
+    return placed.groupBy("chat").agg(F.max_by(lane, "depth").alias("group"))
 
 
 class _Tree:
