@@ -63,6 +63,15 @@ def test_the_sample_has_a_fixed_size_and_follows_unequal_priorities(spark):
     assert [drawn[0], drawn[1], drawn[2]] == pytest.approx([500, 1_500, 0], abs=45)
 
 
+def test_a_few_huge_priorities_are_certain_and_leave_the_others_their_proportions(spark, many_slices):
+    priority = F.when(F.col("doc_id") < 10, 1e9).otherwise(1 + 2 * (F.col("doc_id") % 2))
+    plan = by_id(plan_mix(corpus(spark, ["a b c d"] * 4_010), [1], budget_share=2_410 / 4_010, priority=priority))
+    assert [plan[doc_id]["inclusion"] for doc_id in range(4_010)] == pytest.approx([1] * 10 + [0.3, 0.9] * 2_000)
+    drawn = Counter(round(row["inclusion"], 1) for row in plan.values() if row["copies"])
+    assert drawn.total() == 2_410 and drawn[1] == 10
+    assert [drawn[0.3], drawn[0.9]] == pytest.approx([600, 1_800], abs=35)
+
+
 def test_odd_rows_are_sized_and_copied_as_documented(spark):
     documents = with_clashes(corpus(spark, [*ODD_TEXTS, (50, "a b"), (50, "a b c"), (50, "a b c"), (None, "a")]))
     plan = plan_mix(documents, {None: 1}, budget_share=5)

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import doc_id, group_key, one_row_per_id, uniform, with_findings, word_count
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.ordered import running_sum, with_row_number, with_running
+from tickloom.operators.ordered import running_count, running_sum, with_row_number, with_running
 from tickloom.session import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
+_CLASS_KEY = ("source_key", "size_class")
 _CLASSES_PER_DOUBLING = 4
 _LEAST_PRIORITY, _GREATEST_PRIORITY = 1e-12, 1e12
 
@@ -36,7 +37,8 @@ def plan_mix(
     ``target`` exceeds ``max_copies`` times its ``source_size``; the excess goes to the other sources by weight.
 
     Within its size class, a document's ``inclusion`` probability for one more copy is proportional to ``priority``,
-    by default its size, and capped at 1. ``copies`` is the outcome, and ``taken`` the words that this makes. The
+    by default its size, and capped at 1. Documents that a given ``priority`` would put above 1 are certain, and the
+    others share the rest of the sample. ``copies`` is the outcome, and ``taken`` the words that this makes. The
     outcome depends on the rows and the ``seed``, not on their order or partitioning.
 
     A null ``source`` is a source of its own. Null and wordless texts have size 0 and are never taken. A null or
@@ -70,14 +72,16 @@ def plan_mix(
     weighted = materialize(_with_weights(materialize(sources), weights))
     quotas = materialize(_class_quotas(_with_targets(weighted, budget_share, max_copies)))
 
-    stratum = ["source_key", "size_class"]
+    members = lookup_join(sizes, quotas, *_CLASS_KEY, row_counts="n_docs")
+    if priority is None:
+        # The sizes in a class differ by a fifth at most, so the cap takes next to nothing from its sum.
+        members = members.withColumn("share", F.col("quota") * F.col("priority") / F.col("all_priority"))
+    else:
+        members = _with_shares_after_certainties(materialize(members))
     inclusion, chance = F.col("inclusion"), uniform("doc_id", F.lit(seed))
-    ranked = (
-        lookup_join(sizes, quotas, *stratum, row_counts="n_docs")
-        .withColumn("inclusion", F.least(F.col("quota") * F.col("priority") / F.col("all_priority"), F.lit(1.0)))
-        .withColumn("rank", F.when(inclusion > 0, chance / (1 - chance) * (1 - inclusion) / inclusion).otherwise(0.0))
-    )
-    placed = with_row_number(materialize(ranked), "place", ["rank", "doc_id"], stratum)
+    rank = F.when(inclusion > 0, chance / (1 - chance) * (1 - inclusion) / inclusion).otherwise(0.0)
+    ranked = members.withColumn("inclusion", F.least("share", F.lit(1.0))).drop("share").withColumn("rank", rank)
+    placed = with_row_number(materialize(ranked), "place", ["rank", "doc_id"], _CLASS_KEY)
     drawn = (F.col("place") <= F.col("quota")).cast("int")
     planned = placed.withColumn("copies", F.when(F.col("size") > 0, F.col("whole_copies") + drawn).otherwise(0))
     taken = (F.col("copies") * F.col("size")).alias("taken")
@@ -146,3 +150,22 @@ def _class_quotas(sources: DataFrame) -> DataFrame:
     classes = F.inline(F.zip_with("classes", quotas, lambda members, quota: members.withField("quota", quota)))
     whole_copies = F.floor(rate).cast("int").alias("whole_copies")
     return sources.select("source_key", "source_size", "target", whole_copies, classes)
+
+
+def _with_shares_after_certainties(members: DataFrame) -> DataFrame:
+    """Add each ``share``: its priority, scaled so that the shares of a class, capped at 1, add up to its quota.
+
+    Each document proposes the scale that would result if just those of higher priority were certain. As with the
+    targets, a proposal can only fall short, and the right one meets it.
+    """
+    rising = with_running(
+        members.select(*_CLASS_KEY, "priority", "doc_id", (F.col("n_docs") - F.col("quota")).alias("n_left_out")),
+        ["priority", "doc_id"],
+        _CLASS_KEY,
+        n_so_far=running_count(),
+        priority_so_far=running_sum(F.col("priority")),
+    )
+    proposal = (F.col("n_so_far") - F.col("n_left_out")) / F.col("priority_so_far")
+    scales = rising.groupBy(*_CLASS_KEY).agg(F.max(proposal).alias("scale"), F.count("*").alias("n_members"))
+    scaled = lookup_join(members, materialize(scales), *_CLASS_KEY, row_counts="n_members")
+    return scaled.select(*members.columns, (F.col("priority") * F.col("scale")).alias("share"))
