@@ -56,3 +56,20 @@ def test_nulls_repeats_and_empty_tables(spark):
     assert judge_urls(pages.limit(0), rule_table(spark, URL_RULES)).isEmpty()
     with pytest.raises(ValueError, match="deny a.org"):
         judge_urls(pages, rule_table(spark, [("deny", "a.org", "/")]))
+
+
+def test_other_spellings_of_an_address_meet_its_rule_in_canonical_form(spark):
+    expected = {
+        "http://me@work@X.net.:8080/es/": ("x.net", "/es/", "block"),
+        "http://x.net//./en/../%65s//a+b%2B": ("x.net", "/es/a+b+", "block"),
+        "http://x.net/../../fr/a/..": ("x.net", "/fr/", "block"),
+        "http://x.net/es/100%": ("x.net", "/es/100%", "block"),
+        f"http://x.net/{'a/' * 2_000}{'../' * 2_000}es/": ("x.net", "/es/", "block"),
+        "http://x.net/es/../en/": ("x.net", "/en/", "allow"),
+        "http://www.example.com@example.com/en/": ("example.com", "/en/", "block"),
+        "http://[::1]:80?q": ("[::1]", "/", "allow"),
+        "no address": ("", "", "allow"),
+        None: ("", "", "allow"),
+    }
+    judged = judge_urls(table(spark, PAGE_SCHEMA, enumerate(expected)), rule_table(spark, URL_RULES), canonical=True)
+    assert {url: tuple(rest) for url, *rest in values(judged, "url", "host", "path", "verdict")} == expected

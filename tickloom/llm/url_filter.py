@@ -27,7 +27,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(0, 1, 1, 1).select(F.inline(typed))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4, canonical: bool = False
+) -> DataFrame:
     """Each page's ``page_id``, ``host``, ``path``, the ``rule`` that decides it or null, ``verdict`` and ``url``.
 
     ``rules`` has a ``verdict``, a ``host`` and a ``path``. A rule fits its host and all subdomains if the URL's path
@@ -35,7 +37,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     rule the verdict is ``default``. A rule's null path is empty, and a rule without a host or verdict is ignored.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#`` and has A to Z in lower case. The path runs
-    from there to ``?`` or ``#``. Nothing else is normalised. Both are empty if the URL is null or has no ``://``.
+    from there to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
+
+    Nothing else is normalised, unless ``canonical`` keeps other spellings of an address from slipping past its rule.
+    The host then loses its user, port and final dots. The path starts with ``/``, has its percent escapes decoded if
+    all are well formed, and loses its empty, ``.`` and ``..`` segments. Rules must be written in that form.
+
     Rows equal in ``page_id`` and ``url``, null or not, give one result. Other columns are ignored.
     """
     if default not in (ALLOW, BLOCK) or not 1 <= prefix_bytes <= 7:
@@ -45,6 +52,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
 
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     host = _lower(host)
+    if canonical:
+        host, path = _canonical_host(host), F.when(host != "", _canonical_path(path)).otherwise(path)
     urls = pages.select("page_id", F.col("url").cast("string"))
     expressions = (
         urls.select("*", _path_prefixes(path, cuts).alias("paths"))
@@ -69,6 +78,24 @@ def _lower(text: Column) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def _canonical_host(host: Column) -> Column:
+    return F.rtrim(F.regexp_replace(F.substring_index(host, "@", -1), r":[0-9]*\z", ""), F.lit("."))
+
+
+def _canonical_path(path: Column) -> Column:
+    def descend(parent: Column, segment: Column) -> Column:
+        above, below = F.regexp_replace(parent, r"/[^/]*\z", ""), F.concat(parent, F.lit("/"), segment)
+        return F.when(segment.isin("", "."), parent).when(segment == "..", above).otherwise(below)
+
+    def resolve(segments: Column) -> Column:
+        final_slash = F.when(F.element_at(segments, -1).isin("", ".", ".."), "/").otherwise("")
+        return F.concat(F.aggregate(segments, F.lit(""), descend), final_slash)
+
+    # The decoder is made for forms, where a plus sign stands for a space.
+    decoded = F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return bind(F.split(F.coalesce(decoded, path), "/"), resolve)
+
+
 def _distinct_rules(rules: DataFrame) -> DataFrame:
     usable = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
