@@ -99,3 +99,11 @@ def test_odd_rows_come_back_exactly(spark, vocabulary):
     assert chats[2]["turns"] == [{"role": role or "", "text": text} for _, _, role, text in tied]
     assert (chats[None]["formatted"], chats[None]["loss_text"]) == (f"{START}user\nx{END}\n", "")
     assert read_conversations(format_prefix_trees(turns.limit(0), vocabulary), vocabulary).isEmpty()
+
+
+def test_the_end_marker_of_a_trained_turn_can_carry_loss(spark, vocabulary):
+    opening = [("user", "hi"), ("assistant", "hello")]
+    chats = turn_rows(spark, [opening, [*opening, ("user", "more"), ("assistant", None)]])
+    (tree,) = records(format_prefix_trees(chats, vocabulary, TreeSettings(train_end_marker=True)))
+    decode, weighted = ChatTemplate(vocabulary).decode, zip(tree["token_ids"], tree["loss_weights"])
+    assert [(decode([token]), weight) for token, weight in weighted if weight] == [("hello", 2), (END, 2), (END, 1)]

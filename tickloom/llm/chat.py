@@ -37,13 +37,15 @@ _TURN_BYTES = 32
 class TreeSettings:
     """A tree ends before it would pass ``max_tokens``, and the next one repeats the shared turns that it needs.
 
-    The texts of ``trained_roles`` carry loss. Conversations under one prefix are built in groups of about
-    ``group_bytes``, however many there are.
+    The texts of ``trained_roles`` carry loss. With ``train_end_marker`` so does the marker after them, which teaches
+    a model to stop. Conversations under one prefix are built in groups of about ``group_bytes``, however many
+    there are.
     """
 
     max_tokens: int = 32_768
     trained_roles: tuple[str, ...] = ("assistant",)
     group_bytes: int = 1 << 18
+    train_end_marker: bool = False
 
 
 def format_prefix_trees(rows: DataFrame, vocabulary: Vocabulary, settings: TreeSettings = TreeSettings()) -> DataFrame:
@@ -168,7 +170,8 @@ def _grow_trees(chats: Iterable[dict], template: ChatTemplate, settings: TreeSet
         del encoded[n_shared:]
         for turn in turns[n_shared:]:
             tokens, spelling = template.encode_turn(turn["role"], turn["text"])
-            encoded.append((tokens, spelling if turn["role"] in settings.trained_roles else range(0)))
+            trained = range(spelling.start, spelling.stop + settings.train_end_marker)
+            encoded.append((tokens, trained if turn["role"] in settings.trained_roles else range(0)))
 
         n_added = sum(len(tokens) for tokens, _ in encoded[n_shared:])
         fits = not n_added or len(tree.tokens) + n_added <= settings.max_tokens
