@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, run_sql, table, with_clashes
 from tests.support import assert_same_table, values
-from tickloom.llm.quality import Rule, allowed_failures, calibrate_cutoffs, judge_quality
+from tickloom.llm.quality import QualityCutoffs, Rule, allowed_failures, calibrate_cutoffs, judge_quality
 from tickloom.llm.queries_sql import QUALITY_MEASURES
 
 LABEL_SCHEMA = "doc_id bigint, quality int"
@@ -94,3 +94,13 @@ def test_rules_are_certified_together_and_a_needless_one_stays_off(spark):
     assert values(kept, "doc_id") == list(range(200))
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert not any(node in plan for node in ("EvalPython", "InArrow", "InPandas", "Cartesian", "NestedLoop"))
+
+
+def test_saved_cutoffs_judge_later_documents_by_their_own_rules(spark, tmp_path):
+    rules = (Rule("marks", "n_symbols", (1.0, 3.0)),)
+    per_stratum = table(spark, "stratum string, cutoffs array<double>", [('{"lang":"en"}', [3.0])])
+    QualityCutoffs(("lang",), rules, per_stratum).save(str(tmp_path))
+    loaded = QualityCutoffs.load(spark, str(tmp_path))
+    later = corpus(spark, [with_symbols(count, 1) for count in (3, 4, 4)], lang=["en", "en", "de"])
+    assert (loaded.strata, loaded.rules) == (("lang",), rules)
+    assert values(judge_quality(later, loaded), "doc_id", "kept") == [(0, True), (1, False), (2, True)]

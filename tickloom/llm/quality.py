@@ -5,11 +5,12 @@ hypothesis, tested per stratum on labelled documents with the exact binomial dis
 correction. All of it is DataFrame and SQL functions.
 """
 
+import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.corpus import WORD, binary_labels, bind, doc_id, group_key, whole_text
@@ -50,6 +51,19 @@ class QualityCutoffs:
     rules: tuple[Rule, ...]
     table: DataFrame
 
+    def save(self, location: str) -> None:
+        """Write the cutoffs to a new folder. The rules come last, so a partial save cannot be loaded."""
+        self.table.write.parquet(f"{location}/table")
+        described = json.dumps([self.strata, [astuple(rule) for rule in self.rules]])
+        self.table.sparkSession.range(0, 1, 1, 1).select(F.lit(described)).write.text(f"{location}/rules")
+
+    @classmethod
+    def load(cls, spark: SparkSession, location: str) -> "QualityCutoffs":
+        """Cutoffs saved earlier. Their signals are SQL that will be run, so trust the folder as you would code."""
+        strata, rules = json.loads(spark.read.text(f"{location}/rules").first()[0])
+        rules = tuple(Rule(name, signal, tuple(cutoffs)) for name, signal, cutoffs in rules)
+        return cls(tuple(strata), rules, spark.read.parquet(f"{location}/table"))
+
 
 def calibrate_cutoffs(
     documents: DataFrame,
