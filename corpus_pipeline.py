@@ -15,6 +15,7 @@ from tickloom.llm.quality import calibrate_cutoffs, judge_quality
 from tickloom.llm.queries import QUALITY_STRATA, SOURCE_WEIGHTS, read_table
 from tickloom.llm.simhash import drop_near_duplicates
 from tickloom.session import new_workspace
+from tickloom.sources import files
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -79,12 +80,20 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``, and return the mix.
 
-    Each stage's result is written as Parquet to ``<workspace>/<stage>`` and read back for the next stage. The
-    workspace is by default a new folder under ``spark.checkpoint.dir``.
+    Each stage's result is written as Parquet below ``<workspace>/<stage>`` and read back for the next stage. The
+    workspace is by default a new folder under ``spark.checkpoint.dir``. Given the workspace of an interrupted run,
+    the run resumes after its last finished stage. Changed inputs therefore need a new workspace.
     """
     workspace = workspace or new_workspace(spark)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{workspace}/{name}")
-        docs = spark.read.parquet(f"{workspace}/{name}")
+        if not finished_folder(spark, workspace, name):
+            files.OwnFolder(spark, f"{workspace}/{name}/attempt").write(stage(spark, docs, sf_dir))
+        docs = spark.read.parquet(finished_folder(spark, workspace, name))
     return docs
+
+
+def finished_folder(spark: SparkSession, workspace: str, stage: str) -> str | None:
+    """Where a stage's complete result is, if it has one. What an interrupted attempt left behind is passed over."""
+    markers = files.matching(spark, workspace, f"{stage}/attempt-*/_SUCCESS")
+    return f"{workspace}/{markers[0].removesuffix('/_SUCCESS')}" if markers else None

@@ -1,6 +1,8 @@
 """The corpus pipeline on planted cases. All documents and test items are made up."""
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, table, with_clashes
@@ -29,7 +31,8 @@ def data_dir(spark, tmp_path_factory):
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir, tmp_path):
     mix = corpus_pipeline.run(spark, data_dir, str(tmp_path))
-    outputs = [by_id(spark.read.parquet(f"{tmp_path}/{name}")) for name in STAGE_NAMES[:-1]]
+    folders = [corpus_pipeline.finished_folder(spark, str(tmp_path), name) for name in STAGE_NAMES[:-1]]
+    outputs = [by_id(spark.read.parquet(folder)) for folder in folders]
     removed = [sorted(set(before) - set(after)) for before, after in zip([range(210), *outputs], outputs)]
     assert removed == [[200, 201, 202], [], [207], [208, 209]]
     assert [doc_id for doc_id, row in outputs[-1].items() if FOOTER in row["text"]] == [205]
@@ -54,3 +57,17 @@ def test_a_stage_takes_odd_rows_and_no_rows(spark, data_dir, name, stage):
     assert tuple(result.drop("copy_no").columns) == corpus_pipeline.DOCUMENT_COLUMNS
     assert set(values(result, "doc_id")) == expected[name]
     assert stage(spark, corpus(spark, []), data_dir).isEmpty()
+
+
+def test_an_interrupted_run_resumes_after_its_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+    def run_keeping(first, second):
+        stages = [("first", lambda _, docs, __: docs.where(first)), ("second", lambda _, docs, __: docs.where(second))]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path))
+
+    doc_id, failure = F.col("doc_id"), F.raise_error("interrupted").cast("boolean")
+    with pytest.raises(PySparkException, match="interrupted"):
+        run_keeping(doc_id < 5, failure)
+    # A made-up torn file, as a killed write could leave.
+    (next(tmp_path.glob("second/attempt-*")) / "part-0.parquet").write_bytes(b"PAR1")
+    assert values(run_keeping(failure, doc_id > 2), "doc_id") == [3, 4]
