@@ -406,7 +406,11 @@ def test_the_throughput_report_covers_batches_that_spark_has_forgotten(rig):
 
 @pytest.mark.parametrize(
     "job, state",
-    [(windows.stream_tumbling_metrics, "progress/state"), (windows.stream_unique_trade_metrics, "seen_ids")],
+    [
+        (windows.stream_tumbling_metrics, "progress/state"),
+        (windows.stream_unique_trade_metrics, "seen_ids"),
+        (windows.stream_exact_metrics, "ledger"),
+    ],
 )
 def test_state_of_an_earlier_layout_is_refused(spark, rig, job, state):
     for folder in ("progress", state):

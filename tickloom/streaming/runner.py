@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickloom.sources import files
 
 _POLL_SECONDS = 1
-# Marks the checkpoints whose open windows and seen ids this version can read.
+# Marks the checkpoints whose open windows, ledgers and seen ids this version can read.
 _STATE_LAYOUT = "state-layout-2"
 
 
@@ -43,7 +43,7 @@ def _require_readable_state(spark: SparkSession, checkpoint: str) -> None:
 
     if holds(_STATE_LAYOUT):
         return
-    if holds("progress/state") or holds("progress") and holds("seen_ids"):
+    if holds("progress/state") or holds("progress") and (holds("seen_ids") or holds("ledger")):
         raise ValueError(f"{checkpoint} holds the state of an earlier version. Start the job with a new checkpoint.")
     files.make_folder(spark, f"{checkpoint}/{_STATE_LAYOUT}")
 
