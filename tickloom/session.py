@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A micro-batch can need more than the default 100 generated classes, and would compile them all every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every streaming job gets a class loader of its own, and compiles all its generated classes anew.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
