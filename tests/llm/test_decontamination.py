@@ -7,7 +7,13 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, table, with_clashes
 from tests.support import values
-from tickloom.llm.decontamination import contamination_report, drop_contaminated, find_benchmark_copies, smith_waterman
+from tickloom.llm.decontamination import (
+    contamination_report,
+    drop_contaminated,
+    find_benchmark_copies,
+    longest_common_subsequence,
+    smith_waterman,
+)
 
 ITEM_SCHEMA = "item_id bigint, text string"
 ITEMS = [prose(30, -seed) for seed in range(1_000, 1_004)]
@@ -31,6 +37,27 @@ def edited(item, seed):
     return " ".join(words)
 
 
+def plain_copies(items, texts):
+    """What aligning every pair finds, for items long enough that a copy needs the score of 13 words."""
+    return [
+        (doc_id, item_id, score / (2 * len(item.split())))
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := plain_alignment(item.split(), text.split())) >= 26
+    ]
+
+
+def found_copies(spark, items, texts):
+    copies = find_benchmark_copies(corpus(spark, texts), table(spark, ITEM_SCHEMA, enumerate(items)))
+    return values(copies, "doc_id", "item_id", "similarity")
+
+
+def variant(item, changed, seed):
+    """A deliberately corrupted copy, made up for the test, with words of its own at the ``changed`` places."""
+    words = [f"edit{seed}x{place}" if place in changed else word for place, word in enumerate(item.split())]
+    return f"{prose(5, seed)} {' '.join(words)} {prose(5, seed + 5_000)}"
+
+
 def test_the_vectorised_alignment_scores_like_the_plain_one():
     draw = np.random.default_rng(0)
     for _ in range(200):
@@ -39,6 +66,18 @@ def test_the_vectorised_alignment_scores_like_the_plain_one():
         assert score == plain_alignment(item, passage) == plain_alignment(item[:item_end], passage[:end])
 
 
+def test_the_common_subsequence_is_the_longest_and_bounds_the_score():
+    draw = np.random.default_rng(0)
+    for _ in range(200):
+        item, passage = draw.integers(6, size=draw.integers(1, 80)), draw.integers(6, size=draw.integers(60))
+        row = [0] * (len(passage) + 1)
+        for word in item:
+            above, row = row, [0]
+            for place, other in enumerate(passage):
+                row.append(above[place] + 1 if word == other else max(above[place + 1], row[-1]))
+        assert longest_common_subsequence(item, passage) == row[-1] >= plain_alignment(item, passage) / 2
+
+
 @pytest.mark.parametrize("broadcast", [True, False])
 def test_copies_are_those_that_aligning_every_pair_finds(spark, request, broadcast):
     if not broadcast:
@@ -64,6 +103,34 @@ def test_mass_copies_are_found_and_stock_phrases_are_not(spark):
     assert values(kept, "doc_id") == list(range(2, 300, 3))
 
 
+@pytest.mark.parametrize("count", [10, 11, 1_000])
+def test_differently_edited_copies_are_found_however_many_they_are(spark, count):
+    item = prose(36, 9_000)
+    texts = [variant(item, range(3, 36, 4), seed) for seed in range(count)]
+    expected = plain_copies([item], texts)
+    assert len(expected) == count and found_copies(spark, [item], texts) == expected
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_one_common_seed_is_enough_to_find_a_copy(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    item = f"one of the {prose(33, 9_000)}"
+    texts = [variant(item, range(3, 36, 3 if seed < 2 else 1), seed) for seed in range(40)]
+    expected = plain_copies([item], texts)
+    assert len(expected) == 2 and found_copies(spark, [item], texts) == expected
+
+
+def test_a_copy_that_stretches_far_from_its_only_seed_is_aligned_whole(spark):
+    item = prose(43, 9_000)
+    words = item.split()
+    pairs = [" ".join(words[place : place + 2]) for place in range(42)]
+    pieces = [[" ".join(words[:3]), *pairs[3::2]], [*pairs[:40:2], " ".join(words[40:])]]
+    texts = [f"{prose(90, 1)} {' edit edit edit '.join(parts)} {prose(90, 2)}" for parts in pieces]
+    expected = plain_copies([item], texts)
+    assert len(expected) == 2 and found_copies(spark, [item], texts) == expected
+
+
 def test_odd_rows_on_either_side_get_a_defined_report(spark):
     restyled = "“" + ITEMS[0].upper().replace(" ", ",\n") + "”"
     long_text = f"😀 {prose(100_000, 1)} {restyled} end"

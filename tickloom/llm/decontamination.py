@@ -1,6 +1,6 @@
-"""Finding test items in training documents, also when they were edited: seed with rare n-grams, then align.
+"""Finding test items in training documents, also when they were edited: seed with shared n-grams, then align.
 
-Word n-grams that are rare in the corpus join documents to the items that share them. Smith-Waterman local alignment
+Word n-grams, rare or common, join documents to the items that share them. Smith-Waterman local alignment
 of the item with the passage around each seed then scores the copy, whatever words were changed, added or left out.
 Case and punctuation are ignored.
 """
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.blocks import list_array, map_blocks
@@ -33,13 +33,11 @@ class AlignmentSettings:
     """A copy must score as much as a verbatim ``min_similarity`` of the item's words would.
 
     That many words are raised to ``min_words``, or the whole item if it is shorter, and lowered to
-    ``enough_words``. An n-gram of ``seed_words`` words is common if the corpus has it in more than
-    ``max_contexts`` different surroundings, so mass copies of one passage leave it rare. An item gives up its
-    commonest n-grams, but never so many that a verbatim stretch of the needed length could be without a seed.
+    ``enough_words``. Every such copy that keeps ``seed_words`` consecutive words of its item is found, whatever
+    the other documents hold.
     """
 
     seed_words: int = 3
-    max_contexts: int = 10
     min_similarity: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -63,7 +61,7 @@ def find_benchmark_copies(
     item_ngrams = item_ngrams.where(F.col("ngram") != _NO_NGRAM)
     hits = materialize(_sieve_ngrams(texts, item_ngrams, settings.seed_words))
 
-    seeded = lookup_join(hits, materialize(_rare_seeds(item_ngrams, hits, settings)), "ngram", row_counts="n_hits")
+    seeded = lookup_join(hits, materialize(_occurring_seeds(item_ngrams, hits)), "ngram", row_counts="n_hits")
     pairs = seeded.groupBy("doc_id", "item").agg(F.collect_set(F.col("place") - F.col("offset")).alias("origins"))
     pairs = materialize(pairs)
     # An item's words can be many, so they are never broadcast. Spark splits the partition of a much copied item.
@@ -71,7 +69,7 @@ def find_benchmark_copies(
     candidate = F.struct("item_id", "words", "needed", "origins")
     candidates = worded.groupBy("doc_id").agg(F.collect_list(candidate).alias("candidates"))
 
-    suspects = pairs.select("doc_id")
+    suspects = pairs.select("doc_id").distinct()
     if can_broadcast(suspects):
         texts = texts.join(F.broadcast(suspects), "doc_id", "left_semi")
     suspect_texts = texts.join(shuffled(candidates), "doc_id")
@@ -117,6 +115,18 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int
     return best
 
 
+def longest_common_subsequence(item: np.ndarray, passage: np.ndarray) -> int:
+    """The most words that any alignment can match. A row of the table is one integer, with a 0 bit where it rises."""
+    places = {}
+    for place, word in enumerate(item.tolist()):
+        places[word] = places.get(word, 0) | 1 << place
+    row = all_places = (1 << len(item)) - 1
+    for equal in filter(None, map(places.get, passage.tolist())):
+        matched = row & equal
+        row = ((row + matched) | (row - matched)) & all_places
+    return len(item) - row.bit_count()
+
+
 def _ngrams(words: Words, size: int) -> np.ndarray:
     """The hash of the n-gram that starts at each word, or ``_NO_NGRAM`` where its text ends too soon."""
     hashes = words.hashes()
@@ -147,7 +157,7 @@ def _split_items(benchmark: DataFrame, settings: AlignmentSettings) -> DataFrame
 
 
 def _sieve_ngrams(texts: DataFrame, item_ngrams: DataFrame, size: int) -> DataFrame:
-    """Every ``place`` at which a document may have an item's ``ngram``, with a hash of the words around it."""
+    """Every ``place`` at which a document may have an item's ``ngram``."""
     wanted_bits = 1 << (item_ngrams.count() * _SIEVE_BITS_PER_NGRAM).bit_length()
     n_bits = min(max(wanted_bits, _MIN_SIEVE_BITS), _MAX_SIEVE_BITS)
     cells = item_ngrams.groupBy(F.expr(f"int(shiftright(ngram & {n_bits - 1}, 6))").alias("cell"))
@@ -163,21 +173,15 @@ def _sieve_ngrams(texts: DataFrame, item_ngrams: DataFrame, size: int) -> DataFr
         hits = np.flatnonzero(listed.astype(bool) & (ngrams != _NO_NGRAM))
         rows = words.text_of_word[hits]
         places = hits - words.offsets[rows]
-        before = np.where(places >= size, ngrams.take(hits - size, mode="clip"), _NO_NGRAM)
-        after = np.where(hits + size < words.offsets[rows + 1], ngrams.take(hits + size, mode="clip"), _NO_NGRAM)
-        context = (3 * before + after).astype(np.int32)
-        return {"doc_id": block["doc_id"].take(rows), "place": places, "ngram": ngrams[hits], "context": context}
+        return {"doc_id": block["doc_id"].take(rows), "place": places, "ngram": ngrams[hits]}
 
-    return map_blocks(texts, sift, "doc_id bigint, place int, ngram bigint, context int")
+    return map_blocks(texts, sift, "doc_id bigint, place int, ngram bigint")
 
 
-def _rare_seeds(item_ngrams: DataFrame, hits: DataFrame, settings: AlignmentSettings) -> DataFrame:
-    usage = hits.groupBy("ngram").agg(F.count_distinct("context").alias("n_contexts"), F.count("*").alias("n_hits"))
-    commonness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("n_contexts"), "offset"))
-    ranked = item_ngrams.join(shuffled(usage), "ngram").withColumn("commonness", commonness)
-    dispensable = F.col("commonness") <= F.col("needed") - settings.seed_words
-    seeds = ranked.where((F.col("n_contexts") <= settings.max_contexts) | ~dispensable)
-    return seeds.select("ngram", "item", "offset", "n_hits")
+def _occurring_seeds(item_ngrams: DataFrame, hits: DataFrame) -> DataFrame:
+    """The items' n-grams that the corpus has. Common ones stay, since the copies of an item can make them so."""
+    usage = hits.groupBy("ngram").agg(F.count("*").alias("n_hits"))
+    return item_ngrams.join(shuffled(usage), "ngram").select("ngram", "item", "offset", "n_hits")
 
 
 def _align_block(block: pa.RecordBatch) -> dict:
@@ -200,14 +204,14 @@ def _alignments(item: np.ndarray, text: np.ndarray, origins: np.ndarray, needed:
     """The score, first word and last word of each good enough alignment near the ``origins``.
 
     An origin is where the item would start if a seed were part of a verbatim copy. The passage around it reaches
-    one item length further on either side, and overlapping passages are aligned as one.
+    two item lengths further on either side, as an equal word pays for two added ones. Overlapping passages are
+    aligned as one. A passage with fewer than ``needed`` of the item's words in order cannot score enough.
     """
-    item_words = item.tolist()
-    for run in np.split(origins, np.flatnonzero(np.diff(origins) > 3 * len(item)) + 1):
-        start = max(int(run[0]) - len(item), 0)
-        passage = text[start : run[-1] + 2 * len(item)]
-        present = set(passage.tolist())
-        if sum(word in present for word in item_words) < needed:
+    reach = len(item) * MATCH // -GAP
+    for run in np.split(origins, np.flatnonzero(np.diff(origins) > len(item) + 2 * reach) + 1):
+        start = max(int(run[0]) - reach, 0)
+        passage = text[start : run[-1] + len(item) + reach]
+        if longest_common_subsequence(item, passage) < needed:
             continue
         score, item_end, end = smith_waterman(item, passage)
         if score >= MATCH * needed:
