@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, with_clashes
 from tests.support import values
+from tickloom.llm.queries import deduplicated_passages
 from tickloom.llm.substring_dedup import ChunkSettings, cut_points, remove_repeated_passages
 
 
@@ -25,6 +26,18 @@ def plainly_deduplicated(texts):
     return kept
 
 
+def plain_self_repeats(text):
+    seen, spans, end = set(), [], 0
+    for chunk in chunks_of(text):
+        start, end = end, end + len(chunk.encode())
+        if chunk in seen and spans and spans[-1]["end"] == start:
+            spans[-1]["end"] = end
+        elif chunk in seen:
+            spans.append({"start": start, "end": end})
+        seen.add(chunk)
+    return [span for span in spans if span["end"] - span["start"] >= ChunkSettings.min_span]
+
+
 @pytest.mark.parametrize("text", [*ODD_TEXTS, prose(2_000, 1), "x" * 64, "ab " * 22], ids=lambda text: repr(text)[:12])
 def test_chunks_cover_a_text_in_whole_characters(text):
     assert "".join(chunks_of(text)) == (text or "") and all(chunks_of(text))
@@ -81,6 +94,28 @@ def test_a_text_can_also_lose_its_own_repeats(spark):
     assert rows[0]["text"].count(passage) == 1
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_self_repeats_are_reported_apart_from_shared_passages(spark, tmp_path, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcasts")
+    own, shared, refrain = prose(80, 1), prose(80, 2), prose(8, 3)
+    texts = [
+        " ".join(f"{prose(30, seed)} {passage}" for seed in seeds)
+        for passage, seeds in [(own, (4, 5, 6)), (shared, (7, 8)), (shared, (9,)), (refrain, (10, 11, 12))]
+    ]
+    texts += ODD_TEXTS
+    corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    result = by_id(deduplicated_passages(spark, str(tmp_path)))
+    rows = [result[doc_id] for doc_id in range(len(texts))]
+
+    assert [len(row["self_repeated_spans"]) for row in rows[:4]] == [2, 1, 0, 0]
+    assert [row["doc_id"] for row in rows if row["has_repeats"]] == [1, 2]
+    assert [row["text"] for row in rows] == plainly_deduplicated(texts)
+    for row, spans in zip(rows, map(plain_self_repeats, texts)):
+        assert row["self_repeated_spans"] == spans and row["has_self_repeats"] == bool(spans)
+        assert row["self_repeated_bytes"] == sum(span["end"] - span["start"] for span in spans)
+
+
 def test_repeated_rows_are_one_document_and_rows_without_an_id_stay(spark):
     text = prose(100, 1)
     cleaned = remove_repeated_passages(corpus(spark, [(1, text), (1, text), (2, text), (None, text)]))

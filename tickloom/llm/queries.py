@@ -84,10 +84,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return every document's text without the passages that an earlier document has, and what was cut."""
+    """Return every document's text without the passages that an earlier document has, and what was cut.
+
+    ``has_repeats`` is about passages that documents share. What a text repeats of itself has columns of its own.
+    """
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     has_repeats = (F.col("shared_bytes") > 0).alias("has_repeats")
-    return cleaned.select("doc_id", has_repeats, "shared_bytes", "removed_bytes", "removed_spans", "text")
+    has_self_repeats = (F.col("self_repeated_bytes") > 0).alias("has_self_repeats")
+    own = (has_self_repeats, "self_repeated_bytes", "self_repeated_spans")
+    return cleaned.select("doc_id", has_repeats, "shared_bytes", "removed_bytes", "removed_spans", "text", *own)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,7 +72,8 @@ def remove_repeated_passages(
 
     Adds ``removed_spans`` (byte ranges of the original text), their total ``removed_bytes``, and ``shared_bytes``,
     which also counts the passages that stay because this document is their first holder. So every chunk survives
-    somewhere. With ``within_documents``, a text also loses the passages that it has had before itself.
+    somewhere. ``self_repeated_spans`` and their total ``self_repeated_bytes`` give the passages that a text has had
+    before itself, whether or not another document has them. With ``within_documents``, it loses those too.
 
     Null and empty texts and rows without an id stay as they are. Rows that repeat an id become one, that with the
     longest text. Columns named like the results are replaced.
@@ -82,19 +83,24 @@ def remove_repeated_passages(
     holders = chunks.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.count("*").alias("copies")
     )
-    is_repeated, is_surplus = F.col("first_id") < F.col("last_id"), F.col("doc_id") > F.col("first_id")
+    is_shared, is_surplus = F.col("first_id") < F.col("last_id"), F.col("doc_id") > F.col("first_id")
     if within_documents:
-        is_repeated, is_surplus = F.col("copies") > 1, is_surplus | F.col("is_echo")
-    shared = materialize(holders.where(is_repeated).drop("last_id"))
+        is_shared, is_surplus = F.lit(True), is_surplus | F.col("is_echo")
+    repeated = materialize(holders.where(F.col("copies") > 1).withColumn("is_shared", is_shared).drop("last_id"))
 
     def runs(condition: Column) -> Column:
         starts, ends = (F.collect_list(F.when(condition, F.col(edge))) for edge in ("start", "end"))
         return _long_runs(starts, ends, settings.min_span)
 
-    repeats = lookup_join(chunks, shared, "digest", row_counts="copies").groupBy("doc_id")
-    findings = repeats.agg(runs(is_surplus).alias("spans"), _total_length(runs(F.lit(True))).alias("shared"))
-    findings = materialize(findings.where(F.col("shared") > 0))
-    row_count = findings.agg(F.sum(1 + F.floor(F.size("spans") / _SPANS_PER_ROW))).first()[0] or 0
+    repeats = lookup_join(chunks, repeated, "digest", row_counts="copies").groupBy("doc_id")
+    findings = repeats.agg(
+        runs(is_surplus).alias("spans"),
+        runs(F.col("is_echo")).alias("echoes"),
+        _total_length(runs(F.col("is_shared"))).alias("shared"),
+    )
+    findings = materialize(findings.where((F.col("shared") > 0) | (F.size("echoes") > 0)))
+    span_count = F.size("spans") + F.size("echoes")
+    row_count = findings.agg(F.sum(1 + F.floor(span_count / _SPANS_PER_ROW))).first()[0] or 0
     return with_findings(documents, findings, row_count, _cut_out)
 
 
@@ -154,7 +160,7 @@ def _total_length(spans: Column) -> Column:
 
 
 def _cut_out(found: Column) -> dict[str, Column]:
-    spans = F.coalesce(found["spans"], F.array().cast(_SPANS))
+    spans, echoes = (F.coalesce(found[name], F.array().cast(_SPANS)) for name in ("spans", "echoes"))
 
     def join_the_rest(data: Column) -> Column:
         starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
@@ -165,5 +171,7 @@ def _cut_out(found: Column) -> dict[str, Column]:
         "shared_bytes": F.coalesce(found["shared"], F.lit(0)),
         "removed_bytes": _total_length(spans),
         "removed_spans": spans,
+        "self_repeated_bytes": _total_length(echoes),
+        "self_repeated_spans": echoes,
         "text": F.when(F.size(spans) > 0, bind(F.col("text").cast("binary"), join_the_rest)).otherwise(F.col("text")),
     }
