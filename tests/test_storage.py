@@ -129,6 +129,39 @@ def test_the_id_index_merges_its_segments_and_forgets_nothing(spark, tmp_path, m
     assert index.without_known(offered.limit(0)).isEmpty()
 
 
+def test_a_bulk_load_is_looked_up_as_one_range_and_a_smaller_one_by_its_pages(spark, tmp_path, no_broadcasts):
+    index, resent = id_index.IdIndex(spark, str(tmp_path)), many_trades(spark, 7, 60_000, 6_000)
+    index.replace(many_trades(spark, 0, 60_000))
+    new = index.without_known(many_trades(spark, 59_000, 65_000).union(resent))
+    assert values(new, "msg_offset") == list(range(60_000, 65_000))
+    assert " OR " not in new._jdf.queryExecution().analyzed().toString()
+    new = index.without_known(many_trades(spark, 59_990, 60_100).union(resent))
+    with measured_work(spark) as work:
+        assert values(new, "msg_offset") == list(range(60_000, 60_100))
+    assert work["shuffled"] < 1_000
+
+
+def test_compacting_the_id_index_rewrites_a_long_history_only_once_it_has_doubled(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_index, "_ROWS_PER_FILE", 1_000)
+    index = id_index.IdIndex(spark, str(tmp_path))
+    index.replace(many_trades(spark, 0, 2_500))
+    history = set(index.read().inputFiles())
+    for first, end, file_count in [(2_500, 2_600, 4), (2_600, 2_700, 4), (2_700, 2_800, 4), (2_800, 5_000, 6)]:
+        with index.adding(many_trades(spark, first, end)):
+            pass
+        assert index.compact()[3:] == (file_count, end) and index.is_current()
+        assert (history <= set(index.read().inputFiles())) == (end < 5_000)
+        assert values(index.read(), "trade_id") == values(many_trades(spark, 0, end), "trade_id")
+
+
+def test_several_tasks_share_a_large_delivery_that_one_task_recorded(spark, tmp_path):
+    topic = topics.FolderTopic(str(tmp_path), FEED_SCHEMA)
+    topic.record(many_trades(spark, 0, 100_000).coalesce(1))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        shares = values(topic.read(spark).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == 100_000 and max(shares) <= 25_000
+
+
 def test_ids_that_missed_the_index_still_block_repeats(spark, tmp_path, monkeypatch):
     table = TradeTable(spark, str(tmp_path))
     for end in (1, 2):
@@ -174,6 +207,25 @@ def test_compaction_changes_no_row_even_if_interrupted_or_repeated(spark, tmp_pa
         store.compact_store(spark, str(tmp_path))
 
 
+def test_a_large_compacted_day_is_rewritten_only_once_late_rows_have_doubled_it(spark, tmp_path, monkeypatch):
+    table = DatedTable(spark, str(tmp_path), FEED_SCHEMA, "trade_ts", ["trade_id"])
+    table.append(many_trades(spark, 0, 5_000))
+    assert table.compact()[1:] == (4, 5_000, 1, 5_000)
+    [(_, size)], [compacted] = table.day_sizes().values(), table.read().inputFiles()
+    monkeypatch.setattr("tickloom.sources.tables.SMALL_FILE_BYTES", size - 1)
+    for first, end, file_count in [(5_000, 5_020, 2), (5_020, 5_040, 2), (5_040, 11_000, 1)]:
+        table.append(many_trades(spark, first, end))
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="differ from the table"):
+            patch.setattr("tickloom.sources.tables._checksum", lambda rows: object())
+            table.compact()
+        assert table.compact()[2:] == (end, file_count, end)
+        opened = set(table.read().inputFiles())
+        assert (compacted in opened) == (file_count == 2)
+        table.compact()
+        assert set(table.read().inputFiles()) == opened
+        assert_same_table(table.read(), many_trades(spark, 0, end))
+
+
 def test_loading_a_new_store_from_an_old_one_drops_replaced_revisions(spark, tmp_path):
     old = MetricsTable(spark, f"{tmp_path}/old")
     for price in ("1", "2", "3"):

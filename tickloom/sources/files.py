@@ -70,7 +70,7 @@ def stream_parquet(spark: SparkSession, schema: str, location: str) -> DataFrame
     return spark.readStream.schema(schema).parquet(f"{parent}{separator}{{{name}}}", recursiveFileLookup=True)
 
 
-def add_subfolder(rows: DataFrame, location: str, name: str | None = None) -> None:
+def add_subfolder(rows: DataFrame, location: str, name: str | None = None, **options: int | bool) -> None:
     """Write ``rows`` under a hidden name and then reveal them, so that a watching stream gets all files at once.
 
     Nothing happens if the given ``name`` is taken, which makes a repeat harmless.
@@ -79,7 +79,7 @@ def add_subfolder(rows: DataFrame, location: str, name: str | None = None) -> No
     file_system, hidden = _resolve(rows.sparkSession, f"{location}/_{draft}")
     _, visible = _resolve(rows.sparkSession, f"{location}/{name or draft}")
     if not file_system.exists(visible):
-        rows.write.parquet(f"{location}/_{draft}")
+        rows.write.options(**options).parquet(f"{location}/_{draft}")
         if not file_system.rename(hidden, visible):
             raise OSError(f"Could not publish {visible}.")
 

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.operators.joins import without_known
+from tickloom.operators.joins import max_broadcast_rows, without_known
 from tickloom.sources import files
 
 MERGE_EVERY = 16
 MAX_PROBED_RANGES = 128
 
+# A delivery that must be shuffled is a bulk load unless the index holds more than this many times as many ids.
+_BULK_RATIO = 32
 _CONFIRMED = "_confirmed"
 _PREFIX_LENGTHS = range(1, 25)
 _ROWS_PER_FILE = 2_000_000
@@ -48,11 +50,15 @@ class IdIndex:
         return bool(live) and live[0].last == self._last_begun()
 
     def without_known(self, arrivals: DataFrame, counts: Column | None = None) -> DataFrame:
-        """The cached ``arrivals`` whose id has no entry, or none that ``counts``."""
+        """The cached ``arrivals`` whose id has no entry, or none that ``counts``.
+
+        A bulk load is looked up as one range. Finding finer ones and testing each entry costs more than they can save.
+        """
         if not (live := self._live_segments()):
             return arrivals
-        row_count, ranges = _id_ranges(arrivals)
-        nearby = self._read(live).where(_within(ranges))
+        entries, row_count = self._read(live), arrivals.count()
+        is_bulk = row_count > max_broadcast_rows(self._spark) and entries.count() <= _BULK_RATIO * row_count
+        nearby = entries.where(_within(_id_ranges(arrivals, 0 if is_bulk else _prefix_length(arrivals))))
         return without_known(arrivals, nearby if counts is None else nearby.where(counts), "trade_id", row_count)
 
     @contextmanager
@@ -81,10 +87,19 @@ class IdIndex:
             self._begin(number, number)
 
     def compact(self) -> files.Compaction:
-        """Merge all segments into one. An index that is not current stays so."""
+        """Merge the segments into one. An index that is not current stays so.
+
+        A first segment that already fills its files joins in only once the later ones have grown as large.
+        """
         before, live = files.footprint(self.read()), self._live_segments()
+        _, row_count = before
+        if row_count > _ROWS_PER_FILE:
+            oldest_count = self._read(live[-1:]).count()
+            if oldest_count > max(_ROWS_PER_FILE, row_count - oldest_count):
+                live, row_count = live[:-1], row_count - oldest_count
         if len(live) > 1:
-            self._confirm(self._write(1, live[0].last, self._read(live)), 1)
+            first = live[-1].first
+            self._confirm(self._write(first, live[0].last, self._read(live), row_count), first)
         return files.Compaction(self._location, *before, *files.footprint(self.read()))
 
     def _begin(self, first: int, last: int) -> files.OwnFolder:
@@ -123,17 +138,21 @@ class IdIndex:
         return files.read_parquet(self._spark, self._schema, [f"{self._location}/{part.folder}" for part in segments])
 
 
-def _id_ranges(arrivals: DataFrame) -> tuple[int, list[tuple[str, str]]]:
-    """The number of arrivals, and a few ascending ranges, in hex, that hold all their ids and little else.
+def _prefix_length(arrivals: DataFrame) -> int:
+    """The length of the longest prefix that leaves few groups of ids.
 
-    New ids share a long prefix, while resent ones lie scattered over the history. So the ids are grouped by the
-    longest prefix that leaves few groups, and each group gives one range.
+    New ids share a long prefix, while resent ones lie scattered over the history. So the ranges of these groups hold
+    all ids of the arrivals and little else.
     """
     prefixes = ", ".join(f"hll_sketch_estimate(hll_sketch_agg(left(trade_id, {n}), 8))" for n in _PREFIX_LENGTHS)
-    row_count, variety = arrivals.selectExpr("count(*)", f"array({prefixes})").first()
-    length = max((n for n, groups in zip(_PREFIX_LENGTHS, variety) if groups <= MAX_PROBED_RANGES), default=0)
+    variety = arrivals.selectExpr(f"array({prefixes})").first()[0]
+    return max((n for n, groups in zip(_PREFIX_LENGTHS, variety) if groups <= MAX_PROBED_RANGES), default=0)
+
+
+def _id_ranges(arrivals: DataFrame, length: int) -> list[tuple[str, str]]:
+    """Ascending ranges, in hex, that hold all ids of the arrivals: one for each prefix of this ``length``."""
     groups = arrivals.groupBy(F.left("trade_id", F.lit(length))).agg(F.hex(F.min("trade_id")), F.hex(F.max("trade_id")))
-    return row_count, sorted((lowest, highest) for _, lowest, highest in groups.dropna().collect())
+    return sorted((lowest, highest) for _, lowest, highest in groups.dropna().collect())
 
 
 def _within(ranges: Sequence[tuple[str, str]]) -> str:

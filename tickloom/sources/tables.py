@@ -36,6 +36,8 @@ _DAY = "day"
 # Each compaction writes whole days into a numbered folder under the first name, and marks it with the second once
 # they are verified. Later appends go below it, under the third.
 _COMPACTED, _VERIFIED, _APPENDED = "_compacted", "_verified", "_appended"
+# Below a numbered folder, the merged additions to those days that keep their earlier compacted form.
+_MERGED = "_merged"
 
 
 class Extent(NamedTuple):
@@ -125,24 +127,40 @@ class DatedTable:
             if extent.rows:
                 self.append_batch(without_known(rows, self.read_within(extent), self._key, extent.rows), extent.rows)
 
-    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> files.Compaction:
+    def compact(self, fold: Callable[[DataFrame], DataFrame] | None = None) -> files.Compaction:
         """Rewrite the days that have many small files, as ``fold`` condenses them. The writer must be stopped.
 
         Readers switch to the new files all at once, and only after these were read back and found equal. The old files
-        stay, so an interruption harms nothing.
+        stay, so an interruption harms nothing. Without a ``fold``, a large day that was compacted before has only its
+        additions merged, until they have doubled it.
         """
         before = files.footprint(self.read())
         scattered = {day for day, (count, size) in self.day_sizes().items() if count > 1 + size // SMALL_FILE_BYTES}
         due = sorted(scattered & self._appended_days())
         if due:
             generation = f"{self._location}/{_COMPACTED}/{len(self._generations()):06d}-{uuid.uuid4().hex[:12]}"
-            folded = fold(self.read_days(due)).to(self._schema)
-            self._write(folded.repartitionByRange(utc_date(self._time), *self._file_order(), *self._key), generation)
-            if _checksum(files.read_parquet(self._spark, self._schema, [generation])) != _checksum(folded):
-                raise OSError(f"The files in {generation} differ from the table, which was left as it is.")
+            folders = self._folders()
+            settled = [] if fold else [day for day in due if self._is_mostly_compacted(*folders[day])]
+            if whole := [day for day in due if day not in settled]:
+                rows = self.read_days(whole)
+                self._write_verified(fold(rows).to(self._schema) if fold else rows, generation)
+            if additions := [path for day in settled for path in folders[day][1:]]:
+                rows = files.read_parquet(self._spark, self._schema, additions)
+                self._write_verified(rows, f"{generation}/{_MERGED}")
             files.make_folder(self._spark, f"{generation}/{_VERIFIED}")
         return files.Compaction(self._location, *before, *(files.footprint(self.read()) if due else before))
 
+    def _is_mostly_compacted(self, first: str, *additions: str) -> bool:
+        """Whether a day's first folder is a compacted form that is large, and larger than the others together."""
+        size, *added = (files.data_size(self._spark, path)[1] for path in (first, *additions))
+        return size > max(SMALL_FILE_BYTES, sum(added)) and first.rpartition("/")[0] in self._generations()
+
+    def _write_verified(self, rows: DataFrame, parent: str) -> None:
+        self._write(rows.repartitionByRange(utc_date(self._time), *self._file_order(), *self._key), parent)
+        written = files.read_parquet(self._spark, self._schema, list(self._day_folders(parent).values()))
+        if _checksum(written) != _checksum(rows):
+            raise OSError(f"The files in {parent} differ from the table, which was left as it is.")
+
     def _generations(self) -> list[str]:
         markers = files.matching(self._spark, self._location, f"{_COMPACTED}/*/{_VERIFIED}")
         return [f"{self._location}/{marker.removesuffix(f'/{_VERIFIED}')}" for marker in markers]
@@ -152,14 +170,16 @@ class DatedTable:
         folders = defaultdict(list, {day: [path] for day, path in self._day_folders(self._location).items()})
         for generation in self._generations():
             folders.update({day: [path] for day, path in self._day_folders(generation).items()})
+            for day, path in self._day_folders(f"{generation}/{_MERGED}").items():
+                folders[day][1:] = [path]
             for day, path in self._day_folders(f"{generation}/{_APPENDED}").items():
                 folders[day].append(path)
         return folders
 
     def _appended_days(self) -> set[str]:
         """The days that were written to since they were last compacted."""
-        generations = set(self._generations())
-        return {day for day, paths in self._folders().items() if paths[-1].rpartition("/")[0] not in generations}
+        compacted = {parent for generation in self._generations() for parent in (generation, f"{generation}/{_MERGED}")}
+        return {day for day, paths in self._folders().items() if paths[-1].rpartition("/")[0] not in compacted}
 
     def _day_folders(self, parent: str) -> dict[str, str]:
         names = files.matching(self._spark, parent, f"{_DAY}=*")
@@ -178,8 +198,9 @@ class DatedTable:
 
 def _checksum(rows: DataFrame) -> Row:
     """Equal for tables with equal rows in any order, and as good as never otherwise."""
-    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28,0)"))).first()
+    hashes = rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
+    # The two signed halves add up as plain integers, where whole hashes would need slow, wide decimals.
+    return hashes.selectExpr("count(*)", "sum(hash >> 32)", "sum((hash << 32) >> 32)").first()
 
 
 def quarantine_table(spark: SparkSession, location: str) -> DatedTable:

@@ -27,6 +27,8 @@ NEWEST: Positions = MappingProxyType({})
 KAFKA_PRODUCER_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3", "kafka.enable.idempotence": "true"}
 
 _KAFKA_END = -1
+# Tasks cannot share a row group, and one of the default size holds millions of messages for one core to decode.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 20_000}
 
 
 @dataclass(frozen=True)
@@ -131,7 +133,7 @@ class FolderTopic:
 
     def record(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Add messages that already have their address and arrival time. A named ``delivery`` is added only once."""
-        files.add_subfolder(messages, self.location, delivery)
+        files.add_subfolder(messages, self.location, delivery, **_SMALL_ROW_GROUPS)
 
     def in_sending_order(self, trades: DataFrame) -> DataFrame:
         """Arrange trades so that their offsets follow time. Each task takes a stretch of time, of all partitions."""
